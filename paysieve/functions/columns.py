@@ -26,6 +26,15 @@ def all_present(*columns: str) -> str:
     return " AND ".join(f"{column} IS NOT NULL" for column in columns)
 
 
+def computed_once(sql: str) -> str:
+    """A costly expression that the optimizer will not copy into every filter on its column.
+
+    Filters are only pushed through deterministic projections. The test added here is always true, but does not count
+    as deterministic.
+    """
+    return f"IF(spark_partition_id() >= 0, {sql}, NULL)"
+
+
 def one_row_each(rows: Iterable[Mapping[str, str]]) -> str:
     """A generator that turns every input row into several, each given as ``{column: expression}``."""
     structs = (", ".join(f"'{name}', {sql}" for name, sql in row.items()) for row in rows)

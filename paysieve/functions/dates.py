@@ -18,8 +18,7 @@ def epoch_hours(moment: str) -> str:
 
 def epoch_micros(moment: str) -> str:
     """Microseconds on the wall clock since 1970."""
-    minutes = f"(60 * {epoch_hours(moment)} + minute({moment}))"
-    return f"(60000000 * {minutes} + CAST(extract(SECOND FROM {moment}) * 1000000 AS BIGINT))"
+    return f"(({moment} - TIMESTAMP_NTZ'1970-01-01 00:00:00') DIV INTERVAL 1 MICROSECOND)"
 
 
 def hour_boundaries(first: str, last: str) -> str:

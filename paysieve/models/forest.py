@@ -12,19 +12,19 @@ from pyspark.sql import DataFrame
 # Stands for an unknown feature value. It lies below every real one, so a tree can split it off.
 UNKNOWN = -1_000_000
 
-FOREST = {"numTrees": 24, "maxDepth": 9, "minInstancesPerNode": 3, "featureSubsetStrategy": "sqrt", "seed": 7}
+FOREST = {"numTrees": 16, "maxDepth": 8, "minInstancesPerNode": 3, "featureSubsetStrategy": "sqrt", "seed": 7}
 MIN_PARTITIONS = 8
 ROWS_PER_PARTITION = 250_000
 
 
 def _in_fixed_order(examples: DataFrame, features: Sequence[str]) -> DataFrame | None:
     """The examples, laid out by their content alone so that the same data grows the same forest; None if empty."""
-    columns = [*features, "target"]
     rows = examples.count()
     if not rows:
         return None
     partitions = max(MIN_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION))
-    return examples.select(*columns).fillna(UNKNOWN).repartition(partitions, *features).sortWithinPartitions(*columns)
+    filled = examples.select(*features, "target").fillna(UNKNOWN)
+    return filled.selectExpr("*", "xxhash64(*) AS place").repartition(partitions, "place").sortWithinPartitions("place")
 
 
 def _constant(value: str) -> PipelineModel:

@@ -24,12 +24,12 @@ def _scaling(accounts: Checkpoint) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {select_list(columns)} FROM __THIS__")
 
 
-def _fit(accounts: Checkpoint, kinds: DataFrame, groups: int) -> PipelineModel:
+def _fit(accounts: Checkpoint, kinds: Checkpoint, groups: int) -> PipelineModel:
     preparation = [_scaling(accounts), VectorAssembler(inputCols=list(SCALED), outputCol="features")]
-    if not accounts.rows:
+    if kinds.rows < 2:
         return PipelineModel([*preparation, SQLTransformer(statement="SELECT *, 0 AS peer_group FROM __THIS__")])
     clustering = KMeans(k=groups, weightCol="accounts", predictionCol="peer_group", maxIter=50, tol=0.005, seed=7)
-    return PipelineModel([*preparation, clustering.fit(PipelineModel(preparation).transform(kinds))])
+    return PipelineModel([*preparation, clustering.fit(PipelineModel(preparation).transform(kinds.frame))])
 
 
 def account_peer_groups(profiles: DataFrame, model_folder: str, groups: int = 8) -> DataFrame:
@@ -44,9 +44,9 @@ def account_peer_groups(profiles: DataFrame, model_folder: str, groups: int = 8)
         **{f"mean_{count}": f"avg(log1p({count}))" for count in COUNTS},
         **{f"deviation_{count}": f"IF(min({count}) = max({count}), 0, stddev_pop(log1p({count})))" for count in COUNTS},
     )
-    kinds = checkpoint(accounts.frame.groupBy(*COUNTS).agg(*named(accounts="count(*)")).sortWithinPartitions(*COUNTS))
+    kinds = Checkpoint(accounts.frame.groupBy(*COUNTS).agg(*named(accounts="count(*)")).sortWithinPartitions(*COUNTS))
     save_model(spark, _fit(accounts, kinds, groups), f"{model_folder}/model")
-    assigned = checkpoint(load_model(spark, f"{model_folder}/model").transform(kinds).drop("features"))
+    assigned = checkpoint(load_model(spark, f"{model_folder}/model").transform(kinds.frame).drop("features"))
 
     means = {f"centre_{scaled}": f"sum(accounts * {scaled}) / sum(accounts)" for scaled in SCALED}
     centres = replace_table(assigned.groupBy("peer_group").agg(*named(**means)), f"{model_folder}/centres")

@@ -6,7 +6,6 @@ Bounds come from a ladder of plain numbers, so one aggregation scores every poss
 
 import dataclasses
 import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +19,9 @@ from paysieve.sources.scratch import Checkpoint
 LADDER = (1, 2, 3, 4, 5, 7, *(step * 10**power for power in range(7) for step in (10, 15, 20, 30, 50, 70)))
 
 WORDING = {
-    "min_count": "at least {:,} payments",
-    "max_count": "at most {:,} payments",
-    "min_spread": "at least {:,} distinct senders",
+    "min_count": "a payment count of at least {:,}",
+    "max_count": "a payment count of at most {:,}",
+    "min_spread": "a sender count of at least {:,}",
     "min_total": "a total of at least {:,}",
     "max_total": "a total of at most {:,}",
     "max_average": "an average of at most {:,}",
@@ -30,55 +29,56 @@ WORDING = {
     "min_span_hours": "a span of at least {:,} hours",
 }
 
-# A change must raise a rule's score by this factor to be worth the longer or different rule.
-MIN_IMPROVEMENT = 1.02
+# The search follows this many of the best rules at once.
+BEAM_WIDTH = 8
+
+# Each condition must raise a rule's score by this factor to be worth reading.
+CONDITION_COST = 1.02
 
 # Rules are scored by the F-measure with this beta. Below 1 it favours precision, as later rules can add recall.
 BETA = 0.5
 
 
-class _Change(NamedTuple):
-    score: float
-    bound: str
-    value: int
-
-
 def _tightest_rung(bound: str) -> str:
     """The tightest value on the ladder that a group meets for a bound; null if it meets none."""
     rungs = sorted(LADDER, reverse=bound.startswith("min_"))
     return "CASE " + " ".join(f"WHEN {meets(bound, bound, f'{rung}D')} THEN {rung}" for rung in rungs) + " END"
 
 
-def _matches(bounds: dict[str, int], ignoring: str | None = None) -> str:
-    return " AND ".join(["true", *(meets(name, name, str(value)) for name, value in bounds.items() if name != ignoring)])
+def _matches(rule: Thresholds, ignoring: str | None = None) -> str:
+    tests = (meets(name, name, str(value)) for name, value in rule.bounds().items() if name != ignoring)
+    return " AND ".join(["true", *tests])
 
 
-def _best_change(cells: DataFrame, bounds: dict[str, int], changeable: list[str], missed: int) -> _Change | None:
-    """The best rule that differs from ``bounds`` in one bound."""
+def _neighbours(cells: DataFrame, beam: list[Thresholds], missed: int, max_conditions: int) -> dict[Thresholds, float]:
+    """For each rule of the beam and each bound, the rule with the best value for that bound, and its score."""
     options = one_row_each(
-        {"bound": literal(name), "rung": name, "meets_others": _matches(bounds, ignoring=name)} for name in changeable
+        {"rule_no": str(number), "bound": literal(name), "rung": name, "meets_others": _matches(rule, ignoring=name)}
+        for number, rule in enumerate(beam)
+        for name in (BOUND_NAMES if len(rule.bounds()) < max_conditions else rule.bounds())
     )
     usable = cells.selectExpr("illicit", "normal", options).where("meets_others AND rung IS NOT NULL")
-    rungs = usable.groupBy("bound", "rung").agg(*named(illicit="sum(illicit)", judged="sum(illicit + normal)"))
-    this_or_tighter = "PARTITION BY bound ORDER BY IF(startswith(bound, 'min_'), -rung, rung)"
-    hits, judged = (f"sum({count}) OVER ({this_or_tighter})" for count in ("illicit", "judged"))
-    scored = rungs.selectExpr(f"try_divide({hits}, {judged} + {BETA**2 * missed}D) AS score", "bound", "rung")
-    best = scored.where("score > 0").orderBy(F.desc("score"), "bound", "rung").first()
-    return best and _Change(*best)
-
-
-def _learn_rule(cells: DataFrame, missed: int, max_conditions: int) -> dict[str, int]:
-    bounds: dict[str, int] = {}
-    score = 0.0
+    rungs = usable.groupBy("rule_no", "bound", "rung").agg(*named(illicit="sum(illicit)", normal="sum(normal)"))
+    this_or_tighter = "PARTITION BY rule_no, bound ORDER BY IF(startswith(bound, 'min_'), -rung, rung)"
+    hits, misses = (f"sum({count}) OVER ({this_or_tighter})" for count in ("illicit", "normal"))
+    scored = rungs.selectExpr("*", f"try_divide({hits}, {hits} + {misses} + {BETA**2 * missed}D) AS score")
+    best = scored.where("score > 0").groupBy("rule_no", "bound").agg(*named(best="max(struct(score, rung))"))
+    found = {dataclasses.replace(beam[number], **{bound: rung}): score for number, bound, (score, rung) in best.collect()}
+    return {rule: score / CONDITION_COST ** len(rule.bounds()) for rule, score in found.items()}
+
+
+def _learn_rule(cells: DataFrame, missed: int, max_conditions: int) -> Thresholds | None:
+    """Beam search, until a step no longer improves on the best rule."""
+    beam, scores = [Thresholds()], {}
     while True:
-        change = _best_change(cells, bounds, list(BOUND_NAMES if len(bounds) < max_conditions else bounds), missed)
-        if change is None or change.score <= MIN_IMPROVEMENT * score:
-            return bounds
-        score, bounds[change.bound] = change.score, change.value
+        leader = beam[0]
+        scores |= _neighbours(cells, beam, missed, max_conditions)
+        beam = sorted(scores, key=lambda rule: (-scores[rule], repr(rule)))[:BEAM_WIDTH]
+        if not beam or beam[0] == leader:
+            return leader if beam else None
 
 
-def _as_rule(number: int, bounds: dict[str, int]) -> Rule:
-    thresholds = Thresholds(**bounds)
+def _as_rule(number: int, thresholds: Thresholds) -> Rule:
     conditions = " and ".join(WORDING[name].format(value) for name, value in thresholds.bounds().items())
     reason = f"Weekly inflow in one currency with {conditions}"
     return dataclasses.replace(STRUCTURING, name=f"LEARNED_{number}", reason=reason, thresholds=thresholds)
@@ -115,8 +115,8 @@ def learn_readable_rules(
 def _report(cells: Checkpoint, rules: list[Rule], periods: dict[str, str]) -> DataFrame:
     descriptions, taken = [], "false"
     # Without a rule, one that takes nothing gives the empty report its columns.
-    for rule in rules or [_as_rule(0, {"max_count": 0})]:
-        matches = _matches(rule.thresholds.bounds())
+    for rule in rules or [_as_rule(0, Thresholds(max_count=0))]:
+        matches = _matches(rule.thresholds)
         descriptions.append(
             {
                 "rule_name": literal(rule.name),

@@ -57,27 +57,26 @@ def funds_tracing(payments: DataFrame, alerts: DataFrame, min_amount: Amount = 1
     """
     large = payments.where(f"sender_account != receiver_account AND amount >= {min_amount}")
     edges = checkpoint(large.selectExpr("sender_account AS account", "receiver_account", "transaction_datetime"))
-    by_sender = SkewedRows(edges, ["account"])
     known = alerts.where("alerted_account IS NOT NULL AND last_transaction_datetime IS NOT NULL")
     origins = known.groupBy(*named(account="alerted_account")).agg(*named(reached_at="min(last_transaction_datetime)"))
+    improved = "coalesce(min(arrival) < min(reached_at), min(reached_at) IS NULL)"
+    earliest = named(
+        reached_at="least(min(reached_at), min(arrival))",
+        improved=improved,
+        by_own_alert=f"NOT {improved} AND bool_or(by_own_alert)",
+    )
     progress = {"improvements": "count_if(improved)"}
 
     state = Checkpoint(origins.selectExpr("*", "true AS improved", "true AS by_own_alert"), **progress)
-    while state.figures["improvements"]:
-        frontier = state.frame.where("improved").select("account", "reached_at")
-        onward = by_sender.join(frontier, "inner").where("transaction_datetime > reached_at")
-        arrivals = onward.selectExpr("receiver_account AS account", "transaction_datetime AS arrival")
-        earliest = union_all([state.frame, arrivals]).groupBy("account")
-        improved = "coalesce(min(arrival) < min(reached_at), min(reached_at) IS NULL)"
-        figures = named(
-            reached_at="least(min(reached_at), min(arrival))",
-            improved=improved,
-            by_own_alert=f"NOT {improved} AND bool_or(by_own_alert)",
-        )
-        state = state.advance(earliest.agg(*figures), **progress)
+    with SkewedRows(edges, ["account"]) as by_sender:
+        while state.figures["improvements"]:
+            frontier = state.frame.where("improved").select("account", "reached_at")
+            onward = by_sender.join(frontier, "inner").where("transaction_datetime > reached_at")
+            arrivals = onward.selectExpr("receiver_account AS account", "transaction_datetime AS arrival")
+            state = state.advance(union_all([state.frame, arrivals]).groupBy("account").agg(*earliest), **progress)
 
     # The sender is settled last, because one that is reached late can still tie for a receiver's moment.
-    usable = by_sender.join(state.frame.select("account", "reached_at"), "inner").where("transaction_datetime > reached_at")
+    usable = by_sender.join(state.frame, "inner").where("transaction_datetime > reached_at")
     moments = usable.groupBy("receiver_account", "transaction_datetime").agg(*named(sender="min(account)"))
     traced = state.frame.join(moments.toDF("account", "reached_at", "sender"), ["account", "reached_at"], "left")
     return traced.selectExpr("account", "reached_at", "IF(by_own_alert, NULL, sender) AS reached_from")
@@ -99,7 +98,6 @@ def alert_risk_propagation(
     shares = lookup(edges, accounts.frame.selectExpr("account AS src", "sent"), ["src"]).selectExpr(
         "src AS account", "dst", f"{passed_on}D * weight / sent AS share"
     )
-    by_sender = SkewedRows(checkpoint(shares), ["account"])
 
     def scores(arrived: Checkpoint) -> DataFrame:
         returned = (1 - arrived.figures["mass"]) / max(accounts.figures["origins"], 1)
@@ -107,9 +105,10 @@ def alert_risk_propagation(
 
     mass = {"mass": "coalesce(sum(score), 0)"}
     state = Checkpoint(origins.selectExpr("account", "0D AS score").limit(0), **mass)
-    for _ in range(steps):
-        passed = by_sender.join(scores(state), "inner").groupBy("dst").agg(*named(score="sum(score * share)"))
-        state = state.advance(passed.withColumnRenamed("dst", "account"), **mass)
+    with SkewedRows(checkpoint(shares), ["account"]) as by_sender:
+        for _ in range(steps):
+            passed = by_sender.join(scores(state), "inner").groupBy("dst").agg(*named(score="sum(score * share)"))
+            state = state.advance(passed.withColumnRenamed("dst", "account"), **mass)
     final = union_all([accounts.frame, scores(state)]).groupBy("account")
     return final.agg(*named(is_alerted_account="bool_or(alerted)", risk_score="coalesce(sum(score), 0)"))
 

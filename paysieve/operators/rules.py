@@ -12,7 +12,7 @@ from typing import Literal
 
 from paysieve.functions.columns import literal
 from paysieve.operators.activity import ACTIVE_DAYS, AMOUNTS_AND_TIMES, HOUR_SPANS
-from paysieve.schema import ALL_RULES, MONEY, PAIR, WEEK_AND_CURRENCY
+from paysieve.schema import ALL_RULES, PAIR, WEEK_AND_CURRENCY
 
 Amount = int | Decimal
 
@@ -42,11 +42,6 @@ BOUND_NAMES = tuple(field.name for field in dataclasses.fields(Thresholds))
 AMOUNT_BOUNDS = ("min_total", "max_total", "max_average", "max_single")
 
 
-def bound_type(name: str) -> str:
-    """The SQL type of a bound."""
-    return MONEY if name in AMOUNT_BOUNDS else "BIGINT"
-
-
 def meets(bound_name: str, measure: str, bound: str) -> str:
     """True if a measure is within the named bound. A null measure is not."""
     return f"coalesce({measure} {'>=' if bound_name.startswith('min_') else '<='} {bound}, false)"
@@ -114,10 +109,9 @@ class Rule:
         }[bound_name]
 
     def bound(self, name: str) -> str:
-        """The value of a bound as a typed SQL literal; null if it is not set."""
+        """The value of a bound as a SQL literal; null if it is not set."""
         value = getattr(self.thresholds, name)
-        number = "NULL" if value is None else f"{Decimal(str(value)):f}"
-        return f"CAST({number} AS {bound_type(name)})"
+        return "CAST(NULL AS INT)" if value is None else f"{Decimal(str(value)):f}"
 
     def conditions(self) -> dict[str, str]:
         """A test of a group summary for each bound that is set, by name and in order."""

@@ -3,20 +3,20 @@
 from pyspark.sql import DataFrame
 
 from paysieve.functions import parsing
-from paysieve.functions.columns import literal, named
+from paysieve.functions.columns import computed_once, literal, named
 from paysieve.functions.dates import week_end, week_start
 from paysieve.schema import LABEL_COLUMNS, PAYMENT_COLUMNS, RAW_COLUMNS, TYPED_COLUMNS
 
 TRIMMED = {name: parsing.strip(name) for name in RAW_COLUMNS}
 
-# The staged columns, in terms of the trimmed raw ones.
+# The staged columns, in terms of the trimmed raw ones. No filter on a parsed value could reach the files anyway.
 STAGED = {
-    "transaction_date": parsing.safe_date("date_raw"),
-    "transaction_time": parsing.safe_time("time_raw"),
-    "transaction_datetime": parsing.combine_datetime("transaction_date", "transaction_time"),
+    "transaction_date": computed_once(parsing.safe_date("date_raw")),
+    "transaction_time": computed_once(parsing.safe_time("time_raw")),
+    "transaction_datetime": computed_once(parsing.combine_datetime("transaction_date", "transaction_time")),
     "sender_account": "sender_account_raw",
     "receiver_account": "receiver_account_raw",
-    "amount": parsing.safe_amount("amount_raw"),
+    "amount": computed_once(parsing.safe_amount("amount_raw")),
     "payment_currency": "payment_currency_raw",
     "received_currency": "received_currency_raw",
     "sender_bank_location": "sender_bank_location_raw",

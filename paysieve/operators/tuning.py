@@ -11,7 +11,7 @@ from paysieve.functions.exact import wide
 from paysieve.operators.activity import pair_summaries
 from paysieve.operators.alerts import rule_groups
 from paysieve.operators.evaluation import CONFUSION, FRACTIONS, LABEL_COUNTS, with_metrics
-from paysieve.operators.rules import BOUND_NAMES, STANDARD_RULES, Rule, bound_type, by_rule, meets
+from paysieve.operators.rules import BOUND_NAMES, STANDARD_RULES, Rule, by_rule, meets
 from paysieve.operators.staging import rule_input, week_bucket
 from paysieve.scaling.joins import lookup, lookup_null_safe
 from paysieve.schema import ALERT_KEY, MONEY, PAIR, WEEK_AND_CURRENCY
@@ -87,9 +87,8 @@ def _backtest(groups: DataFrame, settings: DataFrame, rules: Sequence[Rule], per
     key = ["rule_name", "setting_id", "period"]
     names = [literal(rule.name) for rule in rules]
     candidates = settings.where(f"rule_name IN ({', '.join(names)})")
-    bounds = (f"CAST({name} AS {bound_type(name)}) AS {name}" for name in BOUND_NAMES)
     catch_all = settings.sparkSession.sql(f"SELECT explode(array({', '.join(names)})) AS rule_name")
-    tested = candidates.selectExpr("rule_name", "setting_id", *bounds).unionByName(catch_all, allowMissingColumns=True)
+    tested = candidates.select("rule_name", "setting_id", *BOUND_NAMES).unionByName(catch_all, allowMissingColumns=True)
 
     def measure(bound_name: str) -> str:
         return by_rule(rules, lambda rule: rule.measure(bound_name))

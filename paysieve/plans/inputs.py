@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.operators.alerts import detect_alerts, transaction_flags
 from paysieve.operators.rules import STANDARD_RULES, Rule
 from paysieve.operators.staging import stage_transactions
+from paysieve.scaling.sizing import spread_small_scan
 from paysieve.sources.scratch import checkpoint, scratch_path
 from paysieve.sources.tables import read_table
 
@@ -17,7 +18,7 @@ HOLDOUT_START = datetime.date(2025, 2, 24)
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed payments, all text."""
-    return read_table(spark, data_dir, "raw_transactions")
+    return spread_small_scan(read_table(spark, data_dir, "raw_transactions"))
 
 
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:

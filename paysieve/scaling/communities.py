@@ -1,64 +1,60 @@
-"""Communities by modularity, after Blondel, Guillaume, Lambiotte and Lefebvre (2008), with parallel moves."""
+"""Communities of a weighted graph, found by merging neighbours for as long as that raises modularity."""
 
 from pyspark.sql import DataFrame
 
 from paysieve.functions.columns import named
-from paysieve.scaling.graphs import both_directions, follow_merges, with_both_ends
-from paysieve.scaling.joins import SkewedRows, lookup
-from paysieve.sources.scratch import Checkpoint
+from paysieve.scaling.graphs import both_directions, follow_merges, tree_roots, with_both_ends
+from paysieve.scaling.joins import lookup
+from paysieve.sources.scratch import Checkpoint, checkpoint
 
-# Moving stops, and so does merging, once a step affects less than this share of the vertices.
-MIN_CHANGE = 0.02
+# Merging stops after a level that raises modularity by less than this.
+MIN_GAIN = 0.01
 
 
-def modularity_communities(edges: DataFrame, levels: int = 3, steps_per_level: int = 4) -> DataFrame:
+def modularity_communities(edges: DataFrame) -> DataFrame:
     """Give each ``vertex`` of a graph with a ``weight`` on every edge a ``community``. Direction is ignored.
 
-    Vertices move to the neighbouring community that raises modularity most. Then each community becomes a vertex of
-    the next level. Unlike plain label propagation, this does not let a hub swallow the graph.
+    On each level, every vertex joins the neighbour with which it gains the most modularity, and the trees that this
+    forms become the vertices of the next level (affinity clustering: Bateni and others, 2017). The gain discounts
+    what a busy neighbour would get by chance, so a hub does not swallow the graph.
     """
-    arcs = Checkpoint(_summed(both_directions(edges, "weight")), total_weight="sum(weight)")
-    total_weight = arcs.figures["total_weight"] or 1
-    merges = []
-    for level in range(1, levels + 1):
-        assignment = _move_vertices(arcs.frame, total_weight, steps_per_level)
-        merges.append(assignment.frame.selectExpr("vertex", "community AS merged_into"))
-        if level == levels or assignment.figures["away"] <= MIN_CHANGE * assignment.rows:
-            break
-        between = with_both_ends(arcs.frame, assignment.frame, "community")
-        arcs = arcs.advance(_summed(between.selectExpr("src_community AS src", "dst_community AS dst", "weight")))
-    arcs.release()
-    return follow_merges(merges).withColumnRenamed("merged_into", "community")
+    arcs = Checkpoint(_summed(both_directions(edges, "weight")))
+    vertices = _degrees(arcs.frame)
+    merges = [vertices.frame.selectExpr("vertex", "vertex AS merged_into")]
+    while True:
+        merge = _merges(arcs.frame, vertices)
+        between = with_both_ends(arcs.frame, merge, "merged_into")
+        arcs = arcs.advance(_summed(between.selectExpr("src_merged_into AS src", "dst_merged_into AS dst", "weight")))
+        coarser = _degrees(arcs.frame)
+        gain = coarser.figures["modularity"] - vertices.figures["modularity"]
+        if gain > 0:
+            merges.append(merge)
+        if gain < MIN_GAIN:
+            arcs.release()
+            return checkpoint(follow_merges(merges).withColumnRenamed("merged_into", "community"))
+        vertices = coarser
 
 
 def _summed(arcs: DataFrame) -> DataFrame:
-    """One arc for each pair of vertices, and a loop on every vertex so that it always weighs up its own community."""
-    ends = arcs.selectExpr("src", "inline(array(struct(dst, weight), struct(src AS dst, 0 * weight AS weight)))")
-    return ends.groupBy("src", "dst").agg(*named(weight="sum(weight)"))
-
-
-def _move_vertices(arcs: DataFrame, total_weight: int, steps: int) -> Checkpoint:
-    degrees = arcs.groupBy("src").agg(*named(degree="sum(weight)"))
-    state = Checkpoint(degrees.selectExpr("src AS vertex", "degree", "src AS community"))
-    by_neighbour = SkewedRows(arcs, ["dst"])
-    for step in range(steps):
-        neighbours = by_neighbour.join(state.frame.selectExpr("vertex AS dst", "community"), "inner")
-        ties = neighbours.groupBy("src", "community").agg(*named(tie="sum(IF(src = dst, 0, weight))"))
-        volumes = state.frame.groupBy("community").agg(*named(volume="sum(degree)"))
-        homes = state.frame.selectExpr("vertex AS src", "degree", "community AS home")
-        options = lookup(lookup(ties, volumes, ["community"], "inner"), homes, ["src"], "inner")
-        # Moves only go one way in an order that flips every step. Otherwise neighbours would trade places for ever.
-        direction = "<" if step % 2 else ">"
-        allowed = options.where(f"community = home OR xxhash64(community) {direction} xxhash64(home)")
-        gain = f"tie - degree / {total_weight}D * (volume - IF(community = home, degree, 0))"
-        best = allowed.groupBy("src", "degree", "home").agg(
-            *named(community=f"max(struct({gain}, community = home, community)).community")
-        )
-        state = state.advance(
-            best.selectExpr("src AS vertex", "degree", "community", "community != home AS moved"),
-            moves="count_if(moved)",
-            away="count_if(community != vertex)",
-        )
-        if step and state.figures["moves"] <= MIN_CHANGE * state.rows:
-            break
-    return state
+    return arcs.groupBy("src", "dst").agg(*named(weight="sum(weight)"))
+
+
+def _degrees(arcs: DataFrame) -> Checkpoint:
+    """The vertices with their weights, and the modularity of making each a community of its own."""
+    weights = named(degree="double(sum(weight))", internal="sum(IF(src = dst, weight, 0))")
+    return Checkpoint(
+        arcs.groupBy(*named(vertex="src")).agg(*weights),
+        total="coalesce(sum(degree), 1)",
+        modularity="coalesce(sum(internal) / sum(degree) - sum(degree * degree) / pow(sum(degree), 2), 0)",
+    )
+
+
+def _merges(arcs: DataFrame, vertices: Checkpoint) -> DataFrame:
+    gain = f"weight - src_degree * dst_degree / {vertices.figures['total']!r}D"
+    worthwhile = with_both_ends(arcs.where("src != dst"), vertices.frame, "degree").where(f"{gain} > 0")
+    # Both ends of an edge rank it alike, so the only cycles among the choices are pairs that choose each other.
+    best = f"max(struct({gain}, xxhash64(least(src, dst), greatest(src, dst)), dst)).dst"
+    choices = worthwhile.groupBy("src").agg(*named(dst=best))
+    pairs = choices.groupBy(*named(low="least(src, dst)", high="greatest(src, dst)"))
+    roots = tree_roots(pairs.agg(*named(vertex="max(src)", parent="min(dst)")))
+    return lookup(vertices.frame, roots, ["vertex"]).selectExpr("vertex", "coalesce(root, vertex) AS merged_into")

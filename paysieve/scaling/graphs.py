@@ -7,6 +7,7 @@ stores its state after each step, so neither the length of a path nor the size o
 import itertools
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named, one_row_each
 from paysieve.scaling.joins import lookup, union_all
@@ -35,7 +36,7 @@ def follow_merges(merges: list[DataFrame]) -> DataFrame:
     final = merges[-1]
     for earlier in reversed(merges[:-1]):
         onward = lookup(earlier, final.selectExpr("vertex AS merged_into", "merged_into AS further"), ["merged_into"])
-        final = checkpoint(onward.selectExpr("vertex", "coalesce(further, merged_into) AS merged_into"))
+        final = onward.selectExpr("vertex", "coalesce(further, merged_into) AS merged_into")
     return final
 
 
@@ -75,15 +76,18 @@ def strong_components(edges: DataFrame) -> DataFrame:
     reaches. If the two agree, that one names its component. Otherwise the search goes on, but only along edges whose
     ends learned the same two. Vertices on no cycle are left out or come back alone in their component.
     """
-    found = [edges.selectExpr("src AS vertex", "src AS component").limit(0)]
-    remaining = _trimmed(edges)
-    while remaining.rows:
+    cyclic = _trimmed(edges).frame
+    shuffled = cyclic.selectExpr("src AS vertex").distinct().sortWithinPartitions(F.xxhash64("vertex"))
+    numbers = checkpoint(shuffled.selectExpr("vertex", "monotonically_increasing_id() AS number"))
+    remaining = Checkpoint(with_both_ends(cyclic, numbers, "number").selectExpr("src_number AS src", "dst_number AS dst"))
+    found = []
+    while remaining.rows or not found:
         firsts = _first_reachable(remaining.frame)
-        found.append(firsts.where("upstream = downstream").selectExpr("vertex", "upstream AS component"))
+        found.append(firsts.where("upstream = downstream").selectExpr("vertex AS number", "upstream AS component"))
         undecided = with_both_ends(remaining.frame, firsts.where("upstream != downstream"), "upstream", "downstream")
         alike = undecided.where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
         remaining = remaining.advance(alike.select("src", "dst"))
-    return union_all(found)
+    return union_all(found).join(numbers, "number").select("vertex", "component")
 
 
 def _trimmed(edges: DataFrame) -> Checkpoint:
@@ -96,26 +100,20 @@ def _trimmed(edges: DataFrame) -> Checkpoint:
 
 
 def _first_reachable(edges: DataFrame) -> DataFrame:
-    """For each ``vertex``, the first vertex in hash order that is ``upstream`` and ``downstream`` of it, or itself."""
+    """For each numbered ``vertex``, the lowest number ``upstream`` and ``downstream`` of it, its own included."""
     arcs = both_directions(edges)
-    vertices = arcs.selectExpr("src AS vertex").distinct()
-    state = Checkpoint(
-        vertices.selectExpr(
-            "explode(array(true, false)) AS forward", "vertex", "struct(xxhash64(vertex) AS place, vertex) AS first"
-        )
-    )
-    while True:
-        # A vertex also asks the first one it knows of for news, which doubles the distance that a step covers.
-        shortcuts = state.frame.selectExpr("explode(array(vertex, first.vertex)) AS src", "vertex AS dst", "forward")
-        news = lookup(arcs.unionByName(shortcuts), state.frame.withColumnRenamed("vertex", "src"), ["forward", "src"])
+    own_numbers = edges.selectExpr("explode(array(src, dst)) AS dst").selectExpr("*", "explode(array(true, false)) AS forward")
+    news = union_all([arcs, own_numbers]).selectExpr("*", "coalesce(src, dst) AS first")
+    state = None
+    while state is None or state.figures["changes"]:
         learned = news.groupBy("forward", "dst").agg(*named(first="min(first)", known="min(IF(src = dst, first, NULL))"))
-        state = state.advance(
-            learned.selectExpr("forward", "dst AS vertex", "first", "first != known AS changed"),
-            changes="count_if(changed)",
-        )
-        if not state.figures["changes"]:
-            break
-    sides = named(upstream="min(IF(forward, first.vertex, NULL))", downstream="min(IF(forward, NULL, first.vertex))")
+        store = state.advance if state else Checkpoint
+        state = store(learned.withColumnRenamed("dst", "vertex"), changes="count_if(NOT first <=> known)")
+        # A vertex also asks the first one it knows of for news, which doubles the distance that a step covers.
+        shortcuts = state.frame.selectExpr("explode(array(vertex, first)) AS src", "vertex AS dst", "forward")
+        firsts = state.frame.selectExpr("forward", "vertex AS src", "first")
+        news = lookup(arcs.unionByName(shortcuts), firsts, ["forward", "src"], "inner")
+    sides = named(upstream="min(IF(forward, first, NULL))", downstream="min(IF(forward, NULL, first))")
     return state.advance(state.frame.groupBy("vertex").agg(*sides)).frame
 
 

@@ -7,6 +7,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.scaling.sizing import input_bytes, is_small
+
 # Hot keys are looked for in a sample of about this much input. The sample only steers the partitioning.
 SAMPLED_BYTES = 16 * 2**20
 MIN_SAMPLED_SHARE = 0.0001
@@ -15,23 +17,28 @@ MIN_SAMPLED_SHARE = 0.0001
 MAX_HOT_KEYS = 1000
 
 
-def input_bytes(frame: DataFrame) -> int:
-    """The size of the files and other sources behind ``frame``. Sources of unknown size count as huge."""
-    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
-
-
-def is_small(frame: DataFrame) -> bool:
-    """Whether all that ``frame`` reads is within the session's limit for a broadcast."""
-    return input_bytes(frame) <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 class SkewedRows:
-    """The large side of a join, in which any key may be hot. Keep one to join the same rows several times."""
+    """The large side of a join, in which any key may be hot.
+
+    A loop that joins the same rows again and again uses one as a context manager. The rows are then shuffled once and
+    kept in place until the block ends. A lost executor's share is computed again from its source.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._rows = rows
         self._keys = list(keys)
+        self._in_place: DataFrame | None = None
+
+    def __enter__(self) -> "SkewedRows":
+        if not is_small(self._rows):
+            keys = [*self._keys, "join_salt"]
+            self._in_place = self._salted().repartition(self._partitions, *keys).sortWithinPartitions(*keys).persist()
+        return self
+
+    def __exit__(self, *error) -> None:
+        if self._in_place is not None:
+            self._in_place.unpersist()
+            self._in_place = None
 
     def join(self, table: DataFrame, how: str = "left") -> DataFrame:
         """``rows.join(table, keys, how)`` for an inner, left, semi or anti join.
@@ -39,14 +46,20 @@ class SkewedRows:
         With a small side this is a plain join, which Spark broadcasts. Otherwise the rows of each hot key are dealt
         out over as many salts as their share calls for, and that key's rows of ``table`` are copied to each salt.
         """
-        if is_small(table) or is_small(self._rows) or not self._salts_by_hash:
+        if self._in_place is None and (is_small(table) or is_small(self._rows) or not self._salts_by_hash):
             return self._rows.join(table, self._keys, how)
-        salts = self._salt_count()
-        # The number of the input partition separates exact copies of a row, and is the same when a task is rerun.
-        rows = self._rows.selectExpr("*", f"pmod(spark_partition_id(), {salts}) AS join_salt")
-        copies = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS join_salt")
+        rows = self._salted() if self._in_place is None else self._in_place
+        copies = table.selectExpr("*", f"explode(sequence(0, {self._salt_count()} - 1)) AS join_salt")
         return rows.join(copies, [*self._keys, "join_salt"], how).drop("join_salt")
 
+    def _salted(self) -> DataFrame:
+        # The number of the input partition separates exact copies of a row, and is the same when a task is rerun.
+        return self._rows.selectExpr("*", f"pmod(spark_partition_id(), {self._salt_count()}) AS join_salt")
+
+    @property
+    def _partitions(self) -> int:
+        return int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     @functools.cached_property
     def _key_hash(self) -> str:
         types = dict(self._rows.dtypes)
@@ -55,15 +68,16 @@ class SkewedRows:
     @functools.cached_property
     def _salts_by_hash(self) -> dict[int, int]:
         """For each hot key, enough salts to keep every piece below half an average shuffle partition."""
-        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         share = min(1.0, max(MIN_SAMPLED_SHARE, SAMPLED_BYTES / max(input_bytes(self._rows), 1)))
         sample = self._rows.sample(share, seed=0).selectExpr(f"{self._key_hash} AS key_hash")
         counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
         total = counts.pop(None, 0)
-        salts = {key: min(count, math.ceil(2 * partitions * count / total)) for key, count in counts.items()}
+        salts = {key: min(count, math.ceil(2 * self._partitions * count / total)) for key, count in counts.items()}
         return {key: count for key, count in salts.items() if count > 1}
 
     def _salt_count(self) -> str:
+        if not self._salts_by_hash:
+            return "1"
         hashes = ", ".join(f"{key}L" for key in self._salts_by_hash)
         counts = ", ".join(str(count) for count in self._salts_by_hash.values())
         salts = f"element_at(map_from_arrays(array({hashes}), array({counts})), {self._key_hash})"

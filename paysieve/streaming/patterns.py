@@ -80,7 +80,9 @@ class QuickReturns(FeedJob):
         conditions = [
             *(f"{key} = return_{key}" for key in mirrored),
             "return_time > first_time",
-            f"return_time <= first_time + INTERVAL {self.max_hours:d} HOURS",
+            f"return_datetime <= first_datetime + INTERVAL {self.max_hours:d} HOURS",
+            # This bound lets state expire. It is a day looser, as Spark adds to event times in the session's zone.
+            f"return_time <= first_time + INTERVAL {self.max_hours + 24:d} HOURS",
             is_most_of("return_amount", "first_amount", self.min_percent),
         ]
         return firsts.join(returns, F.expr(" AND ".join(conditions))).select(
