@@ -5,14 +5,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.jobs.landing import land_exports
-from paysieve.jobs.publishing import logger, report
+from paysieve.jobs.publishing import logger, publish, publish_rule_alerts
 from paysieve.operators import reporting
 from paysieve.operators.alerts import detect_alerts, transaction_flags
 from paysieve.operators.evaluation import rule_evaluation
+from paysieve.operators.profiling import duplicate_count
 from paysieve.operators.rules import STANDARD_RULES, Rule
 from paysieve.operators.staging import stage_transactions, staging_null_audit
+from paysieve.scaling.joins import side_by_side
 from paysieve.sources.csv_exports import folder_fingerprint
-from paysieve.sources.tables import RowCountError, StoredTable
+from paysieve.sources.tables import StoredTable, check_row_count
 
 
 def run_monitoring(
@@ -24,33 +26,47 @@ def run_monitoring(
 ) -> DataFrame:
     """Land, type, screen and evaluate the exports in ``input_folder``, and return the summary report.
 
-    Each stage stores one table under ``output``, tagged with the files and rules that it was made from. A stage whose
-    table already carries the right tag is skipped. So a restart picks up where the last run stopped, and new
-    thresholds do not land the files again. Raises ``RowCountError`` if ``expected_rows`` did not land.
+    Each stage stores one table under ``output``, tagged with the files and rules that it was made from, and publishes
+    it under its name. A stage whose table already carries the right tag is skipped. So a restart picks up where the
+    last run stopped, and new thresholds do not land the files again.
+
+    Raises ``RowCountError`` if ``expected_rows`` did not land, or if a later stage loses or doubles payments. Null
+    and repeated values are recorded in ``staging_audit`` and do not stop the run.
     """
     from_files = folder_fingerprint(spark, input_folder)
     from_rules = f"{from_files} {tuple(rules)!r}"
 
-    def stage(name: str, tag: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def stage(name: str, tag: str, build: Callable[[], DataFrame], rows: int | None = None) -> DataFrame:
         table = StoredTable(spark, f"{output}/{name}")
         if table.tag == tag:
             logger.info("%s is up to date", name)
         else:
-            table.replace(build(), tag=tag)
-        return table.read()
+            table.replace(build(), tag=tag, expected_rows=rows)
+        return publish(table.read(), name)
 
     raw = StoredTable(spark, f"{output}/raw_transactions")
     if raw.tag != from_files:
         land_exports(spark, input_folder, output, expected_rows, from_files)
-    elif expected_rows not in (None, raw.rows_written):
-        raise RowCountError(f"Expected {expected_rows} rows for {raw.path}, but found {raw.rows_written}")
+    landed = raw.rows_written
+    check_row_count("raw_transactions", landed, expected_rows)
+
+    payments = stage("stg_transactions", from_files, lambda: stage_transactions(raw.read()), landed)
+    audit = stage("staging_audit", from_files, lambda: _audit(payments))
+    logger.info("Staging: %s", audit.first().asDict())
 
-    payments = stage_transactions(raw.read())
-    report("Staging", stage("staging_null_audit", from_files, lambda: staging_null_audit(payments)))
     alerts = stage("alerts", from_rules, lambda: detect_alerts(payments, rules))
     counts = stage("alert_counts", from_rules, lambda: reporting.alert_counts(alerts))
+    for rule in rules:
+        publish_rule_alerts(alerts, rule)
+
     evaluation = stage(
         "rule_evaluation", from_rules, lambda: rule_evaluation(transaction_flags(payments, alerts, rules), rules)
     )
+    check_row_count("rule_evaluation", evaluation.selectExpr("max(total_transactions)").first()[0] or 0, landed)
+
     summary = stage("dashboard_summary", from_rules, lambda: reporting.dashboard_summary(evaluation, counts))
     return reporting.summary_report(summary, rules)
+
+
+def _audit(payments: DataFrame) -> DataFrame:
+    return side_by_side(staging_null_audit(payments), duplicate_count(payments))

@@ -4,6 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from paysieve.operators.alerts import own_columns
+from paysieve.operators.rules import Rule
+
 logger = logging.getLogger("paysieve")
 
 MAX_LOGGED_ROWS = 50
@@ -15,6 +18,11 @@ def publish(frame: DataFrame, name: str) -> DataFrame:
     return frame
 
 
+def publish_rule_alerts(alerts: DataFrame, rule: Rule) -> DataFrame:
+    """Publish one rule's share of the alerts as ``rule_<name>``, without the columns that it does not fill."""
+    return publish(alerts.where(f"rule_name = '{rule.name}'").select(*own_columns(rule)), f"rule_{rule.name.lower()}")
+
+
 def report(title: str, figures: DataFrame) -> None:
     """Write a small table of figures to the log."""
     rows = figures.take(MAX_LOGGED_ROWS + 1)

@@ -10,7 +10,7 @@ from paysieve.jobs.publishing import logger
 from paysieve.operators import reporting
 from paysieve.operators.alerts import detect_alerts, rule_alerts, transaction_flags
 from paysieve.operators.evaluation import rule_evaluation
-from paysieve.operators.profiling import exact_duplicates
+from paysieve.operators.profiling import duplicate_count
 from paysieve.operators.rules import STANDARD_RULES, Rule
 from paysieve.operators.staging import NULL_COUNTS, stage_transactions, staging_null_audit
 from paysieve.scaling.joins import side_by_side
@@ -39,7 +39,7 @@ def measure_run(raw: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataF
     figures = side_by_side(
         raw.selectExpr("count(*) AS raw_rows"),
         staging_null_audit(payments).withColumnRenamed("total_transactions", "staged_rows"),
-        exact_duplicates(payments).selectExpr("sum(copies - 1) AS exact_duplicates"),
+        duplicate_count(payments),
         *(rule_alerts(payments, rule).selectExpr(f"count(*) AS {rule.name.lower()}_alerts") for rule in rules),
         alerts.selectExpr("count(*) AS alert_rows", "count(DISTINCT alert_id) AS distinct_alert_ids"),
         _label_dependent_alerts(raw, alerts, rules),

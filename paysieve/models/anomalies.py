@@ -59,9 +59,9 @@ def _score(weeks: DataFrame, model: DataFrame) -> DataFrame:
         f"({name} - {usual(f'mean_{name}', 0.0)}) / greatest({usual(f'deviation_{name}', 1.0)}, {MIN_DEVIATION}D)"
         for name in MEASURES
     )
-    return lookup(weeks, model, ["payment_currency"]).selectExpr(
-        *RECEIVER_WEEK, "transaction_count", "total_amount", f"({' + '.join(excesses)}) / {len(MEASURES)} AS anomaly_score"
-    )
+    score = f"({' + '.join(excesses)}) / {len(MEASURES)} AS anomaly_score"
+    compared = lookup(weeks, model, ["payment_currency"])
+    return compared.selectExpr(*RECEIVER_WEEK, "transaction_count", "total_amount", score)
 
 
 def receiver_week_anomalies(payments: DataFrame, first_scored_day: datetime.date, model_folder: str) -> DataFrame:

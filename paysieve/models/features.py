@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from paysieve.functions.columns import named
 from paysieve.operators.behaviour import both_sides
 from paysieve.operators.staging import week_bucket
-from paysieve.scaling.joins import lookup
+from paysieve.scaling.joins import lookup, lookup_each
 from paysieve.schema import LABEL_COLUMNS, PAIR, PAYMENT_COLUMNS, WEEK_AND_CURRENCY
 from paysieve.sources.scratch import checkpoint
 
@@ -52,11 +52,8 @@ def _one_direction(name: str, test: str) -> dict[str, str]:
 
 WEEK_FEATURES = {**_one_direction("out", "is_sent"), **_one_direction("in", "NOT is_sent")}
 
-_EARLIER_WEEKS = "PARTITION BY account ORDER BY period_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 HISTORY_FEATURES = {
-    "idle_days": f"datediff(period_start, max(period_start) OVER ({_EARLIER_WEEKS}))",
-    "in_size_jump": f"in_largest - max(in_largest) OVER ({_EARLIER_WEEKS})",
-    "out_size_jump": f"out_largest - max(out_largest) OVER ({_EARLIER_WEEKS})",
+    "idle_days": "datediff(period_start, lag(period_start) OVER (PARTITION BY account ORDER BY period_start))",
 }
 
 # How the payment compares with what its sender took in and its receiver passed on.
@@ -105,7 +102,7 @@ def payment_features(payments: DataFrame, wanted: str = "true") -> DataFrame:
     All positive payments make up the context, whether they are wanted or not.
     """
     dated = week_bucket(payments.where("transaction_date IS NOT NULL"))
-    own = named(type_key="xxhash64(lower(payment_type))", **OWN_FEATURES)
+    own = named(is_wanted=f"({wanted})", type_key="xxhash64(lower(payment_type))", **OWN_FEATURES)
     rows = checkpoint(dated.select(*PAYMENT_COLUMNS, *LABEL_COLUMNS, "period_start", *own))
     context = rows.drop(*LABEL_COLUMNS).where("log_amount IS NOT NULL")
 
@@ -116,10 +113,13 @@ def payment_features(payments: DataFrame, wanted: str = "true") -> DataFrame:
     weeks = both_sides(pairs).groupBy("account", "period_start").agg(*named(**WEEK_FEATURES))
     accounts = checkpoint(weeks.select("*", *named(**HISTORY_FEATURES)))
 
-    featured = lookup(lookup(rows.where(wanted), currencies, WEEK_AND_CURRENCY), types, ["type_key", "period_start"])
-    featured = lookup(featured, pairs.select(*PAIR, "period_start", *named(**PAIR_FEATURES)), [*PAIR, "period_start"])
+    tables = [
+        (currencies, WEEK_AND_CURRENCY),
+        (types, ["type_key", "period_start"]),
+        (pairs.select(*PAIR, "period_start", *named(**PAIR_FEATURES)), [*PAIR, "period_start"]),
+    ]
     for role in ("sender", "receiver"):
         columns = {f"{role}_{name}": name for name in ("account", *ACCOUNT_FEATURES)}
-        featured = lookup(featured, accounts.select("period_start", *named(**columns)), [f"{role}_account", "period_start"])
-    flowing = featured.select("*", *named(**FLOW_FEATURES))
+        tables.append((accounts.select("period_start", *named(**columns)), [f"{role}_account", "period_start"]))
+    flowing = lookup_each(rows.where("is_wanted"), tables).select("*", *named(**FLOW_FEATURES))
     return flowing.select(*PAYMENT_COLUMNS, *LABEL_COLUMNS, "period_start", *FEATURES)

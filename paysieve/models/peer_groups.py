@@ -51,5 +51,5 @@ def account_peer_groups(profiles: DataFrame, model_folder: str, groups: int = 8)
     means = {f"centre_{scaled}": f"sum(accounts * {scaled}) / sum(accounts)" for scaled in SCALED}
     centres = replace_table(assigned.groupBy("peer_group").agg(*named(**means)), f"{model_folder}/centres")
     distance = "sqrt(" + " + ".join(f"pow({scaled} - centre_{scaled}, 2)" for scaled in SCALED) + ")"
-    measured = lookup(assigned, centres, ["peer_group"]).selectExpr(*COUNTS, "peer_group", f"{distance} AS centre_distance")
+    measured = lookup(assigned, centres, ["peer_group"]).selectExpr("*", f"{distance} AS centre_distance")
     return lookup(accounts.frame, measured, COUNTS).select("account", "peer_group", "centre_distance")

@@ -63,8 +63,11 @@ def _neighbours(cells: DataFrame, beam: list[Thresholds], missed: int, max_condi
     hits, misses = (f"sum({count}) OVER ({this_or_tighter})" for count in ("illicit", "normal"))
     scored = rungs.selectExpr("*", f"try_divide({hits}, {hits} + {misses} + {BETA**2 * missed}D) AS score")
     best = scored.where("score > 0").groupBy("rule_no", "bound").agg(*named(best="max(struct(score, rung))"))
-    found = {dataclasses.replace(beam[number], **{bound: rung}): score for number, bound, (score, rung) in best.collect()}
-    return {rule: score / CONDITION_COST ** len(rule.bounds()) for rule, score in found.items()}
+    scores = {}
+    for number, bound, (score, rung) in best.collect():
+        rule = dataclasses.replace(beam[number], **{bound: rung})
+        scores[rule] = score / CONDITION_COST ** len(rule.bounds())
+    return scores
 
 
 def _learn_rule(cells: DataFrame, missed: int, max_conditions: int) -> Thresholds | None:
@@ -98,9 +101,10 @@ def learn_readable_rules(
     measured = groups.where("is_coverable").select(
         "*", *named(**{bound: f"double({STRUCTURING.measure(bound)})" for bound in BOUND_NAMES})
     )
-    rungs = named(is_test=f"period_start >= DATE'{first_test_day}'", **{bound: _tightest_rung(bound) for bound in BOUND_NAMES})
+    rungs = {bound: _tightest_rung(bound) for bound in BOUND_NAMES}
+    alike = measured.groupBy(*named(is_test=f"period_start >= DATE'{first_test_day}'", **rungs))
     cells = Checkpoint(
-        measured.groupBy(*rungs).agg(*named(alerts="count(*)", illicit="sum(illicit)", normal="sum(normal)")),
+        alike.agg(*named(alerts="count(*)", illicit="sum(illicit)", normal="sum(normal)")),
         **{period: f"coalesce(sum(IF({test}, illicit, 0)), 0)" for period, test in periods.items()},
     )
 

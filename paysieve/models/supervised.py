@@ -1,15 +1,18 @@
-"""Models that learn from labels: the risk of a payment, the promise of an alert, and the pattern of laundering."""
+"""Models that learn from labels: the risk of a payment, the promise of an alert, and the pattern of laundering.
+
+With ``refit=False``, each function scores with the model that is already stored in its folder.
+"""
 
 import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from paysieve.functions.columns import named, one_row_each
+from paysieve.functions.columns import named
 from paysieve.models import forest
 from paysieve.models.features import FEATURES, payment_features
 from paysieve.models.store import load_model, save_model
-from paysieve.operators.alerts import attach_alert_values, transaction_flags
+from paysieve.operators.alerts import covered_payments, transaction_flags
 from paysieve.operators.evaluation import CONFUSION, LABEL_COUNTS, confusion_matrix, flag_tallies, with_metrics
 from paysieve.operators.reporting import SUMMARY_COLUMNS
 from paysieve.operators.rules import STANDARD_RULES, Rule
@@ -31,12 +34,15 @@ ALERT_FEATURES = {
 }
 
 
-def score_payment_risk(payments: DataFrame, first_scored_day: datetime.date, model_folder: str) -> DataFrame:
+def score_payment_risk(
+    payments: DataFrame, first_scored_day: datetime.date, model_folder: str, refit: bool = True
+) -> DataFrame:
     """Learn laundering from the labelled payments before a day, and give each later one a ``risk_score``."""
     spark, is_later = payments.sparkSession, f"transaction_date >= DATE'{first_scored_day}'"
-    rows = checkpoint(payment_features(payments, wanted="amount > 0"))
-    examples = rows.where(f"NOT {is_later} AND is_laundering IN (0, 1)").withColumnRenamed("is_laundering", "target")
-    save_model(spark, forest.fit_scorer(examples, FEATURES), model_folder)
+    rows = checkpoint(payment_features(payments, wanted="amount > 0" if refit else f"amount > 0 AND {is_later}"))
+    if refit:
+        examples = rows.where(f"NOT {is_later} AND is_laundering IN (0, 1)").selectExpr("*", "is_laundering AS target")
+        save_model(spark, forest.fit_scorer(examples, FEATURES), model_folder)
     scored = forest.predict(load_model(spark, model_folder), rows.where(is_later), FEATURES)
     return scored.selectExpr(*PAYMENT_COLUMNS, "is_laundering", "prediction AS risk_score")
 
@@ -59,29 +65,33 @@ def triage_alerts(
     first_scored_day: datetime.date,
     model_folder: str,
     rules: Sequence[Rule] = STANDARD_RULES,
+    refit: bool = True,
 ) -> tuple[DataFrame, dict[str, float]]:
     """Learn which earlier alerts covered laundering, and give each later one a ``triage_score``.
 
     Also returns how much each feature drives the score. Alerts with a null key cover no payment and are left out.
     """
     spark, is_later = payments.sparkSession, f"period_start >= DATE'{first_scored_day}'"
-    per_rule = one_row_each({**rule.alert_accounts, "is_covered": rule.flag} for rule in rules)
-    covered = attach_alert_values(payment_features(payments), alerts, rules, "true").selectExpr("*", per_rule)
-    described = covered.where("is_covered").groupBy(*ALERT_KEY)
+    alerted = checkpoint(payment_features(transaction_flags(payments, alerts, rules), wanted="is_alerted = 1"))
+    described = covered_payments(alerted, alerts, rules).groupBy(*ALERT_KEY)
     rows = checkpoint(described.agg(*named(target="max(IF(is_laundering = 1, 1L, 0L))", **ALERT_FEATURES)))
-    save_model(spark, forest.fit_scorer(rows.where(f"NOT {is_later}"), list(ALERT_FEATURES)), model_folder)
+    if refit:
+        save_model(spark, forest.fit_scorer(rows.where(f"NOT {is_later}"), list(ALERT_FEATURES)), model_folder)
     model = load_model(spark, model_folder)
     scored = forest.predict(model, rows.where(is_later), list(ALERT_FEATURES))
     ranked = scored.selectExpr(*ALERT_KEY, "target AS is_productive", "prediction AS triage_score")
     return ranked, forest.feature_importances(model)
 
 
-def classify_typologies(payments: DataFrame, first_scored_day: datetime.date, model_folder: str) -> DataFrame:
+def classify_typologies(
+    payments: DataFrame, first_scored_day: datetime.date, model_folder: str, refit: bool = True
+) -> DataFrame:
     """Learn the patterns of the illicit payments before a day, and give each later one a ``predicted_pattern``."""
     spark, is_later = payments.sparkSession, f"transaction_date >= DATE'{first_scored_day}'"
     rows = checkpoint(payment_features(payments, wanted="is_laundering = 1"))
-    examples = rows.where(f"NOT {is_later} AND transaction_pattern != ''").selectExpr("*", "transaction_pattern AS target")
-    save_model(spark, forest.fit_classifier(examples, FEATURES), model_folder)
+    if refit:
+        examples = rows.selectExpr("*", "transaction_pattern AS target").where(f"NOT {is_later} AND target != ''")
+        save_model(spark, forest.fit_classifier(examples, FEATURES), model_folder)
     named_rows = forest.predict(load_model(spark, model_folder), rows.where(is_later), FEATURES)
     return named_rows.selectExpr(*PAYMENT_COLUMNS, "transaction_pattern", "prediction AS predicted_pattern")
 

@@ -9,7 +9,7 @@ from paysieve.functions.dates import week_end
 from paysieve.operators.activity import ACTIVE_DAYS, AMOUNTS_AND_TIMES, MERGED_SUMMARY, pair_summaries
 from paysieve.operators.rules import STANDARD_RULES, Rule, by_rule
 from paysieve.operators.staging import rule_input, week_bucket
-from paysieve.scaling.joins import lookup
+from paysieve.scaling.joins import lookup_each
 from paysieve.schema import WEEK_AND_CURRENCY
 
 ALERT_COLUMNS = (
@@ -113,11 +113,18 @@ def attach_alert_values(payments: DataFrame, alerts: DataFrame, rules: Sequence[
 
     An alert covers all payments with its accounts, week and currency, whatever their amount. A null matches nothing.
     """
-    covered = week_bucket(payments)
+    tables = []
     for rule in rules:
         values = alerts.where(f"rule_name = '{rule.name}'").select(*named(**rule.group_key, **{rule.flag: value}))
-        covered = lookup(covered, values, list(rule.group_key))
-    return covered
+        tables.append((values, list(rule.group_key)))
+    return lookup_each(week_bucket(payments), tables)
+
+
+def covered_payments(payments: DataFrame, alerts: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+    """Each payment once for every alert that covers it, with the key of that alert."""
+    per_rule = one_row_each({**rule.alert_accounts, "is_covered": rule.flag} for rule in rules)
+    matches = attach_alert_values(payments, alerts, rules, "true").selectExpr("*", per_rule)
+    return matches.where("is_covered").drop("is_covered", *(rule.flag for rule in rules))
 
 
 def transaction_flags(payments: DataFrame, alerts: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:

@@ -4,6 +4,7 @@ Payments are reduced to one row per account and day or week before any window, s
 however busy the account is.
 """
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -37,9 +38,10 @@ def account_activity_profile(payments: DataFrame) -> DataFrame:
     """How much, with how many others and on how many days each account pays and is paid."""
     sides = both_sides(positive_amounts(payments))
     # One scan makes three kinds of rows for an account: one per counterparty, one per day and one per currency.
-    facets = [["account", "is_sent", "counterparty"], ["account", "transaction_date"], ["account", "payment_currency"]]
+    facets = [["is_sent", "counterparty"], ["transaction_date"], ["payment_currency"]]
+    grouped = sides.groupingSets([["account", *facet] for facet in facets], "account", *itertools.chain(*facets))
     zero = f"CAST(0 AS {MONEY})"
-    details = sides.groupingSets(facets, "account", "is_sent", "counterparty", "transaction_date", "payment_currency").agg(
+    details = grouped.agg(
         *named(
             sent="count_if(is_sent)",
             received="count_if(NOT is_sent)",
@@ -70,41 +72,37 @@ def account_activity_profile(payments: DataFrame) -> DataFrame:
 
 
 def _weekly_inflows(payments: DataFrame) -> DataFrame:
+    """What each account receives per week and currency, with the ``baseline_total`` of the weeks before."""
     known = rule_input(payments).where(all_present(*RECEIVER_WEEK))
-    return known.groupBy(*RECEIVER_WEEK).agg(*named(total_amount="sum(amount)"))
+    weeks = known.groupBy(*RECEIVER_WEEK).agg(*named(total_amount="sum(amount)"))
+    return weeks.selectExpr("*", f"coalesce(sum(total_amount) OVER ({BASELINE}), 0) AS baseline_total")
 
 
 def account_weekly_baseline(payments: DataFrame) -> DataFrame:
     """Each weekly inflow against the account's eight weeks before it, in which a week without payments counts as 0."""
-    history = _weekly_inflows(payments).selectExpr(
-        "*",
-        f"collect_list(total_amount) OVER ({BASELINE}) AS earlier",
-        f"coalesce(max(total_amount) OVER ({BASELINE}), 0) AS peak",
-    )
-    # Measured from their peak, large totals that are nearly equal keep their differences as doubles.
-    from_peak = (
-        f"IF(size(earlier) = {BASELINE_WEEKS}, transform(earlier, total -> {difference('total', 'peak')}), "
-        f"concat(transform(earlier, total -> double(total) - double(peak)), "
-        f"array_repeat(-double(peak), {BASELINE_WEEKS} - size(earlier))))"
-    )
-    offsets = history.selectExpr("*", f"{from_peak} AS offsets")
-    centred = offsets.selectExpr("*", f"aggregate(offsets, 0D, (sum, x) -> sum + x) / {BASELINE_WEEKS} AS centre")
-    squares = "aggregate(offsets, 0D, (sum, x) -> sum + (x - centre) * (x - centre))"
-    return centred.select(
+
+    def above_mean(total: str) -> str:
+        # Exact subtraction makes eight equal totals give a deviation of exactly 0.
+        return f"{difference(total, 'baseline_total', BASELINE_WEEKS)} / {BASELINE_WEEKS}"
+
+    history = _weekly_inflows(payments).selectExpr("*", f"collect_list(total_amount) OVER ({BASELINE}) AS earlier")
+    of_empty_weeks = f"({BASELINE_WEEKS} - baseline_weeks) * pow(baseline_mean, 2)"
+    squares = f"aggregate(earlier, {of_empty_weeks}, (so_far, total) -> so_far + pow({above_mean('total')}, 2))"
+    return history.select(
         *RECEIVER_WEEK,
         "total_amount",
         *named(
             baseline_weeks="CAST(size(earlier) AS BIGINT)",
-            baseline_mean="double(peak) + centre",
+            baseline_mean=f"double(baseline_total) / {BASELINE_WEEKS}",
             baseline_stddev=f"sqrt({squares} / {BASELINE_WEEKS - 1})",
-            z_score=f"try_divide({difference('total_amount', 'peak')} - centre, baseline_stddev)",
+            z_score=f"try_divide({above_mean('total_amount')}, baseline_stddev)",
         ),
     )
 
 
 def mark_usual_alerts(payments: DataFrame, alerts: DataFrame, factor: int = 2) -> DataFrame:
     """Add ``is_usual``: the alerted account received at most ``factor`` times its baseline mean in that week."""
-    weeks = _weekly_inflows(payments).selectExpr("*", f"sum(total_amount) OVER ({BASELINE}) AS baseline_total")
+    weeks = _weekly_inflows(payments)
     usual = weeks.where(at_least("baseline_total", "total_amount", factor, BASELINE_WEEKS)).selectExpr(
         "receiver_account AS alerted_account", *WEEK_AND_CURRENCY, "true AS usual"
     )

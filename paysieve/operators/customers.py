@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import all_present, named
 from paysieve.functions.parsing import strip
 from paysieve.operators.staging import positive_amounts
-from paysieve.scaling.joins import lookup
+from paysieve.scaling.joins import lookup, lookup_each
 from paysieve.schema import ALERT_KEY, MONEY
 from paysieve.sources.scratch import checkpoint
 
@@ -32,7 +32,7 @@ def profile_versions(clean: DataFrame) -> DataFrame:
 
 
 def with_validity_ranges(versions: DataFrame) -> DataFrame:
-    """Add ``valid_to``: the day before the account's next version, or null. An account has one version a day at most."""
+    """Add ``valid_to``: the day before the account's next version, or null. A window holds a row a day at most."""
     next_start = "lead(valid_from) OVER (PARTITION BY account ORDER BY valid_from)"
     return versions.selectExpr("*", f"date_sub({next_start}, 1) AS valid_to")
 
@@ -56,9 +56,11 @@ def alerts_with_account_profile(alerts: DataFrame, records: DataFrame) -> DataFr
     """Each alert with the profiles of its accounts as they stood at the end of its week."""
     wanted = alerts.selectExpr("explode(array(alerted_account, related_account)) AS account", "period_end AS day")
     profiles = checkpoint(profiles_in_force(records, wanted))
-    for role in ("alerted", "related"):
-        alerts = lookup(alerts, profiles.toDF(f"{role}_account", "period_end", role), [f"{role}_account", "period_end"])
-    return alerts.selectExpr(
+    roles = [
+        (profiles.toDF(f"{role}_account", "period_end", role), [f"{role}_account", "period_end"])
+        for role in ("alerted", "related")
+    ]
+    return lookup_each(alerts, roles).selectExpr(
         *ALERT_KEY,
         "total_amount",
         "alerted.record_id",

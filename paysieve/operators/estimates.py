@@ -1,14 +1,16 @@
 """Estimates from mergeable sketches, for when the exact figure costs too much."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paysieve.functions.columns import all_present, literal, named, one_row_each
 from paysieve.operators.staging import between_accounts, rule_input
 from paysieve.scaling.joins import lookup, union_all
-from paysieve.schema import PAIR, WEEK_AND_CURRENCY
-from paysieve.sources.scratch import checkpoint
+from paysieve.schema import MONEY, PAIR, WEEK_AND_CURRENCY
+from paysieve.sources.scratch import Checkpoint, checkpoint
 
 # A HyperLogLog sketch with 2^bits registers has a standard error of 1.04 / sqrt(2^bits): 0.8% and 1.6%.
 FINE_SKETCH_BITS = 14
@@ -20,69 +22,96 @@ QUANTILE_ACCURACY = 5000
 # A frequent-items sketch of this size miscounts by less than 0.03% of all rows.
 TRACKED_ACCOUNTS = 10_000
 
+# Where there are few keys, the tasks' sketches are first merged in shards, so that no one task receives them all.
+SHARDS = 256
+
 
 def _sketch(*columns: str, where: str = "true", bits: int = FINE_SKETCH_BITS) -> str:
     """A sketch of the distinct non-null values. They are hashed first, as the sketch would skip an empty string."""
     return f"hll_sketch_agg(IF({where} AND {all_present(*columns)}, xxhash64({', '.join(columns)}), NULL), {bits})"
 
 
+def _merged_estimate(sketch: str) -> str:
+    return f"hll_sketch_estimate(hll_union_agg({sketch}))"
+
+
+def _sharded(payments: DataFrame) -> DataFrame:
+    return payments.selectExpr("*", f"pmod(spark_partition_id(), {SHARDS}) AS shard")
+
+
 def approx_dataset_profile(payments: DataFrame) -> DataFrame:
     """The distinct senders, receivers, accounts and pairs of each currency, from one scan and a tiny shuffle."""
     senders, receivers = (_sketch(side) for side in PAIR)
-    return payments.groupBy("payment_currency").agg(
+    shards = _sharded(payments).groupBy("payment_currency", "shard")
+    sketches = shards.agg(*named(payments="count(*)", senders=senders, receivers=receivers, pairs=_sketch(*PAIR)))
+    return sketches.groupBy("payment_currency").agg(
         *named(
-            total_transactions="count(*)",
-            approx_senders=f"hll_sketch_estimate({senders})",
-            approx_receivers=f"hll_sketch_estimate({receivers})",
-            approx_accounts=f"hll_sketch_estimate(hll_union({senders}, {receivers}))",
-            approx_pairs=f"hll_sketch_estimate({_sketch(*PAIR)})",
+            total_transactions="sum(payments)",
+            approx_senders=_merged_estimate("senders"),
+            approx_receivers=_merged_estimate("receivers"),
+            approx_accounts=_merged_estimate("hll_union(senders, receivers)"),
+            approx_pairs=_merged_estimate("pairs"),
         )
     )
 
 
-def approx_amount_quantiles(payments: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Percentiles of single amounts and of weekly totals in each currency, as a guide for choosing thresholds."""
-    key = ["measure_name", "payment_currency"]
+def _amounts_and_weekly_totals(payments: DataFrame) -> DataFrame:
     known = rule_input(payments).where("payment_currency IS NOT NULL")
-    singles = checkpoint(known.select(*PAIR, *WEEK_AND_CURRENCY, "amount"))
-    total = named(amount="sum(amount)")
-    measures = {
-        "amount": singles,
-        "receiver_week_total": singles.groupBy("receiver_account", *WEEK_AND_CURRENCY).agg(*total),
-        "pair_week_total": singles.groupBy(*PAIR, *WEEK_AND_CURRENCY).agg(*total),
-    }
-    values = checkpoint(
-        union_all(
-            frame.selectExpr(f"{literal(name)} AS measure_name", "payment_currency", "amount", "double(amount) AS number")
-            for name, frame in measures.items()
+    pair_week = [*PAIR, *WEEK_AND_CURRENCY]
+    totals = known.groupingSets([pair_week, pair_week[1:]], *pair_week).agg(
+        *named(
+            measure_name="IF(grouping(sender_account) = 0, 'pair_week_total', 'receiver_week_total')",
+            amount="sum(amount)",
         )
     )
+    both = union_all([totals, known.selectExpr("*", "'amount' AS measure_name")])
+    return both.selectExpr("measure_name", "payment_currency", "amount", "double(amount) AS number")
+
+
+def approx_amount_quantiles(payments: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
+    """Percentiles of single amounts and of weekly totals in each currency, as a guide for choosing thresholds.
+
+    Every answer is a value that occurs. The sketch works on doubles, so if any value has more digits than a double
+    holds, a second pass matches the answers back to their decimals.
+    """
+    key = ["measure_name", "payment_currency"]
+    values = _amounts_and_weekly_totals(payments)
     shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     sketched = values.groupBy(*key).agg(
-        *named(value_count="count(*)", numbers=f"percentile_approx(number, array({shares}), {QUANTILE_ACCURACY})")
+        *named(
+            value_count="count(*)",
+            numbers=f"percentile_approx(number, array({shares}), {QUANTILE_ACCURACY})",
+            too_long=f"count_if(number >= 1e6 AND NOT try_cast(number AS {MONEY}) <=> amount)",
+        )
     )
-    numbered = f"explode(map_from_arrays(array({', '.join(map(str, percentiles))}), numbers)) AS (percentile_no, number)"
-    # The sketch works on doubles. Each answer is matched back to the decimal that it came from.
-    answers = checkpoint(sketched.selectExpr(*key, "value_count", numbered))
-    matched = lookup(values, answers, [*key, "number"], "inner")
-    return matched.groupBy(*key, "percentile_no", "value_count").agg(*named(approx_value="min(amount)"))
+    each = one_row_each({"percentile_no": str(p), "number": f"numbers[{i}]"} for i, p in enumerate(percentiles))
+    answers = Checkpoint(sketched.selectExpr("*", each), too_long="sum(too_long)")
+    described = [*key, "percentile_no", "value_count"]
+    if not answers.figures["too_long"]:
+        return answers.frame.selectExpr(*described, f"CAST(number AS {MONEY}) AS approx_value")
+    matched = lookup(values, answers.frame, [*key, "number"], "inner")
+    return matched.groupBy(*described).agg(*named(approx_value="min(amount)"))
 
 
 def approx_heavy_accounts(payments: DataFrame, min_share: float = 0.005) -> DataFrame:
     """Every account that sends or receives ``min_share`` of the payments, and none below four fifths of that share."""
     cutoff = 0.9 * min_share
-    places = int(1 / cutoff) + 2
+    # Null takes up one place in a sketch, however often it occurs.
+    places = math.ceil(1 / cutoff) + 1
     tracked = max(TRACKED_ACCOUNTS, 40 * places)
     roles = ("sender", "receiver")
-    sketches = payments.selectExpr(
-        *(f"count({role}_account) AS {role}_rows" for role in roles),
-        *(f"approx_top_k({role}_account, {places}, {tracked}) FILTER (WHERE {role}_account IS NOT NULL) AS {role}_top" for role in roles),
-    )
+    per_shard, merged = {}, {}
+    for role in roles:
+        rows, top = f"{role}_rows", f"{role}_top"
+        per_shard |= {rows: f"count({role}_account)", top: f"approx_top_k_accumulate({role}_account, {tracked})"}
+        merged |= {rows: f"sum({rows})", top: f"approx_top_k_estimate(approx_top_k_combine({top}), {places})"}
+    shards = _sharded(payments).groupBy("shard").agg(*named(**per_shard))
+    sketches = shards.groupBy(F.lit("all shards")).agg(*named(**merged))
     per_role = one_row_each(
         {"account_role": literal(role), "role_transactions": f"{role}_rows", "top": f"{role}_top"} for role in roles
     )
     candidates = sketches.selectExpr(per_role).selectExpr("*", "inline(top) AS (account, approx_transactions)")
-    heavy = candidates.where(f"approx_transactions >= {cutoff}D * role_transactions")
+    heavy = candidates.where(f"account IS NOT NULL AND approx_transactions >= {cutoff}D * role_transactions")
     return heavy.select("account_role", "account", "role_transactions", "approx_transactions")
 
 
@@ -102,8 +131,8 @@ def approx_rolling_active_accounts(flags: DataFrame, days: int = 28) -> DataFram
         *named(
             newest="min(age)",
             transaction_count="sum(payments)",
-            approx_active_accounts="hll_sketch_estimate(hll_union_agg(active))",
-            approx_alerted_accounts="hll_sketch_estimate(hll_union_agg(alerted))",
+            approx_active_accounts=_merged_estimate("active"),
+            approx_alerted_accounts=_merged_estimate("alerted"),
         )
     )
     return windows.where("newest = 0").drop("newest")
@@ -115,15 +144,12 @@ def approx_two_hop_reach(payments: DataFrame) -> DataFrame:
     An account hands its payees one sketch of its own senders, so the work is linear in the pairs of accounts, not in
     the paths through a hub.
     """
-    edges = checkpoint(between_accounts(payments).selectExpr("sender_account AS sender", "receiver_account AS account").distinct())
+    edges = checkpoint(between_accounts(payments).select(*PAIR).distinct().toDF("sender", "account"))
     senders = _sketch("sender", bits=COARSE_SKETCH_BITS)
     payers = edges.selectExpr("sender AS account").distinct()
     behind = lookup(edges, payers, ["account"], "semi").groupBy("account").agg(*named(second_hop=senders))
     paths = lookup(edges, behind.withColumnRenamed("account", "sender"), ["sender"])
     near = f"hll_union({senders}, {_sketch('account', bits=COARSE_SKETCH_BITS)})"
-    return paths.groupBy("account").agg(
-        *named(
-            direct_senders="count(*)",
-            approx_reach=f"greatest(count(*) + 1, hll_sketch_estimate(hll_union({near}, hll_union_agg(second_hop), true)))",
-        )
-    )
+    estimate = f"hll_sketch_estimate(hll_union({near}, hll_union_agg(second_hop), true))"
+    figures = named(direct_senders="count(*)", approx_reach=f"greatest(count(*) + 1, {estimate})")
+    return paths.groupBy("account").agg(*figures)

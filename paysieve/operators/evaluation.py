@@ -83,9 +83,8 @@ def rule_overlap(flags: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> Da
 def typology_recall(flags: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """The share of each laundering pattern that each rule catches."""
     scores = rule_evaluation(flags.where("is_laundering = 1"), rules, ["transaction_pattern"])
-    return scores.selectExpr(
-        "rule_name", "transaction_pattern", "total_transactions AS illicit_transactions", "alerted_transactions", "recall"
-    )
+    renamed = scores.withColumnRenamed("total_transactions", "illicit_transactions")
+    return renamed.select("rule_name", "transaction_pattern", "illicit_transactions", "alerted_transactions", "recall")
 
 
 def weekly_rule_performance(flags: DataFrame, alerts: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:

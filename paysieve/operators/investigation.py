@@ -4,16 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from paysieve.functions.columns import all_present, literal, named, one_row_each
+from paysieve.functions.columns import all_present, literal, named
 from paysieve.functions.dates import week_end
-from paysieve.operators.alerts import attach_alert_values, transaction_flags
+from paysieve.operators.alerts import attach_alert_values, covered_payments, transaction_flags
 from paysieve.operators.evaluation import LABEL_COUNTS
 from paysieve.operators.reporting import with_queue_position
 from paysieve.operators.rules import STANDARD_RULES, Rule
 from paysieve.operators.staging import positive_amounts, week_bucket, without_labels
 from paysieve.scaling.joins import lookup, union_all
 from paysieve.scaling.ordering import running, sorted_blocks_with_copies
-from paysieve.schema import ALERT_KEY, MONEY, PAYMENT_COLUMNS, WEEK_AND_CURRENCY
+from paysieve.schema import ALERT_KEY, MONEY, PAYMENT_COLUMNS
 from paysieve.sources.scratch import checkpoint
 
 CASE_KEY = ("alerted_account", "case_no")
@@ -36,7 +36,7 @@ def queue_gain_curve(payments: DataFrame, alerts: DataFrame, rules: Sequence[Rul
     }
     tallies = checkpoint(covered.groupBy(*flags, *named(**hits)).agg(*named(**LABEL_COUNTS)))
     productive = (
-        tallies.where(f"{hit} IS NOT NULL").select(flag, hit).distinct().selectExpr(f"{flag} AS depth", "1 AS productive")
+        tallies.select(flag, hit).dropna().distinct().selectExpr(f"{flag} AS depth", "1 AS productive")
         for flag, hit in zip(flags, hits, strict=True)
     )
     gains = union_all(
@@ -66,11 +66,9 @@ def queue_gain_curve(payments: DataFrame, alerts: DataFrame, rules: Sequence[Rul
 def alert_evidence(payments: DataFrame, alerts: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """The payments behind each alert in time order, numbered, with a running total of their positive amounts."""
     shown = ("transaction_datetime", "amount", "sender_account")
-    per_rule = one_row_each({**rule.alert_accounts, "is_covered": rule.flag} for rule in rules)
-    covered = attach_alert_values(without_labels(payments), alerts, rules, "true").selectExpr("*", per_rule)
     # Sorting by "is null" first puts the nulls of each column last.
     order = [name for column in shown for name in (f"{column}_missing", column)]
-    lines = covered.where("is_covered").selectExpr(
+    lines = covered_payments(without_labels(payments), alerts, rules).selectExpr(
         *ALERT_KEY, *shown, *(f"{column} IS NULL AS {column}_missing" for column in shown)
     )
     blocks = sorted_blocks_with_copies(lines, [*ALERT_KEY, *order])
@@ -155,6 +153,7 @@ def case_narratives(payments: DataFrame, alerts: DataFrame) -> DataFrame:
     """A short prose summary of each case of the standard rules. It only restates facts, and uses no label."""
     counts = {rule.name.lower(): f"{rule.name.lower()}_count" for rule in STANDARD_RULES}
     raised = ", ".join(f"IF({count} > 0, {_counted(count, f'{name} alert')}, NULL)" for name, count in counts.items())
+    earlier_cases = _counted("case_no - 1", "earlier case")
     sentences = [
         f"format_string('Account %s raised %s over %s, from %s to %s.', alerted_account, concat_ws(' and ', {raised}), "
         f"{_counted('case_weeks', 'week')}, CAST(case_start AS STRING), CAST(case_end AS STRING))",
@@ -162,7 +161,7 @@ def case_narratives(payments: DataFrame, alerts: DataFrame) -> DataFrame:
         f"IF(related_accounts > 0, concat({_counted('related_accounts', 'sender')}, "
         "' made small payments on several days of one week.'), NULL)",
         "coalesce(passages, array('No payment can be linked to it, because a sender or currency is missing.'))",
-        f"IF(case_no = 1, 'This is its first case.', concat('It has ', {_counted('case_no - 1', 'earlier case')}, '.'))",
+        f"IF(case_no = 1, 'This is its first case.', concat('It has ', {earlier_cases}, '.'))",
     ]
     cases = alert_cases(alerts).join(_case_inflows(payments, alerts), list(CASE_KEY), "left")
     return cases.selectExpr(

@@ -7,7 +7,7 @@ from paysieve.operators.rules import STRUCTURING, Amount
 from paysieve.operators.staging import between_accounts
 from paysieve.scaling.communities import modularity_communities
 from paysieve.scaling.graphs import both_directions, connected_components, with_both_ends
-from paysieve.scaling.joins import SkewedRows, lookup, union_all
+from paysieve.scaling.joins import lookup, repeated_lookups, union_all
 from paysieve.scaling.ordering import running, sorted_blocks
 from paysieve.scaling.overlap import overlapping_pairs
 from paysieve.sources.scratch import Checkpoint, checkpoint
@@ -42,7 +42,8 @@ def alert_networks(flags: DataFrame, min_amount: Amount = 1000) -> DataFrame:
 def receivers_sharing_senders(payments: DataFrame, min_shared: int = 3, min_overlap: float = 0.0) -> DataFrame:
     """All pairs of accounts with ``min_shared`` common senders that are ``min_overlap`` of those paying either."""
     senders = between_accounts(payments).selectExpr("receiver_account AS owner", "sender_account AS member")
-    return overlapping_pairs(senders, min_shared, min_overlap).toDF("account_a", "account_b", "shared_senders", "overlap")
+    pairs = overlapping_pairs(senders, min_shared, min_overlap)
+    return pairs.toDF("account_a", "account_b", "shared_senders", "overlap")
 
 
 def shared_sender_accounts(flags: DataFrame, min_shared: int = 3) -> DataFrame:
@@ -68,15 +69,15 @@ def funds_tracing(payments: DataFrame, alerts: DataFrame, min_amount: Amount = 1
     progress = {"improvements": "count_if(improved)"}
 
     state = Checkpoint(origins.selectExpr("*", "true AS improved", "true AS by_own_alert"), **progress)
-    with SkewedRows(edges, ["account"]) as by_sender:
+    with repeated_lookups(edges, ["account"]) as sent_by:
         while state.figures["improvements"]:
             frontier = state.frame.where("improved").select("account", "reached_at")
-            onward = by_sender.join(frontier, "inner").where("transaction_datetime > reached_at")
+            onward = sent_by(frontier).where("transaction_datetime > reached_at")
             arrivals = onward.selectExpr("receiver_account AS account", "transaction_datetime AS arrival")
             state = state.advance(union_all([state.frame, arrivals]).groupBy("account").agg(*earliest), **progress)
 
     # The sender is settled last, because one that is reached late can still tie for a receiver's moment.
-    usable = by_sender.join(state.frame, "inner").where("transaction_datetime > reached_at")
+    usable = lookup(edges, state.frame, ["account"], "inner").where("transaction_datetime > reached_at")
     moments = usable.groupBy("receiver_account", "transaction_datetime").agg(*named(sender="min(account)"))
     traced = state.frame.join(moments.toDF("account", "reached_at", "sender"), ["account", "reached_at"], "left")
     return traced.selectExpr("account", "reached_at", "IF(by_own_alert, NULL, sender) AS reached_from")
@@ -105,9 +106,9 @@ def alert_risk_propagation(
 
     mass = {"mass": "coalesce(sum(score), 0)"}
     state = Checkpoint(origins.selectExpr("account", "0D AS score").limit(0), **mass)
-    with SkewedRows(checkpoint(shares), ["account"]) as by_sender:
+    with repeated_lookups(checkpoint(shares), ["account"]) as sent_by:
         for _ in range(steps):
-            passed = by_sender.join(scores(state), "inner").groupBy("dst").agg(*named(score="sum(score * share)"))
+            passed = sent_by(scores(state)).groupBy("dst").agg(*named(score="sum(score * share)"))
             state = state.advance(passed.withColumnRenamed("dst", "account"), **mass)
     final = union_all([accounts.frame, scores(state)]).groupBy("account")
     return final.agg(*named(is_alerted_account="bool_or(alerted)", risk_score="coalesce(sum(score), 0)"))
@@ -135,7 +136,7 @@ def account_communities(payments: DataFrame, alerts: DataFrame) -> DataFrame:
     }
     communities = accounts.groupBy("community").agg(*named(**figures))
     order = ["falling_share", "falling_count", "community_id"]
-    keyed = communities.selectExpr("*", "-alerted_share AS falling_share", "-alerted_accounts AS falling_count", "1L AS rank")
+    keyed = communities.select("*", *named(falling_share="-alerted_share", falling_count="-alerted_accounts", rank="1"))
     ranked = running(sorted_blocks(keyed, order), [], order, rank="sum")
     return lookup(accounts, ranked, ["community"]).selectExpr(
         "account", "alerted AS is_alerted_account", *figures, "running_rank AS community_rank"

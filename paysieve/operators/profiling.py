@@ -134,6 +134,11 @@ def exact_duplicates(payments: DataFrame) -> DataFrame:
     return payments.groupBy(*payments.columns).agg(*named(copies="count(*)")).where("copies > 1")
 
 
+def duplicate_count(payments: DataFrame) -> DataFrame:
+    """One row with the number of rows that repeat an earlier one."""
+    return exact_duplicates(payments).selectExpr("coalesce(sum(copies - 1), 0) AS exact_duplicates")
+
+
 def account_counts(payments: DataFrame) -> DataFrame:
     """One row with the distinct senders, receivers, accounts and directed pairs, from a single scan.
 

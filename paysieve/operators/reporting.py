@@ -142,7 +142,8 @@ def top_accounts(alerts: DataFrame, size: int = 10) -> DataFrame:
     selected = alerts.where("alert_id IS NOT NULL").selectExpr(
         f"explode(array(rule_name, '{ALL_RULES}')) AS rule_selection", "alerted_account", "alert_id"
     )
-    counts = selected.groupBy("rule_selection", "alerted_account").agg(*named(distinct_alerts="count(DISTINCT alert_id)"))
+    accounts = selected.groupBy("rule_selection", "alerted_account")
+    counts = accounts.agg(*named(distinct_alerts="count(DISTINCT alert_id)"))
     # Spark applies a limit on a row number within each task, before the rows of a selection meet.
     rank = "row_number() OVER (PARTITION BY rule_selection ORDER BY distinct_alerts DESC, alerted_account)"
     ranked = counts.selectExpr("rule_selection", f"{rank} AS account_rank", "alerted_account", "distinct_alerts")

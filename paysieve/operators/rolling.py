@@ -25,7 +25,8 @@ def rolling_alerts(payments: DataFrame, rule: Rule = STRUCTURING) -> DataFrame:
     visits = pair_summaries(rows, ["payment_currency", "day"]).selectExpr(
         "*", f"least({next_day}, date_add(day, 7)) AS leaves_on"
     )
-    stays = visits.groupBy(*key, "day", "leaves_on").agg(*named(visitors=f"count({rule.counterparty})", **MERGED_SUMMARY))
+    merged = named(visitors=f"count({rule.counterparty})", **MERGED_SUMMARY)
+    stays = visits.groupBy(*key, "day", "leaves_on").agg(*merged)
 
     changes = [
         {"window_end": "day", "change": "visitors", "is_payment": "true"},

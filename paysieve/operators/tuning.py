@@ -17,6 +17,8 @@ from paysieve.scaling.joins import lookup, lookup_null_safe
 from paysieve.schema import ALERT_KEY, MONEY, PAIR, WEEK_AND_CURRENCY
 from paysieve.sources.scratch import checkpoint
 
+SETTING_KEY = ("rule_name", "kind", "setting_id")
+
 
 def labelled_groups(payments: DataFrame, rules: Sequence[Rule], keep: str = "true") -> DataFrame:
     """The weekly groups of the rules, each with a tally of its payments, so that scoring needs no join back to them.
@@ -24,8 +26,9 @@ def labelled_groups(payments: DataFrame, rules: Sequence[Rule], keep: str = "tru
     The measures see positive amounts only and the tally sees all payments, so a group may have a
     ``transaction_count`` of 0. ``is_coverable`` is false for a group with a null key, whose alert covers nothing.
     """
-    measured = {name: f"IF(amount > 0, {name}, NULL)" for name in ("amount", "transaction_date", "transaction_datetime")}
-    rows = week_bucket(payments).select(*PAIR, *WEEK_AND_CURRENCY, "is_laundering", *named(**measured))
+    measured = ("amount", "transaction_date", "transaction_datetime")
+    if_positive = {column: f"IF(amount > 0, {column}, NULL)" for column in measured}
+    rows = week_bucket(payments).select(*PAIR, *WEEK_AND_CURRENCY, "is_laundering", *named(**if_positive))
     groups = rule_groups(pair_summaries(rows, **LABEL_COUNTS), rules, lambda rule: keep, counts=list(LABEL_COUNTS))
     return groups.select("*", *named(is_coverable=_has_whole_key(rules)))
 
@@ -79,40 +82,45 @@ def missed_illicit_reasons(payments: DataFrame, rules: Sequence[Rule] = STANDARD
     return reasons.agg(*named(missed_transactions="count(*)"))
 
 
-def _backtest(groups: DataFrame, settings: DataFrame, rules: Sequence[Rule], periods: dict[str, str]) -> DataFrame:
-    """Evaluate each setting in each named period, in one pass over the labelled groups.
+def _settings_to_test(candidates: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The settings of the rules, each of a ``kind``.
 
-    Every rule gets one more setting, without an id, that takes in all its groups and so supplies the totals.
+    Besides each ``candidate``, a rule has its own ``standard`` thresholds, and a ``total`` that takes in all groups.
     """
-    key = ["rule_name", "setting_id", "period"]
-    names = [literal(rule.name) for rule in rules]
-    candidates = settings.where(f"rule_name IN ({', '.join(names)})")
-    catch_all = settings.sparkSession.sql(f"SELECT explode(array({', '.join(names)})) AS rule_name")
-    tested = candidates.select("rule_name", "setting_id", *BOUND_NAMES).unionByName(catch_all, allowMissingColumns=True)
+    own = one_row_each(
+        {"rule_name": literal(rule.name), "kind": literal(kind), **{name: rule.bound(name) for name in BOUND_NAMES}}
+        for rule in rules
+        for kind in ("standard", "total")
+    )
+    known = candidates.where(F.col("rule_name").isin([rule.name for rule in rules]))
+    proposed = known.selectExpr("rule_name", "setting_id", "'candidate' AS kind", *BOUND_NAMES)
+    return proposed.unionByName(candidates.sparkSession.sql(f"SELECT 0 AS setting_id, {own}"))
+
+
+def _alerted_tallies(groups: DataFrame, settings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """For each setting and ``period``, the groups that meet its bounds and the payments that they cover."""
 
     def measure(bound_name: str) -> str:
         return by_rule(rules, lambda rule: rule.measure(bound_name))
 
-    period = "CASE " + " ".join(f"WHEN {test} THEN '{name}'" for name, test in periods.items()) + " END"
-    measured = groups.selectExpr(
-        "rule_name",
-        "transaction_count",
-        "is_coverable",
-        *LABEL_COUNTS,
-        f"{period} AS period",
-        *(f"{measure(name)} AS measured_{name}" for name in BOUND_NAMES),
-    )
+    measured = groups.selectExpr("*", *(f"{measure(name)} AS measured_{name}" for name in BOUND_NAMES))
     within_bounds = " AND ".join(f"({name} IS NULL OR {meets(name, f'measured_{name}', name)})" for name in BOUND_NAMES)
-    matches = lookup(measured, tested, ["rule_name"], "inner").where(
-        f"setting_id IS NULL OR (transaction_count > 0 AND {within_bounds})"
-    )
-    sums = {count: f"sum(IF(is_coverable OR setting_id IS NULL, {count}, 0))" for count in LABEL_COUNTS}
-    tallies = checkpoint(matches.groupBy(*key).agg(*named(total_alerts="count(*)", **sums)))
-
-    totals = tallies.where("setting_id IS NULL").selectExpr(
+    tried = lookup(measured, settings, ["rule_name"], "inner")
+    matches = tried.where(f"kind = 'total' OR (transaction_count > 0 AND {within_bounds})")
+    sums = {count: f"sum(IF(is_coverable OR kind = 'total', {count}, 0))" for count in LABEL_COUNTS}
+    return matches.groupBy(*SETTING_KEY, "period").agg(*named(total_alerts="count(*)", **sums))
+
+
+def _backtest(payments: DataFrame, candidates: DataFrame, rules: Sequence[Rule], periods: dict[str, str]) -> DataFrame:
+    """Evaluate every setting in each named period, in one pass over the payments."""
+    key = [*SETTING_KEY, "period"]
+    settings = _settings_to_test(candidates, rules)
+    period = "CASE " + " ".join(f"WHEN {test} THEN '{name}'" for name, test in periods.items()) + " END AS period"
+    tallies = checkpoint(_alerted_tallies(labelled_groups(payments, rules).selectExpr("*", period), settings, rules))
+    totals = tallies.where("kind = 'total'").selectExpr(
         "rule_name", "period", *(f"{count} AS all_{count}" for count in LABEL_COUNTS)
     )
-    wanted = candidates.selectExpr("rule_name", "setting_id", one_row_each({"period": literal(name)} for name in periods))
+    wanted = settings.selectExpr(*SETTING_KEY, one_row_each({"period": literal(name)} for name in periods))
     counts = wanted.join(tallies, key, "left").join(totals, ["rule_name", "period"], "left").fillna(0)
     confusion = named(
         total_transactions="all_payments",
@@ -127,7 +135,7 @@ def _backtest(groups: DataFrame, settings: DataFrame, rules: Sequence[Rule], per
 
 def threshold_sweep(payments: DataFrame, settings: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """Backtest candidate thresholds: rows with a ``setting_id``, a ``rule_name`` and a column for each bound."""
-    scores = _backtest(labelled_groups(payments, rules), settings, rules, {"all": "true"})
+    scores = _backtest(payments, settings, rules, {"all": "true"}).where("kind = 'candidate'")
     return scores.select("setting_id", "rule_name", "total_alerts", *CONFUSION, *FRACTIONS).drop("total_transactions")
 
 
@@ -137,34 +145,26 @@ def tuned_thresholds_holdout(
     """Pick each rule's best setting by F1 on the weeks before a Monday, and score it on the weeks from then on."""
     if first_test_day.weekday() != 0:
         raise ValueError("The test period must start on a Monday, or a weekly group would lie on both sides")
-    # The rules' own thresholds are tested alongside the candidates, under an id that none of those can have.
-    standard = one_row_each(
-        {"rule_name": literal(rule.name), **{name: rule.bound(name) for name in BOUND_NAMES}} for rule in rules
-    )
-    tested = settings.withColumn("setting_id", F.expr("named_struct('id', setting_id)")).unionByName(
-        settings.sparkSession.sql(f"SELECT named_struct('id', CAST(NULL AS BIGINT)) AS setting_id, {standard}"),
-        allowMissingColumns=True,
-    )
     periods = {"train": f"period_start < DATE'{first_test_day}'", "test": f"period_start >= DATE'{first_test_day}'"}
-    scores = _backtest(labelled_groups(payments, rules), tested, rules, periods)
+    scores = _backtest(payments, settings, rules, periods)
 
     # Fractions of counts below 10^14 that differ at all differ within their first 30 decimals.
     top, bottom = (wide(count) for count in FRACTIONS["f1_score"])
     shift, divisor = 10**15, f"nullif({bottom}, 0)"
     exact_f1 = f"array({shift} * {top} DIV {divisor}, {shift} * ({shift} * {top} % {divisor}) DIV {divisor})"
     figures = f"struct({exact_f1} AS exact_f1, alerted_transactions, total_alerts, precision, recall, f1_score)"
-    sides = scores.groupBy("rule_name", "setting_id.id").agg(
+    sides = scores.groupBy(*SETTING_KEY).agg(
         *named(**{name: f"max(IF(period = '{name}', {figures}, NULL))" for name in periods})
     )
-    best_first = "PARTITION BY rule_name ORDER BY id IS NULL, train.exact_f1 DESC, train.alerted_transactions, id"
+    best_first = "kind != 'candidate', train.exact_f1 DESC, train.alerted_transactions, setting_id"
     ranked = sides.selectExpr(
         "*",
-        f"row_number() OVER ({best_first}) AS place",
-        "max(IF(id IS NULL, test.f1_score, NULL)) OVER (PARTITION BY rule_name) AS standard_test_f1_score",
+        f"row_number() OVER (PARTITION BY rule_name ORDER BY {best_first}) AS place",
+        "max(IF(kind = 'standard', test.f1_score, NULL)) OVER (PARTITION BY rule_name) AS standard_test_f1_score",
     )
-    return ranked.where("place = 1 AND id IS NOT NULL").selectExpr(
+    return ranked.where("place = 1 AND kind = 'candidate'").selectExpr(
         "rule_name",
-        "id AS setting_id",
+        "setting_id",
         "train.f1_score AS train_f1_score",
         "test.total_alerts AS test_alerts",
         "test.precision AS test_precision",

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.functions.columns import literal, select_list
+from paysieve.functions.columns import literal, named, select_list
 from paysieve.functions.dates import week_start
 from paysieve.operators.activity import MERGED_SUMMARY, SUMMARY
 from paysieve.operators.alerts import own_columns, padded
@@ -98,6 +98,6 @@ def view_sizes(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     """The number of columns and rows of each view, found by querying it."""
     views = {name: spark.table(name) for name in names}
     return union_all(
-        view.selectExpr(f"{literal(name)} AS view_name", f"{len(view.columns)} AS column_count", "count(*) AS row_count")
+        view.select(*named(view_name=literal(name), column_count=str(len(view.columns)), row_count="count(*)"))
         for name, view in views.items()
     )

@@ -7,7 +7,8 @@ WITH main AS (
 SELECT account, count(*) FILTER (is_sent) AS sent_count, count(*) FILTER (NOT is_sent) AS received_count,
   count(DISTINCT other) FILTER (is_sent) AS distinct_receivers,
   count(DISTINCT other) FILTER (NOT is_sent) AS distinct_senders,
-  count(DISTINCT transaction_date) AS active_days, min(transaction_date) AS first_date, max(transaction_date) AS last_date,
+  count(DISTINCT transaction_date) AS active_days, min(transaction_date) AS first_date,
+  max(transaction_date) AS last_date,
   main_currency,
   sum(if(is_sent AND payment_currency = main_currency, amount, 0)) AS sent_amount,
   sum(if(NOT is_sent AND payment_currency = main_currency, amount, 0)) AS received_amount

@@ -7,6 +7,7 @@ WITH trimmed AS (
   QUALIFY row_number() OVER (PARTITION BY account, valid_from ORDER BY recorded_at DESC, record_id DESC) = 1
 )
 SELECT account, valid_from,
-  (SELECT min(n.valid_from) - 1 FROM versions n WHERE n.account = v.account AND n.valid_from > v.valid_from) AS valid_to,
+  (SELECT min(n.valid_from) - 1 FROM versions n WHERE n.account = v.account AND n.valid_from > v.valid_from)
+    AS valid_to,
   record_id, segment, risk_rating, declared_currency, declared_monthly_inflow
 FROM versions v

@@ -3,4 +3,5 @@ SELECT a.rule_name, a.alerted_account, a.related_account, a.period_start, a.paym
   own.record_id, own.segment, own.risk_rating, related.risk_rating AS related_risk_rating
 FROM unified_alerts a
 ASOF LEFT JOIN account_profile_merge own ON own.account = a.alerted_account AND a.period_end >= own.valid_from
-ASOF LEFT JOIN account_profile_merge related ON related.account = a.related_account AND a.period_end >= related.valid_from
+ASOF LEFT JOIN account_profile_merge related ON related.account = a.related_account
+  AND a.period_end >= related.valid_from

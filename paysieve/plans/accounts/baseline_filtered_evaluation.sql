@@ -14,7 +14,8 @@ WITH usual AS (
     count(*) AS total_transactions, count(*) FILTER (flag = 1) AS alerted_transactions,
     count(*) FILTER (cell = 'TP') AS true_positives, count(*) FILTER (cell = 'FP') AS false_positives,
     count(*) FILTER (cell = 'FN') AS false_negatives, count(*) FILTER (cell = 'TN') AS true_negatives
-  FROM (SELECT *, CASE is_laundering WHEN 1 THEN if(flag = 1, 'TP', 'FN') WHEN 0 THEN if(flag = 1, 'FP', 'TN') END AS cell FROM kept)
+  FROM (SELECT *, CASE is_laundering WHEN 1 THEN if(flag = 1, 'TP', 'FN') WHEN 0 THEN if(flag = 1, 'FP', 'TN') END
+    AS cell FROM kept)
   GROUP BY ALL
 )
 SELECT rule_name,

@@ -1,6 +1,7 @@
 -- uses: fx_normalised_payments, unified_alerts
 WITH found AS (
-  SELECT rule_name, receiver_account AS alerted_account, if(rule_name = 'SMURFING', sender_account, NULL) AS related_account,
+  SELECT rule_name, receiver_account AS alerted_account,
+    if(rule_name = 'SMURFING', sender_account, NULL) AS related_account,
     date_trunc('week', transaction_date)::DATE AS period_start, count(*) AS transaction_count,
     count(DISTINCT payment_currency) AS currency_count, sum(base_amount) AS total_base_amount,
     max(base_amount) AS max_base_amount

@@ -10,7 +10,8 @@ from paysieve.sources.tables import read_table
 
 def fx_normalised_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment in the base currency. Those without a rate are counted in ``unconverted_payments``."""
-    converted = currency.fx_normalised_payments(inputs.payments(spark, data_dir), read_table(spark, data_dir, "fx_rates"))
+    payments = inputs.payments(spark, data_dir)
+    converted = currency.fx_normalised_payments(payments, read_table(spark, data_dir, "fx_rates"))
     report("Without a rate", publish(currency.unconverted_per_currency(converted), "unconverted_payments"))
     return converted
 

@@ -31,7 +31,8 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, output: str | None = None, selector: Sequence[str] | None = None
 ) -> DataFrame:
     """Replace the stored cards, charts and queue under a rule selector, and return the cards."""
-    return refresh_dashboard(inputs.payments(spark, data_dir), inputs.output_folder(spark, output), selector)["kpi_cards"]
+    datasets = refresh_dashboard(inputs.payments(spark, data_dir), inputs.output_folder(spark, output), selector)
+    return datasets["kpi_cards"]
 
 
 def summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:

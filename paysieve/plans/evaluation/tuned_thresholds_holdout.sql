@@ -4,7 +4,8 @@ WITH all_illicit AS (
   FROM staged_transactions WHERE is_laundering = 1 GROUP BY ALL
 ), sides AS (
   SELECT rule_name, setting_id, is_test, count(covered) AS alerts, coalesce(sum(covered), 0) AS alerted,
-    coalesce(sum(illicit), 0) AS hits, coalesce(sum(illicit + normal), 0) AS judged, coalesce(max(to_find), 0) AS sought,
+    coalesce(sum(illicit), 0) AS hits, coalesce(sum(illicit + normal), 0) AS judged,
+    coalesce(max(to_find), 0) AS sought,
     2 * hits / nullif(judged + sought, 0) AS f1
   FROM (SELECT *, unnest([false, true]) AS is_test FROM rule_settings WHERE rule_name IN ('STRUCTURING', 'SMURFING'))
   LEFT JOIN (SELECT *, period_start >= DATE '2025-02-24' AS is_test FROM setting_alerts) USING (setting_id, is_test)

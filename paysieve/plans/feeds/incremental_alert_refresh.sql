@@ -1,6 +1,8 @@
 -- uses: unified_alerts, unified_alerts over history_and_feed
-SELECT coalesce(o.rule_name, n.rule_name) AS rule_name, coalesce(o.alerted_account, n.alerted_account) AS alerted_account,
-  coalesce(o.related_account, n.related_account) AS related_account, coalesce(o.period_start, n.period_start) AS period_start,
+SELECT coalesce(o.rule_name, n.rule_name) AS rule_name,
+  coalesce(o.alerted_account, n.alerted_account) AS alerted_account,
+  coalesce(o.related_account, n.related_account) AS related_account,
+  coalesce(o.period_start, n.period_start) AS period_start,
   coalesce(o.payment_currency, n.payment_currency) AS payment_currency,
   CASE WHEN o.rule_name IS NULL THEN 'added' WHEN n.rule_name IS NULL THEN 'withdrawn'
     WHEN o IS DISTINCT FROM n THEN 'changed' ELSE 'unchanged' END AS change_type,

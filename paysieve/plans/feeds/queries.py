@@ -9,6 +9,7 @@ from paysieve.sources.feed import calendar_batches, stage_messages
 from paysieve.sources.tables import read_table
 from paysieve.streaming.closing import AlertNotifications, WeekCloseAlerts
 from paysieve.streaming.intake import AlertedAccountHits, FeedLanding, FeedQuality
+from paysieve.streaming.job import FeedJob
 from paysieve.streaming.live import LiveAlerts, LiveSummary
 from paysieve.streaming.patterns import PaymentBursts, QuickReturns
 
@@ -17,9 +18,14 @@ def _recorded(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payment_feed")
 
 
+def _backfill(job: type[FeedJob], spark: SparkSession, data_dir: str, output: str | None, *arguments) -> DataFrame:
+    folder = f"{inputs.output_folder(spark, output)}/{job.__name__}"
+    return job(spark, folder, *arguments).backfill(_recorded(spark, data_dir))
+
+
 def incremental_alert_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the feed, a week of postings at a time, into the stored alerts of the history, and show what changed."""
-    store = AlertStore(spark, inputs.output_folder(spark, output))
+    store = AlertStore(spark, f"{inputs.output_folder(spark, output)}/alert_store")
     before = store.load_history(inputs.payments(spark, data_dir))
     for batch in calendar_batches(stage_messages(_recorded(spark, data_dir)), "posted_at", "week"):
         store.apply(batch)
@@ -28,48 +34,45 @@ def incremental_alert_refresh(spark: SparkSession, data_dir: str, output: str |
 
 def stream_feed_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Type the incoming messages and store each exactly once."""
-    return FeedLanding(spark, f"{inputs.output_folder(spark, output)}/feed_landing").backfill(_recorded(spark, data_dir))
+    return _backfill(FeedLanding, spark, data_dir, output)
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Repeated deliveries, failed conversions and late messages of each day."""
-    return FeedQuality(spark, f"{inputs.output_folder(spark, output)}/feed_quality").backfill(_recorded(spark, data_dir))
+    return _backfill(FeedQuality, spark, data_dir, output)
 
 
 def stream_live_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The alerts of both rules, kept current while payments arrive."""
-    return LiveAlerts(spark, f"{inputs.output_folder(spark, output)}/live_alerts").backfill(_recorded(spark, data_dir))
+    return _backfill(LiveAlerts, spark, data_dir, output)
 
 
 def stream_dashboard_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The dashboard summary, kept current while labelled payments arrive."""
-    return LiveSummary(spark, f"{inputs.output_folder(spark, output)}/live_summary").backfill(_recorded(spark, data_dir))
+    return _backfill(LiveSummary, spark, data_dir, output)
 
 
 def stream_week_close_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The final alerts of each week that has closed."""
-    job = WeekCloseAlerts(spark, f"{inputs.output_folder(spark, output)}/week_close")
-    return job.backfill(_recorded(spark, data_dir))
+    return _backfill(WeekCloseAlerts, spark, data_dir, output)
 
 
 def stream_alert_notifications(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The alerts that each day raised and withdrew."""
-    job = AlertNotifications(spark, f"{inputs.output_folder(spark, output)}/notifications")
-    return job.backfill(_recorded(spark, data_dir))
+    return _backfill(AlertNotifications, spark, data_dir, output)
 
 
 def stream_alerted_account_hits(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """New payments that leave an account which the history has already alerted."""
     known = detect_alerts(inputs.payments(spark, data_dir))
-    job = AlertedAccountHits(spark, f"{inputs.output_folder(spark, output)}/alerted_account_hits", known)
-    return job.backfill(_recorded(spark, data_dir))
+    return _backfill(AlertedAccountHits, spark, data_dir, output, known)
 
 
 def stream_quick_returns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Money that goes back to its sender within two days."""
-    return QuickReturns(spark, f"{inputs.output_folder(spark, output)}/returns").backfill(_recorded(spark, data_dir))
+    return _backfill(QuickReturns, spark, data_dir, output)
 
 
 def stream_payment_bursts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rapid runs of at least five payments between one pair of accounts."""
-    return PaymentBursts(spark, f"{inputs.output_folder(spark, output)}/bursts").backfill(_recorded(spark, data_dir))
+    return _backfill(PaymentBursts, spark, data_dir, output)

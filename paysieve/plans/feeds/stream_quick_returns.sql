@@ -5,4 +5,5 @@ SELECT f.message_id AS first_message_id, r.message_id AS return_message_id, f.se
 FROM timely_payments f JOIN timely_payments r ON r.sender_account = f.receiver_account
   AND r.receiver_account = f.sender_account AND r.payment_currency = f.payment_currency
 WHERE f.sender_account <> f.receiver_account AND r.amount BETWEEN 0.9 * f.amount AND f.amount
-  AND r.transaction_datetime > f.transaction_datetime AND r.transaction_datetime <= f.transaction_datetime + INTERVAL 48 HOURS
+  AND r.transaction_datetime > f.transaction_datetime
+    AND r.transaction_datetime <= f.transaction_datetime + INTERVAL 48 HOURS

@@ -8,7 +8,8 @@ WITH marked AS (
       CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
       FOR field IN regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)
     ] END AS fields
-  FROM (SELECT *, CASE WHEN is_header THEN regexp_replace(line_text, '^\x{FEFF}', '') ELSE line_text END AS text FROM marked)
+  FROM (SELECT *, CASE WHEN is_header THEN regexp_replace(line_text, '^\x{FEFF}', '') ELSE line_text END AS text
+    FROM marked)
 ), headers AS (
   SELECT file_name, [regexp_replace(lower(field), '_raw$', '') FOR field IN fields] AS names,
     [name FOR name IN names IF name IN (

@@ -19,6 +19,7 @@ SELECT * EXCLUDE (trimmed),
     THEN try_cast(trimmed.is_laundering_raw AS BIGINT) END AS is_laundering,
   trimmed.laundering_type_raw AS transaction_pattern
 FROM (
-  SELECT *, struct_pack(UNPACK(regexp_replace(COLUMNS('.*_raw$'), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'))) AS trimmed
+  SELECT *, struct_pack(UNPACK(regexp_replace(COLUMNS('.*_raw$'), '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')))
+    AS trimmed
   FROM raw_transactions
 )

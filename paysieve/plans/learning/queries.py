@@ -58,6 +58,8 @@ def receiver_week_anomalies(
     return anomalies.receiver_week_anomalies(inputs.payments(spark, data_dir), holdout_start, folder)
 
 
-def learned_readable_rules(spark: SparkSession, data_dir: str, holdout_start: datetime.date = HOLDOUT_START) -> DataFrame:
+def learned_readable_rules(
+    spark: SparkSession, data_dir: str, holdout_start: datetime.date = HOLDOUT_START
+) -> DataFrame:
     """A few short threshold rules that catch laundering which the standard rules miss."""
     return learn_readable_rules(inputs.flags(spark, data_dir), holdout_start)

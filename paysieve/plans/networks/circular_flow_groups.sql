@@ -5,7 +5,8 @@ WITH RECURSIVE reach AS (
   SELECT period_start, payment_currency, r.payer, l.payee
   FROM reach r JOIN weekly_legs l USING (period_start, payment_currency) WHERE l.payer = r.payee
 ), members AS (
-  SELECT period_start, payment_currency, there.payer AS account, min(there.payee) AS group_id, count(*) AS group_accounts
+  SELECT period_start, payment_currency, there.payer AS account, min(there.payee) AS group_id,
+    count(*) AS group_accounts
   FROM reach there JOIN reach back USING (period_start, payment_currency)
   WHERE back.payer = there.payee AND back.payee = there.payer GROUP BY ALL
 ), inside AS (

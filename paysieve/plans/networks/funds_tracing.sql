@@ -7,4 +7,5 @@ WITH RECURSIVE arrivals AS (
   FROM arrivals JOIN staged_transactions ON sender_account = account AND transaction_datetime > reached_at
   WHERE amount >= 1000 AND sender_account <> receiver_account
 )
-SELECT * FROM arrivals QUALIFY row_number() OVER (PARTITION BY account ORDER BY reached_at, reached_from NULLS FIRST) = 1
+SELECT * FROM arrivals QUALIFY row_number() OVER (PARTITION BY account ORDER BY reached_at,
+  reached_from NULLS FIRST) = 1

@@ -1,9 +1,11 @@
 -- uses: pass_through_payments
 WITH RECURSIVE links AS (
   SELECT
-    {'sender': from_account, 'receiver': account, 'currency': payment_currency, 'moment': in_datetime, 'amount': in_amount}
+    {'sender': from_account, 'receiver': account, 'currency': payment_currency, 'moment': in_datetime,
+      'amount': in_amount}
       AS source,
-    {'sender': account, 'receiver': to_account, 'currency': payment_currency, 'moment': out_datetime, 'amount': out_amount}
+    {'sender': account, 'receiver': to_account, 'currency': payment_currency, 'moment': out_datetime,
+      'amount': out_amount}
       AS onward
   FROM pass_through_payments
 ), chains AS (

@@ -6,7 +6,8 @@ WITH described(column_position, column_name, data_type) AS (VALUES
   (10, 'receiver_bank_location', 'string'), (11, 'payment_type', 'string'), (12, 'is_laundering', 'bigint'),
   (13, 'transaction_pattern', 'string')
 ), counted AS (
-  UNPIVOT (SELECT [count(COLUMNS(*)), count(*) - count(COLUMNS(*)), count(DISTINCT [COLUMNS(*)])] FROM staged_transactions)
+  UNPIVOT (SELECT [count(COLUMNS(*)), count(*) - count(COLUMNS(*)), count(DISTINCT [COLUMNS(*)])]
+    FROM staged_transactions)
   ON COLUMNS(*) INTO NAME column_name VALUE counts
 )
 SELECT described.*, counts[1] AS non_null_count, counts[2] AS null_count, counts[3] AS distinct_values

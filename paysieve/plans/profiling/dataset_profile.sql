@@ -5,7 +5,8 @@ SELECT count(*) AS total_transactions,
   min(transaction_date) AS first_transaction_date, max(transaction_date) AS last_transaction_date,
   last_transaction_date - first_transaction_date + 1 AS dataset_period_days,
   count(DISTINCT COLUMNS('(.+)_account')) AS "distinct_\1_accounts",
-  (SELECT count(DISTINCT [account]) FROM (SELECT unnest([sender_account, receiver_account]) AS account FROM staged_transactions))
+  (SELECT count(DISTINCT [account])
+    FROM (SELECT unnest([sender_account, receiver_account]) AS account FROM staged_transactions))
     AS total_distinct_accounts,
   count(DISTINCT [sender_account, receiver_account]) AS distinct_sender_receiver_pairs,
   count(DISTINCT COLUMNS('(.+)_currency')) AS "distinct_\1_currencies",

@@ -13,8 +13,9 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain counts and dates of the dataset profile, without the figures that combine columns."""
-    combined = ("laundering_percentage", "dataset_period_days", "total_distinct_accounts", "distinct_sender_receiver_pairs")
-    return dataset_profile(spark, data_dir).drop(*combined)
+    return dataset_profile(spark, data_dir).drop(
+        "laundering_percentage", "dataset_period_days", "total_distinct_accounts", "distinct_sender_receiver_pairs"
+    )
 
 
 def distinct_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.jobs.publishing import logger, publish, report
+from paysieve.jobs.publishing import logger, publish, publish_rule_alerts, report
 from paysieve.operators import activity, reporting, views
 from paysieve.operators.alerts import rule_alerts
 from paysieve.operators.rolling import rolling_alerts
@@ -24,7 +24,7 @@ def pair_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def _published_alerts(payments: DataFrame, rule: Rule) -> DataFrame:
     alerts = Checkpoint(rule_alerts(payments, rule))
     logger.info("%s raised %d alerts", rule.name, alerts.rows)
-    return publish(alerts.frame, f"rule_{rule.name.lower()}")
+    return publish_rule_alerts(alerts.frame, rule)
 
 
 def structuring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

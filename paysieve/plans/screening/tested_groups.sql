@@ -9,6 +9,7 @@ WITH tests AS (
 )
 SELECT unnest(measures), failures
 FROM (
-  SELECT measures, list({'name': bound_name, 'observed': observed, 'bound': bound} ORDER BY place) FILTER (NOT met) AS failures
+  SELECT measures, list({'name': bound_name, 'observed': observed, 'bound': bound} ORDER BY place) FILTER (NOT met)
+    AS failures
   FROM tests GROUP BY measures
 )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named, one_row_each
-from paysieve.scaling.joins import lookup, union_all
+from paysieve.scaling.joins import lookup, lookup_each, union_all
 from paysieve.sources.scratch import Checkpoint, checkpoint
 
 # Dead ends are stripped for as long as a step removes at least this share of the edges.
@@ -25,10 +25,11 @@ def both_directions(edges: DataFrame, *carried: str) -> DataFrame:
 
 def with_both_ends(edges: DataFrame, vertices: DataFrame, *columns: str) -> DataFrame:
     """The edges between listed vertices, with ``src_<column>`` and ``dst_<column>`` for the given columns."""
-    for end in ("src", "dst"):
-        values = vertices.selectExpr(f"vertex AS {end}", *(f"{column} AS {end}_{column}" for column in columns))
-        edges = lookup(edges, values, [end], "inner")
-    return edges
+    ends = [
+        (vertices.selectExpr(f"vertex AS {end}", *(f"{column} AS {end}_{column}" for column in columns)), [end])
+        for end in ("src", "dst")
+    ]
+    return lookup_each(edges, ends, "inner")
 
 
 def follow_merges(merges: list[DataFrame]) -> DataFrame:
@@ -79,7 +80,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
     cyclic = _trimmed(edges).frame
     shuffled = cyclic.selectExpr("src AS vertex").distinct().sortWithinPartitions(F.xxhash64("vertex"))
     numbers = checkpoint(shuffled.selectExpr("vertex", "monotonically_increasing_id() AS number"))
-    remaining = Checkpoint(with_both_ends(cyclic, numbers, "number").selectExpr("src_number AS src", "dst_number AS dst"))
+    numbered = with_both_ends(cyclic, numbers, "number")
+    remaining = Checkpoint(numbered.selectExpr("src_number AS src", "dst_number AS dst"))
     found = []
     while remaining.rows or not found:
         firsts = _first_reachable(remaining.frame)
@@ -102,17 +104,16 @@ def _trimmed(edges: DataFrame) -> Checkpoint:
 def _first_reachable(edges: DataFrame) -> DataFrame:
     """For each numbered ``vertex``, the lowest number ``upstream`` and ``downstream`` of it, its own included."""
     arcs = both_directions(edges)
-    own_numbers = edges.selectExpr("explode(array(src, dst)) AS dst").selectExpr("*", "explode(array(true, false)) AS forward")
-    news = union_all([arcs, own_numbers]).selectExpr("*", "coalesce(src, dst) AS first")
-    state = None
-    while state is None or state.figures["changes"]:
-        learned = news.groupBy("forward", "dst").agg(*named(first="min(first)", known="min(IF(src = dst, first, NULL))"))
-        store = state.advance if state else Checkpoint
-        state = store(learned.withColumnRenamed("dst", "vertex"), changes="count_if(NOT first <=> known)")
+    vertices = arcs.selectExpr("src AS vertex", "src AS first").distinct()
+    state = Checkpoint(vertices.selectExpr("*", "explode(array(true, false)) AS forward"), changes="count(*)")
+    lowest = named(first="min(first)", known="min(IF(src = dst, first, NULL))")
+    while state.figures["changes"]:
         # A vertex also asks the first one it knows of for news, which doubles the distance that a step covers.
         shortcuts = state.frame.selectExpr("explode(array(vertex, first)) AS src", "vertex AS dst", "forward")
         firsts = state.frame.selectExpr("forward", "vertex AS src", "first")
         news = lookup(arcs.unionByName(shortcuts), firsts, ["forward", "src"], "inner")
+        learned = news.groupBy("forward", "dst").agg(*lowest).withColumnRenamed("dst", "vertex")
+        state = state.advance(learned, changes="count_if(first < known)")
     sides = named(upstream="min(IF(forward, first, NULL))", downstream="min(IF(forward, NULL, first))")
     return state.advance(state.frame.groupBy("vertex").agg(*sides)).frame
 

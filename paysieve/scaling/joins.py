@@ -1,101 +1,109 @@
-"""Equi-joins in which the rows of a hot key are spread over many tasks."""
+"""Equi-joins in which the rows of a hot key are spread over many tasks.
 
+Nothing here asks for a broadcast. If one side is small, the join is a plain one and Spark broadcasts it within the
+session's limit. Otherwise the rows of each hot key are dealt out over as many *salts* as their share calls for, and
+the other side's rows for that key are copied to each salt.
+"""
+
+import contextlib
 import functools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.scaling.sizing import input_bytes, is_small
+from paysieve.scaling.sizing import input_bytes, is_small, shuffle_partitions
+
+Keys = Sequence[str]
 
 # Hot keys are looked for in a sample of about this much input. The sample only steers the partitioning.
-SAMPLED_BYTES = 16 * 2**20
+SAMPLED_BYTES = 4 * 2**20
 MIN_SAMPLED_SHARE = 0.0001
 
-# Any further key holds less than a thousandth of the rows, and is left to adaptive execution.
-MAX_HOT_KEYS = 1000
+# Any further key holds a tiny share of the rows, and is left to adaptive execution.
+MAX_HOT_KEYS = 2000
 
 
-class SkewedRows:
-    """The large side of a join, in which any key may be hot.
+def _salt_counts(rows: DataFrame, key_sets: Sequence[Keys]) -> dict[tuple[str, ...], str]:
+    """For each set of keys that has hot values, an expression for a row's number of salts. One pass serves all sets.
 
-    A loop that joins the same rows again and again uses one as a context manager. The rows are then shuffled once and
-    kept in place until the block ends. A lost executor's share is computed again from its source.
+    A hot value gets enough salts to keep each piece below half an average shuffle partition.
     """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self._rows = rows
-        self._keys = list(keys)
-        self._in_place: DataFrame | None = None
-
-    def __enter__(self) -> "SkewedRows":
-        if not is_small(self._rows):
-            keys = [*self._keys, "join_salt"]
-            self._in_place = self._salted().repartition(self._partitions, *keys).sortWithinPartitions(*keys).persist()
-        return self
-
-    def __exit__(self, *error) -> None:
-        if self._in_place is not None:
-            self._in_place.unpersist()
-            self._in_place = None
-
-    def join(self, table: DataFrame, how: str = "left") -> DataFrame:
-        """``rows.join(table, keys, how)`` for an inner, left, semi or anti join.
-
-        With a small side this is a plain join, which Spark broadcasts. Otherwise the rows of each hot key are dealt
-        out over as many salts as their share calls for, and that key's rows of ``table`` are copied to each salt.
-        """
-        if self._in_place is None and (is_small(table) or is_small(self._rows) or not self._salts_by_hash):
-            return self._rows.join(table, self._keys, how)
-        rows = self._salted() if self._in_place is None else self._in_place
-        copies = table.selectExpr("*", f"explode(sequence(0, {self._salt_count()} - 1)) AS join_salt")
-        return rows.join(copies, [*self._keys, "join_salt"], how).drop("join_salt")
-
-    def _salted(self) -> DataFrame:
-        # The number of the input partition separates exact copies of a row, and is the same when a task is rerun.
-        return self._rows.selectExpr("*", f"pmod(spark_partition_id(), {self._salt_count()}) AS join_salt")
-
-    @property
-    def _partitions(self) -> int:
-        return int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    @functools.cached_property
-    def _key_hash(self) -> str:
-        types = dict(self._rows.dtypes)
-        return "xxhash64(" + ", ".join(f"CAST({key} AS {types[key]})" for key in self._keys) + ")"
-
-    @functools.cached_property
-    def _salts_by_hash(self) -> dict[int, int]:
-        """For each hot key, enough salts to keep every piece below half an average shuffle partition."""
-        share = min(1.0, max(MIN_SAMPLED_SHARE, SAMPLED_BYTES / max(input_bytes(self._rows), 1)))
-        sample = self._rows.sample(share, seed=0).selectExpr(f"{self._key_hash} AS key_hash")
-        counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        total = counts.pop(None, 0)
-        salts = {key: min(count, math.ceil(2 * self._partitions * count / total)) for key, count in counts.items()}
-        return {key: count for key, count in salts.items() if count > 1}
-
-    def _salt_count(self) -> str:
-        if not self._salts_by_hash:
-            return "1"
-        hashes = ", ".join(f"{key}L" for key in self._salts_by_hash)
-        counts = ", ".join(str(count) for count in self._salts_by_hash.values())
-        salts = f"element_at(map_from_arrays(array({hashes}), array({counts})), {self._key_hash})"
-        return f"IF({self._key_hash} IN ({hashes}), {salts}, 1)"
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    if not key_sets:
+        return {}
+    types = dict(rows.dtypes)
+    hashes = ["xxhash64(" + ", ".join(f"CAST({key} AS {types[key]})" for key in keys) + ")" for keys in key_sets]
+    share = min(1.0, max(MIN_SAMPLED_SHARE, SAMPLED_BYTES / max(input_bytes(rows), 1)))
+    sample = rows.sample(share, seed=0).selectExpr(f"posexplode(array({', '.join(hashes)})) AS (key_set, value)")
+    counts = sample.groupingSets([["key_set", "value"], ["key_set"]], "key_set", "value").count()
+    commonest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + len(key_sets))
+
+    pieces = 2 * shuffle_partitions(rows.sparkSession)
+    expressions = {}
+    for number, (keys, key_hash) in enumerate(zip(key_sets, hashes, strict=True)):
+        seen = {value: count for key_set, value, count in commonest if key_set == number}
+        total = seen.pop(None, 0)
+        needed = {value: min(count, math.ceil(pieces * count / total)) for value, count in seen.items()}
+        if hot := {f"{value}L": str(salts) for value, salts in needed.items() if salts > 1}:
+            values, salts = ", ".join(hot), ", ".join(hot.values())
+            found = f"element_at(map_from_arrays(array({values}), array({salts})), {key_hash})"
+            expressions[tuple(keys)] = f"IF({key_hash} IN ({values}), {found}, 1)"
+    return expressions
+
+
+def _dealt_out(rows: DataFrame, salt_count: str) -> DataFrame:
+    # The number of the input partition separates exact copies of a row, and is the same when a task is rerun.
+    return rows.selectExpr("*", f"pmod(spark_partition_id(), {salt_count}) AS join_salt")
+
+
+def _salted_join(dealt_out: DataFrame, table: DataFrame, keys: Keys, salt_count: str, how: str) -> DataFrame:
+    copies = table.selectExpr("*", f"explode(sequence(0, {salt_count} - 1)) AS join_salt")
+    return dealt_out.join(copies, [*keys, "join_salt"], how).drop("join_salt")
+
+
+def lookup_each(rows: DataFrame, tables: Sequence[tuple[DataFrame, Keys]], how: str = "left") -> DataFrame:
+    """Join several tables to ``rows``, each on its own columns of ``rows``. ``how`` is inner, left, semi or anti."""
+    shuffled = [] if is_small(rows) else [keys for table, keys in tables if not is_small(table)]
+    salt_counts = _salt_counts(rows, shuffled)
+    for table, keys in tables:
+        if salt_count := salt_counts.get(tuple(keys)):
+            rows = _salted_join(_dealt_out(rows, salt_count), table, keys, salt_count, how)
+        else:
+            rows = rows.join(table, list(keys), how)
+    return rows
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
     """Join ``table`` to ``rows``, in which any key may be hot. Null keys match nothing."""
-    return SkewedRows(rows, keys).join(table, how)
+    return lookup_each(rows, [(table, keys)], how)
 
 
-def lookup_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_null_safe(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
     """A :func:`lookup` in which null matches null."""
     packed = f"struct({', '.join(keys)}) AS join_key"
     joined = lookup(rows.selectExpr("*", packed), table.selectExpr("*", packed).drop(*keys), ["join_key"], how)
     return joined.drop("join_key")
 
 
+@contextlib.contextmanager
+def repeated_lookups(rows: DataFrame, keys: Keys) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function for the inner joins of a loop, which shuffles ``rows`` once and keeps them in place.
+
+    A lost executor's share of them is computed again from their source.
+    """
+    if is_small(rows):
+        yield lambda table: rows.join(table, list(keys))
+        return
+    salt_count = _salt_counts(rows, [keys]).get(tuple(keys), "1")
+    placed = _dealt_out(rows, salt_count).repartition(shuffle_partitions(rows.sparkSession), *keys, "join_salt")
+    in_place = placed.sortWithinPartitions(*keys, "join_salt").persist()
+    try:
+        yield lambda table: _salted_join(in_place, table, keys, salt_count, "inner")
+    finally:
+        in_place.unpersist()
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames, matched by column name, with nulls for the columns that a frame lacks."""
     return functools.reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -14,28 +14,18 @@ from paysieve.sources.scratch import checkpoint
 # Amounts are cut into blocks a hundredth of their own size wide. All possible amounts fit in 14,000 blocks.
 BLOCKS_PER_LOG_UNIT = 100
 
-# Copies of one row travel in bundles of at most this many, so that a huge pile of them can span blocks.
-COPIES_PER_BUNDLE = 100_000
-
 
 def sorted_blocks(distinct_rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add a ``block`` number that never falls along ``order`` and cuts the rows into parts of similar size."""
-    return checkpoint(_range_partitioned(distinct_rows, order))
+    tie_breakers = [column for column in distinct_rows.columns if column not in order]
+    ranges = distinct_rows.repartitionByRange(*order, *tie_breakers)
+    return checkpoint(ranges.selectExpr("*", "spark_partition_id() AS block"))
 
 
 def sorted_blocks_with_copies(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """:func:`sorted_blocks` for rows that may repeat any number of times."""
-    counted = rows.groupBy(*rows.columns).agg(*named(copies="count(*)"))
-    bundles = counted.selectExpr("*", f"explode(sequence(0, copies - 1, {COPIES_PER_BUNDLE})) AS first_copy")
-    unbundled = _range_partitioned(bundles, order).selectExpr(
-        "*", f"explode(sequence(1, least(copies - first_copy, {COPIES_PER_BUNDLE}))) AS copy_no"
-    )
-    return checkpoint(unbundled.select(*rows.columns, "block"))
-
-
-def _range_partitioned(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    tie_breakers = [column for column in rows.columns if column not in order]
-    return rows.repartitionByRange(*order, *tie_breakers).selectExpr("*", "spark_partition_id() AS block")
+    """:func:`sorted_blocks` for rows that may repeat. They are numbered first, so a pile of copies can span blocks."""
+    numbered = checkpoint(rows.selectExpr("*", "monotonically_increasing_id() AS row_id"))
+    return sorted_blocks(numbered, order).drop("row_id")
 
 
 def running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **functions: str) -> DataFrame:

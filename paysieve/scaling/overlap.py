@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from paysieve.functions.columns import named
-from paysieve.scaling.joins import lookup
+from paysieve.scaling.joins import lookup, lookup_each
 from paysieve.sources.scratch import checkpoint
 
 # Keeps floating-point error from discarding a candidate that lies exactly on a bound.
@@ -20,10 +20,8 @@ def overlapping_pairs(memberships: DataFrame, min_shared: int, min_overlap: floa
     2006). Candidates come from these rare members only, and what was held back is then looked up for each candidate.
     """
     members = _split_members(checkpoint(memberships.select("owner", "member").distinct()), min_shared, min_overlap)
-    rare = members.where("is_rare")
-    left, right = (
-        rare.selectExpr("member", f"owner AS owner_{side}", f"size AS size_{side}", f"cut AS cut_{side}") for side in "ab"
-    )
+    rare = members.where("is_rare").select("member", "owner", "size", "cut")
+    left, right = (rare.toDF("member", f"owner_{side}", f"size_{side}", f"cut_{side}") for side in "ab")
     meetings = lookup(left, right, ["member"], "inner").where(
         f"owner_a < owner_b AND least(size_a, size_b) >= {min_overlap * SLACK}D * greatest(size_a, size_b)"
     )
@@ -44,7 +42,7 @@ def _split_members(memberships: DataFrame, min_shared: int, min_overlap: float)
     """The memberships that can matter, each with its set's ``size`` and ``cut`` and whether it lies before the cut."""
     popularity = memberships.groupBy("member").agg(*named(owners="count(*)")).where("owners > 1")
     sizes = memberships.groupBy("owner").agg(*named(size="count(*)")).where(f"size >= {min_shared}")
-    shareable = lookup(lookup(memberships, sizes, ["owner"], "inner"), popularity, ["member"], "inner")
+    shareable = lookup_each(memberships, [(sizes, ["owner"]), (popularity, ["member"])], "inner")
     placed = checkpoint(shareable.selectExpr("*", "struct(owners, member) AS place"))
 
     # A set with fewer than min_shared shareable members gets no cut, and drops out.

@@ -1,6 +1,6 @@
 """How much input a DataFrame reads, and the choices that depend on it. No job is run to find out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Below the first size one task is fastest. Above the second, a scan has enough tasks of its own.
 SPREAD_FROM_BYTES = 2**20
@@ -18,6 +18,12 @@ def is_small(frame: DataFrame) -> bool:
     return input_bytes(frame) <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_small_scan(scan: DataFrame) -> DataFrame:
     """Deal the rows of a few megabytes of Parquet out over all cores. Spark would parse them in one or two tasks."""
     if SPREAD_FROM_BYTES < input_bytes(scan) < SPREAD_UP_TO_BYTES:

@@ -9,7 +9,7 @@ A block is a stretch of a file that is small enough for one task.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.functions.columns import named
+from paysieve.functions.columns import computed_once, named
 from paysieve.functions.parsing import fits
 from paysieve.scaling.joins import lookup
 from paysieve.schema import RAW_COLUMNS
@@ -22,24 +22,29 @@ LINES_PER_BLOCK = 500_000
 POSITION = "struct(block, line_no)"
 
 
-def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all exports in a folder. Large files are read by many tasks.
-
-    Instead of files, the folder may hold a subfolder ``file_name=<name>`` for each export, whose files are its
-    consecutive pieces in the order of their names.
-    """
+def _scan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The line numbers depend on how the scan is split, so they must be stored before anything relies on them."""
     text = spark.read.schema("value STRING").text(folder)
     file_name = "file_name" if "file_name" in text.columns else "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    lines = text.select(
+    return text.select(
         *named(
             file_name=f"CAST({file_name} AS STRING)",
             block="concat(_metadata.file_name, ' ', lpad(_metadata.file_block_start, 19, '0'))",
+            is_first_block="_metadata.file_block_start = 0",
+            is_only_block="_metadata.file_block_length = _metadata.file_size",
             line_no="monotonically_increasing_id()",
             line_text="value",
         )
     )
-    # The line numbers depend on how this scan was split, so they are stored before anything relies on them.
-    return checkpoint(lines)
+
+
+def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all exports in a folder. Large files are read by many tasks.
+
+    Instead of files, the folder may hold a subfolder ``file_name=<name>`` for each export, whose files are its
+    consecutive pieces in the order of their names.
+    """
+    return checkpoint(_scan_lines(spark, folder))
 
 
 def archived_lines(archive: DataFrame) -> DataFrame:
@@ -50,15 +55,15 @@ def archived_lines(archive: DataFrame) -> DataFrame:
 def folder_fingerprint(spark: SparkSession, folder: str) -> str:
     """A value that changes when a file in the folder is added, removed or rewritten. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return listing.selectExpr("concat_ws('-', count(*), hex(bit_xor(xxhash64(path, length, modificationTime))))").first()[0]
+    count, digest = listing.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
+    return f"{count}-{digest}"
 
 
 def _fields(line: str) -> str:
     """The fields of a line, still quoted; null if it uses quotes in any other way."""
-    return (
-        f"CASE WHEN NOT contains({line}, '\"') THEN split({line}, ',', -1) "
-        f"WHEN {fits(line, f'{FIELD}(?:,{FIELD})*+')} THEN regexp_extract_all(concat({line}, ','), r'({FIELD}),', 1) END"
-    )
+    is_well_formed = fits(line, f"{FIELD}(?:,{FIELD})*+")
+    with_quotes = f"IF({is_well_formed}, regexp_extract_all(concat({line}, ','), r'({FIELD}),', 1), NULL)"
+    return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, ',', -1))"""
 
 
 def _unquoted(field: str) -> str:
@@ -94,7 +99,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         f"CASE WHEN {POSITION} = header_position THEN 'header' WHEN line_text = '' THEN 'empty' "
         "WHEN NOT accepted THEN 'refused' WHEN array_size(fields) = field_count THEN 'landed' ELSE 'malformed' END"
     )
-    return bound.select("*", *named(fields=_fields("line_text"), outcome=outcome))
+    return bound.select("*", *named(fields=computed_once(_fields("line_text")), outcome=outcome))
 
 
 def landed_rows(classified: DataFrame, *carried: str) -> DataFrame:
@@ -139,5 +144,12 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_scan(spark: SparkSession, folder: str, size: int = 10_000) -> DataFrame:
-    """The :func:`leading_rows` of each export in a folder. They show its structure, and are no random sample."""
-    return leading_rows(classify_lines(read_export_lines(spark, folder)), size)
+    """The :func:`leading_rows` of each export in a folder. They show its structure, and are no random sample.
+
+    Only the first block of each file is split into fields, unless one of those turns out to hold too few rows.
+    """
+    classified = classify_lines(checkpoint(_scan_lines(spark, folder).where("is_first_block")))
+    cut_short = classified.where("accepted AND NOT is_only_block").groupBy("file_name", "block")
+    if not cut_short.agg(*named(landed="count_if(outcome = 'landed')")).where(f"landed < {size:d}").isEmpty():
+        classified = classify_lines(read_export_lines(spark, folder))
+    return leading_rows(classified, size)

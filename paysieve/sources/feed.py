@@ -27,7 +27,7 @@ def _period_folders(rows: DataFrame, moment: str, period: str) -> list[str]:
     spark, day = rows.sparkSession, f"CAST({moment} AS DATE)"
     start = day if period == "day" else f"trunc({day}, '{period}')"
     folder = scratch_path(spark, "periods")
-    rows.selectExpr("*", f"{start} AS period").hint("rebalance", "period").write.partitionBy("period").parquet(folder)
+    rows.selectExpr("*", f"{start} AS period").write.partitionBy("period").parquet(folder)
     periods = [f"{folder}/{name}" for name in files.list_names(spark, folder) if name.startswith("period=")]
     if not periods:
         # One empty batch still lets a job create its tables.

@@ -6,7 +6,6 @@ only the columns they need, and tells the optimizer their true size.
 
 import contextlib
 import contextvars
-import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -16,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from paysieve.functions.columns import named
 from paysieve.sources import files
 
+_OWN_FOLDER = f"paysieve-{uuid.uuid4().hex}"
 _made_in_scope: contextvars.ContextVar[list["Checkpoint"]] = contextvars.ContextVar("made_in_scope")
 
 
@@ -31,18 +31,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@functools.lru_cache(maxsize=16)
-def _own_folder(spark: SparkSession, parent: str) -> str:
-    folder = f"{parent.rstrip('/')}/paysieve-{uuid.uuid4().hex}"
-    system, location = files.locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
-
-
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path inside a folder that this application makes for itself and removes when it ends."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    own_folder = f"{shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}"
+    system, location = files.locate(spark, own_folder)
+    if not system.exists(location):
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+    return f"{own_folder}/{label}-{uuid.uuid4().hex}"
 
 
 class Checkpoint:

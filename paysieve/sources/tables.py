@@ -16,6 +16,12 @@ class RowCountError(ValueError):
     """A write produced another number of rows than the caller expected."""
 
 
+def check_row_count(name: str, rows: int, expected: int | None) -> None:
+    """Raise ``RowCountError`` if a number of rows is expected and ``rows`` is another."""
+    if expected not in (None, rows):
+        raise RowCountError(f"Expected {expected} rows in {name}, but found {rows}")
+
+
 class _Folder(NamedTuple):
     version: int
     partition: str | None
@@ -122,8 +128,7 @@ class StoredTable:
         if version <= current:
             return
         rows, added = self._write_files(frame, version)
-        if expected_rows is not None and rows != expected_rows:
-            raise RowCountError(f"Expected {expected_rows} rows for {self.path}, but found {rows}")
+        check_row_count(self.path, rows, expected_rows)
         entry = {"schema": frame.schema.jsonValue(), "tag": tag, "rows": rows, "folders": kept + added}
         files.create_text(self.spark, self._entry_path(version), json.dumps(entry))
 

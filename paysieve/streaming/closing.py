@@ -73,9 +73,8 @@ def alert_notices(payments: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -
     states = increments.select(*ALERT_KEY, "notice_date", *named(**so_far))
     judged = states.selectExpr("*", f"{by_rule(rules, Rule.alerts)} AS stands")
     compared = judged.selectExpr("*", f"lag(stands, 1, false) OVER ({history}) AS stood")
-    return compared.where("stands != stood").selectExpr(
-        "notice_date", "IF(stands, 'RAISED', 'WITHDRAWN') AS notice_type", *ALERT_KEY, "transaction_count", "total_amount"
-    )
+    changes = compared.where("stands != stood").selectExpr("*", "IF(stands, 'RAISED', 'WITHDRAWN') AS notice_type")
+    return changes.select("notice_date", "notice_type", *ALERT_KEY, "transaction_count", "total_amount")
 
 
 class AlertNotifications(MicroBatchJob):

@@ -61,7 +61,8 @@ class LiveSummary(MicroBatchJob):
     def _counts(self, payments: DataFrame, sign: int) -> DataFrame:
         alerts = checkpoint(detect_alerts(payments, self.rules).select(*ALERT_KEY))
         tallies = flag_tallies(transaction_flags(payments, alerts, self.rules), self.rules)
-        return union_all([confusion_matrix(tallies, self.rules), alert_counts(alerts)]).selectExpr("*", f"{sign} AS sign")
+        counts = union_all([confusion_matrix(tallies, self.rules), alert_counts(alerts)])
+        return counts.selectExpr("*", f"{sign} AS sign")
 
     def result(self) -> DataFrame:
         return self.summary.read()

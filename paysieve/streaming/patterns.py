@@ -76,7 +76,8 @@ class QuickReturns(FeedJob):
             "slot": slot(),
             "band": band(),
         }
-        returns = payments.selectExpr(*(f"{sql} AS return_{key}" for key, sql in mirrored.items()), *described_as("return"))
+        return_key = (f"{sql} AS return_{key}" for key, sql in mirrored.items())
+        returns = payments.selectExpr(*return_key, *described_as("return"))
         conditions = [
             *(f"{key} = return_{key}" for key in mirrored),
             "return_time > first_time",
@@ -151,7 +152,8 @@ class PaymentBursts(MicroBatchJob):
             runs = self.runs.read({"true"}).drop("is_open").unionByName(runs)
         earliest_hour_to_come = batch.figures["newest"] - 2 * MAX_POSTING_HOURS
         last_chance = epoch_hours(f"burst_end + INTERVAL {self.max_gap_minutes:d} MINUTES")
-        merged = merge_runs(runs, self.max_gap_minutes).selectExpr("*", f"{last_chance} >= {earliest_hour_to_come} AS is_open")
+        is_open = f"{last_chance} >= {earliest_hour_to_come} AS is_open"
+        merged = merge_runs(runs, self.max_gap_minutes).selectExpr("*", is_open)
         self.runs.replace(merged.where(f"is_open OR {self.is_burst}"), {"true"}, version=batch_id + 1)
 
     def result(self) -> DataFrame:

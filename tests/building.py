@@ -22,7 +22,9 @@ def day(offset: int) -> datetime.date:
     return MONDAY + datetime.timedelta(days=offset)
 
 
-def payment(sender="A", receiver="R", amount="100", on=0, at="12:00:00", currency="Old crown", label="0", **fields) -> dict:
+def payment(
+    sender="A", receiver="R", amount="100", on=0, at="12:00:00", currency="Old crown", label="0", **fields
+) -> dict:
     """A raw payment. ``on`` is a number of days after ``MONDAY``, or the raw text of a date."""
     return {
         "date_raw": str(day(on)) if isinstance(on, int) else on,

@@ -62,7 +62,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
     """The result has the columns, types and rows of the statement. Returns the number of rows."""
     expected = database(data_dir).sql(sql)
     types = [SPARK_TYPES.get(str(data_type), str(data_type).lower()) for data_type in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types, strict=True)), f"{result.dtypes} != {expected.description}"
+    assert result.dtypes == list(zip(expected.columns, types, strict=True)), (result.dtypes, expected.description)
     rows = result.collect()
     assert_same_rows(rows, expected.fetchall())
     return len(rows)

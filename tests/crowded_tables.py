@@ -10,7 +10,8 @@ from tests.building import MONDAY, day, payment, write_parquet
 
 ACCOUNTS = ["hub", "a", "A", "b", " b", "", "é", "\N{FULLWIDTH LATIN SMALL LETTER Z}", "\N{BANK}", *map(str, range(16))]
 CURRENCIES = ["Old crown"] * 12 + ["Old_crown", "Écu", ""]
-AMOUNTS = ["900", "1000", "1800", "2000", "2000.000000001", "3600", "4000"] * 5 + ["5000", "10000", "10000.01", "0", "-5", "?"]
+AMOUNTS = ["900", "1000", "1800", "2000", "2000.000000001", "3600", "4000"] * 5
+AMOUNTS += ["5000", "10000", "10000.01", "0", "-5", "?"]
 TIMES = ["00:00:00", "02:30:00", "10:59:00", "11:29:00", "11:29:00.000001", "23:59:59"]
 
 # The second stretch follows a long silence and holds the start of daylight saving in Europe.
@@ -89,13 +90,23 @@ def write_tables(folder: Path, seed: int) -> None:
     write_parquet(folder / "account_profiles.parquet", customer_records(seed), PROFILE_SCHEMA)
     rates = [None, *map(Decimal, ("0", "1", "1", "0.999995", "1.25"))]
     quotes = [
-        (rate_id, draw.choice(["Old crown", "Écu"]), day(draw.choice([-24, -15, -14, 84])), draw.choice(rates), _hours_in(rate_id % 2))
+        (
+            rate_id,
+            draw.choice(["Old crown", "Écu"]),
+            day(draw.choice([-24, -15, -14, 84])),
+            draw.choice(rates),
+            _hours_in(rate_id % 2),
+        )
         for rate_id in range(40)
     ]
     write_parquet(folder / "fx_rates.parquet", quotes, RATE_SCHEMA)
     bounds = (2, 8, 3, Decimal(4000), Decimal(25000), Decimal(2000), Decimal(4000), 48)
     settings = [
-        (setting_id, draw.choice(["STRUCTURING", "SMURFING", "other"]), *(draw.choice([bound, None]) for bound in bounds))
+        (
+            setting_id,
+            draw.choice(["STRUCTURING", "SMURFING", "other"]),
+            *(draw.choice([bound, None]) for bound in bounds),
+        )
         for setting_id in range(20)
     ]
     write_parquet(folder / "rule_settings.parquet", settings, SETTING_SCHEMA)

@@ -48,7 +48,9 @@ def test_two_hop_reach(spark, small_data):
         FROM pays near LEFT JOIN pays far ON far.b = near.a GROUP BY near.b"""
     expected = {account: figures for account, *figures in run_sql(small_data, sql, "positive_amounts")}
     rows = queries.approx_two_hop_reach(spark, small_data).collect()
-    assert {row.account: row.direct_senders for row in rows} == {account: direct for account, (direct, _) in expected.items()}
+    assert {row.account: row.direct_senders for row in rows} == {
+        account: direct for account, (direct, _) in expected.items()
+    }
     assert all(is_near(row.approx_reach, expected[row.account][1], share=0.1) for row in rows)
 
 
@@ -76,7 +78,10 @@ def test_heavy_accounts(spark, small_data):
           FROM staged_transactions
         ) WHERE account IS NOT NULL GROUP BY role, account"""
     exact = {(role, account): figures for role, account, *figures in run_sql(small_data, sql, "staged_transactions")}
-    found = {(role, account): figures for role, account, *figures in queries.approx_heavy_accounts(spark, small_data).collect()}
+    found = {
+        (role, account): figures
+        for role, account, *figures in queries.approx_heavy_accounts(spark, small_data).collect()
+    }
     assert set(found) >= {key for key, (count, total) in exact.items() if count >= 0.005 * total} != set()
     for key, (role_rows, estimate) in found.items():
         count, total = exact[key]

@@ -48,6 +48,7 @@ def test_without_payments_there_is_no_summary_but_one_row_of_empty_cards(spark):
 
 
 def test_report_of_a_run_over_millions_of_payments(spark):
+    # The alert and confusion counts of a full-size run whose percentages and lift are known.
     counts = [
         ("ALL_RULES", 22455, 9504852, 128463, 1677, 126786, 8196, 9368193),
         ("SMURFING", 13701, 9504852, 47344, 536, 46808, 9337, 9448171),
@@ -94,7 +95,9 @@ def test_tuning_chooses_on_the_earlier_weeks_alone(spark):
         payment("A", "S", 100, on=7, label="1"),
     ]
     bounds = [{"max_total": 500}, {"min_total": 500}, {"min_total": 500}]
-    settings = [{"setting_id": number, "rule_name": "SMURFING", **bound} for number, bound in enumerate(bounds, start=1)]
+    settings = [
+        {"setting_id": number, "rule_name": "SMURFING", **bound} for number, bound in enumerate(bounds, start=1)
+    ]
     arguments = (staged(spark, rows), frame(spark, settings, SETTINGS_SCHEMA))
     assert tuning.tuned_thresholds_holdout(*arguments, day(7)).collect() == [("SMURFING", 2, 1, 1, 0, 0, 0, 0)]
     with pytest.raises(ValueError, match="Monday"):
@@ -103,7 +106,9 @@ def test_tuning_chooses_on_the_earlier_weeks_alone(spark):
 
 def test_a_near_miss_names_its_one_failed_condition(spark):
     rows = [payment(sender, amount="3333.33") for sender in "ABC"]
-    near = values(tuning.threshold_near_misses(staged(spark, rows)), "failed_condition", "observed_value", "threshold_value")
+    near = values(
+        tuning.threshold_near_misses(staged(spark, rows)), "failed_condition", "observed_value", "threshold_value"
+    )
     assert near == [("min_total", Decimal("9999.99"), 10000)]
 
 

@@ -95,13 +95,19 @@ def test_text_converts_only_if_it_wholly_fits(spark, setting, convert, ansi):
 
 
 def test_strict_datetime_allows_no_padding_or_fraction_and_ignores_daylight_saving(spark):
-    rows = [("2025-3-30", "2:30:0"), (" 2025-03-30", "02:30:00"), ("2025-03-30", "02:30:00.0"), ("2025-03-30", "02:30:00\n")]
+    rows = [
+        ("2025-3-30", "2:30:0"), (" 2025-03-30", "02:30:00"), ("2025-03-30", "02:30:00.0"), ("2025-03-30", "02:30:00\n")
+    ]
     results = evaluate(spark, rows, "d STRING, t STRING", parsing.strict_datetime("d", "t"))
     assert results == [datetime.datetime(2025, 3, 30, 2, 30), None, None, None]
 
 
 def test_hour_spans_count_on_the_wall_clock(spark):
-    spans = [("2024-01-01 10:59", "2024-01-03 10:01"), ("2025-03-29 02:30", "2025-03-31 02:30"), ("1969-12-31 23:59", "1970-01-01")]
+    spans = [
+        ("2024-01-01 10:59", "2024-01-03 10:01"),
+        ("2025-03-29 02:30", "2025-03-31 02:30"),
+        ("1969-12-31 23:59", "1970-01-01"),
+    ]
     rows = [tuple(map(datetime.datetime.fromisoformat, span)) for span in spans]
     both = f"array({dates.hour_boundaries('a', 'b')}, {dates.elapsed_hours('a', 'b')})"
     assert evaluate(spark, rows, "a TIMESTAMP_NTZ, b TIMESTAMP_NTZ", both) == [[48, 47], [48, 48], [1, 0]]
@@ -114,7 +120,13 @@ def test_literals_survive_quotes_and_backslashes(spark):
 
 @in_few_batches
 @given(batches_of(AMOUNTS, RATES))
-@example([(Decimal("0.004999999"), Decimal(1)), (Decimal("-0.01"), Decimal("0.5")), (Decimal("1" * 20 + ".004999999"), Decimal(1))])
+@example(
+    [
+        (Decimal("0.004999999"), Decimal(1)),
+        (Decimal("-0.01"), Decimal("0.5")),
+        (Decimal("1" * 20 + ".004999999"), Decimal(1)),
+    ]
+)
 def test_conversion_is_rounded_once(spark, rows):
     with decimal.localcontext(prec=80, rounding=decimal.ROUND_HALF_UP):
         expected = [(amount * rate).quantize(Decimal("0.01")) for amount, rate in rows]
@@ -137,5 +149,7 @@ def test_shares_and_differences_are_exact_to_the_last_decimal(spark, whole):
 @given(batches_of(strategies.integers(0, 10**12), strategies.integers(0, 10**15)))
 @example([(1, 2_000_000), (201, 2_000_000), (1, 3), (5, 0)])
 def test_percentages_are_rounded_half_up_from_the_exact_fraction(spark, rows):
-    expected = [math.floor(Fraction(10**6 * top, bottom) + Fraction(1, 2)) / 10**4 if bottom else None for top, bottom in rows]
+    expected = [
+        math.floor(Fraction(10**6 * top, bottom) + Fraction(1, 2)) / 10**4 if bottom else None for top, bottom in rows
+    ]
     assert evaluate(spark, rows, "a BIGINT, b BIGINT", exact.percentage("a", "b", 4)) == expected

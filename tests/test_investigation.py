@@ -29,9 +29,11 @@ def test_a_narrative_restates_the_facts_of_its_case(spark):
     narratives = investigation.case_narratives(payments, checkpoint(detect_alerts(payments)))
     assert values(narratives.orderBy("case_no"), "narrative") == [
         "Account R raised 1 structuring alert and 1 smurfing alert over 1 week, from 2024-01-01 to 2024-01-07. "
-        "A large weekly sum was split across several senders. 1 sender made small payments on several days of one week. "
+        "A large weekly sum was split across several senders. "
+        "1 sender made small payments on several days of one week. "
         "In Old crown it received 10,500.00 in 6 payments from 4 senders; the largest was 2,000.00. "
-        "Account A sent the most, 57% of the sum. 1 payment came from a bank in another location. This is its first case.",
+        "Account A sent the most, 57% of the sum. 1 payment came from a bank in another location. "
+        "This is its first case.",
         "Account R raised 1 structuring alert over 1 week, from 2024-01-15 to 2024-01-21. "
         "A large weekly sum was split across several senders. "
         "No payment can be linked to it, because a sender or currency is missing. It has 1 earlier case.",
@@ -54,7 +56,9 @@ def test_the_review_sample_fills_each_stratum_from_its_own_rows(spark, small_dat
         drawn[row[:2]].append(row)
     for currency, band, population in run_sql(small_data, sql, "transaction_flags"):
         sample, size = drawn.pop((currency, band)), min(100, len(population))
-        assert sorted(row[2:5] for row in sample) == [(n + 1, len(population), len(population) / size) for n in range(size)]
+        assert sorted(row[2:5] for row in sample) == [
+            (n + 1, len(population), len(population) / size) for n in range(size)
+        ]
         assert collections.Counter(row[5:] for row in sample) <= collections.Counter(population)
         for *_, limit in sample[::10]:
             shares = [sum(row[-1] <= limit for row in rows) / len(rows) for rows in (sample, population)]

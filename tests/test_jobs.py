@@ -48,13 +48,18 @@ def test_landing_replaces_the_raw_table_unless_the_count_is_wrong(spark, tmp_pat
 
 def test_the_precheck_looks_at_the_leading_rows_of_each_file(spark, exports, output):
     quality = precheck_exports(spark, exports, output, rows_per_file=3).where("column_name = 'sender_account_raw'")
-    assert sorted(values(quality, "file_name", "checked_rows", "distinct_values")) == [("first.csv", 2, 1), ("second.csv", 3, 3)]
+    assert sorted(values(quality, "file_name", "checked_rows", "distinct_values")) == [
+        ("first.csv", 2, 1), ("second.csv", 3, 3)
+    ]
     assert read_table(spark, output, "precheck_amounts").first().amount_count == 5
 
 
 def test_monitoring_resumes_and_redoes_only_what_changed(spark, exports, output):
     def versions() -> list[int]:
-        return [StoredTable(spark, f"{output}/{name}").version for name in ("raw_transactions", "alerts", "dashboard_summary")]
+        return [
+            StoredTable(spark, f"{output}/{name}").version
+            for name in ("raw_transactions", "alerts", "dashboard_summary")
+        ]
 
     for table in ("raw_transactions", "alerts", "rule_evaluation", "dashboard_summary"):
         with stop_before_commit(table), pytest.raises(Stopped):
@@ -75,7 +80,8 @@ def test_the_selector_limits_charts_and_queue_but_not_the_cards(spark, output):
     payments = staged(spark, SCREENED_WEEK)
     datasets = refresh_dashboard(payments, output, selector=["SMURFING"])
     assert values(datasets["kpi_cards"], "total_alerts") == [2]
-    assert values(datasets["alerts_per_rule"], "rule_name") == values(datasets["alert_queue"], "rule_name") == ["SMURFING"]
+    assert values(datasets["alerts_per_rule"], "rule_name") == ["SMURFING"]
+    assert values(datasets["alert_queue"], "rule_name") == ["SMURFING"]
     assert set(values(datasets["top_alerted_accounts"], "distinct_alerts")) == {1}
     with pytest.raises(ValueError, match="smurfing"):
         refresh_dashboard(payments, output, selector=["smurfing"])
@@ -83,9 +89,13 @@ def test_the_selector_limits_charts_and_queue_but_not_the_cards(spark, output):
 
 def test_reconciliation_reports_failed_checks_and_takes_further_ones(spark, caplog):
     with caplog.at_level(logging.INFO, "paysieve"):
-        checks = run_reconciliation(frame(spark, SCREENED_WEEK), {"f1_score": 0.666667, "smurfing_alerts": 1, "total_alerts": 3})
+        checks = run_reconciliation(
+            frame(spark, SCREENED_WEEK), {"f1_score": 0.666667, "smurfing_alerts": 1, "total_alerts": 3}
+        )
     assert checks.count() == 16
-    assert set(values(checks.where("NOT passed"), "check_name")) == {"null_is_laundering", "evaluated_payments", "total_alerts"}
+    assert set(values(checks.where("NOT passed"), "check_name")) == {
+        "null_is_laundering", "evaluated_payments", "total_alerts"
+    }
     assert "Reconciliation failed" in caplog.text
 
 
@@ -94,7 +104,9 @@ def test_stored_alerts_follow_late_payments_across_a_stop(spark, output):
     history = [payment(sender, receiver, 4000, on) for receiver, on in weeks.items() for sender in "ABC"]
     history += [payment(sender, "completed", 4000, currency=None) for sender in "AB"]
     late = [payment("A", "grows"), payment("A", "too large", 10001), payment("C", "completed", 4000, currency=None)]
-    batch = stage_messages(frame(spark, [message(number, row, 900) for number, row in enumerate(late)] * 2, FEED_SCHEMA))
+    batch = stage_messages(
+        frame(spark, [message(number, row, 900) for number, row in enumerate(late)] * 2, FEED_SCHEMA)
+    )
 
     store = AlertStore(spark, output)
     before = store.load_history(staged(spark, history))
@@ -104,7 +116,8 @@ def test_stored_alerts_follow_late_payments_across_a_stop(spark, output):
     for _ in range(2):
         AlertStore(spark, output).apply(batch)
 
-    assert set(values(alert_changes(before, store.alerts.read()), "alerted_account", "change_type", "new_transaction_count")) == {
+    changes = alert_changes(before, store.alerts.read())
+    assert set(values(changes, "alerted_account", "change_type", "new_transaction_count")) == {
         ("grows", "changed", 4),
         ("too large", "withdrawn", None),
         ("completed", "added", 3),
@@ -123,12 +136,15 @@ def test_profile_history_does_not_depend_on_the_order_or_repetition_of_batches(s
     for batch in (records[2:90], records[60:], records[:2]):
         history.merge(frame(spark, batch, PROFILE_SCHEMA))
     assert_matches_sql(history.read(), str(tmp_path), catalog.standalone_sql("account_profile_merge", STATEMENTS))
-    assert sorted(values(history.quarantine.read(), "record_id")) == sorted(row[0] for row in records if None in row[1:3])
+    assert sorted(values(history.quarantine.read(), "record_id")) == sorted(
+        row[0] for row in records if None in row[1:3]
+    )
 
 
 def test_the_command_line_runs_a_screening_and_queries_its_output(spark, tmp_path, exports, output, capsys):
     folders = ["--input", exports, "--output", output]
-    assert cli.main(["monitor", *folders, "--rules", "SMURFING", "FAN_OUT", "--threshold", "SMURFING.min_total=none"]) == 0
+    rules = ["--rules", "SMURFING", "FAN_OUT", "--threshold", "SMURFING.min_total=none"]
+    assert cli.main(["monitor", *folders, *rules]) == 0
     assert "66.6667" in capsys.readouterr().out
     assert cli.main(["monitor", *folders, "--expected-rows", "9"]) == 1
     assert cli.main(["query", "raw_row_count", "--data", output, "--save", str(tmp_path / "count")]) == 0

@@ -44,13 +44,15 @@ def test_later_labels_patterns_and_row_order_do_not_move_a_risk_score(spark, tin
 
 def test_features_do_not_look_beyond_the_week_of_a_payment(spark, tiny_data):
     payments = inputs.payments(spark, tiny_data)
-    with_future, without = payment_features(payments, f"NOT {IS_LATER}"), payment_features(payments.where(f"NOT {IS_LATER}"))
+    with_future = payment_features(payments, f"NOT {IS_LATER}")
+    without = payment_features(payments.where(f"NOT {IS_LATER}"))
     assert_same_rows(with_future.collect(), without.collect())
 
 
 def test_triage_ranks_productive_alerts_first(spark, small_data):
     sql = f"""
-        SELECT rule_name, alerted_account, related_account, period_start, payment_currency, max(if(is_laundering = 1, 1, 0))
+        SELECT rule_name, alerted_account, related_account, period_start, payment_currency,
+          max(if(is_laundering = 1, 1, 0))
         FROM covered_payments WHERE period_start >= '{HOLDOUT_START}' GROUP BY ALL"""
     rows = queries.alert_triage_model(spark, small_data).collect()
     assert_same_rows([row[:-1] for row in rows], run_sql(small_data, sql, "covered_payments"))
@@ -59,10 +61,12 @@ def test_triage_ranks_productive_alerts_first(spark, small_data):
 
 def test_most_held_out_patterns_are_named_correctly(spark, small_data):
     known = queries.typology_classifier(spark, small_data).where("transaction_pattern != ''")
-    assert numpy.mean([truth == guess for truth, guess in values(known, "transaction_pattern", "predicted_pattern")]) > 0.65
+    assert known.selectExpr("avg(int(predicted_pattern <=> transaction_pattern))").first()[0] > 0.65
 
 
-@pytest.mark.parametrize("earlier", [[], [payment(label="1"), payment("B", amount=5, label="1")]], ids=["none", "one class"])
+@pytest.mark.parametrize(
+    "earlier", [[], [payment(label="1"), payment("B", amount=5, label="1")]], ids=["none", "one class"]
+)
 def test_with_too_little_to_learn_from_all_answers_are_the_same(spark, tmp_path, earlier):
     payments = staged(spark, [*earlier, payment(on=7, label="1"), payment(None, None, 9, 8, None, None, label="1")])
     scores = values(supervised.score_payment_risk(payments, day(7), str(tmp_path / "risk")), "risk_score")
@@ -72,7 +76,8 @@ def test_with_too_little_to_learn_from_all_answers_are_the_same(spark, tmp_path,
 
 
 def test_peer_groups_are_tight_and_distances_are_to_their_means(spark, small_data):
-    counts = run_sql(small_data, f"SELECT account, {', '.join(peer_groups.COUNTS)} FROM account_activity_profile", "account_activity_profile")
+    sql = f"SELECT account, {', '.join(peer_groups.COUNTS)} FROM account_activity_profile"
+    counts = run_sql(small_data, sql, "account_activity_profile")
     logs = numpy.log1p(pandas.DataFrame(counts).set_index(0))
     points = ((logs - logs.mean()) / logs.std(ddof=0)).sort_index()
     found = queries.account_peer_groups(spark, small_data).toPandas().set_index("account").sort_index()

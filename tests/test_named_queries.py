@@ -1,5 +1,7 @@
 """Every named query that has a SQL statement, against that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from paysieve.plans import catalog
@@ -29,10 +31,29 @@ SENSITIVE_TO_TIES = (
 )
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tiny_data, small_data) -> dict:
+    """The selected queries, run a few at a time because each leaves most cores idle."""
+
+    def run(name: str) -> tuple:
+        data_dir = small_data if name in NEED_MORE_DATA else tiny_data
+        result = QUERIES[name](spark, data_dir)
+        result.collect()
+        return result, data_dir
+
+    selected = (item for item in request.session.items if item.function is test_query_matches_its_sql)
+    names = [item.callspec.params["name"] for item in selected]
+    futures = {}
+    # Other queries publish under the same names as the views, so the views are counted on their own.
+    for alone in (True, False):
+        with ThreadPoolExecutor(6) as pool:
+            futures |= {name: pool.submit(run, name) for name in names if (name == "published_views") == alone}
+    return futures
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
-def test_query_matches_its_sql(spark, tiny_data, small_data, capsys, name):
-    data_dir = small_data if name in NEED_MORE_DATA else tiny_data
-    result = QUERIES[name](spark, data_dir)
+def test_query_matches_its_sql(results, capsys, name):
+    result, data_dir = results[name].result()
     assert assert_matches_sql(result, data_dir, catalog.standalone_sql(name, STATEMENTS)) > 0
     result.explain()
     plan = capsys.readouterr().out
@@ -41,7 +62,8 @@ def test_query_matches_its_sql(spark, tiny_data, small_data, capsys, name):
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_TIES)
 def test_query_matches_its_sql_on_crowded_data_without_broadcasts(spark, crowded_data, as_if_large, name):
-    assert assert_matches_sql(QUERIES[name](spark, crowded_data), crowded_data, catalog.standalone_sql(name, STATEMENTS)) > 0
+    result = QUERIES[name](spark, crowded_data)
+    assert assert_matches_sql(result, crowded_data, catalog.standalone_sql(name, STATEMENTS)) > 0
 
 
 def test_every_query_says_what_it_is_for():

@@ -78,7 +78,9 @@ def test_pairs_are_directed(spark):
 
 
 def test_alert_ids_of_all_rules(spark):
-    rows = [*recurring(2000, 2000, 2000), *split(2000, 2000, senders="BC"), payment("A", "X", 2000), payment("A", "Y", 2000)]
+    rows = [
+        *recurring(2000, 2000, 2000), *split(2000, 2000, senders="BC"), payment("A", "X", 2000), payment("A", "Y", 2000)
+    ]
     alerts = detect_alerts(staged(spark, rows), [STRUCTURING, SMURFING, FAN_OUT])
     assert set(values(alerts, "alert_id", "distinct_senders", "active_days", "activity_span_hours")) == {
         ("STRUCTURING_R_2024-01-01_Old_crown", 3, None, None),
@@ -92,7 +94,11 @@ def test_alert_ids_of_all_rules(spark):
     [
         (split(3000, 3000, 4000, 0, -5, None, currency="X"), ["STRUCTURING_R_2024-01-01_X"], 6),
         (split(3000, 3000, 4000, currency=None), [None], 0),
-        (split(3000, 3000, 4000, currency="A B") + split(3000, 3000, 4000, currency="A_B"), ["STRUCTURING_R_2024-01-01_A_B"] * 2, 6),
+        (
+            split(3000, 3000, 4000, currency="A B") + split(3000, 3000, 4000, currency="A_B"),
+            ["STRUCTURING_R_2024-01-01_A_B"] * 2,
+            6,
+        ),
     ],
     ids=["any amount is covered", "a null key covers nothing", "a shared id multiplies nothing"],
 )

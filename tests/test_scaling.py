@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paysieve.scaling import graphs, ordering
 from paysieve.scaling.communities import modularity_communities
-from paysieve.scaling.joins import SkewedRows, lookup, lookup_null_safe
+from paysieve.scaling.joins import lookup, lookup_null_safe, repeated_lookups
 from paysieve.scaling.overlap import overlapping_pairs
 from tests.building import frame, values
 from tests.comparing import assert_same_rows
@@ -56,8 +56,8 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large, s
     def task_sizes(joined) -> list[int]:
         return values(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
 
-    with SkewedRows(rows, ["key"]) as kept_in_place:
-        for sizes in (task_sizes(lookup(rows, table, ["key"])), task_sizes(kept_in_place.join(table))):
+    with repeated_lookups(rows, ["key"]) as join_in_place:
+        for sizes in (task_sizes(lookup(rows, table, ["key"])), task_sizes(join_in_place(table))):
             assert sum(sizes) == 30_000
             assert max(sizes) < 3_000
 
@@ -65,20 +65,23 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large, s
 def test_a_null_safe_lookup_matches_nulls(spark, as_if_large):
     rows = frame(spark, [(None, 1), (1, None), (None, None)] * 3, "a INT, b INT")
     table = frame(spark, [(None, 1, "x"), (None, None, "y")], "a INT, b INT, value STRING")
-    assert_same_rows(lookup_null_safe(rows, table, ["a", "b"]).collect(), [(None, 1, "x"), (1, None, None), (None, None, "y")] * 3)
+    assert_same_rows(
+        lookup_null_safe(rows, table, ["a", "b"]).collect(), [(None, 1, "x"), (1, None, None), (None, None, "y")] * 3
+    )
 
 
-def test_running_totals_continue_across_blocks_and_through_a_pile_of_copies(spark, setting, monkeypatch):
+def test_running_totals_continue_across_blocks_and_through_a_pile_of_copies(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr(ordering, "COPIES_PER_BUNDLE", 3)
     draw = random.Random(2)
     rows = [(draw.choice(["hot", "cold", None]), draw.randrange(50)) for _ in range(200)] + [("hot", 7)] * 400
     blocks = ordering.sorted_blocks_with_copies(frame(spark, rows, "key STRING, value BIGINT"), ["key", "value"])
-    assert blocks.where("key = 'hot' AND value = 7").select("block").distinct().count() > 1
+    assert max(values(blocks.groupBy("block").count(), "count")) < len(rows) / 4
     expected = []
     for key in ("hot", "cold", None):
         group = sorted(value for owner, value in rows if owner == key)
-        expected += [(key, value, total, sum(group)) for value, total in zip(group, itertools.accumulate(group), strict=True)]
+        expected += [
+            (key, value, total, sum(group)) for value, total in zip(group, itertools.accumulate(group), strict=True)
+        ]
     assert_same_rows(ordering.running(blocks, ["key"], ["value"], value="sum").collect(), expected)
 
 
@@ -99,10 +102,14 @@ def test_connected_components_of_a_long_path_a_star_and_random_edges(spark):
 
 def test_strong_components_of_a_long_cycle_linked_cycles_and_random_edges(spark):
     long_cycle = [(100 + v, 100 + (v + 1) % 120) for v in range(120)]
-    linked_pairs = [edge for v in range(300, 309, 3) for edge in ((v, v + 1), (v + 1, v), (v + 1, v + 2), (v + 2, v + 3))]
+    linked_pairs = [
+        edge for v in range(300, 309, 3) for edge in ((v, v + 1), (v + 1, v), (v + 1, v + 2), (v + 2, v + 3))
+    ]
     edges = random_edges(5, 40, 55) + long_cycle + linked_pairs
     found = groups_of(graphs.strong_components(frame(spark, edges, EDGES)))
-    assert {group for group in found if len(group) > 1} == {group for group in mutually_reachable(edges) if len(group) > 1}
+    assert {group for group in found if len(group) > 1} == {
+        group for group in mutually_reachable(edges) if len(group) > 1
+    }
 
 
 def test_tree_roots_of_a_deep_branching_tree(spark):
@@ -126,7 +133,11 @@ def test_overlapping_pairs_are_exact_around_popular_members(spark, min_shared, m
     sets = {owner: set(draw.choices(range(40), popularity, k=draw.randrange(1, 16))) for owner in range(120)}
     rows = [(owner, member) for owner, members in sets.items() for member in members]
     scored = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in itertools.combinations(sets, 2))
-    expected = [(a, b, both, both / either) for a, b, both, either in scored if both >= min_shared and both / either >= min_overlap]
+    expected = [
+        (a, b, both, both / either)
+        for a, b, both, either in scored
+        if both >= min_shared and both / either >= min_overlap
+    ]
     assert expected
     found = overlapping_pairs(frame(spark, rows * 2, "owner INT, member INT"), min_shared, min_overlap)
     assert_same_rows(found.collect(), expected)

@@ -23,7 +23,9 @@ def test_exports_survive_a_trip_through_csv_in_any_layout(spark, tmp_path, setti
     setting("spark.sql.files.maxPartitionBytes", "2k")
     draw = random.Random(1)
     # Made-up values with everything that CSV has to escape.
-    rows = [{name: "".join(draw.choices('0a é,"\\\t', k=draw.randrange(5))) for name in RAW_COLUMNS} for _ in range(300)]
+    rows = [
+        {name: "".join(draw.choices('0a é,"\\\t', k=draw.randrange(5))) for name in RAW_COLUMNS} for _ in range(300)
+    ]
     layouts = {
         "plain.csv": (open, "utf-8", csv.QUOTE_MINIMAL, RAW_COLUMNS),
         "with mark.csv": (open, "utf-8-sig", csv.QUOTE_ALL, RAW_COLUMNS[::-1]),
@@ -36,8 +38,9 @@ def test_exports_survive_a_trip_through_csv_in_any_layout(spark, tmp_path, setti
             writer.writerows([row.get(column, "extra") for column in columns] for row in rows)
     expected = [tuple(value or None for value in row.values()) for row in rows]
     assert_same_rows(csv_exports.csv_scan(spark, str(tmp_path)).collect(), expected * 3)
-    leading = [(name, number, *row) for name in layouts for number, row in enumerate(expected[:150], start=1)]
-    assert_same_rows(csv_exports.sample_scan(spark, str(tmp_path), 150).collect(), leading)
+    for size in (5, 150):
+        leading = [(name, number, *row) for name in layouts for number, row in enumerate(expected[:size], start=1)]
+        assert_same_rows(csv_exports.sample_scan(spark, str(tmp_path), size).collect(), leading)
 
 
 def test_every_line_is_accounted_for(spark, tmp_path):

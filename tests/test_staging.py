@@ -51,7 +51,9 @@ def test_rule_input_has_weeks_across_a_year_end_and_no_labels(spark):
 
 
 def test_null_is_an_account_and_a_side_of_a_pair_but_no_sender(spark):
-    payments = staged(spark, [payment("A", "B"), payment("B", "A"), payment(None, "A"), payment(None, None), payment("", "A")])
+    payments = staged(
+        spark, [payment("A", "B"), payment("B", "A"), payment(None, "A"), payment(None, None), payment("", "A")]
+    )
     assert tuple(profiling.account_counts(payments).first()) == (3, 2, 4, 5)
 
 

@@ -53,7 +53,9 @@ def forget_last_batch(checkpoint) -> None:
 
 
 @pytest.mark.parametrize(("job_class", "statement", "last_table", "needs_order"), JOBS, ids=[job[1] for job in JOBS])
-def test_batches_copies_and_stops_do_not_change_the_result(spark, tmp_path, deliver, job_class, statement, last_table, needs_order):
+def test_batches_copies_and_stops_do_not_change_the_result(
+    spark, tmp_path, deliver, job_class, statement, last_table, needs_order
+):
     deliveries = crowded_tables.deliveries(seed=1)
     if not needs_order:
         random.Random(1).shuffle(deliveries)
@@ -98,7 +100,9 @@ def test_a_late_payment_joins_two_runs_into_a_burst(spark, tmp_path, deliver):
 
 
 def test_a_backfill_can_be_repeated_and_can_be_empty(spark, tmp_path):
-    recorded = frame(spark, [message(1, payment(on=0)), message(1, payment(on=0)), message(2, payment(on=1))], FEED_SCHEMA)
+    recorded = frame(
+        spark, [message(1, payment(on=0)), message(1, payment(on=0)), message(2, payment(on=1))], FEED_SCHEMA
+    )
     for _ in range(2):
         days = FeedQuality(spark, str(tmp_path / "quality")).backfill(recorded, period="day")
         assert sorted(values(days, "posting_date", "deliveries", "messages")) == [(day(0), 2, 1), (day(1), 1, 1)]
