@@ -61,8 +61,7 @@ def _rules(options: argparse.Namespace) -> list[Rule]:
 
 def _list(options: argparse.Namespace) -> None:
     """List the named queries."""
-    for name, query in catalog.named_queries().items():
-        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+    print("\n".join(f"{name:32}{query.__doc__}" for name, query in catalog.named_queries().items()))
 
 
 def _query(options: argparse.Namespace) -> None:

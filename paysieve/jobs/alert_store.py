@@ -25,10 +25,13 @@ class AlertStore:
         self.payments = PaymentLog(spark, f"{folder}/payments")
         self.alerts = StoredTable(spark, f"{folder}/alerts", partition_by="period_start")
 
-    def load_history(self, payments: DataFrame) -> DataFrame:
-        """Start the store from staged payments without message ids, unless it is started. Returns their alerts."""
+    def load_history(self, payments: DataFrame) -> None:
+        """Start the store from staged payments without message ids. A store that is started is left as it is."""
         self.payments.append(payments.selectExpr("CAST(NULL AS BIGINT) AS message_id", *PAYMENT_COLUMNS), version=1)
         self._merge_alerts()
+
+    def history_alerts(self) -> DataFrame:
+        """The alerts as they stood when the store was started."""
         return self.alerts.read(as_of=1)
 
     def apply(self, messages: DataFrame) -> None:

@@ -10,7 +10,7 @@ from paysieve.operators.staging import rule_input
 from paysieve.scaling.joins import lookup
 from paysieve.schema import PAIR
 from paysieve.sources.scratch import checkpoint
-from paysieve.sources.tables import replace_table
+from paysieve.sources.tables import StoredTable
 
 # What can be unusually high about a week: its sum, its payments' size, and the part that comes from new senders.
 MEASURES = {
@@ -64,12 +64,19 @@ def _score(weeks: DataFrame, model: DataFrame) -> DataFrame:
     return compared.selectExpr(*RECEIVER_WEEK, "transaction_count", "total_amount", score)
 
 
-def receiver_week_anomalies(payments: DataFrame, first_scored_day: datetime.date, model_folder: str) -> DataFrame:
+def receiver_week_anomalies(
+    payments: DataFrame, first_scored_day: datetime.date, model_folder: str, refit: bool = True
+) -> DataFrame:
     """Learn what weekly inflows are usual in each currency before a day, and score the later ones.
 
     ``anomaly_score`` is the mean number of standard deviations by which the ``MEASURES`` lie above what is usual. A
-    rare or unseen currency leans on the figures of all currencies together.
+    rare or unseen currency leans on the figures of all currencies together. With ``refit=False``, the figures that
+    are already stored are used.
     """
     is_later = f"period_start >= DATE'{first_scored_day}'"
-    weeks = checkpoint(_measured_weeks(payments))
-    return _score(weeks.where(is_later), replace_table(_fit(weeks.where(f"NOT {is_later}")), model_folder))
+    model = StoredTable(payments.sparkSession, model_folder)
+    weeks = _measured_weeks(payments)
+    if refit:
+        weeks = checkpoint(weeks)
+        model.replace(_fit(weeks.where(f"NOT {is_later}")))
+    return _score(weeks.where(is_later), model.read())

@@ -17,7 +17,7 @@ def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> None:
 
 def load_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The newest whole model in a folder."""
-    saved = [name for name in files.list_names(spark, folder) if name.endswith(".saved")]
-    if not saved:
+    version = files.last_name(spark, folder, ".saved")
+    if version is None:
         raise FileNotFoundError(f"No model has been stored at {folder}")
-    return PipelineModel.load(f"{folder}/{saved[-1].removesuffix('.saved')}")
+    return PipelineModel.load(f"{folder}/{version}")

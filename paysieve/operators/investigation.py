@@ -178,7 +178,8 @@ def unalerted_review_sample(flags: DataFrame, per_stratum: int = 100, seed: int
     """A repeatable, label-blind random sample of unalerted payments from each currency and amount band.
 
     Every row gets a random waiting time and the earliest are drawn. Exact copies cannot be told apart, so the first
-    waiting times of a whole pile are built at once: among n copies, the next one comes n times as fast.
+    waiting times of a whole pile are built at once: among n copies, the next one comes n times as fast. Up to
+    a thousand rows per stratum, Spark picks the earliest within each task before the rows of a stratum meet.
     """
     stratum = ["payment_currency", "amount_band"]
     bands = " ".join(f"WHEN amount <= {limit} THEN {literal(band)}" for band, limit in AMOUNT_BANDS.items())

@@ -26,10 +26,10 @@ def _backfill(job: type[FeedJob], spark: SparkSession, data_dir: str, output: st
 def incremental_alert_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the feed, a week of postings at a time, into the stored alerts of the history, and show what changed."""
     store = AlertStore(spark, f"{inputs.output_folder(spark, output)}/alert_store")
-    before = store.load_history(inputs.payments(spark, data_dir))
+    store.load_history(inputs.payments(spark, data_dir))
     for batch in calendar_batches(stage_messages(_recorded(spark, data_dir)), "posted_at", "week"):
         store.apply(batch)
-    return alert_changes(before, store.alerts.read())
+    return alert_changes(store.history_alerts(), store.alerts.read())
 
 
 def stream_feed_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from paysieve.operators.alerts import detect_alerts, transaction_flags
 from paysieve.operators.rules import STANDARD_RULES, Rule
 from paysieve.operators.staging import stage_transactions
 from paysieve.scaling.sizing import spread_small_scan
+from paysieve.schema import ALERT_KEY
 from paysieve.sources.scratch import checkpoint, scratch_path
 from paysieve.sources.tables import read_table
 
@@ -39,7 +40,8 @@ def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flags(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """The typed payments, marked with the rules whose alerts cover them."""
-    return transaction_flags(*screened(spark, data_dir, rules), rules)
+    typed = payments(spark, data_dir)
+    return transaction_flags(typed, checkpoint(detect_alerts(typed, rules).select(*ALERT_KEY)), rules)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

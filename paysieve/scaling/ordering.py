@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from paysieve.functions.columns import named
 from paysieve.sources.scratch import checkpoint
 
-# Amounts are cut into blocks a hundredth of their own size wide. All possible amounts fit in 14,000 blocks.
-BLOCKS_PER_LOG_UNIT = 100
+# Amounts are cut into blocks a thousandth of their own size wide. All possible amounts fit in 140,000 blocks.
+BLOCKS_PER_LOG_UNIT = 1000
 
 
 def sorted_blocks(distinct_rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -26,14 +26,15 @@ def overlapping_pairs(memberships: DataFrame, min_shared: int, min_overlap: floa
         f"owner_a < owner_b AND least(size_a, size_b) >= {min_overlap * SLACK}D * greatest(size_a, size_b)"
     )
     pair = ["owner_a", "owner_b", "size_a", "size_b"]
-    candidates = meetings.groupBy(*pair, *named(a_cut_first="cut_a <= cut_b")).agg(*named(shared_rare="count(*)"))
+    candidates = meetings.groupBy(*pair, *named(a_cut_first="cut_a <= cut_b")).agg(*named(shared="count(*)"))
 
     # Any other common member lies beyond the earlier of the two cuts, so that set's held-back members are enough.
     held_back = members.where("NOT is_rare").selectExpr("owner AS prober", "member")
-    probing = checkpoint(candidates.selectExpr("*", "IF(a_cut_first, owner_a, owner_b) AS prober"))
-    probes = lookup(probing, held_back, ["prober"]).selectExpr("*", "IF(a_cut_first, owner_b, owner_a) AS owner")
-    answers = lookup(probes, members.selectExpr("owner", "member", "true AS found"), ["owner", "member"])
-    counted = answers.groupBy(*pair).agg(*named(shared="max(shared_rare) + count(found)"))
+    roles = named(prober="IF(a_cut_first, owner_a, owner_b)", owner="IF(a_cut_first, owner_b, owner_a)")
+    probing = checkpoint(candidates.select("*", *roles))
+    probes = lookup(held_back, probing, ["prober"], "inner")
+    found = probes.join(members, ["owner", "member"], "semi").selectExpr(*pair, "1L AS shared")
+    counted = found.unionByName(probing.select(*pair, "shared")).groupBy(*pair).agg(*named(shared="sum(shared)"))
     scored = counted.selectExpr("owner_a", "owner_b", "shared", "shared / (size_a + size_b - shared) AS overlap")
     return scored.where(f"shared >= {min_shared} AND overlap >= {min_overlap}D")
 

@@ -24,16 +24,18 @@ POSITION = "struct(block, line_no)"
 
 def _scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The line numbers depend on how the scan is split, so they must be stored before anything relies on them."""
-    text = spark.read.schema("value STRING").text(folder)
-    file_name = "file_name" if "file_name" in text.columns else "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    reader = spark.read.option("lineSep", "\n")
+    text, file_name = reader.text(folder), "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    if "file_name" in text.columns:
+        text, file_name = reader.schema("value STRING, file_name STRING").text(folder), "file_name"
     return text.select(
         *named(
-            file_name=f"CAST({file_name} AS STRING)",
+            file_name=file_name,
             block="concat(_metadata.file_name, ' ', lpad(_metadata.file_block_start, 19, '0'))",
             is_first_block="_metadata.file_block_start = 0",
             is_only_block="_metadata.file_block_length = _metadata.file_size",
             line_no="monotonically_increasing_id()",
-            line_text="value",
+            line_text=r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)",
         )
     )
 
@@ -42,7 +44,7 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all exports in a folder. Large files are read by many tasks.
 
     Instead of files, the folder may hold a subfolder ``file_name=<name>`` for each export, whose files are its
-    consecutive pieces in the order of their names.
+    consecutive pieces in the order of their names. As always in Spark, names that start with ``_`` or ``.`` are hidden.
     """
     return checkpoint(_scan_lines(spark, folder))
 

@@ -46,7 +46,7 @@ def replay_feed(recorded: DataFrame, inbox: str, start: Callable[[DataFrame], St
     """Backfill a streaming job from recorded deliveries, in posting order and one period at a time.
 
     ``start`` runs the job on a stream until no file is left. Periods that are already in the inbox are not added
-    again, so a replay that was stopped can be repeated.
+    again, so a replay that was stopped can be repeated with the same recording and period.
     """
     spark = recorded.sparkSession
     files.make_folder(spark, inbox)

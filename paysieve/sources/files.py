@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` of a location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,6 +25,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def last_name(spark: SparkSession, folder: str, suffix: str) -> str | None:
+    """The greatest name in a folder that has a suffix, without that suffix. It stays fast in a large folder."""
+    system, pattern = locate(spark, f"{folder}/*{suffix}")
+    in_order = system.globStatus(pattern)
+    return in_order[-1].getPath().getName().removesuffix(suffix) if in_order else None
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = locate(spark, folder)

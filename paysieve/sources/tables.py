@@ -46,8 +46,7 @@ class StoredTable:
     @property
     def version(self) -> int:
         """The number of the latest finished write; 0 before the first."""
-        names = files.list_names(self.spark, f"{self.path}/_versions")
-        return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
+        return int(files.last_name(self.spark, f"{self.path}/_versions", ".json") or 0)
 
     @property
     def tag(self) -> str | None:
@@ -88,7 +87,10 @@ class StoredTable:
         tag: str | None = None,
         expected_rows: int | None = None,
     ) -> None:
-        """Replace the table, or only the named partitions. An unexpected row count leaves it as it was."""
+        """Replace the table, or only the named partitions while adding to any others.
+
+        If the frame does not have the ``expected_rows``, the table stays as it was.
+        """
         kept = []
         if partitions is not None:
             kept = [folder for folder in self._folders(self._entry()) if folder.partition not in partitions]

@@ -73,6 +73,7 @@ class AlertedAccountHits(MicroBatchJob):
         self.watchlist = StoredTable(spark, f"{folder}/watchlist")
         weeks = known_alerts.groupBy("alerted_account", "period_start", "period_end").agg(*named(alerts="count(*)"))
         accounts = weeks.groupBy(*named(sender_account="alerted_account"))
+        # A list has one entry for each week, however many alerts the account has.
         history = named(alert_weeks="collect_list(struct(period_start, period_end, alerts))")
         self.watchlist.replace(accounts.agg(*history), version=1)
 

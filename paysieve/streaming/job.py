@@ -1,6 +1,8 @@
 """What the streaming jobs have in common."""
 
 import abc
+import contextlib
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,6 +11,23 @@ from paysieve.sources.feed import replay_feed, stage_messages
 from paysieve.sources.scratch import scratch_scope
 
 
+@contextlib.contextmanager
+def _fitted_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, start a query with no more shuffle partitions than cores.
+
+    A query copies the setting when it starts. It then writes state files for each partition in every batch, however
+    few rows there are.
+    """
+    name = "spark.sql.shuffle.partitions"
+    configured, context = spark.conf.get(name), spark.sparkContext
+    if context.master.startswith("local"):
+        spark.conf.set(name, min(int(configured), context.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, configured)
+
+
 class FeedJob(abc.ABC):
     """A streaming job that keeps everything it needs to resume under ``folder``."""
 
@@ -28,7 +47,8 @@ class FeedJob(abc.ABC):
         """Run on a stream of raw deliveries: at an interval such as ``"1 minute"``, or else until it is drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stage_messages(deliveries))
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        with _fitted_state_partitions(deliveries.sparkSession):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def backfill(self, recorded: DataFrame, period: str = "month") -> DataFrame:
         """Stream recorded deliveries through the job, one day, week or month of postings at a time."""

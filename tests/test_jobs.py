@@ -109,14 +109,14 @@ def test_stored_alerts_follow_late_payments_across_a_stop(spark, output):
     )
 
     store = AlertStore(spark, output)
-    before = store.load_history(staged(spark, history))
+    store.load_history(staged(spark, history))
     untouched_files = store.alerts.read({"2024-01-08"}).inputFiles()
     with stop_before_commit("alerts"), pytest.raises(Stopped):
         store.apply(batch)
     for _ in range(2):
         AlertStore(spark, output).apply(batch)
 
-    changes = alert_changes(before, store.alerts.read())
+    changes = alert_changes(store.history_alerts(), store.alerts.read())
     assert set(values(changes, "alerted_account", "change_type", "new_transaction_count")) == {
         ("grows", "changed", 4),
         ("too large", "withdrawn", None),

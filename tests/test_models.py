@@ -5,7 +5,7 @@ import pandas
 import pytest
 from pyspark.sql import functions as F
 
-from paysieve.models import anomalies, peer_groups, supervised
+from paysieve.models import anomalies, peer_groups, store, supervised
 from paysieve.models.features import payment_features
 from paysieve.models.readable_rules import learn_readable_rules
 from paysieve.operators.alerts import detect_alerts, transaction_flags
@@ -42,6 +42,16 @@ def test_later_labels_patterns_and_row_order_do_not_move_a_risk_score(spark, tin
     assert_same_rows(*(scored.drop("is_laundering").collect() for scored in scores))
 
 
+def test_a_stored_model_is_used_again_without_refitting(spark, tiny_data, tmp_path):
+    payments = inputs.payments(spark, tiny_data)
+    with pytest.raises(FileNotFoundError):
+        store.load_model(spark, str(tmp_path))
+    fitted = supervised.classify_typologies(payments, HOLDOUT_START, str(tmp_path))
+    unnamed = payments.withColumn("transaction_pattern", F.lit(""))
+    reused = supervised.classify_typologies(unnamed, HOLDOUT_START, str(tmp_path), refit=False)
+    assert_same_rows(*(rows.drop("transaction_pattern").collect() for rows in (reused, fitted)))
+
+
 def test_features_do_not_look_beyond_the_week_of_a_payment(spark, tiny_data):
     payments = inputs.payments(spark, tiny_data)
     with_future = payment_features(payments, f"NOT {IS_LATER}")
