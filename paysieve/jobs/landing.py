@@ -43,8 +43,9 @@ def land_exports(
     a count raises ``RowCountError`` and leaves the earlier raw table in place.
     """
     classified = csv_exports.classify_lines(csv_exports.read_export_lines(spark, input_folder))
-    audit = replace_table(csv_exports.file_audit(classified), f"{output}/export_audit")
-    replace_table(csv_exports.rejected_lines(classified), f"{output}/rejected_lines")
+    outcomes = checkpoint(csv_exports.line_outcomes(classified))
+    audit = replace_table(csv_exports.file_audit(outcomes), f"{output}/export_audit")
+    replace_table(csv_exports.malformed_lines(outcomes), f"{output}/rejected_lines")
     totals = named(
         files="count(*)",
         refused_files="count_if(NOT accepted)",

@@ -14,7 +14,7 @@ UNKNOWN = -1_000_000
 
 FOREST = {"numTrees": 16, "maxDepth": 8, "minInstancesPerNode": 3, "featureSubsetStrategy": "sqrt", "seed": 7}
 MIN_PARTITIONS = 8
-ROWS_PER_PARTITION = 250_000
+ROWS_PER_PARTITION = 1_000_000
 
 
 def _in_fixed_order(examples: DataFrame, features: Sequence[str]) -> DataFrame | None:

@@ -15,8 +15,9 @@ from paysieve.operators.rules import BOUND_NAMES, STRUCTURING, Rule, Thresholds,
 from paysieve.operators.tuning import labelled_groups
 from paysieve.sources.scratch import Checkpoint
 
-# The values that a bound may take.
-LADDER = (1, 2, 3, 4, 5, 7, *(step * 10**power for power in range(7) for step in (10, 15, 20, 30, 50, 70)))
+# The ladder: a bound is a whole number that is one of these steps times a power of ten.
+LADDER_STEPS = (1, 1.5, 2, 3, 4, 5, 7, 10)
+HIGHEST_POWER = 12
 
 WORDING = {
     "min_count": "a payment count of at least {:,}",
@@ -41,8 +42,11 @@ BETA = 0.5
 
 def _tightest_rung(bound: str) -> str:
     """The tightest value on the ladder that a group meets for a bound; null if it meets none."""
-    rungs = sorted(LADDER, reverse=bound.startswith("min_"))
-    return "CASE " + " ".join(f"WHEN {meets(bound, bound, f'{rung}D')} THEN {rung}" for rung in rungs) + " END"
+    is_lower = bound.startswith("min_")
+    unit = f"pow(10, least(floor(log10(greatest({bound}, 1))), {HIGHEST_POWER}))"
+    steps = ", ".join(f"{step}D" for step in sorted(LADDER_STEPS, reverse=is_lower))
+    step = f"get(filter(array({steps}), step -> {meets(bound, bound, f'step * {unit}')}), 0)"
+    return f"{'floor' if is_lower else 'ceil'}({step} * {unit})"
 
 
 def _matches(rule: Thresholds, ignoring: str | None = None) -> str:
@@ -125,7 +129,7 @@ def _report(cells: Checkpoint, rules: list[Rule], periods: dict[str, str]) -> Da
             {
                 "rule_name": literal(rule.name),
                 "rule_text": literal(rule.reason),
-                **{bound: rule.bound(bound) for bound in BOUND_NAMES},
+                **{bound: f"bigint({rule.bound(bound)})" for bound in BOUND_NAMES},
                 "takes": f"{matches} AND NOT ({taken})",
             }
         )
@@ -138,4 +142,4 @@ def _report(cells: Checkpoint, rules: list[Rule], periods: dict[str, str]) -> Da
         figures[f"{period}_precision"] = f"try_divide({hits}, {hits} + {misses})"
         figures[f"{period}_share_of_missed"] = f"try_divide({hits}, {cells.figures[period]})"
     claims = cells.frame.selectExpr("is_test", "alerts", "illicit", "normal", one_row_each(descriptions)).where("takes")
-    return claims.groupBy("rule_name", "rule_text", *BOUND_NAMES).agg(*named(**figures))
+    return claims.groupBy("rule_name", "rule_text", *BOUND_NAMES).agg(*named(**figures)).orderBy("rule_name")

@@ -106,6 +106,7 @@ def approx_heavy_accounts(payments: DataFrame, min_share: float = 0.005) -> Data
         per_shard |= {rows: f"count({role}_account)", top: f"approx_top_k_accumulate({role}_account, {tracked})"}
         merged |= {rows: f"sum({rows})", top: f"approx_top_k_estimate(approx_top_k_combine({top}), {places})"}
     shards = _sharded(payments).groupBy("shard").agg(*named(**per_shard))
+    # Unlike a global aggregate, one with a constant key gives no row, and so no unsized sketch, for an empty table.
     sketches = shards.groupBy(F.lit("all shards")).agg(*named(**merged))
     per_role = one_row_each(
         {"account_role": literal(role), "role_transactions": f"{role}_rows", "top": f"{role}_top"} for role in roles

@@ -37,10 +37,10 @@ def _has_whole_key(rules: Sequence[Rule]) -> str:
     return by_rule(rules, lambda rule: all_present(*rule.group_key.values()))
 
 
-def _on_first_failure(rule: Rule, value: Callable[[str], str]) -> str:
-    """``value`` of the first bound that a group fails; null if it fails none."""
-    branches = " ".join(f"WHEN NOT {test} THEN {value(name)}" for name, test in rule.conditions().items())
-    return f"CASE {branches} END" if branches else "NULL"
+def _first_failure(rule: Rule) -> str:
+    """The name of the first bound that a group fails; null if it fails none."""
+    branches = " ".join(f"WHEN NOT {test} THEN '{name}'" for name, test in rule.conditions().items())
+    return f"CASE {branches} END" if branches else "CAST(NULL AS STRING)"
 
 
 def threshold_near_misses(payments: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
@@ -52,26 +52,26 @@ def threshold_near_misses(payments: DataFrame, rules: Sequence[Rule] = STANDARD_
     def account(side: str) -> str:
         return by_rule(rules, lambda rule: rule.group_key.get(side, "CAST(NULL AS STRING)"))
 
-    def failed(value: Callable[[Rule, str], str]) -> str:
-        return by_rule(rules, lambda rule: _on_first_failure(rule, lambda name: value(rule, name)))
+    def of_failed_condition(value: Callable[[Rule, str], str]) -> str:
+        values = {name: by_rule(rules, lambda rule, name=name: value(rule, name)) for name in BOUND_NAMES}
+        branches = " ".join(f"WHEN '{name}' THEN CAST({sql} AS {MONEY})" for name, sql in values.items())
+        return f"CASE failed_condition {branches} END"
 
     return rule_groups(pair_summaries(rule_input(payments)), rules, fails_once).select(
         "rule_name",
         *named(receiver_account=account("receiver_account"), sender_account=account("sender_account")),
         *WEEK_AND_CURRENCY,
         *named(
-            failed_condition=failed(lambda rule, name: literal(name)),
-            observed_value=failed(lambda rule, name: f"CAST({rule.measure(name)} AS {MONEY})"),
-            threshold_value=failed(lambda rule, name: f"CAST({rule.bound(name)} AS {MONEY})"),
+            failed_condition=by_rule(rules, _first_failure),
+            observed_value=of_failed_condition(Rule.measure),
+            threshold_value=of_failed_condition(Rule.bound),
         ),
     )
 
 
 def missed_illicit_reasons(payments: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """The illicit payments that each rule does not flag, counted by pattern and by the first reason they escape."""
-    verdict = by_rule(
-        rules, lambda rule: f"IF(transaction_count = 0, 'no_positive_amount', {_on_first_failure(rule, literal)})"
-    )
+    verdict = by_rule(rules, lambda rule: f"IF(transaction_count = 0, 'no_positive_amount', {_first_failure(rule)})")
     groups = labelled_groups(payments, rules, keep="illicit > 0")
     verdicts = checkpoint(groups.select(*ALERT_KEY, *named(miss_reason=f"IF(is_coverable, {verdict}, 'null_key')")))
     illicit = week_bucket(payments.where("is_laundering = 1")).selectExpr(

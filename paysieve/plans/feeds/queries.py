@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.jobs.alert_store import AlertStore, alert_changes
 from paysieve.operators.alerts import detect_alerts
 from paysieve.plans import inputs
+from paysieve.schema import PAYMENT_COLUMNS
 from paysieve.sources.feed import calendar_batches, stage_messages
 from paysieve.sources.tables import read_table
 from paysieve.streaming.closing import AlertNotifications, WeekCloseAlerts
@@ -27,7 +28,8 @@ def incremental_alert_refresh(spark: SparkSession, data_dir: str, output: str |
     """Merge the feed, a week of postings at a time, into the stored alerts of the history, and show what changed."""
     store = AlertStore(spark, f"{inputs.output_folder(spark, output)}/alert_store")
     store.load_history(inputs.payments(spark, data_dir))
-    for batch in calendar_batches(stage_messages(_recorded(spark, data_dir)), "posted_at", "week"):
+    messages = stage_messages(_recorded(spark, data_dir)).select("message_id", "posted_at", *PAYMENT_COLUMNS)
+    for batch in calendar_batches(messages, "posted_at", "week"):
         store.apply(batch)
     return alert_changes(store.history_alerts(), store.alerts.read())
 

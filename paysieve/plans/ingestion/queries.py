@@ -14,7 +14,7 @@ from paysieve.sources.tables import read_table, replace_table
 def export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of the archived CSV exports, to trace a wrong row count to its file."""
     lines = csv_exports.archived_lines(read_table(spark, data_dir, "export_lines"))
-    return csv_exports.file_audit(csv_exports.classify_lines(lines))
+    return csv_exports.file_audit(csv_exports.line_outcomes(csv_exports.classify_lines(lines)))
 
 
 def raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a join skip sorting the payments when the other side's partitions prove to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Loops and micro-batches repeat more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Capturing the Python call site of every column expression makes plans several times slower to build.

@@ -4,7 +4,7 @@ Spark's CSV reader applies one header to all files and repairs broken quoting si
 headers and every line has to be accounted for, so they are read as lines of text and split with built-in functions.
 
 A table of *lines* has a ``file_name`` and a ``line_text``, and is in file order by ``block`` and then ``line_no``.
-A block is a stretch of a file that is small enough for one task.
+A block is a stretch of a file that is small enough for one task. The header is among the lines that ``may_lead``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from paysieve.functions.columns import computed_once, named
 from paysieve.functions.parsing import fits
 from paysieve.scaling.joins import lookup
 from paysieve.schema import RAW_COLUMNS
+from paysieve.sources import files
 from paysieve.sources.scratch import checkpoint
 
 # A field is either enclosed in double quotes, with inner ones doubled, or has no quote and no comma.
@@ -22,41 +23,57 @@ LINES_PER_BLOCK = 500_000
 POSITION = "struct(block, line_no)"
 
 
+def _export_name(spark: SparkSession, folder: str) -> str:
+    """The name of the export that a scanned line belongs to: its path below the folder, or that of its pieces."""
+
+    def decoded(text: str) -> str:
+        return f"url_decode(replace({text}, '+', '%2B'))"
+
+    system, location = files.locate(spark, folder)
+    leading_folders = f"^[^:]+:(//[^/]*)?(/[^/]+){{0,{system.makeQualified(location).depth()}}}/"
+    path = decoded(f"regexp_replace(file_path, '{leading_folders}', '')")
+    of_pieces = decoded(f"regexp_extract({path}, '^file_name=([^/]*)/')")
+    return f"coalesce(nullif({of_pieces}, ''), {path})"
+
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+
+
 def _scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The line numbers depend on how the scan is split, so they must be stored before anything relies on them."""
-    reader = spark.read.option("lineSep", "\n")
-    text, file_name = reader.text(folder), "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    if "file_name" in text.columns:
-        text, file_name = reader.schema("value STRING, file_name STRING").text(folder), "file_name"
-    return text.select(
+    paths = _listing(spark, folder).select("_metadata.file_path")
+    names = checkpoint(paths.select("file_path", *named(file_name=_export_name(spark, folder))))
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        "_metadata.file_path",
         *named(
-            file_name=file_name,
             block="concat(_metadata.file_name, ' ', lpad(_metadata.file_block_start, 19, '0'))",
-            is_first_block="_metadata.file_block_start = 0",
+            may_lead="_metadata.file_block_start = 0",
             is_only_block="_metadata.file_block_length = _metadata.file_size",
             line_no="monotonically_increasing_id()",
             line_text=r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)",
-        )
+        ),
     )
+    return lookup(lines, names, ["file_path"], "inner").drop("file_path")
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all exports in a folder. Large files are read by many tasks.
+    """The lines of one export, or of all exports below a folder. Large files are read by many tasks.
 
-    Instead of files, the folder may hold a subfolder ``file_name=<name>`` for each export, whose files are its
-    consecutive pieces in the order of their names. As always in Spark, names that start with ``_`` or ``.`` are hidden.
+    A subfolder ``file_name=<name>`` is a single export, whose files are its consecutive pieces in the order of their
+    names. As always in Spark, names that start with ``_`` or ``.`` are hidden.
     """
     return checkpoint(_scan_lines(spark, folder))
 
 
 def archived_lines(archive: DataFrame) -> DataFrame:
     """The lines of exports that are kept as a table of ``file_name``, ``line_no`` and ``line_text``."""
-    return archive.selectExpr("file_name", f"line_no DIV {LINES_PER_BLOCK} AS block", "line_no", "line_text")
+    return archive.select("*", *named(block=f"line_no DIV {LINES_PER_BLOCK}", may_lead="true"))
 
 
 def folder_fingerprint(spark: SparkSession, folder: str) -> str:
     """A value that changes when a file in the folder is added, removed or rewritten. No content is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    listing = _listing(spark, folder)
     count, digest = listing.selectExpr("count(*)", "hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
     return f"{count}-{digest}"
 
@@ -74,7 +91,8 @@ def _unquoted(field: str) -> str:
 
 def export_headers(lines: DataFrame) -> DataFrame:
     """For each file: whether its header names every raw column exactly once, and at which ``positions``."""
-    first_lines = lines.groupBy("file_name").agg(*named(header=f"min(struct({POSITION} AS position, line_text))"))
+    first_line = named(header=f"min(struct({POSITION} AS position, line_text))")
+    first_lines = lines.where("may_lead").groupBy("file_name").agg(*first_line)
     text = f"regexp_replace(header.line_text, '^{BYTE_ORDER_MARK}', '')"
     names = f"transform({_fields(text)}, field -> lower({_unquoted('field')}))"
     headers = first_lines.selectExpr(
@@ -111,21 +129,27 @@ def landed_rows(classified: DataFrame, *carried: str) -> DataFrame:
     return quoted.select(*carried, *named(**{column: f"nullif({_unquoted(column)}, '')" for column in RAW_COLUMNS}))
 
 
-def rejected_lines(classified: DataFrame) -> DataFrame:
-    """The lines that hold something but do not land, with the reason."""
-    return classified.where("outcome IN ('refused', 'malformed')").select("file_name", "outcome", "line_text")
+def line_outcomes(classified: DataFrame) -> DataFrame:
+    """How many ``lines`` of each file have each outcome. Malformed lines also keep their text."""
+    text = named(line_text="IF(outcome = 'malformed', line_text, NULL)")
+    return classified.groupBy("file_name", "accepted", "outcome", *text).agg(*named(lines="count(*)"))
+
+
+def malformed_lines(outcomes: DataFrame) -> DataFrame:
+    """The lines that were rejected from accepted files, and how often each occurs."""
+    return outcomes.where("outcome = 'malformed'").select("file_name", "line_text", "lines")
 
 
-def file_audit(classified: DataFrame) -> DataFrame:
+def file_audit(outcomes: DataFrame) -> DataFrame:
     """Account for every line after the header of every file."""
-    return classified.groupBy("file_name", "accepted").agg(
-        *named(
-            data_lines="count_if(outcome != 'header')",
-            empty_lines="count_if(outcome = 'empty')",
-            rejected_lines="count_if(outcome IN ('refused', 'malformed'))",
-            landed_rows="count_if(outcome = 'landed')",
-        )
-    )
+    tests = {
+        "data_lines": "outcome != 'header'",
+        "empty_lines": "outcome = 'empty'",
+        "rejected_lines": "outcome IN ('refused', 'malformed')",
+        "landed_rows": "outcome = 'landed'",
+    }
+    counts = {name: f"sum(IF({test}, lines, 0))" for name, test in tests.items()}
+    return outcomes.groupBy("file_name", "accepted").agg(*named(**counts))
 
 
 def leading_rows(classified: DataFrame, size: int) -> DataFrame:
@@ -150,7 +174,7 @@ def sample_scan(spark: SparkSession, folder: str, size: int = 10_000) -> DataFra
 
     Only the first block of each file is split into fields, unless one of those turns out to hold too few rows.
     """
-    classified = classify_lines(checkpoint(_scan_lines(spark, folder).where("is_first_block")))
+    classified = classify_lines(checkpoint(_scan_lines(spark, folder).where("may_lead")))
     cut_short = classified.where("accepted AND NOT is_only_block").groupBy("file_name", "block")
     if not cut_short.agg(*named(landed="count_if(outcome = 'landed')")).where(f"landed < {size:d}").isEmpty():
         classified = classify_lines(read_export_lines(spark, folder))

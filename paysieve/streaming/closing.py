@@ -18,6 +18,7 @@ from paysieve.operators.rules import STANDARD_RULES, Rule, by_rule
 from paysieve.operators.staging import rule_input
 from paysieve.scaling.joins import lookup_null_safe
 from paysieve.schema import ALERT_KEY, PAIR, PAYMENT_COLUMNS, WEEK_AND_CURRENCY
+from paysieve.sources.scratch import checkpoint
 from paysieve.sources.tables import StoredTable
 from paysieve.streaming.job import MicroBatchJob
 
@@ -46,7 +47,8 @@ class WeekCloseAlerts(MicroBatchJob):
         oldest_open = f"date_sub(CAST(posted_at AS DATE), {DAYS_FROM_MONDAY_TO_CLOSE - 1})"
         is_in_time = f"coalesce({week_start('transaction_date')} >= greatest({oldest_open}, DATE'{open_from}'), false)"
         self.in_time.add(messages.where(is_in_time).select("message_id", *PAYMENT_COLUMNS))
-        self.set_aside.add(self.in_time.unknown(messages.where(f"NOT {is_in_time}")))
+        # A late copy of a message that was in time is no late message.
+        self.set_aside.add(self.in_time.unknown(checkpoint(messages.where(f"NOT {is_in_time}"))))
 
         still_open = max(open_from, messages.selectExpr(f"max({oldest_open})").first()[0] or open_from)
         closing = {week for week in self.in_time.partitions() if str(open_from) <= week < str(still_open)}

@@ -2,6 +2,7 @@
 
 import abc
 import contextlib
+import threading
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from paysieve.sources.feed import replay_feed, stage_messages
 from paysieve.sources.scratch import scratch_scope
 
+# Jobs start one at a time, because a start briefly changes a setting of the session.
+_STARTING = threading.Lock()
+
 
 @contextlib.contextmanager
 def _fitted_state_partitions(spark: SparkSession) -> Iterator[None]:
@@ -47,7 +51,7 @@ class FeedJob(abc.ABC):
         """Run on a stream of raw deliveries: at an interval such as ``"1 minute"``, or else until it is drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stage_messages(deliveries))
-        with _fitted_state_partitions(deliveries.sparkSession):
+        with _STARTING, _fitted_state_partitions(deliveries.sparkSession):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
     def backfill(self, recorded: DataFrame, period: str = "month") -> DataFrame:

@@ -62,6 +62,13 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large, s
             assert max(sizes) < 3_000
 
 
+def test_rows_kept_in_place_are_rebuilt_after_they_are_lost(spark, as_if_large):
+    with repeated_lookups(spark.range(100).selectExpr("id % 2 AS id"), ["id"]) as join_in_place:
+        assert join_in_place(spark.range(1)).count() == 50
+        spark.catalog.clearCache()
+        assert join_in_place(spark.range(1)).count() == 50
+
+
 def test_a_null_safe_lookup_matches_nulls(spark, as_if_large):
     rows = frame(spark, [(None, 1), (1, None), (None, None)] * 3, "a INT, b INT")
     table = frame(spark, [(None, 1, "x"), (None, None, "y")], "a INT, b INT, value STRING")

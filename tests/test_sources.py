@@ -46,7 +46,7 @@ def test_exports_survive_a_trip_through_csv_in_any_layout(spark, tmp_path, setti
 def test_every_line_is_accounted_for(spark, tmp_path):
     # Made-up exports, broken on purpose.
     long_field = '"' + 'x""' * 20_000 + '"'
-    landing = [f"a,b{REST}", f"a,b{REST}", HEADER, f"{long_field},b{REST}"]
+    landing = [f"a,b{REST}", f"a,b{REST}", f"a\rb,c{REST}", HEADER, f"{long_field},b{REST}"]
     malformed = [f"a{REST}", f"a,b,c{REST}", f'a"a,b{REST}', f'"a"a,b{REST}', f'"a,b{REST}', f' "a",b{REST}', " "]
     exports = {
         "mixed+1%.csv": [HEADER, "", *landing, *malformed],
@@ -58,15 +58,28 @@ def test_every_line_is_accounted_for(spark, tmp_path):
     for name, lines in exports.items():
         (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
     classified = csv_exports.classify_lines(csv_exports.read_export_lines(spark, str(tmp_path)))
-    assert {row[0]: row[1:] for row in csv_exports.file_audit(classified).collect()} == {
-        "mixed+1%.csv": (True, 12, 1, 7, 4),
+    outcomes = csv_exports.line_outcomes(classified)
+    assert {row[0]: row[1:] for row in csv_exports.file_audit(outcomes).collect()} == {
+        "mixed+1%.csv": (True, 13, 1, 7, 5),
         "only_header.csv": (True, 0, 0, 0, 0),
         "lacks_a_column.csv": (False, 2, 1, 1, 0),
         "doubles_a_column.csv": (False, 1, 0, 1, 0),
         "late_header.csv": (False, 2, 0, 2, 0),
     }
-    rejected = csv_exports.rejected_lines(classified).where("outcome = 'malformed'")
-    assert sorted(values(rejected, "line_text")) == sorted(malformed)
+    assert sorted(values(csv_exports.malformed_lines(outcomes), "line_text")) == sorted(malformed)
+
+
+def test_exports_may_lie_in_subfolders_come_in_pieces_or_be_named_directly(spark, tmp_path):
+    write_csv(tmp_path / "may" / "payments.csv", [payment("A")])
+    write_csv(tmp_path / "june" / "payments.csv", [payment("B")])
+    write_csv(tmp_path / "file_name=large%3A1" / "piece-1", [payment("C")])
+    (tmp_path / "file_name=large%3A1" / "piece-2").write_text(",".join(payment("D").values()))
+    rows = values(csv_exports.sample_scan(spark, str(tmp_path)), "sender_account_raw", "file_name", "row_no")
+    assert sorted(rows) == [
+        ("A", "may/payments.csv", 1), ("B", "june/payments.csv", 1), ("C", "large:1", 1), ("D", "large:1", 2)
+    ]
+    one_file = csv_exports.read_export_lines(spark, str(tmp_path / "may" / "payments.csv"))
+    assert values(one_file, "file_name") == ["payments.csv"] * 2
 
 
 def test_a_table_can_be_replaced_from_itself(spark, tmp_path):
