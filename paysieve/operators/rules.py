@@ -6,7 +6,7 @@ rows or name columns of its own, so there is no way for a label to reach it.
 
 import dataclasses
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from decimal import Decimal
 from typing import Literal
 
@@ -42,9 +42,20 @@ BOUND_NAMES = tuple(field.name for field in dataclasses.fields(Thresholds))
 AMOUNT_BOUNDS = ("min_total", "max_total", "max_average", "max_single")
 
 
+def _within(bound_name: str, measure: str, bound: str) -> str:
+    return f"{measure} {'>=' if bound_name.startswith('min_') else '<='} {bound}"
+
+
 def meets(bound_name: str, measure: str, bound: str) -> str:
     """True if a measure is within the named bound. A null measure is not."""
-    return f"coalesce({measure} {'>=' if bound_name.startswith('min_') else '<='} {bound}, false)"
+    return f"coalesce({_within(bound_name, measure, bound)}, false)"
+
+
+def tightest_met(bound_name: str, measure: str, values: Iterable[Amount]) -> str:
+    """The tightest of some values for the named bound that a measure meets; null if it meets none."""
+    tightest_first = (f"{Decimal(str(value)):f}" for value in sorted(values, reverse=bound_name.startswith("min_")))
+    branches = " ".join(f"WHEN {_within(bound_name, measure, value)} THEN {value}" for value in tightest_first)
+    return f"CASE {branches} END" if branches else "CAST(NULL AS INT)"
 
 
 @dataclasses.dataclass(frozen=True)

@@ -11,9 +11,10 @@ from paysieve.functions.exact import wide
 from paysieve.operators.activity import pair_summaries
 from paysieve.operators.alerts import rule_groups
 from paysieve.operators.evaluation import CONFUSION, FRACTIONS, LABEL_COUNTS, with_metrics
-from paysieve.operators.rules import BOUND_NAMES, STANDARD_RULES, Rule, by_rule, meets
+from paysieve.operators.rules import BOUND_NAMES, STANDARD_RULES, Rule, by_rule, meets, tightest_met
 from paysieve.operators.staging import rule_input, week_bucket
 from paysieve.scaling.joins import lookup, lookup_null_safe
+from paysieve.scaling.sizing import is_small
 from paysieve.schema import ALERT_KEY, MONEY, PAIR, WEEK_AND_CURRENCY
 from paysieve.sources.scratch import checkpoint
 
@@ -97,18 +98,30 @@ def _settings_to_test(candidates: DataFrame, rules: Sequence[Rule]) -> DataFrame
     return proposed.unionByName(candidates.sparkSession.sql(f"SELECT 0 AS setting_id, {own}"))
 
 
-def _alerted_tallies(groups: DataFrame, settings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """For each setting and ``period``, the groups that meet its bounds and the payments that they cover."""
+def _cells(groups: DataFrame, settings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add up the groups that no setting can tell apart, so that settings are tried on a few cells, not on all groups.
+
+    Each measure is replaced by the tightest of the settings' bounds that it meets. If the settings are too many to
+    list their bounds, only groups with equal measures are added up.
+    """
+    measures = {name: by_rule(rules, lambda rule, name=name: rule.measure(name)) for name in BOUND_NAMES}
+    measured = groups.select("*", *named(**measures))
+    coarse = {name: name for name in BOUND_NAMES}
+    if is_small(settings):
+        in_use = settings.selectExpr(*(f"collect_set({name}) AS {name}" for name in BOUND_NAMES)).first()
+        coarse = {name: tightest_met(name, name, in_use[name]) for name in BOUND_NAMES}
+    key = named(has_payments="transaction_count > 0", **{f"measured_{name}": sql for name, sql in coarse.items()})
+    sums = {count: f"sum({count})" for count in LABEL_COUNTS}
+    return measured.groupBy("rule_name", "period", "is_coverable", *key).agg(*named(groups="count(*)", **sums))
 
-    def measure(bound_name: str) -> str:
-        return by_rule(rules, lambda rule: rule.measure(bound_name))
 
-    measured = groups.selectExpr("*", *(f"{measure(name)} AS measured_{name}" for name in BOUND_NAMES))
+def _alerted_tallies(groups: DataFrame, settings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """For each setting and ``period``, the groups that meet its bounds and the payments that they cover."""
     within_bounds = " AND ".join(f"({name} IS NULL OR {meets(name, f'measured_{name}', name)})" for name in BOUND_NAMES)
-    tried = lookup(measured, settings, ["rule_name"], "inner")
-    matches = tried.where(f"kind = 'total' OR (transaction_count > 0 AND {within_bounds})")
+    tried = lookup(_cells(groups, settings, rules), settings, ["rule_name"], "inner")
+    matches = tried.where(f"kind = 'total' OR (has_payments AND {within_bounds})")
     sums = {count: f"sum(IF(is_coverable OR kind = 'total', {count}, 0))" for count in LABEL_COUNTS}
-    return matches.groupBy(*SETTING_KEY, "period").agg(*named(total_alerts="count(*)", **sums))
+    return matches.groupBy(*SETTING_KEY, "period").agg(*named(total_alerts="sum(groups)", **sums))
 
 
 def _backtest(payments: DataFrame, candidates: DataFrame, rules: Sequence[Rule], periods: dict[str, str]) -> DataFrame:

@@ -88,6 +88,15 @@ def test_heavy_accounts(spark, small_data):
         assert role_rows == total and count >= 0.004 * total and abs(estimate - count) <= 0.001 * total
 
 
+def test_heavy_accounts_stand_out_among_far_more_accounts_than_the_sketch_holds(spark):
+    sender = "CASE WHEN id % 1000 < 5 THEN 'heavy' WHEN id % 1000 < 8 THEN 'light' ELSE string(id) END"
+    payments = spark.range(0, 10**6, numPartitions=8).selectExpr(
+        f"{sender} AS sender_account", "string(NULL) AS receiver_account"
+    )
+    [(role, account, role_rows, estimate)] = estimates.approx_heavy_accounts(payments).collect()
+    assert (role, account, role_rows) == ("sender", "heavy", 10**6) and abs(estimate - 5000) <= 300
+
+
 def test_sketches_count_the_empty_account_skip_null_and_keep_every_digit(spark):
     amount = Decimal("123456789012.123456789")
     payments = staged(spark, [payment("", None, amount)])

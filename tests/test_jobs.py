@@ -153,3 +153,12 @@ def test_the_command_line_runs_a_screening_and_queries_its_output(spark, tmp_pat
     assert "SMURFING_A_R_2024-01-01_Old_crown" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         cli.main(["monitor", *folders, "--threshold", "SMURFING.min_total=much"])
+
+
+def test_the_command_line_runs_each_stage_on_its_own(spark, tmp_path, exports, output):
+    assert cli.main(["land", "--input", exports, "--output", output]) == 0
+    assert cli.main(["dashboard", "--data", output, "--output", output, "--select", "STRUCTURING"]) == 0
+    assert values(read_table(spark, output, "alert_queue"), "rule_name") == ["STRUCTURING"]
+    write_parquet(tmp_path / "inbox" / "first.parquet", [message(1, payment())], FEED_SCHEMA)
+    assert cli.main(["stream", "landing", "--input", str(tmp_path / "inbox"), "--output", output]) == 0
+    assert values(read_table(spark, output, "payments"), "message_id") == [1]

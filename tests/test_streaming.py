@@ -107,3 +107,21 @@ def test_a_backfill_can_be_repeated_and_can_be_empty(spark, tmp_path):
         days = FeedQuality(spark, str(tmp_path / "quality")).backfill(recorded, period="day")
         assert sorted(values(days, "posting_date", "deliveries", "messages")) == [(day(0), 2, 1), (day(1), 1, 1)]
     assert LiveSummary(spark, str(tmp_path / "summary")).backfill(recorded.limit(0)).isEmpty()
+
+
+def test_a_running_job_raises_an_alert_and_withdraws_it(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = LiveAlerts(spark, str(tmp_path / "job"))
+    query = job.start(read_feed(spark, str(inbox)), every="1 second")
+    raising = [message(number, payment(sender, amount=4000)) for number, sender in enumerate("ABC")]
+    try:
+        for name, deliveries, alerts in [("a", raising, 1), ("b", [message(3, payment(amount=10001))], 0)]:
+            write_parquet(tmp_path / name, deliveries, FEED_SCHEMA)
+            (tmp_path / name).rename(inbox / f"{name}.parquet")
+            # The first call can return on a listing that was made just before the file arrived.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert job.result().count() == alerts
+    finally:
+        query.stop()
