@@ -11,6 +11,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """A location with its scheme, so that it means the same on every machine."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = locate(spark, path)
@@ -49,21 +55,31 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
+    return read_file(spark, path).decode()
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     system, location = locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears either whole or not at all."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears either whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     system, location = locate(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)

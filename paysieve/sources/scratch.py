@@ -9,26 +9,30 @@ import contextvars
 import tempfile
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from paysieve.functions.columns import named
+from paysieve.session import changed_setting
 from paysieve.sources import files
 
+# Nothing reads the shuffles behind a finished checkpoint, so their disk need not wait for a garbage collection.
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _OWN_FOLDER = f"paysieve-{uuid.uuid4().hex}"
 _made_in_scope: contextvars.ContextVar[list["Checkpoint"]] = contextvars.ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may fall back on a temporary one."""
+    """The session's checkpoint folder. Only a session without separate executors may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="paysieve-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -41,6 +45,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{own_folder}/{label}-{uuid.uuid4().hex}"
 
 
+@contextlib.contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder in scratch space that is removed when the block ends."""
+    path = scratch_path(spark, label)
+    try:
+        yield path
+    finally:
+        system, location = files.locate(spark, path)
+        system.delete(location, True)
+
+
 class Checkpoint:
     """A DataFrame that is computed once and read back from scratch space.
 
@@ -54,7 +69,9 @@ class Checkpoint:
         self._path = scratch_path(spark, "checkpoint")
         _made_in_scope.get([]).append(self)
         observation = Observation()
-        frame.observe(observation, *named(row_count="count(*)", **figures)).write.parquet(self._path)
+        observed = frame.observe(observation, *named(row_count="count(*)", **figures))
+        with changed_setting(spark, FREE_SHUFFLE_FILES, "true"):
+            observed.write.parquet(self._path, compression="zstd")
         self.figures = observation.get
         self.rows: int = self.figures["row_count"]
         self.frame = spark.read.schema(frame.schema).parquet(self._path)
@@ -77,12 +94,18 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 @contextlib.contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Release the checkpoints made inside the block when it ends, so that a long-running job leaves none behind."""
+def scratch_scope(keep_last: bool = False) -> Iterator[None]:
+    """Release the checkpoints made inside the block when it ends, so that a long-running job leaves none behind.
+
+    With ``keep_last``, the final one holds the block's result and passes to the scope around it.
+    """
     made: list[Checkpoint] = []
+    outer = _made_in_scope.get([])
     token = _made_in_scope.set(made)
     try:
         yield
+        if keep_last and made:
+            outer.append(made.pop())
     finally:
         _made_in_scope.reset(token)
         for stored in made:
