@@ -44,14 +44,16 @@ def follow_merges(merges: list[DataFrame]) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each ``vertex`` a ``component`` that it shares with exactly those it is connected to, in any direction.
 
-    In each step every vertex merges into the first of itself and its neighbours in a fresh pseudo-random order. That
-    removes a constant share of the vertices whatever the shape of the graph, so the steps are logarithmic in number
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    In each step every vertex merges into the first of itself and its neighbours. The first step takes them in their
+    own order, which finishes every star around a smallest vertex. Each further one takes a fresh pseudo-random order.
+    That removes a constant share of the vertices whatever the shape of the graph, so the steps are logarithmic in
+    number (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
     """
     remaining = Checkpoint(edges.select("src", "dst"))
     merges = []
     for step in itertools.count():
-        first_nearby = f"least(min(struct(xxhash64({step}, dst), dst AS v)), struct(xxhash64({step}, src), src AS v)).v"
+        src, dst = (f"struct({f'xxhash64({step}, {end})' if step else 0} AS place, {end} AS v)" for end in ("src", "dst"))
+        first_nearby = f"least(min({dst}), {src}).v"
         choices = both_directions(remaining.frame).groupBy("src").agg(*named(merged_into=first_nearby))
         merges.append(checkpoint(choices.withColumnRenamed("src", "vertex")))
         crossing = with_both_ends(remaining.frame, merges[-1], "merged_into").selectExpr(

@@ -1,8 +1,8 @@
 """Equi-joins in which the rows of a hot key are spread over many tasks.
 
-Nothing here asks for a broadcast. If one side is small, the join is a plain one and Spark broadcasts it within the
-session's limit. Otherwise the rows of each hot key are dealt out over as many *salts* as their share calls for, and
-the other side's rows for that key are copied to each salt.
+The rows of each hot key are dealt out over as many *salts* as their share calls for, and the other side's rows for
+that key are copied to each salt. The plan is the same at every size; whether the other side is broadcast is left to
+Spark.
 """
 
 import contextlib
@@ -13,70 +13,73 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.scaling.sizing import input_bytes, is_small, shuffle_partitions
+from paysieve.functions.columns import named
+from paysieve.session import shuffle_partitions
 
 Keys = Sequence[str]
 
-# Hot keys are looked for in a sample of about this much input. The sample only steers the partitioning.
-SAMPLED_BYTES = 4 * 2**20
-MIN_SAMPLED_SHARE = 0.0001
 
-# Any further key holds a tiny share of the rows, and is left to adaptive execution.
-MAX_HOT_KEYS = 2000
+def _salt_counts(key_counts: DataFrame, key_sets: Sequence[Keys]) -> list[str]:
+    """For each set of keys, an expression for a row's number of salts. One pass serves all sets.
 
-
-def _salt_counts(rows: DataFrame, key_sets: Sequence[Keys]) -> dict[tuple[str, ...], str]:
-    """For each set of keys that has hot values, an expression for a row's number of salts. One pass serves all sets.
-
-    A hot value gets enough salts to keep each piece below half an average shuffle partition.
+    A hot value gets enough salts to keep each piece below half an average shuffle partition. No more values than
+    there are such pieces can be larger than one, so taking that many misses none.
     """
-    if not key_sets:
-        return {}
-    types = dict(rows.dtypes)
+    types = dict(key_counts.dtypes)
     hashes = ["xxhash64(" + ", ".join(f"CAST({key} AS {types[key]})" for key in keys) + ")" for keys in key_sets]
-    share = min(1.0, max(MIN_SAMPLED_SHARE, SAMPLED_BYTES / max(input_bytes(rows), 1)))
-    sample = rows.sample(share, seed=0).selectExpr(f"posexplode(array({', '.join(hashes)})) AS (key_set, value)")
-    counts = sample.groupingSets([["key_set", "value"], ["key_set"]], "key_set", "value").count()
-    commonest = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + len(key_sets))
-
-    pieces = 2 * shuffle_partitions(rows.sparkSession)
-    expressions = {}
-    for number, (keys, key_hash) in enumerate(zip(key_sets, hashes, strict=True)):
+    values = key_counts.selectExpr(f"posexplode(array({', '.join(hashes)})) AS (key_set, value)", "row_count")
+    counts = values.groupingSets([["key_set", "value"], ["key_set"]], "key_set", "value").agg(
+        *named(row_count="sum(row_count)")
+    )
+    pieces = 2 * shuffle_partitions(key_counts.sparkSession)
+    commonest = counts.orderBy(F.desc("row_count")).take((pieces + 1) * len(key_sets))
+
+    expressions = []
+    for number, key_hash in enumerate(hashes):
         seen = {value: count for key_set, value, count in commonest if key_set == number}
         total = seen.pop(None, 0)
         needed = {value: min(count, math.ceil(pieces * count / total)) for value, count in seen.items()}
-        if hot := {f"{value}L": str(salts) for value, salts in needed.items() if salts > 1}:
-            values, salts = ", ".join(hot), ", ".join(hot.values())
-            found = f"element_at(map_from_arrays(array({values}), array({salts})), {key_hash})"
-            expressions[tuple(keys)] = f"IF({key_hash} IN ({values}), {found}, 1)"
+        hot = {f"{value}L": str(salts) for value, salts in needed.items() if salts > 1}
+        found = f"element_at(map_from_arrays(array({', '.join(hot)}), array({', '.join(hot.values())})), {key_hash})"
+        expressions.append(f"IF({key_hash} IN ({', '.join(hot)}), {found}, 1)" if hot else "1")
     return expressions
 
 
+def _counted_once(rows: DataFrame, key_sets: Sequence[Keys]) -> DataFrame:
+    return rows.selectExpr(*dict.fromkeys(key for keys in key_sets for key in keys), "1 AS row_count")
+
+
 def _dealt_out(rows: DataFrame, salt_count: str) -> DataFrame:
     # The number of the input partition separates exact copies of a row, and is the same when a task is rerun.
-    return rows.selectExpr("*", f"pmod(spark_partition_id(), {salt_count}) AS join_salt")
+    salt = "0" if salt_count == "1" else f"pmod(spark_partition_id(), {salt_count})"
+    return rows.selectExpr("*", f"{salt} AS join_salt")
 
 
 def _salted_join(dealt_out: DataFrame, table: DataFrame, keys: Keys, salt_count: str, how: str) -> DataFrame:
-    copies = table.selectExpr("*", f"explode(sequence(0, {salt_count} - 1)) AS join_salt")
-    return dealt_out.join(copies, [*keys, "join_salt"], how).drop("join_salt")
-
-
-def lookup_each(rows: DataFrame, tables: Sequence[tuple[DataFrame, Keys]], how: str = "left") -> DataFrame:
-    """Join several tables to ``rows``, each on its own columns of ``rows``. ``how`` is inner, left, semi or anti."""
-    shuffled = [] if is_small(rows) else [keys for table, keys in tables if not is_small(table)]
-    salt_counts = _salt_counts(rows, shuffled)
-    for table, keys in tables:
-        if salt_count := salt_counts.get(tuple(keys)):
-            rows = _salted_join(_dealt_out(rows, salt_count), table, keys, salt_count, how)
-        else:
-            rows = rows.join(table, list(keys), how)
+    salts = "0" if salt_count == "1" else f"explode(sequence(0, {salt_count} - 1))"
+    return dealt_out.join(table.selectExpr("*", f"{salts} AS join_salt"), [*keys, "join_salt"], how).drop("join_salt")
+
+
+def lookup_each(
+    rows: DataFrame, tables: Sequence[tuple[DataFrame, Keys]], how: str = "left", key_counts: DataFrame | None = None
+) -> DataFrame:
+    """Join several tables to ``rows``, each on its own columns of ``rows``. ``how`` is inner, left, semi or anti.
+
+    Finding the hot keys takes a pass over the key columns of ``rows``. A caller who already has a summary of them,
+    with the key columns and a ``row_count``, saves that pass by giving it as ``key_counts``.
+    """
+    key_sets = [keys for _, keys in tables]
+    salt_counts = _salt_counts(_counted_once(rows, key_sets) if key_counts is None else key_counts, key_sets)
+    for (table, keys), salt_count in zip(tables, salt_counts, strict=True):
+        rows = _salted_join(_dealt_out(rows, salt_count), table, keys, salt_count, how)
     return rows
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left", key_counts: DataFrame | None = None
+) -> DataFrame:
     """Join ``table`` to ``rows``, in which any key may be hot. Null keys match nothing."""
-    return lookup_each(rows, [(table, keys)], how)
+    return lookup_each(rows, [(table, keys)], how, key_counts)
 
 
 def lookup_null_safe(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
@@ -92,10 +95,7 @@ def repeated_lookups(rows: DataFrame, keys: Keys) -> Iterator[Callable[[DataFram
 
     A lost executor's share of them is computed again from their source.
     """
-    if is_small(rows):
-        yield lambda table: rows.join(table, list(keys))
-        return
-    salt_count = _salt_counts(rows, [keys]).get(tuple(keys), "1")
+    [salt_count] = _salt_counts(_counted_once(rows, [keys]), [keys])
     placed = _dealt_out(rows, salt_count).repartition(shuffle_partitions(rows.sparkSession), *keys, "join_salt")
     in_place = placed.sortWithinPartitions(*keys, "join_salt").persist()
     try:
