@@ -7,9 +7,12 @@ compared row by row.
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.llm import bpe
+from paysieve.llm.exact_dedup import find_duplicates
+from paysieve.llm.jaccard_join import near_duplicate_components
 from paysieve.llm.language import identify_language, learn_profiles
 from paysieve.llm.packing import cut_into_pieces, pack_pieces
 from paysieve.llm.pii import find_pii
+from paysieve.llm.substring_dedup import remove_repeats
 from paysieve.llm.token_files import read_token_files, write_token_files
 from paysieve.llm.tokens import ID_TYPE, tokenizer_file
 from paysieve.llm.urls import ALLOW, BLOCK, UrlRule, filter_urls
@@ -65,6 +68,23 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, linked by a similarity of 0.85 or more in four-word shingles."""
+    return near_duplicate_components(documents(spark, data_dir), shingle_words=4, threshold=0.85)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier runs of the same 20 words, with a digest of what is left."""
+    return remove_repeats(documents(spark, data_dir), window=20).selectExpr(
+        "doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256"
+    )
+
+
+def duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of equal texts, and which of them stays."""
+    return find_duplicates(documents(spark, data_dir))
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted language. A fifth of the documents are held out of learning, to measure accuracy on."""
     docs = documents(spark, data_dir)
