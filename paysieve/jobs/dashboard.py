@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from paysieve.operators import reporting
-from paysieve.operators.alerts import detect_alerts, transaction_flags
+from paysieve.operators.alerts import detect_alerts
 from paysieve.operators.rules import STANDARD_RULES, Rule
-from paysieve.sources.scratch import checkpoint
+from paysieve.sources.scratch import checkpoint, scratch_scope
 from paysieve.sources.tables import replace_table
 
 
+@scratch_scope()
 def refresh_dashboard(
     payments: DataFrame, output: str, selector: Sequence[str] | None = None, rules: Sequence[Rule] = STANDARD_RULES
 ) -> dict[str, DataFrame]:
-    """Replace the four dashboard datasets under ``output``, all from the same alerts, and return them by name.
+    """Replace the four dashboard datasets under ``output``, all from the same payments, and return them by name.
 
     ``selector`` names the rules that the charts and the queue show. It never changes the cards.
     """
@@ -22,10 +23,9 @@ def refresh_dashboard(
     if unknown:
         raise ValueError(f"The selector names unknown rules: {', '.join(sorted(unknown))}")
     alerts = checkpoint(detect_alerts(payments, rules))
-    summary = reporting.summarise(transaction_flags(payments, alerts, rules), alerts, rules)
     selected = reporting.filter_alerts(alerts, selector)
     datasets = {
-        "kpi_cards": reporting.kpi_cards(summary),
+        "kpi_cards": reporting.kpi_cards(reporting.summarise(payments, rules)),
         "alerts_per_rule": reporting.alerts_per_rule(selected),
         "top_alerted_accounts": reporting.top_accounts(selected),
         "alert_queue": reporting.alert_queue(selected),

@@ -9,22 +9,35 @@ from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, Vec
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
+from paysieve.functions.columns import named
+
 # Stands for an unknown feature value. It lies below every real one, so a tree can split it off.
 UNKNOWN = -1_000_000
 
-FOREST = {"numTrees": 16, "maxDepth": 8, "minInstancesPerNode": 3, "featureSubsetStrategy": "sqrt", "seed": 7}
+FOREST = {
+    "numTrees": 16,
+    "maxDepth": 8,
+    "minInstancesPerNode": 3,
+    "featureSubsetStrategy": "sqrt",
+    "weightCol": "weight",
+    "seed": 7,
+}
 MIN_PARTITIONS = 8
 ROWS_PER_PARTITION = 1_000_000
 
 
 def _in_fixed_order(examples: DataFrame, features: Sequence[str]) -> DataFrame | None:
-    """The examples, laid out by their content alone so that the same data grows the same forest; None if empty."""
+    """The examples, laid out by their content alone so that the same data grows the same forest; None if empty.
+
+    Equal examples become one row with a ``weight``, so a pile of them is no burden on any task.
+    """
     rows = examples.count()
     if not rows:
         return None
     partitions = max(MIN_PARTITIONS, math.ceil(rows / ROWS_PER_PARTITION))
-    filled = examples.select(*features, "target").fillna(UNKNOWN)
-    return filled.selectExpr("*", "xxhash64(*) AS place").repartition(partitions, "place").sortWithinPartitions("place")
+    weighed = examples.fillna(UNKNOWN, list(features)).groupBy(*features, "target").agg(*named(weight="count(*)"))
+    placed = weighed.selectExpr("*", "xxhash64(*) AS place")
+    return placed.repartition(partitions, "place").sortWithinPartitions("place")
 
 
 def _constant(value: str) -> PipelineModel:

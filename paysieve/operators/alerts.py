@@ -36,6 +36,9 @@ OPTIONAL_COLUMNS = {
     "activity_span_hours": "BIGINT",
 }
 
+# The number of accounts on the other side of some merged pair summaries.
+COUNTERPARTIES = "count_if(counterparty IS NOT NULL AND transaction_count > 0)"
+
 
 def own_columns(rule: Rule) -> dict[str, str]:
     """The alert columns that a rule fills, in order, in terms of one of its :func:`rule_groups`."""
@@ -81,7 +84,7 @@ def rule_groups(
     members = summaries.selectExpr("*", memberships).where("needed")
     groups = members.groupBy("rule_name", "alerted_account", "related_account", *by).agg(
         *named(
-            counterparties="count_if(counterparty IS NOT NULL AND transaction_count > 0)",
+            counterparties=COUNTERPARTIES,
             **MERGED_SUMMARY,
             **{column: f"sum({column})" for column in counts},
         )
@@ -108,8 +111,8 @@ def rule_alerts(payments: DataFrame, rule: Rule) -> DataFrame:
     return detect_alerts(payments, [rule]).select(*own_columns(rule))
 
 
-def attach_alert_values(payments: DataFrame, alerts: DataFrame, rules: Sequence[Rule], value: str) -> DataFrame:
-    """Add its week to each payment and, in each rule's flag column, a ``value`` of the alert that covers it.
+def alert_tables(alerts: DataFrame, rules: Sequence[Rule], value: str) -> list[tuple[DataFrame, list[str]]]:
+    """For each rule, a table with a ``value`` of each alert in the rule's flag column, and the columns to join it on.
 
     An alert covers all payments with its accounts, week and currency, whatever their amount. A null matches nothing.
     """
@@ -117,7 +120,14 @@ def attach_alert_values(payments: DataFrame, alerts: DataFrame, rules: Sequence[
     for rule in rules:
         values = alerts.where(f"rule_name = '{rule.name}'").select(*named(**rule.group_key, **{rule.flag: value}))
         tables.append((values, list(rule.group_key)))
-    return lookup_each(week_bucket(payments), tables)
+    return tables
+
+
+def attach_alert_values(
+    payments: DataFrame, alerts: DataFrame, rules: Sequence[Rule], value: str, key_counts: DataFrame | None = None
+) -> DataFrame:
+    """Add its week to each payment and, in each rule's flag column, a ``value`` of the alert that covers it."""
+    return lookup_each(week_bucket(payments), alert_tables(alerts, rules, value), key_counts=key_counts)
 
 
 def covered_payments(payments: DataFrame, alerts: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
@@ -127,8 +137,13 @@ def covered_payments(payments: DataFrame, alerts: DataFrame, rules: Sequence[Rul
     return matches.where("is_covered").drop("is_covered", *(rule.flag for rule in rules))
 
 
-def transaction_flags(payments: DataFrame, alerts: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
-    """Mark each payment with 1 or 0 for every rule, and in ``is_alerted`` for any of them."""
+def transaction_flags(
+    payments: DataFrame, alerts: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, key_counts: DataFrame | None = None
+) -> DataFrame:
+    """Mark each payment with 1 or 0 for every rule, and in ``is_alerted`` for any of them.
+
+    ``key_counts`` is as in :func:`paysieve.scaling.joins.lookup_each`.
+    """
     flags = {rule.flag: f"coalesce({rule.flag}, 0L)" for rule in rules}
-    covered = attach_alert_values(payments, alerts, rules, "1L")
+    covered = attach_alert_values(payments, alerts, rules, "1L", key_counts)
     return covered.select(*payments.columns, *named(**flags, is_alerted=f"coalesce({', '.join(flags)}, 0L)"))

@@ -69,15 +69,20 @@ def with_metrics(confusion: DataFrame) -> DataFrame:
     return confusion.select("*", *named(**METRICS))
 
 
+def evaluate(tallies: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, by: Sequence[str] = ()) -> DataFrame:
+    """Confusion matrix and metrics of each rule and of all together, from tallies."""
+    return with_metrics(confusion_matrix(tallies, rules, by))
+
+
 def rule_evaluation(flags: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, by: Sequence[str] = ()) -> DataFrame:
-    """Confusion matrix and metrics of each rule and of all together, in one pass over the flagged payments."""
-    return with_metrics(confusion_matrix(flag_tallies(flags, rules, by), rules, by))
+    """:func:`evaluate` in one pass over flagged payments."""
+    return evaluate(flag_tallies(flags, rules, by), rules, by)
 
 
-def rule_overlap(flags: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+def rule_overlap(tallies: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """Payments for each combination of flags, which shows why the combined figures are not sums."""
-    tallies = flag_tallies(flags, rules).drop("normal")
-    return tallies.withColumnsRenamed({"payments": "transaction_count", "illicit": "illicit_transactions"})
+    counts = named(transaction_count="sum(payments)", illicit_transactions="sum(illicit)")
+    return tallies.where("payments > 0").groupBy(*(rule.flag for rule in rules)).agg(*counts)
 
 
 def typology_recall(flags: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
@@ -110,4 +115,4 @@ def segment_rule_performance(
     """The evaluation for each value of some text columns, to show where shared thresholds fit badly."""
     values = one_row_each({"segment_column": literal(column), "segment_value": column} for column in segments)
     tallies = flag_tallies(flags, rules, segments).selectExpr("*", values)
-    return with_metrics(confusion_matrix(tallies, rules, ["segment_column", "segment_value"]))
+    return evaluate(tallies, rules, ["segment_column", "segment_value"])

@@ -102,7 +102,7 @@ def round_trip_triangles(payments: DataFrame) -> DataFrame:
     )
     leaving = legs.where("goes_up").selectExpr("src AS pivot", "dst AS src", "total AS total_out")
     returning = legs.where("NOT goes_up").selectExpr("dst AS pivot", "src AS dst", "total AS total_back")
-    cycles = lookup(lookup(leaving, returning, ["pivot"], "inner"), legs, ["src", "dst"], "inner")
+    cycles = lookup(checkpoint(lookup(leaving, returning, ["pivot"], "inner")), legs, ["src", "dst"], "inner")
     twice = cycles.selectExpr("*", "flatten(array_repeat(array(pivot.account, src.account, dst.account), 2)) AS walk")
     rotated = twice.selectExpr("*", "slice(walk, CAST(array_position(walk, array_min(walk)) AS INT), 3) AS accounts")
     return rotated.selectExpr(

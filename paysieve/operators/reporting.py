@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import literal, named
 from paysieve.functions.exact import percentage, rounded_ratio, wide
-from paysieve.operators.evaluation import CONFUSION, FRACTIONS, METRICS, rule_evaluation
-from paysieve.operators.rules import STANDARD_RULES, Rule
+from paysieve.operators.evaluation import CONFUSION, FRACTIONS, LABEL_COUNTS, METRICS, rule_flags, with_metrics
+from paysieve.operators.rules import STANDARD_RULES, Rule, by_rule
+from paysieve.operators.tallies import alerts_column, screening_tallies
 from paysieve.scaling.joins import lookup
 from paysieve.scaling.ordering import amount_distribution
 from paysieve.schema import ALL_RULES
@@ -29,6 +30,9 @@ SUMMARY_COLUMNS = {
 }
 
 PERCENTAGES = {f"{name}_pct": percentage(*fraction, decimals=4) for name, fraction in FRACTIONS.items()}
+ROUNDED_LIFT = rounded_ratio(
+    f"{wide('true_positives')} * total_transactions", f"{wide('true_positives + false_positives')} * {ILLICIT}", 2
+)
 
 # The headline figures of the dashboard, in the order in which they are shown.
 CARDS = (
@@ -86,9 +90,21 @@ def dashboard_summary(evaluation: DataFrame, counts: DataFrame) -> DataFrame:
     return evaluation.join(counts, "rule_name", "left").select(*named(**SUMMARY_COLUMNS))
 
 
-def summarise(flags: DataFrame, alerts: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
-    """The :func:`dashboard_summary` of some flagged payments and their alerts."""
-    return dashboard_summary(rule_evaluation(flags, rules), alert_counts(alerts))
+def total_alerts(rules: Sequence[Rule]) -> str:
+    """The alerts in the tallies that are grouped under a ``rule_name``; null for a single rule that has none."""
+    own = by_rule(rules, lambda rule: f"nullif(sum({alerts_column(rule)}), 0)")
+    return f"IF(rule_name = '{ALL_RULES}', sum({' + '.join(map(alerts_column, rules))}), {own})"
+
+
+def summary_counts(tallies: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+    """The alerts and the confusion matrix of each rule and of all together, from the tallies of a screening."""
+    per_rule = rule_flags(tallies, [*LABEL_COUNTS, *map(alerts_column, rules)], rules)
+    return per_rule.groupBy("rule_name").agg(*named(total_alerts=total_alerts(rules), **CONFUSION))
+
+
+def summarise(payments: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+    """Apply the rules to typed payments and return their :func:`dashboard_summary`, all in a single scan."""
+    return with_metrics(summary_counts(screening_tallies(payments, rules), rules)).select(*named(**SUMMARY_COLUMNS))
 
 
 def summary_totals(summary: DataFrame) -> DataFrame:
@@ -118,7 +134,6 @@ def evaluation_report(evaluation: DataFrame, rules: Sequence[Rule] = STANDARD_RU
 
 def summary_report(summary: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """A summary in rounded percentages, the single rules first."""
-    hits, verdicts = FRACTIONS["precision"]
     report = summary.select(
         "rule_name",
         "total_alerts",
@@ -131,7 +146,7 @@ def summary_report(summary: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -
         *named(
             **PERCENTAGES,
             dataset_laundering_rate_pct=percentage(ILLICIT, "total_transactions", 4),
-            precision_lift=rounded_ratio(f"{wide(hits)} * total_transactions", f"{wide(verdicts)} * {ILLICIT}", 2),
+            precision_lift=ROUNDED_LIFT,
         ),
     )
     return _in_rule_order(report, rules)

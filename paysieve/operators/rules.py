@@ -6,7 +6,7 @@ rows or name columns of its own, so there is no way for a label to reach it.
 
 import dataclasses
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 from typing import Literal
 
@@ -51,11 +51,10 @@ def meets(bound_name: str, measure: str, bound: str) -> str:
     return f"coalesce({_within(bound_name, measure, bound)}, false)"
 
 
-def tightest_met(bound_name: str, measure: str, values: Iterable[Amount]) -> str:
-    """The tightest of some values for the named bound that a measure meets; null if it meets none."""
-    tightest_first = (f"{Decimal(str(value)):f}" for value in sorted(values, reverse=bound_name.startswith("min_")))
-    branches = " ".join(f"WHEN {_within(bound_name, measure, value)} THEN {value}" for value in tightest_first)
-    return f"CASE {branches} END" if branches else "CAST(NULL AS INT)"
+def tightest_met(bound_name: str, measure: str, values: str) -> str:
+    """The tightest in an array of values for the named bound that a measure meets; null if it meets none."""
+    met = f"filter({values}, bound -> {_within(bound_name, measure, 'bound')})"
+    return f"array_max({met})" if bound_name.startswith("min_") else f"array_min({met})"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -124,6 +123,11 @@ class Rule:
         value = getattr(self.thresholds, name)
         return "CAST(NULL AS INT)" if value is None else f"{Decimal(str(value)):f}"
 
+    def signature(self) -> str:
+        """Text that changes with anything that could change the rule's alerts."""
+        bounds = (f"{name}={Decimal(str(value)).normalize():f}" for name, value in self.thresholds.bounds().items())
+        return " ".join([self.name, *self.group_key, self.span_mode, *bounds, self.reason])
+
     def conditions(self) -> dict[str, str]:
         """A test of a group summary for each bound that is set, by name and in order."""
         return {name: meets(name, self.measure(name), self.bound(name)) for name in self.thresholds.bounds()}

@@ -1,6 +1,7 @@
 """From payments as text to typed payments, and the row-level views of them that the rules start from."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paysieve.functions import parsing
 from paysieve.functions.columns import computed_once, literal, named
@@ -9,14 +10,14 @@ from paysieve.schema import LABEL_COLUMNS, PAYMENT_COLUMNS, RAW_COLUMNS, TYPED_C
 
 TRIMMED = {name: parsing.strip(name) for name in RAW_COLUMNS}
 
-# The staged columns, in terms of the trimmed raw ones. No filter on a parsed value could reach the files anyway.
+# The staged columns, in terms of the trimmed raw ones.
 STAGED = {
-    "transaction_date": computed_once(parsing.safe_date("date_raw")),
-    "transaction_time": computed_once(parsing.safe_time("time_raw")),
-    "transaction_datetime": computed_once(parsing.combine_datetime("transaction_date", "transaction_time")),
+    "transaction_date": parsing.safe_date("date_raw"),
+    "transaction_time": parsing.safe_time("time_raw"),
+    "transaction_datetime": parsing.combine_datetime("transaction_date", "transaction_time"),
     "sender_account": "sender_account_raw",
     "receiver_account": "receiver_account_raw",
-    "amount": computed_once(parsing.safe_amount("amount_raw")),
+    "amount": parsing.safe_amount("amount_raw"),
     "payment_currency": "payment_currency_raw",
     "received_currency": "received_currency_raw",
     "sender_bank_location": "sender_bank_location_raw",
@@ -67,12 +68,19 @@ def raw_passthrough(raw: DataFrame) -> DataFrame:
 def stage_transactions(raw: DataFrame, *carried: str) -> DataFrame:
     """Trim and type raw payments. Invalid values become null and no row is dropped.
 
-    ``carried`` names further columns to keep, ahead of the staged ones.
+    ``carried`` names further columns to keep, ahead of the staged ones. A filter on the result, such as one for an
+    account, is applied before the other columns are parsed.
     """
     trimmed = raw_passthrough(raw).select(*carried, *named(**TRIMMED))
     return trimmed.select(*carried, *named(**STAGED))
 
 
+def parsed_once(payments: DataFrame) -> DataFrame:
+    """The same payments, for work that filters on dates, times or amounts: no filter will parse those a second time."""
+    costly = [column for column in TYPED_COLUMNS if column in payments.columns and column not in LABEL_COLUMNS]
+    return payments.withColumns({column: F.expr(computed_once(column)) for column in costly})
+
+
 def staging_null_audit(payments: DataFrame) -> DataFrame:
     """One row: the number of payments, and how many lack each of the converted values."""
     return payments.select(*named(total_transactions="count(*)", **NULL_COUNTS))
@@ -92,7 +100,7 @@ def faulty_payments(raw: DataFrame) -> DataFrame:
     """The raw rows with at least one of the ``FAULTS``, unchanged, with all their ``reasons``."""
     staged = stage_transactions(raw.selectExpr("*", f"struct({', '.join(RAW_COLUMNS)}) AS original"), "original")
     reasons = ", ".join(f"IF({test}, {literal(reason)}, NULL)" for reason, test in FAULTS.items())
-    faulty = staged.where(" OR ".join(FAULTS.values()))
+    faulty = parsed_once(staged).where(" OR ".join(FAULTS.values()))
     return faulty.selectExpr("original.*", f"split(concat_ws(',', {reasons}), ',') AS reasons")
 
 
@@ -125,4 +133,4 @@ def week_bucket(payments: DataFrame) -> DataFrame:
 
 def rule_input(payments: DataFrame, *carried: str) -> DataFrame:
     """What all rules work on: positive payments with their calendar week, and no label."""
-    return week_bucket(positive_amounts(without_labels(payments)).select(*PAYMENT_COLUMNS, *carried))
+    return week_bucket(positive_amounts(parsed_once(without_labels(payments).select(*PAYMENT_COLUMNS, *carried))))

@@ -13,13 +13,20 @@ from paysieve.operators.alerts import rule_groups
 from paysieve.operators.evaluation import CONFUSION, FRACTIONS, LABEL_COUNTS, with_metrics
 from paysieve.operators.rules import BOUND_NAMES, STANDARD_RULES, Rule, by_rule, meets, tightest_met
 from paysieve.operators.staging import rule_input, week_bucket
+from paysieve.operators.tallies import tallied_summaries
 from paysieve.scaling.joins import lookup, lookup_null_safe
-from paysieve.scaling.sizing import is_small
-from paysieve.schema import ALERT_KEY, MONEY, PAIR, WEEK_AND_CURRENCY
+from paysieve.schema import ALERT_KEY, MONEY, WEEK_AND_CURRENCY
+from paysieve.session import shuffle_partitions
 from paysieve.sources.scratch import checkpoint
 
 SETTING_KEY = ("rule_name", "kind", "setting_id")
 
+# A cell holds the groups of one rule that no setting can tell apart.
+CELL_KEY = ("rule_name", *(f"measured_{name}" for name in BOUND_NAMES))
+CELL_MEETS_SETTING = " AND ".join(
+    f"({name} IS NULL OR {meets(name, f'measured_{name}', name)})" for name in BOUND_NAMES
+)
+
 
 def labelled_groups(payments: DataFrame, rules: Sequence[Rule], keep: str = "true") -> DataFrame:
     """The weekly groups of the rules, each with a tally of its payments, so that scoring needs no join back to them.
@@ -27,10 +34,7 @@ def labelled_groups(payments: DataFrame, rules: Sequence[Rule], keep: str = "tru
     The measures see positive amounts only and the tally sees all payments, so a group may have a
     ``transaction_count`` of 0. ``is_coverable`` is false for a group with a null key, whose alert covers nothing.
     """
-    measured = ("amount", "transaction_date", "transaction_datetime")
-    if_positive = {column: f"IF(amount > 0, {column}, NULL)" for column in measured}
-    rows = week_bucket(payments).select(*PAIR, *WEEK_AND_CURRENCY, "is_laundering", *named(**if_positive))
-    groups = rule_groups(pair_summaries(rows, **LABEL_COUNTS), rules, lambda rule: keep, counts=list(LABEL_COUNTS))
+    groups = rule_groups(tallied_summaries(payments), rules, lambda rule: keep, counts=list(LABEL_COUNTS))
     return groups.select("*", *named(is_coverable=_has_whole_key(rules)))
 
 
@@ -98,36 +102,59 @@ def _settings_to_test(candidates: DataFrame, rules: Sequence[Rule]) -> DataFrame
     return proposed.unionByName(candidates.sparkSession.sql(f"SELECT 0 AS setting_id, {own}"))
 
 
-def _cells(groups: DataFrame, settings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add up the groups that no setting can tell apart, so that settings are tried on a few cells, not on all groups.
+def _with_each_of_its_rule(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """Join on ``rule_name``. Every rule is known to be a hot key, so the rows need not be counted to spread them."""
+    plenty = 2 * shuffle_partitions(rows.sparkSession)
+    return lookup(rows, table, ["rule_name"], "inner", table.selectExpr("rule_name", f"{plenty} AS row_count"))
 
-    Each measure is replaced by the tightest of the settings' bounds that it meets. If the settings are too many to
-    list their bounds, only groups with equal measures are added up.
-    """
+
+def _in_cells(groups: DataFrame, settings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add each group's ``CELL_KEY``: for every measure, the tightest bound that it meets in a table of those in use."""
+    in_use = {f"all_{name}": f"collect_set({name})" for name in BOUND_NAMES}
+    bounds = checkpoint(settings.groupBy("rule_name").agg(*named(**in_use)))
     measures = {name: by_rule(rules, lambda rule, name=name: rule.measure(name)) for name in BOUND_NAMES}
-    measured = groups.select("*", *named(**measures))
-    coarse = {name: name for name in BOUND_NAMES}
-    if is_small(settings):
-        in_use = settings.selectExpr(*(f"collect_set({name}) AS {name}" for name in BOUND_NAMES)).first()
-        coarse = {name: tightest_met(name, name, in_use[name]) for name in BOUND_NAMES}
-    key = named(has_payments="transaction_count > 0", **{f"measured_{name}": sql for name, sql in coarse.items()})
-    sums = {count: f"sum({count})" for count in LABEL_COUNTS}
-    return measured.groupBy("rule_name", "period", "is_coverable", *key).agg(*named(groups="count(*)", **sums))
+    tightest = {f"measured_{name}": tightest_met(name, name, f"all_{name}") for name in BOUND_NAMES}
+    measured = _with_each_of_its_rule(groups.select("*", *named(**measures)), bounds)
+    return measured.select(*groups.columns, *named(**tightest))
 
 
 def _alerted_tallies(groups: DataFrame, settings: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """For each setting and ``period``, the groups that meet its bounds and the payments that they cover."""
-    within_bounds = " AND ".join(f"({name} IS NULL OR {meets(name, f'measured_{name}', name)})" for name in BOUND_NAMES)
-    tried = lookup(_cells(groups, settings, rules), settings, ["rule_name"], "inner")
-    matches = tried.where(f"kind = 'total' OR (has_payments AND {within_bounds})")
+    """For each setting and ``period``, the groups that meet its bounds and the payments that they cover.
+
+    The groups of each cell are added up first, so that settings are tried on a few cells and not on all groups.
+    """
+    key = [*CELL_KEY, "period", "is_coverable", *named(has_payments="transaction_count > 0")]
+    totals = named(groups="count(*)", **{count: f"sum({count})" for count in LABEL_COUNTS})
+    tried = _with_each_of_its_rule(_in_cells(groups, settings, rules).groupBy(*key).agg(*totals), settings)
+    matches = tried.where(f"kind = 'total' OR (has_payments AND {CELL_MEETS_SETTING})")
     sums = {count: f"sum(IF(is_coverable OR kind = 'total', {count}, 0))" for count in LABEL_COUNTS}
     return matches.groupBy(*SETTING_KEY, "period").agg(*named(total_alerts="sum(groups)", **sums))
 
 
+def rule_change_impact(payments: DataFrame, candidates: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+    """The alerts that each candidate setting would have ``added`` to its rule's present ones, or ``withdrawn``.
+
+    Settings are tried on cells, and only the groups of a cell whose verdict changes are paired with the setting.
+    """
+    settings = checkpoint(_settings_to_test(candidates, rules).where("kind = 'candidate'"))
+    groups = _in_cells(labelled_groups(payments, rules).where("transaction_count > 0"), settings, rules)
+    shown = ["transaction_count", "total_amount", "illicit_transactions"]
+    judged = groups.select(
+        "*", *named(alerts_now=by_rule(rules, Rule.alerts), illicit_transactions="IF(is_coverable, illicit, 0)")
+    )
+    cell = [*CELL_KEY, "alerts_now"]
+    stored = checkpoint(judged.select(*cell, *ALERT_KEY[1:], *shown))
+    tried = _with_each_of_its_rule(stored.select(*cell).distinct(), settings)
+    changes = checkpoint(tried.where(f"alerts_now != ({CELL_MEETS_SETTING})").select(*cell, "setting_id"))
+    return lookup_null_safe(stored, changes, cell, "inner").selectExpr(
+        "setting_id", *ALERT_KEY, "IF(alerts_now, 'withdrawn', 'added') AS change_type", *shown
+    )
+
+
 def _backtest(payments: DataFrame, candidates: DataFrame, rules: Sequence[Rule], periods: dict[str, str]) -> DataFrame:
     """Evaluate every setting in each named period, in one pass over the payments."""
     key = [*SETTING_KEY, "period"]
-    settings = _settings_to_test(candidates, rules)
+    settings = checkpoint(_settings_to_test(candidates, rules))
     period = "CASE " + " ".join(f"WHEN {test} THEN '{name}'" for name, test in periods.items()) + " END AS period"
     tallies = checkpoint(_alerted_tallies(labelled_groups(payments, rules).selectExpr("*", period), settings, rules))
     totals = tallies.where("kind = 'total'").selectExpr(

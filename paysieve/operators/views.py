@@ -9,29 +9,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.functions.columns import literal, named, select_list
-from paysieve.functions.dates import week_start
 from paysieve.operators.activity import MERGED_SUMMARY, SUMMARY
-from paysieve.operators.alerts import own_columns, padded
+from paysieve.operators.alerts import COUNTERPARTIES, own_columns, padded
 from paysieve.operators.evaluation import CONFUSION, LABEL_COUNTS, METRICS, flag_rows
-from paysieve.operators.reporting import SUMMARY_COLUMNS
+from paysieve.operators.reporting import SUMMARY_COLUMNS, total_alerts
 from paysieve.operators.rules import STANDARD_RULES, Rule
 from paysieve.operators.staging import STAGED, TRIMMED, raw_passthrough
+from paysieve.operators.tallies import TALLIED_COLUMNS, alerts_column, joined_rules, tallies_sql
 from paysieve.scaling.joins import union_all
 from paysieve.schema import ALL_RULES, PAIR, WEEK_AND_CURRENCY
 
 
-def _with_week(staged: str) -> str:
-    return f"(SELECT *, {week_start('transaction_date')} AS period_start FROM {staged})"
+def _summaries_sql(staged: str) -> str:
+    key = ", ".join((*PAIR, *WEEK_AND_CURRENCY))
+    rows = f"SELECT {select_list(TALLIED_COLUMNS)} FROM {staged}"
+    return f"(SELECT {key}, {select_list(SUMMARY | LABEL_COUNTS)} FROM ({rows}) GROUP BY {key})"
 
 
 def _rule_sql(rule: Rule, staged: str) -> str:
-    pair_key = ", ".join((*PAIR, *WEEK_AND_CURRENCY))
-    groups = f"SELECT {pair_key}, {select_list(SUMMARY)} FROM {_with_week(staged)} WHERE amount > 0 GROUP BY {pair_key}"
+    groups = _summaries_sql(staged)
     if not rule.per_pair:
         key = ", ".join(rule.group_key)
-        merged = select_list({"counterparties": f"count({rule.counterparty})", **MERGED_SUMMARY})
-        groups = f"SELECT {key}, {merged} FROM ({groups}) GROUP BY {key}"
-    alerting = f"SELECT *, {select_list(rule.alert_accounts)} FROM ({groups}) WHERE {rule.alerts()}"
+        merged = select_list({"counterparties": COUNTERPARTIES, **MERGED_SUMMARY})
+        members = f"SELECT *, {rule.counterparty} AS counterparty FROM {groups}"
+        groups = f"(SELECT {key}, {merged} FROM ({members}) GROUP BY {key})"
+    alerting = f"SELECT *, {select_list(rule.alert_accounts)} FROM {groups} WHERE {rule.alerts()}"
     return f"SELECT {select_list(own_columns(rule))} FROM ({alerting})"
 
 
@@ -42,25 +44,22 @@ def _alerts_sql(rule_views: dict[Rule, str]) -> str:
     )
 
 
-def _evaluation_sql(staged: str, rule_views: dict[Rule, str]) -> str:
-    # Adaptive execution only splits a hot key if both sides of the join have a shuffle of their own.
-    joins = " ".join(
-        f"LEFT JOIN (SELECT /*+ REBALANCE */ {select_list({**rule.group_key, rule.flag: '1L'})} FROM {view}) "
-        f"USING ({', '.join(rule.group_key)})"
-        for rule, view in rule_views.items()
-    )
-    flags = select_list({rule.flag: f"coalesce({rule.flag}, 0L)" for rule in rule_views})
-    tallies = f"SELECT {flags}, {select_list(LABEL_COUNTS)} FROM {_with_week(staged)} {joins} GROUP BY ALL"
-    per_rule = f"SELECT {', '.join(LABEL_COUNTS)}, {flag_rows(list(rule_views))} FROM ({tallies})"
-    confusion = f"SELECT rule_name, {select_list(CONFUSION)} FROM ({per_rule}) GROUP BY rule_name"
-    return f"SELECT *, {select_list(METRICS)} FROM ({confusion})"
-
-
-def _summary_sql(evaluation: str, alerts: str) -> str:
-    counted = f"SELECT explode(array(rule_name, '{ALL_RULES}')) AS rule_name FROM {alerts}"
-    counts = f"SELECT rule_name, count(*) AS alert_rows FROM ({counted}) GROUP BY rule_name"
-    columns = {**SUMMARY_COLUMNS, "total_alerts": f"coalesce(alert_rows, IF(rule_name = '{ALL_RULES}', 0, NULL))"}
-    return f"SELECT {select_list(columns)} FROM {evaluation} LEFT JOIN ({counts}) USING (rule_name)"
+def _scores_sql(staged: str, rule_views: dict[Rule, str]) -> str:
+    """The alerts, confusion matrix and metrics of each rule. Only the ``joined_rules`` read their own views."""
+    rules, summaries, counted_apart = list(rule_views), _summaries_sql(staged), ["*"]
+    for rule in joined_rules(rules):
+        # Adaptive execution only splits a hot key if both sides of the join have a shuffle of their own.
+        alerts = f"SELECT /*+ REBALANCE */ {select_list({**rule.group_key, 'covered': '1L'})} FROM {rule_views[rule]}"
+        summaries = (
+            f"(SELECT * EXCEPT (covered), coalesce(covered, 0L) AS {rule.flag} "
+            f"FROM {summaries} LEFT JOIN ({alerts}) USING ({', '.join(rule.group_key)}))"
+        )
+        once = f"row_number() OVER (ORDER BY {', '.join(other.flag for other in rules)}) = 1"
+        counted_apart.append(f"IF({once}, (SELECT count(*) FROM {rule_views[rule]}), 0) AS {alerts_column(rule)}")
+    tallies = f"SELECT {', '.join(counted_apart)} FROM ({tallies_sql(summaries, rules)})"
+    counts = select_list({"total_alerts": total_alerts(rules), **CONFUSION})
+    per_rule = f"SELECT rule_name, {counts} FROM (SELECT *, {flag_rows(rules)} FROM ({tallies})) GROUP BY rule_name"
+    return f"(SELECT *, {select_list(METRICS)} FROM ({per_rule}))"
 
 
 def view_definitions(raw_table: str, rules: Sequence[Rule] = STANDARD_RULES, prefix: str = "") -> dict[str, str]:
@@ -68,12 +67,13 @@ def view_definitions(raw_table: str, rules: Sequence[Rule] = STANDARD_RULES, pre
     staged, summary = f"{prefix}stg_transactions", f"{prefix}dashboard_summary"
     names = {rule: f"rule_{rule.name.lower()}" for rule in rules}
     rule_views = {rule: prefix + name for rule, name in names.items()}
+    scores = _scores_sql(staged, rule_views)
     return {
         "stg_transactions": f"SELECT {select_list(STAGED)} FROM (SELECT {select_list(TRIMMED)} FROM {raw_table})",
         **{name: _rule_sql(rule, staged) for rule, name in names.items()},
         "alerts": _alerts_sql(rule_views),
-        "rule_evaluation": _evaluation_sql(staged, rule_views),
-        "dashboard_summary": _summary_sql(f"{prefix}rule_evaluation", f"{prefix}alerts"),
+        "rule_evaluation": f"SELECT rule_name, {', '.join([*CONFUSION, *METRICS])} FROM {scores}",
+        "dashboard_summary": f"SELECT {select_list(SUMMARY_COLUMNS)} FROM {scores}",
         "dashboard_summary_totals": f"SELECT * EXCEPT (rule_name) FROM {summary} WHERE rule_name = '{ALL_RULES}'",
         "dashboard_summary_by_rule": f"SELECT * FROM {summary} WHERE rule_name != '{ALL_RULES}'",
     }

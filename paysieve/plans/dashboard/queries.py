@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.jobs.dashboard import refresh_dashboard
 from paysieve.jobs.publishing import publish
 from paysieve.operators import reporting
-from paysieve.operators.alerts import detect_alerts, rule_alerts, transaction_flags
+from paysieve.operators.alerts import detect_alerts, rule_alerts
 from paysieve.operators.rules import SMURFING, STRUCTURING, Rule
 from paysieve.plans import inputs
 from paysieve.schema import ALL_RULES
@@ -15,8 +15,7 @@ from paysieve.sources.scratch import checkpoint
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    payments, alerts = inputs.screened(spark, data_dir)
-    return reporting.summarise(transaction_flags(payments, alerts), alerts)
+    return reporting.summarise(inputs.payments(spark, data_dir))
 
 
 def dashboard_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.operators.alerts import detect_alerts, transaction_flags
+from paysieve.operators.alerts import detect_alerts
 from paysieve.operators.rules import STANDARD_RULES, Rule
-from paysieve.operators.staging import stage_transactions
-from paysieve.schema import ALERT_KEY
+from paysieve.operators.staging import parsed_once, stage_transactions
+from paysieve.operators.tallies import screen_and_flag, screening_tallies
 from paysieve.sources.scratch import checkpoint, scratch_path
 from paysieve.sources.tables import read_table
 
@@ -23,7 +23,7 @@ def raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed payments."""
-    return stage_transactions(raw(spark, data_dir))
+    return parsed_once(stage_transactions(raw(spark, data_dir)))
 
 
 def screened(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = STANDARD_RULES) -> tuple[DataFrame, DataFrame]:
@@ -39,8 +39,12 @@ def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flags(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """The typed payments, marked with the rules whose alerts cover them."""
-    typed = payments(spark, data_dir)
-    return transaction_flags(typed, checkpoint(detect_alerts(typed, rules).select(*ALERT_KEY)), rules)
+    return screen_and_flag(payments(spark, data_dir), rules)
+
+
+def tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments counted by label and by the flags of the standard rules, from a single scan."""
+    return screening_tallies(payments(spark, data_dir))
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

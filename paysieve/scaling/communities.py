@@ -7,9 +7,6 @@ from paysieve.scaling.graphs import both_directions, follow_merges, tree_roots,
 from paysieve.scaling.joins import lookup
 from paysieve.sources.scratch import Checkpoint, checkpoint
 
-# Merging stops after a level that raises modularity by less than this.
-MIN_GAIN = 0.01
-
 
 def modularity_communities(edges: DataFrame) -> DataFrame:
     """Give each ``vertex`` of a graph with a ``weight`` on every edge a ``community``. Direction is ignored.
@@ -26,12 +23,10 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
         between = with_both_ends(arcs.frame, merge, "merged_into")
         arcs = arcs.advance(_summed(between.selectExpr("src_merged_into AS src", "dst_merged_into AS dst", "weight")))
         coarser = _degrees(arcs.frame)
-        gain = coarser.figures["modularity"] - vertices.figures["modularity"]
-        if gain > 0:
-            merges.append(merge)
-        if gain < MIN_GAIN:
+        if coarser.rows == vertices.rows or coarser.figures["modularity"] <= vertices.figures["modularity"]:
             arcs.release()
             return checkpoint(follow_merges(merges).withColumnRenamed("merged_into", "community"))
+        merges.append(merge)
         vertices = coarser
 
 

@@ -52,7 +52,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     remaining = Checkpoint(edges.select("src", "dst"))
     merges = []
     for step in itertools.count():
-        src, dst = (f"struct({f'xxhash64({step}, {end})' if step else 0} AS place, {end} AS v)" for end in ("src", "dst"))
+        place = f"xxhash64({step}, {{}})" if step else "0"
+        src, dst = (f"struct({place.format(end)} AS place, {end} AS v)" for end in ("src", "dst"))
         first_nearby = f"least(min({dst}), {src}).v"
         choices = both_directions(remaining.frame).groupBy("src").agg(*named(merged_into=first_nearby))
         merges.append(checkpoint(choices.withColumnRenamed("src", "vertex")))

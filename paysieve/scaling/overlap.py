@@ -17,30 +17,44 @@ def overlapping_pairs(memberships: DataFrame, min_shared: int, min_overlap: floa
 
     Members are ordered from rare to popular. A set that needs k common members holds back up to k - 1 of its most
     popular ones; two sets that qualify still share one of the rest (prefix filtering: Chaudhuri, Ganti and Kaushik,
-    2006). Candidates come from these rare members only, and what was held back is then looked up for each candidate.
+    2006). The smaller set of a pair needs more of its members to be common, so it holds back more (Xiao and others,
+    2008). Candidates come from the rare members only, and what was held back is then looked up for each candidate.
     """
     members = _split_members(checkpoint(memberships.select("owner", "member").distinct()), min_shared, min_overlap)
-    rare = members.where("is_rare").select("member", "owner", "size", "cut")
-    left, right = (rare.toDF("member", f"owner_{side}", f"size_{side}", f"cut_{side}") for side in "ab")
-    meetings = lookup(left, right, ["member"], "inner").where(
-        f"owner_a < owner_b AND least(size_a, size_b) >= {min_overlap * SLACK}D * greatest(size_a, size_b)"
+    smaller, larger = (
+        members.where(f"place <= {cut}").selectExpr(
+            "member", f"{cut} AS cut_{side}", *(f"{name} AS {name}_{side}" for name in ("owner", "size", "shareable"))
+        )
+        for side, cut in (("a", "early_cut"), ("b", "cut"))
+    )
+    meetings = lookup(larger, smaller, ["member"], "inner").where(
+        "(size_a < size_b OR (size_a = size_b AND owner_a < owner_b)) "
+        f"AND least(shareable_a, shareable_b) >= {min_overlap / (1 + min_overlap) * SLACK}D * (size_a + size_b)"
     )
     pair = ["owner_a", "owner_b", "size_a", "size_b"]
-    candidates = meetings.groupBy(*pair, *named(a_cut_first="cut_a <= cut_b")).agg(*named(shared="count(*)"))
 
     # Any other common member lies beyond the earlier of the two cuts, so that set's held-back members are enough.
-    held_back = members.where("NOT is_rare").selectExpr("owner AS prober", "member")
-    roles = named(prober="IF(a_cut_first, owner_a, owner_b)", owner="IF(a_cut_first, owner_b, owner_a)")
-    probing = checkpoint(candidates.select("*", *roles))
-    probes = lookup(held_back, probing, ["prober"], "inner")
-    found = probes.join(members, ["owner", "member"], "semi").selectExpr(*pair, "1L AS shared")
-    counted = found.unionByName(probing.select(*pair, "shared")).groupBy(*pair).agg(*named(shared="sum(shared)"))
-    scored = counted.selectExpr("owner_a", "owner_b", "shared", "shared / (size_a + size_b - shared) AS overlap")
+    roles = named(
+        prober="IF(cut_a <= cut_b, owner_a, owner_b)",
+        owner="IF(cut_a <= cut_b, owner_b, owner_a)",
+        met_up_to="least(cut_a, cut_b)",
+    )
+    candidates = checkpoint(meetings.groupBy(*pair, *roles).agg(*named(shared="count(*)")))
+    held_back = members.where("place > coalesce(early_cut, cut)").selectExpr("owner AS prober", "member", "place")
+    probes = lookup(held_back, candidates, ["prober"], "inner").where("place > met_up_to")
+    found = lookup(probes, members, ["owner", "member"], "semi").selectExpr(*pair, "1L AS shared")
+    counted = found.unionByName(candidates.select(*pair, "shared")).groupBy(*pair).agg(*named(shared="sum(shared)"))
+    scored = counted.selectExpr(
+        "least(owner_a, owner_b)", "greatest(owner_a, owner_b)", "shared", "shared / (size_a + size_b - shared)"
+    ).toDF("owner_a", "owner_b", "shared", "overlap")
     return scored.where(f"shared >= {min_shared} AND overlap >= {min_overlap}D")
 
 
 def _split_members(memberships: DataFrame, min_shared: int, min_overlap: float) -> DataFrame:
-    """The memberships that can matter, each with its set's ``size`` and ``cut`` and whether it lies before the cut."""
+    """The memberships that can matter, each with its ``place`` and its set's ``size`` and number of ``shareable`` ones.
+
+    The set's rare members reach to its ``cut``; as the smaller of a pair, to its ``early_cut``, if it can be that.
+    """
     popularity = memberships.groupBy("member").agg(*named(owners="count(*)")).where("owners > 1")
     sizes = memberships.groupBy("owner").agg(*named(size="count(*)")).where(f"size >= {min_shared}")
     shareable = lookup_each(memberships, [(sizes, ["owner"]), (popularity, ["member"])], "inner")
@@ -48,17 +62,22 @@ def _split_members(memberships: DataFrame, min_shared: int, min_overlap: float)
 
     # A set with fewer than min_shared shareable members gets no cut, and drops out.
     from_the_top = placed.selectExpr("*", "row_number() OVER (PARTITION BY owner ORDER BY place DESC) AS from_top")
-    cuts = from_the_top.where(f"from_top = {min_shared}").selectExpr("owner", "place AS cut")
-    if min_overlap:
-        cuts = cuts.join(_proportional_cuts(placed, min_overlap), "owner")
-        cuts = cuts.selectExpr("owner", "least(cut, proportional_cut) AS cut")
-    with_cuts = lookup(placed, cuts, ["owner"], "inner")
-    return checkpoint(with_cuts.selectExpr("owner", "member", "size", "cut", "place <= cut AS is_rare"))
+    fixed = from_the_top.where(f"from_top = {min_shared}").selectExpr("owner", "place AS fixed_cut")
+    cuts = fixed.join(_proportional_cuts(placed, min_overlap), "owner").selectExpr(
+        "owner",
+        "shareable",
+        "least(fixed_cut, as_larger) AS cut",
+        "IF(as_smaller IS NULL, NULL, least(fixed_cut, as_smaller)) AS early_cut",
+    )
+    return checkpoint(lookup(placed, cuts, ["owner"], "inner").drop("owners"))
 
 
 def _proportional_cuts(placed: DataFrame, min_overlap: float) -> DataFrame:
-    """Cuts that hold back less than ``min_overlap`` of each set, found from its counts per level of popularity."""
+    """Cuts that hold back less of each set than must be common, found from its counts per level of popularity."""
     levels = placed.groupBy("owner", "size", "owners").agg(*named(members="count(*)", last_place="max(place)"))
     reached = levels.selectExpr("*", "sum(members) OVER (PARTITION BY owner ORDER BY owners DESC) AS from_top")
-    needed = reached.where(f"from_top >= {min_overlap * SLACK}D * size")
-    return needed.groupBy("owner").agg(*named(proportional_cut="max(last_place)"))
+    common_shares = {"as_larger": min_overlap, "as_smaller": 2 * min_overlap / (1 + min_overlap)}
+    cuts = {
+        role: f"max(IF(from_top >= {share * SLACK}D * size, last_place, NULL))" for role, share in common_shares.items()
+    }
+    return reached.groupBy("owner").agg(*named(shareable="max(from_top)", **cuts)).where("as_larger IS NOT NULL")

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from paysieve.operators.staging import stage_transactions
+from paysieve.operators.staging import parsed_once, stage_transactions
 from paysieve.schema import FEED_SCHEMA
 from paysieve.sources import files
 from paysieve.sources.scratch import scratch_path
@@ -19,7 +19,7 @@ def read_feed(spark: SparkSession, inbox: str, max_files_per_batch: int | None =
 
 def stage_messages(deliveries: DataFrame) -> DataFrame:
     """Type the payment of each delivery, keeping its ``message_id`` and ``posted_at``."""
-    return stage_transactions(deliveries, "message_id", "posted_at")
+    return parsed_once(stage_transactions(deliveries, "message_id", "posted_at"))
 
 
 def _period_folders(rows: DataFrame, moment: str, period: str) -> list[str]:

@@ -6,7 +6,7 @@ import pytest
 
 from paysieve.operators import evaluation, reporting, tuning, views
 from paysieve.operators.alerts import detect_alerts, transaction_flags
-from paysieve.operators.rules import BOUND_NAMES
+from paysieve.operators.rules import BOUND_NAMES, FAN_OUT, SMURFING, STRUCTURING
 from paysieve.plans import catalog, inputs
 from paysieve.sources.scratch import checkpoint
 from tests.building import SCREENED_WEEK, day, frame, payment, staged, values
@@ -16,9 +16,7 @@ SETTINGS_SCHEMA = "setting_id BIGINT, rule_name STRING, " + ", ".join(f"{name} I
 
 
 def summary_of(spark, rows):
-    payments = staged(spark, rows)
-    alerts = checkpoint(detect_alerts(payments))
-    return reporting.summarise(transaction_flags(payments, alerts), alerts)
+    return reporting.summarise(staged(spark, rows))
 
 
 def test_summary_counts_a_payment_once_and_an_odd_label_as_normal(spark):
@@ -32,6 +30,17 @@ def test_summary_counts_a_payment_once_and_an_odd_label_as_normal(spark):
     )
 
 
+@pytest.mark.parametrize("rules", [(STRUCTURING, SMURFING), (SMURFING,), (FAN_OUT, SMURFING, STRUCTURING)], ids=len)
+def test_one_scan_and_the_views_give_what_flagging_every_payment_does(spark, crowded_data, rules):
+    payments, alerts = inputs.screened(spark, crowded_data, rules)
+    scores = evaluation.rule_evaluation(transaction_flags(payments, alerts, rules), rules)
+    expected = reporting.dashboard_summary(scores, reporting.alert_counts(alerts)).collect()
+    assert_same_rows(reporting.summarise(payments, rules).collect(), expected)
+    inputs.raw(spark, crowded_data).createOrReplaceTempView("crowded")
+    views.register_views(spark, "crowded", rules)
+    assert_same_rows(spark.table("dashboard_summary").collect(), expected)
+
+
 def test_summary_without_alerts(spark):
     report = reporting.summary_report(summary_of(spark, SCREENED_WEEK[-3:]))
     assert values(report, "rule_name", "total_alerts", "precision_pct", "recall_pct", "precision_lift") == [
@@ -87,6 +96,23 @@ def test_sweep_keeps_every_setting_of_a_known_rule(spark):
     assert sorted(found) == [(1, 5, 9, 5, 1), (2, 1, 4, 3, 3), (3, 1, 4, 3, 3), (4, 0, 0, 0, 6)]
 
 
+def test_a_change_of_thresholds_lists_the_alerts_that_it_adds_and_withdraws(spark):
+    rows = [*SCREENED_WEEK, payment("A", "R", 0, label="1"), payment("A", None, 10000, label="1")]
+    settings = [
+        {"setting_id": 1, "rule_name": "STRUCTURING", "min_total": 10000},
+        {"setting_id": 2, "rule_name": "SMURFING", "min_count": 4},
+        {"setting_id": 3, "rule_name": "SMURFING", "min_count": 3},
+        {"setting_id": 4, "rule_name": "other"},
+    ]
+    assert_same_rows(
+        tuning.rule_change_impact(staged(spark, rows), frame(spark, settings, SETTINGS_SCHEMA)).collect(),
+        [
+            (1, "STRUCTURING", None, None, day(0), "Old crown", "added", 1, Decimal(10000), 0),
+            (2, "SMURFING", "R", "A", day(0), "Old crown", "withdrawn", 3, Decimal(6000), 3),
+        ],
+    )
+
+
 def test_tuning_chooses_on_the_earlier_weeks_alone(spark):
     rows = [
         payment("A", "R", 900, on=0, label="1"),

@@ -5,7 +5,7 @@ import pandas
 import pytest
 from pyspark.sql import functions as F
 
-from paysieve.models import anomalies, peer_groups, store, supervised
+from paysieve.models import anomalies, forest, peer_groups, store, supervised
 from paysieve.models.features import payment_features
 from paysieve.models.readable_rules import learn_readable_rules
 from paysieve.operators.alerts import detect_alerts, transaction_flags
@@ -31,7 +31,26 @@ def test_payment_risk_separates_held_out_payments(spark, small_data):
     scored = queries.payment_risk_model(spark, small_data)
     [(later,)] = run_sql(small_data, f"SELECT count(*) FROM positive_amounts WHERE {IS_LATER}", "positive_amounts")
     assert scored.where("risk_score BETWEEN 0 AND 1").count() == later
-    assert area_under_roc(values(scored.where("is_laundering IN (0, 1)"), "is_laundering", "risk_score")) > 0.95
+    riskiest_first = scored.where("is_laundering IN (0, 1)").orderBy(F.desc("risk_score"))
+    labelled = values(riskiest_first, "is_laundering", "risk_score")
+    assert area_under_roc(labelled) > 0.95
+    labels = [label for label, _ in labelled]
+    assert numpy.mean(labels[: len(labels) // 100]) >= 9 * numpy.mean(labels)
+
+
+def test_a_pile_of_equal_examples_becomes_one_weighted_row(spark):
+    examples = spark.range(9000).selectExpr("IF(id % 3 = 0, -1, id) AS size", "0 AS target")
+    tasks = forest._in_fixed_order(examples, ["size"]).groupBy(F.spark_partition_id().alias("task"))
+    rows, weights = zip(*values(tasks.agg(F.count("*").alias("n"), F.sum("weight").alias("w")), "n", "w"), strict=True)
+    assert sum(weights) == 9000 and max(rows) < 1.2 * numpy.mean(rows)
+
+
+def test_later_labels_do_not_move_a_triage_score(spark, tiny_data, tmp_path):
+    payments, alerts = inputs.screened(spark, tiny_data)
+    flipped = payments.withColumn("is_laundering", F.expr(f"IF({IS_LATER}, 1 - is_laundering, is_laundering)"))
+    scores = [supervised.triage_alerts(rows, alerts, HOLDOUT_START, str(tmp_path))[0] for rows in (payments, flipped)]
+    assert not scores[0].isEmpty()
+    assert_same_rows(*(scored.drop("is_productive").collect() for scored in scores))
 
 
 def test_later_labels_patterns_and_row_order_do_not_move_a_risk_score(spark, tiny_data, tmp_path):

@@ -156,6 +156,11 @@ def test_two_members_of_every_set_do_not_pair_up_the_sets(spark):
     assert overlapping_pairs(memberships, 3).count() == 100_000
 
 
+def test_sets_that_share_three_hubs_but_too_little_else_are_not_paired_up(spark):
+    members = "explode(array(-1, -2, -3, 2 * id, 2 * id + 1)) AS member"
+    assert overlapping_pairs(spark.range(200_000).selectExpr("id AS owner", members), 3, 0.5).isEmpty()
+
+
 def test_graph_algorithms_accept_an_empty_graph(spark):
     nothing = frame(spark, [], f"{EDGES}, weight BIGINT")
     for algorithm in (graphs.connected_components, graphs.strong_components, modularity_communities):
