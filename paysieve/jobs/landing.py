@@ -2,25 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.functions.columns import named
-from paysieve.jobs.publishing import logger, report
+from paysieve.jobs.publishing import report
 from paysieve.operators import profiling, staging
 from paysieve.schema import RAW_COLUMNS
+from paysieve.session import changed_setting
 from paysieve.sources import csv_exports
-from paysieve.sources.scratch import checkpoint
-from paysieve.sources.tables import StoredTable, replace_table
+from paysieve.sources.scratch import checkpoint, scratch_scope
+from paysieve.sources.tables import StoredTable, check_row_count, replace_table
 
 
+@scratch_scope()
 def precheck_exports(spark: SparkSession, input_folder: str, output: str, rows_per_file: int = 10_000) -> DataFrame:
     """Profile the leading rows of each export, and return the nulls and distinct values of each file's columns.
 
-    A preview, account lengths, amount statistics and category counts of the same rows are stored under ``output``.
+    Their column types, a preview, account lengths, amount statistics and category counts are stored under ``output``.
     """
     leading = checkpoint(staging.strict_timestamp(csv_exports.sample_scan(spark, input_folder, rows_per_file)))
     columns = [*RAW_COLUMNS, "transaction_timestamp"]
-    logger.info("Checked columns: %s", leading.select(*columns).dtypes)
     payments = staging.stage_transactions(leading)
     findings = {
+        "types": profiling.schema_overview(leading.select(*columns)),
         "preview": profiling.preview(leading, ["file_name", "row_no"]),
         "account_lengths": profiling.account_length_counts(leading),
         "amounts": profiling.amount_describe(payments),
@@ -34,32 +35,46 @@ def precheck_exports(spark: SparkSession, input_folder: str, output: str, rows_p
     return replace_table(quality, f"{output}/precheck_columns")
 
 
+def _sorted_out(spark: SparkSession, input_folder: str, target: str) -> DataFrame:
+    """Read and split every line once, write it to the subfolder for its outcome, and return what was written."""
+    lines = csv_exports.classify_lines(csv_exports.read_export_lines(spark, input_folder)).selectExpr(
+        *RAW_COLUMNS,
+        f"struct(file_name, accepted, like_header, outcome, {csv_exports.KEPT_TEXT} AS line_text) AS origin",
+        "IF(outcome = 'landed' AND NOT like_header, 'payments', 'other') AS kind",
+    )
+    # With a writer for each of the two kinds, the lines need not be sorted by kind.
+    with changed_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "4"):
+        lines.write.partitionBy("kind").parquet(target)
+    return spark.read.schema(lines.schema).parquet(target).select(*RAW_COLUMNS, "origin.*", "kind")
+
+
+@scratch_scope()
 def land_exports(
     spark: SparkSession, input_folder: str, output: str, expected_rows: int | None = None, tag: str | None = None
 ) -> DataFrame:
     """Replace ``raw_transactions`` under ``output`` with the rows of the exports, and return it as stored.
 
-    ``export_audit`` and ``rejected_lines`` are stored first, so that they can explain an unexpected row count. Such
-    a count raises ``RowCountError`` and leaves the earlier raw table in place.
+    The exports are read in one pass, whose output becomes the table. ``export_audit`` and ``rejected_lines`` are made
+    from that output and stored first, so that they can explain an unexpected row count. Such a count raises
+    ``RowCountError`` and leaves the earlier raw table in place.
     """
-    classified = csv_exports.classify_lines(csv_exports.read_export_lines(spark, input_folder))
-    outcomes = checkpoint(csv_exports.line_outcomes(classified))
-    audit = replace_table(csv_exports.file_audit(outcomes), f"{output}/export_audit")
-    replace_table(csv_exports.malformed_lines(outcomes), f"{output}/rejected_lines")
-    totals = named(
-        files="count(*)",
-        refused_files="count_if(NOT accepted)",
-        rejected_lines="sum(rejected_lines)",
-        landed_rows="sum(landed_rows)",
-    )
-    report("Exports", audit.select(*totals))
     raw = StoredTable(spark, f"{output}/raw_transactions")
-    raw.replace(csv_exports.landed_rows(classified), tag=tag, expected_rows=expected_rows)
+    folder = raw.new_folder()
+    lines = _sorted_out(spark, input_folder, folder)
+    others = lines.where("kind = 'other'")
+    replace_table(csv_exports.malformed_lines(csv_exports.line_outcomes(others)), f"{output}/rejected_lines")
+    audit = replace_table(csv_exports.file_audit(csv_exports.line_outcomes(lines)), f"{output}/export_audit")
+    rows = report(audit, "export_audit").selectExpr("coalesce(sum(landed_rows), 0)").first()[0]
+    check_row_count(raw.path, rows, expected_rows)
+
+    repeated = csv_exports.repeated_headers(others).select(*RAW_COLUMNS)
+    repeated.write.parquet(f"{folder}/kind=payments", mode="append")
+    raw.replace_with_folder(f"{folder}/kind=payments", repeated.schema, rows, tag)
     return raw.read()
 
 
 def quarantine_faulty_payments(raw: DataFrame, output: str) -> DataFrame:
-    """Replace ``staging_quarantine`` under ``output`` with copies of the faulty raw rows, and log their reasons."""
+    """Replace ``staging_quarantine`` under ``output`` with copies of the faulty raw rows, and report their reasons."""
     quarantine = replace_table(staging.faulty_payments(raw), f"{output}/staging_quarantine")
-    report("Quarantined", staging.faults_per_reason(quarantine))
+    report(staging.faults_per_reason(quarantine), "quarantine_reasons")
     return quarantine

@@ -5,18 +5,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.jobs.landing import land_exports
-from paysieve.jobs.publishing import logger, publish, publish_rule_alerts
+from paysieve.jobs.publishing import logger, publish, publish_rule_alerts, report
 from paysieve.operators import reporting
-from paysieve.operators.alerts import detect_alerts, transaction_flags
-from paysieve.operators.evaluation import rule_evaluation
+from paysieve.operators.alerts import detect_alerts
+from paysieve.operators.evaluation import evaluate
 from paysieve.operators.profiling import duplicate_count
 from paysieve.operators.rules import STANDARD_RULES, Rule
 from paysieve.operators.staging import stage_transactions, staging_null_audit
+from paysieve.operators.tallies import screening_tallies
 from paysieve.scaling.joins import side_by_side
 from paysieve.sources.csv_exports import folder_fingerprint
+from paysieve.sources.scratch import scratch_scope
 from paysieve.sources.tables import StoredTable, check_row_count
 
 
+@scratch_scope()
 def run_monitoring(
     spark: SparkSession,
     input_folder: str,
@@ -27,8 +30,8 @@ def run_monitoring(
     """Land, type, screen and evaluate the exports in ``input_folder``, and return the summary report.
 
     Each stage stores one table under ``output``, tagged with the files and rules that it was made from, and publishes
-    it under its name. A stage whose table already carries the right tag is skipped. So a restart picks up where the
-    last run stopped, and new thresholds do not land the files again.
+    it as ``latest_<name>``. A stage whose table already carries the right tag is skipped. So a restart picks up where
+    the last run stopped, and new thresholds do not land the files again.
 
     Raises ``RowCountError`` if ``expected_rows`` did not land, or if a later stage loses or doubles payments. Null
     and repeated values are recorded in ``staging_audit`` and do not stop the run.
@@ -51,17 +54,14 @@ def run_monitoring(
     check_row_count("raw_transactions", landed, expected_rows)
 
     payments = stage("stg_transactions", from_files, lambda: stage_transactions(raw.read()), landed)
-    audit = stage("staging_audit", from_files, lambda: _audit(payments))
-    logger.info("Staging: %s", audit.first().asDict())
+    report(stage("staging_audit", from_files, lambda: _audit(payments)), "staging_audit")
 
     alerts = stage("alerts", from_rules, lambda: detect_alerts(payments, rules))
     counts = stage("alert_counts", from_rules, lambda: reporting.alert_counts(alerts))
     for rule in rules:
         publish_rule_alerts(alerts, rule)
 
-    evaluation = stage(
-        "rule_evaluation", from_rules, lambda: rule_evaluation(transaction_flags(payments, alerts, rules), rules)
-    )
+    evaluation = stage("rule_evaluation", from_rules, lambda: evaluate(screening_tallies(payments, rules), rules))
     check_row_count("rule_evaluation", evaluation.selectExpr("max(total_transactions)").first()[0] or 0, landed)
 
     summary = stage("dashboard_summary", from_rules, lambda: reporting.dashboard_summary(evaluation, counts))

@@ -1,4 +1,8 @@
-"""Making results known: under a name for SQL, and in the log."""
+"""Making results known under a name for SQL.
+
+The result of one run is published as ``latest_<name>``. The plain names belong to the views of
+:mod:`paysieve.operators.views`, which follow the raw table, so a run never freezes one of those.
+"""
 
 import logging
 
@@ -9,12 +13,10 @@ from paysieve.operators.rules import Rule
 
 logger = logging.getLogger("paysieve")
 
-MAX_LOGGED_ROWS = 50
-
 
 def publish(frame: DataFrame, name: str) -> DataFrame:
-    """Make ``frame`` queryable under a name in this session, in place of any earlier version."""
-    frame.createOrReplaceTempView(name)
+    """Make ``frame`` queryable as ``latest_<name>`` in this session, in place of any earlier version."""
+    frame.createOrReplaceTempView(f"latest_{name}")
     return frame
 
 
@@ -23,10 +25,9 @@ def publish_rule_alerts(alerts: DataFrame, rule: Rule) -> DataFrame:
     return publish(alerts.where(f"rule_name = '{rule.name}'").select(*own_columns(rule)), f"rule_{rule.name.lower()}")
 
 
-def report(title: str, figures: DataFrame) -> None:
-    """Write a small table of figures to the log."""
-    rows = figures.take(MAX_LOGGED_ROWS + 1)
-    for row in rows[:MAX_LOGGED_ROWS]:
-        logger.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
-    if len(rows) > MAX_LOGGED_ROWS:
-        logger.info("%s: further rows are not logged", title)
+def report(figures: DataFrame, name: str) -> DataFrame:
+    """Publish a table of figures. If the log is switched on, every row is written there as well."""
+    if logger.isEnabledFor(logging.INFO):
+        for row in figures.toLocalIterator():
+            logger.info("%s: %s", name, ", ".join(f"{column}={value}" for column, value in row.asDict().items()))
+    return publish(figures, name)

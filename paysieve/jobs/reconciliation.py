@@ -1,24 +1,44 @@
-"""The final checklist: do the figures of every stage agree with each other and with what was expected?"""
+"""The final checklists: do the figures of every stage agree with each other and with what was expected?"""
 
 from collections.abc import Mapping, Sequence
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import literal, named, one_row_each
-from paysieve.jobs.publishing import logger
+from paysieve.jobs.publishing import publish, report
 from paysieve.operators import reporting
-from paysieve.operators.alerts import detect_alerts, rule_alerts, transaction_flags
-from paysieve.operators.evaluation import rule_evaluation
+from paysieve.operators.alerts import detect_alerts, rule_alerts
+from paysieve.operators.evaluation import CONFUSION, evaluate
 from paysieve.operators.profiling import duplicate_count
 from paysieve.operators.rules import STANDARD_RULES, Rule
 from paysieve.operators.staging import NULL_COUNTS, stage_transactions, staging_null_audit
+from paysieve.operators.tallies import screening_tallies
 from paysieve.scaling.joins import side_by_side
-from paysieve.schema import ALL_RULES
-from paysieve.sources.scratch import checkpoint
+from paysieve.schema import ALL_RULES, RAW_COLUMNS
+from paysieve.sources.scratch import checkpoint, scratch_scope
 
-# An expected metric passes if it agrees with the measured one as a percentage to four decimals.
-METRIC_TOLERANCE = 5e-7
+# Metrics are compared in millionths, which is as a percentage to four decimals.
+MILLION = 10**6
+FIGURE = "DECIMAL(38,4)"
+
+# What the standard rules are known to give on the full dataset of 9.5 million payments that their thresholds were
+# chosen on: each figure for STRUCTURING, SMURFING and ALL_RULES.
+KNOWN_RESULTS = {
+    "total_transactions": (9504852, 9504852, 9504852),
+    "total_alerts": (8754, 13701, 22455),
+    "alerted_transactions": (87030, 47344, 128463),
+    "true_positives": (1141, 536, 1677),
+    "false_positives": (85889, 46808, 126786),
+    "false_negatives": (8732, 9337, 8196),
+    "true_negatives": (9409090, 9448171, 9368193),
+    "precision_pct": (1.3110, 1.1321, 1.3054),
+    "recall_pct": (11.5568, 5.4289, 16.9857),
+    "f1_score_pct": (2.3549, 1.8736, 2.4245),
+    "alert_rate_pct": (0.9156, 0.4981, 1.3516),
+    "precision_lift": (12.62, 10.90, 12.57),
+}
 
 
 def _label_dependent_alerts(raw: DataFrame, alerts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -29,11 +49,19 @@ def _label_dependent_alerts(raw: DataFrame, alerts: DataFrame, rules: Sequence[R
     return balance.selectExpr("sum(surplus) AS label_dependent_alerts")
 
 
+def _of_rule(summary: DataFrame, rule: Rule) -> DataFrame:
+    figures = summary.where(f"rule_name = '{rule.name}'").drop("rule_name")
+    return figures.toDF(*(f"{rule.name.lower()}_{column}" for column in figures.columns))
+
+
 def measure_run(raw: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
-    """One row of figures, each measured on the output of its own stage. A missing count is 0."""
+    """One row of figures, each measured on the output of its own stage. A missing count is 0.
+
+    The summary's figures go by their own names for all rules together, and as in ``smurfing_recall`` for one rule.
+    """
     payments = checkpoint(stage_transactions(raw))
     alerts = checkpoint(detect_alerts(payments, rules))
-    evaluation = checkpoint(rule_evaluation(transaction_flags(payments, alerts, rules), rules))
+    evaluation = checkpoint(evaluate(screening_tallies(payments, rules), rules))
     summary = checkpoint(reporting.dashboard_summary(evaluation, reporting.alert_counts(alerts)))
     judged = f"IF(rule_name = '{ALL_RULES}', true_positives + false_positives + false_negatives + true_negatives, 0)"
     figures = side_by_side(
@@ -46,41 +74,99 @@ def measure_run(raw: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataF
         evaluation.selectExpr("count(*) AS evaluation_rows", f"sum({judged}) AS evaluated_payments"),
         summary.selectExpr("count(*) AS summary_rows"),
         reporting.summary_totals(summary),
+        *(_of_rule(summary, rule) for rule in rules),
     )
     return figures.fillna(0, [name for name, data_type in figures.dtypes if data_type == "bigint"])
 
 
-def reconcile(figures: DataFrame, expected: Mapping[str, int | float | str]) -> DataFrame:
-    """Check one row of figures. Each expectation is a count, a metric, or an expression over other figures."""
+def reconcile(figures: DataFrame, checks: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """Check one row of figures. Each check is a pair of whole numbers, actual and expected, as expressions over it."""
+    rows = one_row_each(
+        {"check_name": literal(name), "actual": f"bigint({actual})", "expected": f"bigint({expected})"}
+        for name, (actual, expected) in checks.items()
+    )
+    return figures.selectExpr(rows).selectExpr("*", "actual <=> expected AS passed")
+
 
-    def as_sql(value: int | float | str) -> str:
-        return value if isinstance(value, str) else f"{value!r}{'D' if isinstance(value, float) else 'L'}"
+def _further_checks(figures: DataFrame, expected: Mapping[str, int | float]) -> dict[str, tuple[str, str]]:
+    types, checks = dict(figures.dtypes), {}
+    for name, value in expected.items():
+        if types.get(name) == "double":
+            millionths = (Decimal(str(value)) * MILLION).to_integral_value(ROUND_HALF_UP)
+            checks[f"expected_{name}_millionths"] = f"round({name} * {MILLION})", f"{millionths:f}"
+        elif name in types and value == int(value):
+            checks[f"expected_{name}"] = name, str(int(value))
+        else:
+            raise ValueError(f"{name} is not a figure that could be {value}")
+    return checks
 
-    unknown = set(expected) - set(figures.columns)
-    if unknown:
-        raise ValueError(f"No such figures: {', '.join(sorted(unknown))}")
-    checks = one_row_each(
-        {"check_name": literal(name), "actual": name, "expected": as_sql(value)} for name, value in expected.items()
-    )
-    passed = f"coalesce(abs(actual - expected) <= {METRIC_TOLERANCE}, false) AS passed"
-    return figures.selectExpr(checks).selectExpr("*", passed)
+
+def _published_with_verdict(checks: DataFrame, name: str) -> DataFrame:
+    verdict = named(passed="bool_and(passed)", checks="count(*)", failed_checks="count_if(NOT passed)")
+    report(checks.select(*verdict), f"{name}_verdict")
+    return publish(checks, name)
 
 
 def run_reconciliation(
     raw: DataFrame, expected: Mapping[str, int | float] | None = None, rules: Sequence[Rule] = STANDARD_RULES
 ) -> DataFrame:
-    """Run the standard checks and the caller's ``expected`` figures, log the verdict, and return every check."""
+    """Run the thirteen standard checks, and one more for each ``expected`` figure of :func:`measure_run`.
+
+    A further count is checked as ``expected_<name>`` and a metric as ``expected_<name>_millionths``. The checks are
+    published as ``reconciliation``, and whether all passed as ``reconciliation_verdict``.
+    """
     per_rule_total = " + ".join(f"{rule.name.lower()}_alerts" for rule in rules)
     standard = {
         "staged_rows": "raw_rows",
-        **dict.fromkeys([*NULL_COUNTS, "exact_duplicates", "label_dependent_alerts"], 0),
+        **dict.fromkeys([*NULL_COUNTS, "exact_duplicates", "label_dependent_alerts"], "0"),
         "alert_rows": per_rule_total,
         "distinct_alert_ids": per_rule_total,
         "evaluated_payments": "raw_rows",
-        "evaluation_rows": len(rules) + 1,
-        "summary_rows": len(rules) + 1,
+        "evaluation_rows": str(len(rules) + 1),
+        "summary_rows": str(len(rules) + 1),
     }
-    checks = checkpoint(reconcile(measure_run(raw, rules), {**standard, **(expected or {})}))
-    failed = [row.check_name for row in checks.where("NOT passed").collect()]
-    logger.info("Reconciliation %s", f"failed: {', '.join(failed)}" if failed else "passed")
-    return checks
+    with scratch_scope(keep_last=True):
+        figures = measure_run(raw, rules)
+        wanted = {name: (name, value) for name, value in standard.items()} | _further_checks(figures, expected or {})
+        checks = checkpoint(reconcile(figures, wanted))
+    return _published_with_verdict(checks, "reconciliation")
+
+
+def _figure_rows(figures: Mapping[tuple[str, str], int | float], column: str) -> str:
+    rows = (
+        {"subject": literal(subject), "check_name": literal(name), column: f"CAST('{value}' AS {FIGURE})"}
+        for (subject, name), value in figures.items()
+    )
+    return f"SELECT {one_row_each(rows)}"
+
+
+def reproduction_checklist(raw: DataFrame, expected: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
+    """Check that every raw column is text, and that each standard rule's figures are the ``KNOWN_RESULTS``.
+
+    ``expected`` replaces some of those, as in ``{"SMURFING": {"recall_pct": 12.5}}``. A faulty raw table fails its
+    checks and raises nothing. They are published as ``checklist``, and whether all passed as ``checklist_verdict``.
+    """
+    subjects = (*(rule.name for rule in STANDARD_RULES), ALL_RULES)
+    wanted = {
+        (subject, name): value
+        for name, values in KNOWN_RESULTS.items()
+        for subject, value in zip(subjects, values, strict=True)
+    }
+    given = {(subject, name): value for subject, figures in (expected or {}).items() for name, value in figures.items()}
+    if unknown := given.keys() - wanted.keys():
+        raise ValueError(f"No such checks: {sorted(unknown)}")
+
+    is_text = {(column, "is_text"): int(dict(raw.dtypes).get(column) == "string") for column in RAW_COLUMNS}
+    actual = raw.sparkSession.sql(_figure_rows(is_text, "actual"))
+    if all(is_text.values()):
+        figures = {name: name for name in ("total_alerts", *CONFUSION)} | reporting.PERCENTAGES
+        figures["precision_lift"] = reporting.ROUNDED_LIFT
+        rows = one_row_each(
+            {"check_name": literal(name), "actual": f"CAST({sql} AS {FIGURE})"} for name, sql in figures.items()
+        )
+        actual = actual.union(reporting.summarise(stage_transactions(raw)).selectExpr("rule_name", rows))
+    expectations = raw.sparkSession.sql(_figure_rows(dict.fromkeys(is_text, 1) | wanted | given, "expected"))
+    checks = expectations.join(actual, ["subject", "check_name"], "left").selectExpr(
+        "subject", "check_name", "actual", "expected", "actual <=> expected AS passed"
+    )
+    return _published_with_verdict(checkpoint(checks), "checklist")

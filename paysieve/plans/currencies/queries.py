@@ -2,17 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.jobs.publishing import publish, report
+from paysieve.jobs.publishing import report
 from paysieve.operators import currency
 from paysieve.plans import inputs
 from paysieve.sources.tables import read_table
 
 
 def fx_normalised_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payment in the base currency. Those without a rate are counted in ``unconverted_payments``."""
+    """Every payment in the base currency. Those without a rate are counted in ``latest_unconverted_payments``."""
     payments = inputs.payments(spark, data_dir)
     converted = currency.fx_normalised_payments(payments, read_table(spark, data_dir, "fx_rates"))
-    report("Without a rate", publish(currency.unconverted_per_currency(converted), "unconverted_payments"))
+    report(currency.unconverted_per_currency(converted), "unconverted_payments")
     return converted
 
 

@@ -28,9 +28,9 @@ def raw_passthrough(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the raw payments, publish them as ``stg_transactions``, and log how many values failed to convert."""
-    payments = publish(inputs.payments(spark, data_dir), "stg_transactions")
-    report("Staging", staging.staging_null_audit(payments))
+    """Type the raw payments, and publish them with a report of how many values failed to convert."""
+    payments = publish(staging.stage_transactions(inputs.raw(spark, data_dir)), "stg_transactions")
+    report(staging.staging_null_audit(payments), "staging_null_audit")
     return payments
 
 
@@ -43,7 +43,7 @@ def stored_transactions(spark: SparkSession, data_dir: str, output: str | None =
 def strict_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw date and time with the timestamp they make in one fixed format, null where they stray from it."""
     stamped = staging.strict_timestamp(inputs.raw(spark, data_dir).select("date_raw", "time_raw"))
-    report("Strict timestamps", staging.timestamp_failures(stamped))
+    report(staging.timestamp_failures(stamped), "timestamp_failures")
     return stamped
 
 

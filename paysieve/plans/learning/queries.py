@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.jobs.publishing import logger, report
+from paysieve.jobs.publishing import report
 from paysieve.models import anomalies, peer_groups, supervised
 from paysieve.models.readable_rules import learn_readable_rules
 from paysieve.operators.alerts import detect_alerts
@@ -17,30 +17,30 @@ from paysieve.sources.scratch import checkpoint
 def payment_risk_model(
     spark: SparkSession, data_dir: str, output: str | None = None, holdout_start: datetime.date = HOLDOUT_START
 ) -> DataFrame:
-    """Score later payments for laundering risk, and log how the model does beside the rules."""
+    """Score later payments for laundering risk, and report how the model does beside the rules."""
     folder = f"{inputs.output_folder(spark, output)}/payment_risk_model"
     scored = checkpoint(supervised.score_payment_risk(inputs.payments(spark, data_dir), holdout_start, folder))
-    report("Later period", supervised.compare_with_rules(scored, checkpoint(detect_alerts(scored))))
+    report(supervised.compare_with_rules(scored, checkpoint(detect_alerts(scored))), "risk_model_comparison")
     return scored
 
 
 def alert_triage_model(
     spark: SparkSession, data_dir: str, output: str | None = None, holdout_start: datetime.date = HOLDOUT_START
 ) -> DataFrame:
-    """Score later alerts by how likely they are to hold laundering, and log which features drive the score."""
+    """Score later alerts by how likely they are to hold laundering, and report which features drive the score."""
     folder = f"{inputs.output_folder(spark, output)}/alert_triage_model"
     ranked, importances = supervised.triage_alerts(*inputs.screened(spark, data_dir), holdout_start, folder)
-    logger.info("Feature importance: %s", ", ".join(f"{name}={weight:.3f}" for name, weight in importances.items()))
+    report(spark.createDataFrame(list(importances.items()), "feature string, importance double"), "triage_features")
     return ranked
 
 
 def typology_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None, holdout_start: datetime.date = HOLDOUT_START
 ) -> DataFrame:
-    """Name the pattern of later illicit payments, and log the recall of each pattern."""
+    """Name the pattern of later illicit payments, and report the recall of each pattern."""
     folder = f"{inputs.output_folder(spark, output)}/typology_classifier"
     classified = checkpoint(supervised.classify_typologies(inputs.payments(spark, data_dir), holdout_start, folder))
-    report("Later period", supervised.recall_per_pattern(classified))
+    report(supervised.recall_per_pattern(classified), "recall_per_pattern")
     return classified
 
 

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.jobs.publishing import logger, publish, publish_rule_alerts, report
+from paysieve.jobs.publishing import publish, publish_rule_alerts, report
 from paysieve.operators import activity, reporting, views
 from paysieve.operators.alerts import rule_alerts
 from paysieve.operators.rolling import rolling_alerts
 from paysieve.operators.rules import SMURFING, STRUCTURING, Rule
 from paysieve.plans import inputs
-from paysieve.sources.scratch import Checkpoint
+from paysieve.sources.scratch import checkpoint
+from paysieve.sources.tables import publish_table
 
 
 def receiver_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,25 +23,25 @@ def pair_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _published_alerts(payments: DataFrame, rule: Rule) -> DataFrame:
-    alerts = Checkpoint(rule_alerts(payments, rule))
-    logger.info("%s raised %d alerts", rule.name, alerts.rows)
-    return publish_rule_alerts(alerts.frame, rule)
+    alerts = checkpoint(rule_alerts(payments, rule))
+    report(reporting.rule_alert_total(alerts), f"{rule.name.lower()}_total")
+    return publish_rule_alerts(alerts, rule)
 
 
 def structuring_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts that receive a large weekly sum split across senders, published as ``rule_structuring``."""
+    """Accounts that receive a large weekly sum split across senders, published as ``latest_rule_structuring``."""
     return _published_alerts(inputs.payments(spark, data_dir), STRUCTURING)
 
 
 def smurfing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of accounts with small payments on several days of a week, published as ``rule_smurfing``."""
+    """Pairs of accounts with small payments on several days of a week, published as ``latest_rule_smurfing``."""
     return _published_alerts(inputs.payments(spark, data_dir), SMURFING)
 
 
 def unified_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts of both rules in one table, published as ``alerts``."""
+    """The alerts of both rules in one table, published as ``latest_alerts``."""
     alerts = publish(inputs.alerts(spark, data_dir), "alerts")
-    report("Alerts", reporting.alerts_per_rule(alerts))
+    report(reporting.alerts_per_rule(alerts), "alerts_per_rule")
     return alerts
 
 
@@ -64,7 +65,7 @@ def transaction_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.flags(spark, data_dir)
 
 
-def published_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def published_views(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Publish the eight SQL views over ``raw_transactions``, and list each with its columns and rows."""
-    publish(inputs.raw(spark, data_dir), "raw_transactions")
-    return views.view_sizes(spark, views.register_views(spark, "raw_transactions"))
+    raw_table = publish_table(spark, data_dir, "raw_transactions", database)
+    return views.view_sizes(spark, views.register_views(spark, raw_table, database=database))

@@ -1,6 +1,7 @@
 """A Spark session for the command line and for tests. The library itself works on any session."""
 
 import contextlib
+import threading
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CHANGING = threading.Lock()
+_changes: dict[tuple[SparkSession, str], tuple[str | None, int]] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
@@ -33,10 +37,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextlib.contextmanager
 def changed_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting of the session for the length of a block."""
-    earlier = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Change a setting of the session for the length of a block. Of blocks that overlap, the last restores it."""
+    with _CHANGING:
+        earlier, blocks = _changes.get((spark, name)) or (spark.conf.get(name), 0)
+        _changes[spark, name] = earlier, blocks + 1
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, earlier)
+        with _CHANGING:
+            earlier, blocks = _changes.pop((spark, name))
+            if blocks > 1:
+                _changes[spark, name] = earlier, blocks - 1
+            elif earlier is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, earlier)

@@ -3,24 +3,39 @@
 Spark's CSV reader applies one header to all files and repairs broken quoting silently. Exports differ in their
 headers and every line has to be accounted for, so they are read as lines of text and split with built-in functions.
 
-A table of *lines* has a ``file_name`` and a ``line_text``, and is in file order by ``block`` and then ``line_no``.
-A block is a stretch of a file that is small enough for one task. The header is among the lines that ``may_lead``.
+A table of *lines* has a ``line_text`` and the columns of :func:`_headers`. Tasks do not know which line of a file they
+hold, so a line is ``like_header`` if it has the header's text and lies where the header could. Exactly one such line of
+each export is its header; any others are data.
 """
 
+import contextlib
+import urllib.parse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysieve.functions.columns import computed_once, named
 from paysieve.functions.parsing import fits
 from paysieve.scaling.joins import lookup
 from paysieve.schema import RAW_COLUMNS
+from paysieve.session import changed_setting
 from paysieve.sources import files
 from paysieve.sources.scratch import checkpoint
 
 # A field is either enclosed in double quotes, with inner ones doubled, or has no quote and no comma.
 FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-LINES_PER_BLOCK = 500_000
-POSITION = "struct(block, line_no)"
+
+# Only a malformed line is worth keeping as text.
+KEPT_TEXT = "IF(outcome = 'malformed', line_text, NULL)"
+
+# With these settings a scan gives each file exactly one task.
+ONE_TASK_PER_FILE = {
+    "spark.sql.files.maxPartitionBytes": str(2**41),
+    "spark.sql.files.openCostInBytes": str(2**41),
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
 
 
 def _export_name(spark: SparkSession, folder: str) -> str:
@@ -40,35 +55,36 @@ def _listing(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
 
 
-def _scan_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The line numbers depend on how the scan is split, so they must be stored before anything relies on them."""
-    paths = _listing(spark, folder).select("_metadata.file_path")
-    names = checkpoint(paths.select("file_path", *named(file_name=_export_name(spark, folder))))
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+def _without_return(line: str) -> str:
+    """A line without the carriage return of a CRLF line break."""
+    return rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+
+
+def _scan(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
         "_metadata.file_path",
-        *named(
-            block="concat(_metadata.file_name, ' ', lpad(_metadata.file_block_start, 19, '0'))",
-            may_lead="_metadata.file_block_start = 0",
-            is_only_block="_metadata.file_block_length = _metadata.file_size",
-            line_no="monotonically_increasing_id()",
-            line_text=r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)",
-        ),
+        "_metadata.file_size",
+        *named(in_first_block="_metadata.file_block_start = 0", line_text=_without_return("value")),
     )
-    return lookup(lines, names, ["file_path"], "inner").drop("file_path")
 
 
-def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of one export, or of all exports below a folder. Large files are read by many tasks.
+def _first_of_each_task(rows: DataFrame, count: int) -> DataFrame:
+    """The half of ``limit`` that makes each task stop reading, which the DataFrame API does not offer by itself."""
+    spark = rows.sparkSession
+    within_tasks = rows.limit(count)._jdf.logicalPlan().child()
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, within_tasks), spark)
 
-    A subfolder ``file_name=<name>`` is a single export, whose files are its consecutive pieces in the order of their
-    names. As always in Spark, names that start with ``_`` or ``.`` are hidden.
-    """
-    return checkpoint(_scan_lines(spark, folder))
 
-
-def archived_lines(archive: DataFrame) -> DataFrame:
-    """The lines of exports that are kept as a table of ``file_name``, ``line_no`` and ``line_text``."""
-    return archive.select("*", *named(block=f"line_no DIV {LINES_PER_BLOCK}", may_lead="true"))
+def _leading_lines(spark: SparkSession, folder: str, count: int, paths: Sequence[str] = ()) -> DataFrame:
+    """Read the first ``count`` lines of each file below a folder, or of some of them, and number them from 0."""
+    lines = _first_of_each_task(_scan(spark, paths or [folder]), count).select(
+        "*", *named(line_no=f"monotonically_increasing_id() % {2**33}", file_name=_export_name(spark, folder))
+    )
+    with contextlib.ExitStack() as settings:
+        for name, value in ONE_TASK_PER_FILE.items():
+            settings.enter_context(changed_setting(spark, name, value))
+        return checkpoint(lines)
 
 
 def folder_fingerprint(spark: SparkSession, folder: str) -> str:
@@ -89,21 +105,20 @@ def _unquoted(field: str) -> str:
     return f"""IF(startswith({field}, '"'), replace(substring({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 
-def export_headers(lines: DataFrame) -> DataFrame:
-    """For each file: whether its header names every raw column exactly once, and at which ``positions``."""
-    first_line = named(header=f"min(struct({POSITION} AS position, line_text))")
-    first_lines = lines.where("may_lead").groupBy("file_name").agg(*first_line)
+def _headers(lines: DataFrame, place: str, **figures: str) -> DataFrame:
+    """For each export: whether its header names every raw column exactly once, and at which ``positions``.
+
+    The header is the line with the least ``place``. Keyword arguments are further aggregates of an export's lines.
+    """
+    first_lines = lines.groupBy("file_name").agg(*named(header=f"min(struct({place} AS place, line_text))", **figures))
     text = f"regexp_replace(header.line_text, '^{BYTE_ORDER_MARK}', '')"
     names = f"transform({_fields(text)}, field -> lower({_unquoted('field')}))"
     headers = first_lines.selectExpr(
-        "file_name",
-        "header.position AS header_position",
-        f"transform({names}, name -> IF(endswith(name, '_raw'), name, concat(name, '_raw'))) AS names",
+        "*", f"transform({names}, name -> IF(endswith(name, '_raw'), name, concat(name, '_raw'))) AS names"
     )
     wanted = "array(" + ", ".join(f"'{column}'" for column in RAW_COLUMNS) + ")"
     return headers.select(
-        "file_name",
-        "header_position",
+        *first_lines.columns,
         *named(
             accepted=f"coalesce(forall({wanted}, raw -> array_size(filter(names, name -> name = raw)) = 1), false)",
             field_count="array_size(names)",
@@ -112,38 +127,70 @@ def export_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _like_header(place: str) -> str:
+    return f"{place} = header.place AND line_text = header.line_text"
+
+
+def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of one export, or of all exports below a folder. Only the headers are read at once.
+
+    Large files are read by many tasks. A subfolder ``file_name=<name>`` is a single export, whose files are its
+    consecutive pieces in the order of their names. As always in Spark, names that start with ``_`` or ``.`` are hidden.
+    """
+    pieces = "collect_list(struct(file_path, file_size AS row_count))"
+    headers = _headers(_leading_lines(spark, folder, 1), "file_path", pieces=pieces)
+    by_path = checkpoint(headers.selectExpr("* EXCEPT (pieces)", "inline(pieces)"))
+    lines = lookup(_scan(spark, [folder]), by_path, ["file_path"], "inner", key_counts=by_path)
+    return lines.select("*", *named(like_header=f"in_first_block AND {_like_header('file_path')}"))
+
+
+def archived_lines(archive: DataFrame) -> DataFrame:
+    """The lines of exports that are kept as a table of ``file_name``, ``line_no`` and ``line_text``."""
+    lines = archive.withColumn("line_text", F.expr(_without_return("line_text")))
+    headers = checkpoint(_headers(lines, "line_no", row_count="count(*)"))
+    bound = lookup(lines, headers, ["file_name"], "inner", key_counts=headers)
+    return bound.select("*", *named(like_header=_like_header("line_no")))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Give each line an ``outcome``: header, empty, refused (with its whole file), malformed or landed."""
-    bound = lookup(lines, checkpoint(export_headers(lines)), ["file_name"], "inner")
+    """Add the ``outcome`` that each line has as data: empty, refused (with its whole file), malformed or landed.
+
+    Lines that land also get the raw columns, exactly as written, with empty fields as nulls.
+    """
     outcome = (
-        f"CASE WHEN {POSITION} = header_position THEN 'header' WHEN line_text = '' THEN 'empty' "
-        "WHEN NOT accepted THEN 'refused' WHEN array_size(fields) = field_count THEN 'landed' ELSE 'malformed' END"
+        "CASE WHEN line_text = '' THEN 'empty' WHEN NOT accepted THEN 'refused' "
+        "WHEN array_size(fields) = field_count THEN 'landed' ELSE 'malformed' END"
     )
-    return bound.select("*", *named(fields=computed_once(_fields("line_text")), outcome=outcome))
+    picked = {
+        column: f"IF(outcome = 'landed', get(fields, positions[{index}]), NULL)"
+        for index, column in enumerate(RAW_COLUMNS)
+    }
+    split = lines.select("*", *named(fields=computed_once(_fields("line_text")), outcome=outcome, **picked))
+    return split.withColumns({column: F.expr(f"nullif({_unquoted(column)}, '')") for column in RAW_COLUMNS})
 
 
-def landed_rows(classified: DataFrame, *carried: str) -> DataFrame:
-    """The raw columns of the lines that land, exactly as written, with empty fields as nulls."""
-    picked = {column: f"get(fields, positions[{index}])" for index, column in enumerate(RAW_COLUMNS)}
-    quoted = classified.where("outcome = 'landed'").select(*carried, *named(**picked))
-    return quoted.select(*carried, *named(**{column: f"nullif({_unquoted(column)}, '')" for column in RAW_COLUMNS}))
+def repeated_headers(classified: DataFrame) -> DataFrame:
+    """The ``file_name`` and raw columns of the lines that repeat their header, and so land as data."""
+    alike = classified.where("like_header AND outcome = 'landed'").groupBy("file_name", *RAW_COLUMNS).count()
+    return alike.selectExpr("*", "explode(array_repeat(0, int(count) - 1))").select("file_name", *RAW_COLUMNS)
 
 
 def line_outcomes(classified: DataFrame) -> DataFrame:
-    """How many ``lines`` of each file have each outcome. Malformed lines also keep their text."""
-    text = named(line_text="IF(outcome = 'malformed', line_text, NULL)")
-    return classified.groupBy("file_name", "accepted", "outcome", *text).agg(*named(lines="count(*)"))
+    """How many ``lines`` after the header of each file have each outcome. Malformed lines also keep their text."""
+    text = named(line_text=KEPT_TEXT)
+    lines = named(lines="count(*) - max(int(like_header))")
+    return classified.groupBy("file_name", "accepted", "outcome", *text).agg(*lines)
 
 
 def malformed_lines(outcomes: DataFrame) -> DataFrame:
     """The lines that were rejected from accepted files, and how often each occurs."""
-    return outcomes.where("outcome = 'malformed'").select("file_name", "line_text", "lines")
+    return outcomes.where("outcome = 'malformed' AND lines > 0").select("file_name", "line_text", "lines")
 
 
 def file_audit(outcomes: DataFrame) -> DataFrame:
     """Account for every line after the header of every file."""
     tests = {
-        "data_lines": "outcome != 'header'",
+        "data_lines": "true",
         "empty_lines": "outcome = 'empty'",
         "rejected_lines": "outcome IN ('refused', 'malformed')",
         "landed_rows": "outcome = 'landed'",
@@ -152,30 +199,36 @@ def file_audit(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy("file_name", "accepted").agg(*named(**counts))
 
 
-def leading_rows(classified: DataFrame, size: int) -> DataFrame:
-    """The first ``size`` landed rows of each file, with a ``row_no``. Only the blocks that hold them are shuffled."""
-    landed = classified.where("outcome = 'landed'")
-    blocks = landed.groupBy("file_name", "block").agg(*named(landed="count(*)"))
-    rows_before = "sum(landed) OVER (PARTITION BY file_name ORDER BY block) - landed AS rows_before"
-    needed = blocks.selectExpr("file_name", "block", rows_before).where(f"rows_before < {size:d}")
-    numbered = lookup(landed, checkpoint(needed), ["file_name", "block"], "inner").selectExpr(
-        "*", "rows_before + row_number() OVER (PARTITION BY file_name, block ORDER BY line_no) AS row_no"
-    )
-    return landed_rows(numbered.where(f"row_no <= {size:d}"), "file_name", "row_no")
-
-
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The payments of all exports in a folder, as the twelve raw columns."""
-    return landed_rows(classify_lines(read_export_lines(spark, folder)))
+    """The payments of all exports in a folder, as the twelve raw columns. Each line is split into fields once."""
+    lines = read_export_lines(spark, folder)
+    ordinary = classify_lines(lines.where("NOT like_header")).where("outcome = 'landed'").select(*RAW_COLUMNS)
+    return ordinary.union(repeated_headers(classify_lines(lines.where("like_header"))).select(*RAW_COLUMNS))
 
 
 def sample_scan(spark: SparkSession, folder: str, size: int = 10_000) -> DataFrame:
-    """The :func:`leading_rows` of each export in a folder. They show its structure, and are no random sample.
+    """The first ``size`` rows that would land from each export in a folder, with ``file_name`` and ``row_no``.
 
-    Only the first block of each file is split into fields, unless one of those turns out to hold too few rows.
+    They show an export's structure, and are no random sample. Only the beginning of each file is read, and more only
+    of those files in which too many of the first lines do not land.
     """
-    classified = classify_lines(checkpoint(_scan_lines(spark, folder).where("may_lead")))
-    cut_short = classified.where("accepted AND NOT is_only_block").groupBy("file_name", "block")
-    if not cut_short.agg(*named(landed="count_if(outcome = 'landed')")).where(f"landed < {size:d}").isEmpty():
-        classified = classify_lines(read_export_lines(spark, folder))
-    return leading_rows(classified, size)
+    count = size + size // 10 + 2
+    lines = _leading_lines(spark, folder, count)
+    headers = checkpoint(_headers(lines.where("line_no = 0"), "file_path").where("accepted"))
+    rows_before = "sum(landed) OVER (PARTITION BY file_name ORDER BY file_path) - landed AS rows_before"
+    lands = "outcome = 'landed' AND (line_no > 0 OR file_path != header.place)"
+    while True:
+        classified = classify_lines(lines.join(headers, "file_name"))
+        pieces = classified.groupBy("file_name", "file_path").agg(*named(landed=f"count_if({lands})", lines="count(*)"))
+        needed = checkpoint(pieces.selectExpr("*", rows_before).where(f"rows_before < {size:d}"))
+        cut_short = needed.where(f"lines = {count} AND rows_before + landed < {size:d}")
+        short = [row.file_path for row in cut_short.collect()]
+        if not short:
+            break
+        count *= 4
+        longer = _leading_lines(spark, folder, count, [urllib.parse.unquote(path) for path in short])
+        lines = lines.where(~F.col("file_path").isin(short)).union(longer)
+    numbered = classified.where(lands).join(needed, ["file_name", "file_path"]).selectExpr(
+        "file_name", "rows_before + row_number() OVER (PARTITION BY file_path ORDER BY line_no) AS row_no", *RAW_COLUMNS
+    )
+    return numbered.where(f"row_no <= {size:d}")

@@ -11,9 +11,15 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
+def full_path(spark: SparkSession, path: str) -> str:
     """A location with its scheme, so that it means the same on every machine."""
     system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The :func:`full_path` with the escapes of a URI."""
+    system, location = locate(spark, path)
     return system.makeQualified(location).toUri().toString()
 
 

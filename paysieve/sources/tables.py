@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from paysieve.functions.columns import named
-from paysieve.sources import files
+from paysieve.sources import files, names
 
 
 class RowCountError(ValueError):
@@ -100,6 +100,43 @@ class StoredTable:
         """Add rows. As with ``replace``, a write that names a version the table already has does nothing."""
         self._write(frame, self._folders(self._entry()), version, tag)
 
+    def new_folder(self) -> str:
+        """An unused folder inside the table, for a write."""
+        return f"{self.path}/data/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+
+    def replace_with_folder(self, folder: str, schema: StructType, rows: int, tag: str | None = None) -> None:
+        """Replace the table with Parquet files that the caller has written in or below a :meth:`new_folder`."""
+        version = self.version + 1
+        self._commit(version, schema, tag, rows, [_Folder(version, None, folder.removeprefix(f"{self.path}/"))])
+
+    def publish(self, name: str) -> None:
+        """Let SQL find the table under a name, now and after every later write.
+
+        A plain name is a view of this session. ``database.name`` is an external Parquet table in the catalog, which
+        other sessions and tools can open; it needs a table that is only ever replaced whole.
+        """
+        if "." not in name:
+            self.read().createOrReplaceTempView(name)
+            names.followed_tables(self.spark)[name] = files.full_path(self.spark, self.path)
+            return
+        entry = self._entry()
+        if len(folders := self._folders(entry)) != 1:
+            raise ValueError(f"{self.path} does not lie in a single folder, so it cannot be entered in the catalog")
+        location = files.full_path(self.spark, f"{self.path}/{folders[0].path}")
+        names.point_catalog_table(self.spark, name, location, StructType.fromJson(entry["schema"]))
+        files.make_folder(self.spark, f"{self.path}/_names/{name}")
+
+    def _commit(self, version: int, schema: StructType, tag: str | None, rows: int, folders: list[_Folder]) -> None:
+        entry = {"schema": schema.jsonValue(), "tag": tag, "rows": rows, "folders": folders}
+        files.create_text(self.spark, self._entry_path(version), json.dumps(entry))
+        own_path = files.full_path(self.spark, self.path)
+        for name, path in list(names.followed_tables(self.spark).items()):
+            if path == own_path:
+                self.publish(name)
+        for name in files.list_names(self.spark, f"{self.path}/_names"):
+            if (names.catalog_location(self.spark, name) or "").startswith(f"{own_path}/"):
+                self.publish(name)
+
     def superseded_folders(self) -> list[str]:
         """The folders of earlier or abandoned writes, which a retention policy may remove while no job runs."""
         live = {folder.path.split("/")[1] for folder in self._folders(self._entry())}
@@ -131,12 +168,11 @@ class StoredTable:
             return
         rows, added = self._write_files(frame, version)
         check_row_count(self.path, rows, expected_rows)
-        entry = {"schema": frame.schema.jsonValue(), "tag": tag, "rows": rows, "folders": kept + added}
-        files.create_text(self.spark, self._entry_path(version), json.dumps(entry))
+        self._commit(version, frame.schema, tag, rows, kept + added)
 
     def _write_files(self, frame: DataFrame, version: int) -> tuple[int, list[_Folder]]:
-        folder = f"data/{version:010d}-{uuid.uuid4().hex[:12]}"
-        target = f"{self.path}/{folder}"
+        target = self.new_folder()
+        folder = target.removeprefix(f"{self.path}/")
         written = Observation()
         row_count = named(row_count="count(*)")
         if self.partition_name:
@@ -158,9 +194,32 @@ def replace_table(frame: DataFrame, path: str, partition_by: str | None = None)
     return table.read()
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of a data folder: plain Parquet at ``<name>.parquet``, or else the stored table ``<name>``."""
+def _plain_path(spark: SparkSession, folder: str, name: str) -> str | None:
     plain = f"{folder}/{name}.parquet"
-    if files.exists(spark, plain):
-        return spark.read.parquet(plain)
-    return StoredTable(spark, f"{folder}/{name}").read()
+    if not files.exists(spark, plain):
+        return None
+    if StoredTable(spark, f"{folder}/{name}").version:
+        raise ValueError(f"{folder} holds {name} twice: as {name}.parquet and as a stored table")
+    return plain
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of a data folder: either plain Parquet at ``<name>.parquet``, or the stored table ``<name>``."""
+    plain = _plain_path(spark, folder, name)
+    return spark.read.parquet(plain) if plain else StoredTable(spark, f"{folder}/{name}").read()
+
+
+def publish_table(spark: SparkSession, folder: str, name: str, database: str | None = None) -> str:
+    """Give a table of a data folder a name for SQL that goes on showing its current rows, and return that name."""
+    sql_name = f"{database}.{name}" if database else name
+    plain = _plain_path(spark, folder, name)
+    if database:
+        names.create_database(spark, database, files.full_path(spark, folder))
+    if not plain:
+        StoredTable(spark, f"{folder}/{name}").publish(sql_name)
+    elif database:
+        names.point_catalog_table(spark, sql_name, files.full_path(spark, plain), spark.read.parquet(plain).schema)
+    else:
+        names.followed_tables(spark).pop(name, None)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM parquet.`{plain.replace('`', '``')}`")
+    return sql_name

@@ -8,12 +8,16 @@ import pytest
 from paysieve import cli
 from paysieve.jobs.alert_store import AlertStore, alert_changes
 from paysieve.jobs.dashboard import refresh_dashboard
+from paysieve.jobs.database import inspect_tables, load_database
 from paysieve.jobs.landing import land_exports, precheck_exports
 from paysieve.jobs.monitoring import run_monitoring
 from paysieve.jobs.profile_history import ProfileHistory
-from paysieve.jobs.reconciliation import run_reconciliation
+from paysieve.jobs.publishing import report
+from paysieve.jobs.reconciliation import reproduction_checklist, run_reconciliation
+from paysieve.models.supervised import recall_per_pattern
 from paysieve.operators.rules import SMURFING, STRUCTURING
 from paysieve.plans import catalog
+from paysieve.plans.screening import queries as screening
 from paysieve.schema import FEED_SCHEMA
 from paysieve.sources.feed import stage_messages
 from paysieve.sources.tables import RowCountError, StoredTable, read_table
@@ -65,8 +69,8 @@ def test_monitoring_resumes_and_redoes_only_what_changed(spark, exports, output)
         with stop_before_commit(table), pytest.raises(Stopped):
             run_monitoring(spark, exports, output)
     for _ in range(2):
-        report = run_monitoring(spark, exports, output, expected_rows=8)
-        assert values(report, "total_alerts", "precision_pct") == [(1, 60), (1, 66.6667), (2, 60)]
+        summary = run_monitoring(spark, exports, output, expected_rows=8)
+        assert values(summary, "total_alerts", "precision_pct") == [(1, 60), (1, 66.6667), (2, 60)]
         assert versions() == [1, 1, 1]
     with pytest.raises(RowCountError):
         run_monitoring(spark, exports, output, expected_rows=9)
@@ -87,16 +91,60 @@ def test_the_selector_limits_charts_and_queue_but_not_the_cards(spark, output):
         refresh_dashboard(payments, output, selector=["smurfing"])
 
 
-def test_reconciliation_reports_failed_checks_and_takes_further_ones(spark, caplog):
-    with caplog.at_level(logging.INFO, "paysieve"):
-        checks = run_reconciliation(
-            frame(spark, SCREENED_WEEK), {"f1_score": 0.666667, "smurfing_alerts": 1, "total_alerts": 3}
-        )
-    assert checks.count() == 16
+def test_further_expectations_only_add_checks_and_all_stay_whole_numbers(spark):
+    expected = {"f1_score": 0.666667, "smurfing_recall": 0.5, "smurfing_alerts": 1, "total_alerts": 3}
+    checks = run_reconciliation(frame(spark, SCREENED_WEEK), {**expected, "null_is_laundering": 1})
+    assert checks.count() == 13 + 5 and checks.dtypes[1:3] == [("actual", "bigint"), ("expected", "bigint")]
     assert set(values(checks.where("NOT passed"), "check_name")) == {
-        "null_is_laundering", "evaluated_payments", "total_alerts"
+        "null_is_laundering", "evaluated_payments", "expected_total_alerts"
     }
-    assert "Reconciliation failed" in caplog.text
+    assert ("expected_smurfing_recall_millionths", 500_000, 500_000, True) in checks.collect()
+    assert spark.table("latest_reconciliation_verdict").collect() == [(False, 18, 3)]
+
+
+def test_the_checklist_takes_figures_per_rule_and_fails_a_column_that_is_not_text(spark):
+    raw = frame(spark, SCREENED_WEEK)
+    checks = reproduction_checklist(raw, {"SMURFING": {"precision_pct": 66.6667, "precision_lift": 1.33}})
+    passed = set(values(checks.where("passed AND check_name != 'is_text'"), "subject", "check_name"))
+    assert passed == {("SMURFING", "precision_pct"), ("SMURFING", "precision_lift")}
+    assert spark.table("latest_checklist_verdict").collect() == [(False, 48, 34)]
+
+    faulty = reproduction_checklist(raw.drop("date_raw").withColumn("amount_raw", raw.amount_raw.cast("int")))
+    assert set(values(faulty.where("actual = 0"), "subject")) == {"date_raw", "amount_raw"}
+    assert faulty.where("actual IS NULL AND NOT passed").count() == 36
+
+
+def test_a_long_report_is_published_and_logged_whole(spark, caplog):
+    classified = spark.range(200).selectExpr("string(id) AS transaction_pattern", "'0' AS predicted_pattern")
+    with caplog.at_level(logging.INFO, "paysieve"):
+        report(recall_per_pattern(classified), "recall_per_pattern")
+    assert spark.table("latest_recall_per_pattern").count() == len(caplog.records) == 200
+
+
+@pytest.mark.parametrize("database", [None, "screening_views"])
+def test_published_views_show_the_next_landing(spark, tmp_path, exports, output, database):
+    land_exports(spark, f"{exports}/first.csv", output)
+    names = values(screening.published_views(spark, output, database), "view_name")
+    screening.unified_alerts(spark, output)
+    land_exports(spark, exports, output)
+    reader = spark.newSession() if database else spark
+    assert [reader.table(name).count() for name in names] == [8, 1, 1, 2, 3, 3, 1, 2]
+
+
+def test_each_load_replaces_the_tables_of_the_database(spark, output):
+    names = load_database(frame(spark, SCREENED_WEEK), "screening_tables", output)
+    spark.sql("CREATE VIEW screening_tables.alerted AS SELECT alerted_account FROM screening_tables.alerts")
+    assert values(spark.table("screening_tables.alerted"), "alerted_account") == ["R", "R"]
+
+    load_database(frame(spark, SCREENED_WEEK[-1:]), "screening_tables", output)
+    assert spark.table("screening_tables.alerted").isEmpty()
+    assert inspect_tables(spark.newSession(), names).collect() == [
+        ("raw_transactions", 12, 1, 1, 1),
+        ("stg_transactions", 13, 1, 1, 1),
+        ("alerts", 18, 0, 0, 0),
+        ("rule_evaluation", 11, 3, 9, 3),
+        ("dashboard_summary", 16, 3, 14, 3),
+    ]
 
 
 def test_stored_alerts_follow_late_payments_across_a_stop(spark, output):
@@ -132,13 +180,14 @@ def test_profile_history_does_not_depend_on_the_order_or_repetition_of_batches(s
     records = customer_records(seed=1)
     write_parquet(tmp_path / "account_profiles.parquet", records, PROFILE_SCHEMA)
     random.Random(1).shuffle(records)
-    history = ProfileHistory(spark, output, buckets=4)
+    history = ProfileHistory(spark, output)
     for batch in (records[2:90], records[60:], records[:2]):
         history.merge(frame(spark, batch, PROFILE_SCHEMA))
-    assert_matches_sql(history.read(), str(tmp_path), catalog.standalone_sql("account_profile_merge", STATEMENTS))
-    assert sorted(values(history.quarantine.read(), "record_id")) == sorted(
-        row[0] for row in records if None in row[1:3]
-    )
+    unplaceable = sorted(row[0] for row in records if None in row[1:3])
+    for _ in range(2):
+        assert_matches_sql(history.read(), str(tmp_path), catalog.standalone_sql("account_profile_merge", STATEMENTS))
+        assert sorted(values(history.set_aside(), "record_id")) == unplaceable
+        history.compact()
 
 
 def test_the_command_line_runs_a_screening_and_queries_its_output(spark, tmp_path, exports, output, capsys):
@@ -155,8 +204,11 @@ def test_the_command_line_runs_a_screening_and_queries_its_output(spark, tmp_pat
         cli.main(["monitor", *folders, "--threshold", "SMURFING.min_total=much"])
 
 
-def test_the_command_line_runs_each_stage_on_its_own(spark, tmp_path, exports, output):
+def test_the_command_line_runs_each_stage_on_its_own(spark, tmp_path, exports, output, capsys):
     assert cli.main(["land", "--input", exports, "--output", output]) == 0
+    assert cli.main(["sql", "SELECT alert_id FROM rule_smurfing", "--data", output]) == 0
+    assert "SMURFING_A_R_2024-01-01_Old_crown" in capsys.readouterr().out
+    assert cli.main(["checklist", "--data", output, "--expect", "SMURFING.total_alerts=1"]) == 1
     assert cli.main(["dashboard", "--data", output, "--output", output, "--select", "STRUCTURING"]) == 0
     assert values(read_table(spark, output, "alert_queue"), "rule_name") == ["STRUCTURING"]
     write_parquet(tmp_path / "inbox" / "first.parquet", [message(1, payment())], FEED_SCHEMA)

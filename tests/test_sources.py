@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from paysieve.jobs.landing import land_exports
 from paysieve.schema import RAW_COLUMNS
 from paysieve.sources import csv_exports, scratch
 from paysieve.sources.tables import RowCountError, StoredTable, read_table
@@ -69,6 +70,20 @@ def test_every_line_is_accounted_for(spark, tmp_path):
     assert sorted(values(csv_exports.malformed_lines(outcomes), "line_text")) == sorted(malformed)
 
 
+def test_the_audit_of_archived_lines_agrees_with_the_landing_on_crlf_and_repeated_headers(spark, tmp_path):
+    lines = [f"{line}\r" for line in (HEADER, f'a,b{REST}"quoted"', "", HEADER, f"c,d{REST}plain", "short")]
+    (tmp_path / "crlf.csv").write_bytes("".join(f"{line}\n" for line in lines).encode())
+    landed = land_exports(spark, str(tmp_path / "crlf.csv"), str(tmp_path / "output"), expected_rows=3)
+    assert sorted(values(landed, "laundering_type_raw")) == ["laundering_type_raw", "plain", "quoted"]
+    assert_same_rows(csv_exports.csv_scan(spark, str(tmp_path / "crlf.csv")).collect(), landed.collect())
+
+    numbered = [("crlf.csv", *line) for line in enumerate(lines)]
+    archived = csv_exports.archived_lines(frame(spark, numbered, "file_name STRING, line_no BIGINT, line_text STRING"))
+    audit = csv_exports.file_audit(csv_exports.line_outcomes(csv_exports.classify_lines(archived)))
+    stored_audit = read_table(spark, str(tmp_path / "output"), "export_audit")
+    assert audit.collect() == stored_audit.collect() == [("crlf.csv", True, 5, 1, 1, 3)]
+
+
 def test_exports_may_lie_in_subfolders_come_in_pieces_or_be_named_directly(spark, tmp_path):
     write_csv(tmp_path / "may" / "payments.csv", [payment("A")])
     write_csv(tmp_path / "june" / "payments.csv", [payment("B")])
@@ -92,6 +107,13 @@ def test_a_table_can_be_replaced_from_itself(spark, tmp_path):
     assert sorted(values(table.read(as_of=1), "id")) == [0, 1, 2]
 
 
+def test_a_table_that_a_folder_holds_twice_is_refused(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "numbers.parquet"))
+    StoredTable(spark, str(tmp_path / "numbers")).replace(spark.range(2))
+    with pytest.raises(ValueError, match="twice"):
+        read_table(spark, str(tmp_path), "numbers")
+
+
 def test_a_failed_write_leaves_the_table_as_it_was_and_deletes_nothing(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     table = StoredTable(spark, str(tmp_path))
