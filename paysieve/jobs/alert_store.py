@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.functions.columns import named
 from paysieve.jobs.payment_log import PaymentLog, shared_key
+from paysieve.jobs.rule_binding import bind_to_rules
 from paysieve.operators.alerts import detect_alerts
 from paysieve.operators.rules import STANDARD_RULES, Rule
 from paysieve.scaling.joins import lookup_null_safe, union_all
@@ -21,7 +22,7 @@ class AlertStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Sequence[Rule] = STANDARD_RULES):
-        self.rules = rules
+        self.rules = bind_to_rules(spark, folder, rules)
         self.payments = PaymentLog(spark, f"{folder}/payments")
         self.alerts = StoredTable(spark, f"{folder}/alerts", partition_by="period_start")
 

@@ -9,27 +9,29 @@ from paysieve.sources.tables import StoredTable
 class ProfileHistory:
     """The ``versions`` of each account's profile, and a ``quarantine`` of records that cannot be placed.
 
-    Accounts are hashed into ``buckets``, and a batch rewrites only the buckets that it touches. The number of buckets
-    must stay the same for the life of a folder.
+    A batch only appends its own versions, so its cost does not grow with the history. Which record stands for a day,
+    and until when, is resolved on reading.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 8):
-        self.versions = StoredTable(spark, f"{folder}/profile_history", f"pmod(xxhash64(account), {buckets:d})")
+    def __init__(self, spark: SparkSession, folder: str):
+        self.versions = StoredTable(spark, f"{folder}/profile_history")
         self.quarantine = StoredTable(spark, f"{folder}/profile_quarantine")
 
     def merge(self, records: DataFrame) -> None:
         """Upsert a batch of customer records. Batches may come in any order and any number of times."""
-        unplaceable = customers.unplaceable_records(records)
-        if self.quarantine.version:
-            unplaceable = unplaceable.join(self.quarantine.read().select("record_id"), "record_id", "anti")
-        self.quarantine.append(unplaceable)
+        self.quarantine.append(customers.unplaceable_records(records))
+        self.versions.append(customers.profile_versions(customers.clean_records(records)))
 
-        known = customers.clean_records(records)
-        touched = self.versions.partitions_of(known)
-        if self.versions.version:
-            known = known.unionByName(self.versions.read(touched), allowMissingColumns=True)
-        self.versions.replace(customers.with_validity_ranges(customers.profile_versions(known)), touched)
+    def compact(self) -> None:
+        """Rewrite both tables without what later batches have overruled or repeated. What is read stays the same."""
+        self.quarantine.replace(self.set_aside())
+        self.versions.replace(customers.profile_versions(self.versions.read()))
+
+    def set_aside(self) -> DataFrame:
+        """The quarantined records, each once."""
+        return self.quarantine.read().distinct()
 
     def read(self) -> DataFrame:
         """The history: one row for each account and range of days."""
-        return self.versions.read().select(*customers.VERSION_KEY, "valid_to", *customers.PROFILE_FIELDS)
+        ranges = customers.with_validity_ranges(customers.profile_versions(self.versions.read()))
+        return ranges.select(*customers.VERSION_KEY, "valid_to", *customers.PROFILE_FIELDS)

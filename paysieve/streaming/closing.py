@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.functions.columns import named, one_row_each
 from paysieve.functions.dates import week_start
 from paysieve.jobs.payment_log import PaymentLog, shared_key
+from paysieve.jobs.rule_binding import bind_to_rules
 from paysieve.operators.activity import MERGED_SUMMARY, pair_summaries
 from paysieve.operators.alerts import detect_alerts
 from paysieve.operators.rules import STANDARD_RULES, Rule, by_rule
@@ -28,7 +29,7 @@ DAYS_FROM_MONDAY_TO_CLOSE = 10
 
 def _closed_until(table: StoredTable) -> datetime.date:
     """The first day that the table's writer has not closed yet."""
-    return datetime.date.fromisoformat(table.tag) if table.version else datetime.date.min
+    return datetime.date.fromisoformat(table.tag.split()[0]) if table.version else datetime.date.min
 
 
 class WeekCloseAlerts(MicroBatchJob):
@@ -36,7 +37,7 @@ class WeekCloseAlerts(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, folder: str, rules: Sequence[Rule] = STANDARD_RULES):
         super().__init__(spark, folder)
-        self.rules = rules
+        self.rules = bind_to_rules(spark, folder, rules)
         self.in_time = PaymentLog(spark, f"{folder}/payments")
         self.set_aside = PaymentLog(spark, f"{folder}/set_aside")
         self.alerts = StoredTable(spark, f"{folder}/alerts", partition_by="period_start")
@@ -82,12 +83,13 @@ def alert_notices(payments: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -
 class AlertNotifications(MicroBatchJob):
     """Log which alerts each day raised and withdrew, as soon as a message of a later day shows that it is over.
 
-    A message that is first delivered after its day was logged counts towards the earliest day still open.
+    A message that is first delivered after its day was logged counts towards the earliest day still open. The log's
+    tag also names the version of the payments up to which all belong to closed days; a batch searches only later ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Sequence[Rule] = STANDARD_RULES):
         super().__init__(spark, folder)
-        self.rules = rules
+        self.rules = bind_to_rules(spark, folder, rules)
         self.payments = PaymentLog(spark, f"{folder}/payments")
         self.notices = StoredTable(spark, f"{folder}/notices")
 
@@ -99,7 +101,8 @@ class AlertNotifications(MicroBatchJob):
     def close_days(self, including_latest: bool) -> None:
         """Log the notices of the open days. Include the latest day only when no more of its messages will come."""
         open_from = _closed_until(self.notices)
-        pending = self.payments.read().where(f"notice_date >= DATE'{open_from}'")
+        settled = int(self.notices.tag.partition(" ")[2] or 0) if self.notices.version else 0
+        pending = self.payments.read(after=settled).where(f"notice_date >= DATE'{open_from}'")
         still_open = pending.selectExpr(f"date_add(max(notice_date), {including_latest:d})").first()[0] or open_from
         if still_open == open_from and self.notices.version:
             return
@@ -107,11 +110,13 @@ class AlertNotifications(MicroBatchJob):
         in_weeks = rule_input(self.payments.read(self.payments.partitions_of(pending)), "notice_date")
         affected = lookup_null_safe(in_weeks, rule_input(pending).select(*key).distinct(), key, "semi")
         notices = alert_notices(affected.where(f"notice_date < DATE'{still_open}'"), self.rules)
-        self.notices.append(notices.where(f"notice_date >= DATE'{open_from}'"), tag=str(still_open))
+        # Only the latest batch can have brought a day that stays open: an earlier one would have closed these days.
+        tag = f"{still_open} {self.payments.version - 1}"
+        self.notices.append(notices.where(f"notice_date >= DATE'{open_from}'"), tag=tag)
 
-    def backfill(self, recorded: DataFrame, period: str = "month") -> DataFrame:
+    def backfill(self, recorded: DataFrame, period: str = "month", partitions: int | None = None) -> DataFrame:
         """Stream recorded deliveries through the job. The recording is taken to hold the whole of its last day."""
-        super().backfill(recorded, period)
+        super().backfill(recorded, period, partitions)
         self.close_days(including_latest=True)
         return self.result()
 

@@ -1,37 +1,22 @@
 """What the streaming jobs have in common."""
 
 import abc
-import contextlib
+import functools
 import threading
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from paysieve.session import changed_setting, shuffle_partitions
 from paysieve.sources.feed import replay_feed, stage_messages
 from paysieve.sources.scratch import scratch_scope
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Jobs start one at a time, because a start briefly changes a setting of the session.
 _STARTING = threading.Lock()
 
 
-@contextlib.contextmanager
-def _fitted_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, start a query with no more shuffle partitions than cores.
-
-    A query copies the setting when it starts. It then writes state files for each partition in every batch, however
-    few rows there are.
-    """
-    name = "spark.sql.shuffle.partitions"
-    configured, context = spark.conf.get(name), spark.sparkContext
-    if context.master.startswith("local"):
-        spark.conf.set(name, min(int(configured), context.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, configured)
-
-
 class FeedJob(abc.ABC):
     """A streaming job that keeps everything it needs to resume under ``folder``."""
 
@@ -47,16 +32,19 @@ class FeedJob(abc.ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run on a stream of raw deliveries: at an interval such as ``"1 minute"``, or else until it is drained."""
+    def start(self, deliveries: DataFrame, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Run on a stream of raw deliveries: at an interval such as ``"1 minute"``, or else until it is drained.
+
+        The first start fixes the number of ``partitions`` of any state, by default to the session's shuffle partitions.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(stage_messages(deliveries))
-        with _STARTING, _fitted_state_partitions(deliveries.sparkSession):
+        writer, spark = self.writer(stage_messages(deliveries)), deliveries.sparkSession
+        with _STARTING, changed_setting(spark, SHUFFLE_PARTITIONS, str(partitions or shuffle_partitions(spark))):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
-    def backfill(self, recorded: DataFrame, period: str = "month") -> DataFrame:
+    def backfill(self, recorded: DataFrame, period: str = "month", partitions: int | None = None) -> DataFrame:
         """Stream recorded deliveries through the job, one day, week or month of postings at a time."""
-        replay_feed(recorded, f"{self.folder}/inbox", self.start, period)
+        replay_feed(recorded, f"{self.folder}/inbox", functools.partial(self.start, partitions=partitions), period)
         return self.result()
 
 

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.functions.columns import named
 from paysieve.jobs.alert_store import AlertStore
 from paysieve.jobs.payment_log import PaymentLog
-from paysieve.operators.alerts import detect_alerts, transaction_flags
-from paysieve.operators.evaluation import CONFUSION, confusion_matrix, flag_tallies, with_metrics
-from paysieve.operators.reporting import SUMMARY_COLUMNS, alert_counts
+from paysieve.jobs.rule_binding import bind_to_rules
+from paysieve.operators.evaluation import CONFUSION, with_metrics
+from paysieve.operators.reporting import SUMMARY_COLUMNS, summary_counts
 from paysieve.operators.rules import STANDARD_RULES, Rule
+from paysieve.operators.tallies import screening_tallies
 from paysieve.scaling.joins import union_all
-from paysieve.schema import ALERT_KEY, ALL_RULES, PAYMENT_COLUMNS
-from paysieve.sources.scratch import checkpoint
+from paysieve.schema import ALL_RULES, PAYMENT_COLUMNS
 from paysieve.sources.tables import StoredTable
 from paysieve.streaming.job import MicroBatchJob
 
@@ -41,7 +41,7 @@ class LiveSummary(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, folder: str, rules: Sequence[Rule] = STANDARD_RULES):
         super().__init__(spark, folder)
-        self.rules = rules
+        self.rules = bind_to_rules(spark, folder, rules)
         self.payments = PaymentLog(spark, f"{folder}/payments")
         self.summary = StoredTable(spark, f"{folder}/dashboard_summary")
 
@@ -59,10 +59,7 @@ class LiveSummary(MicroBatchJob):
         self.summary.replace(summary, version=self.payments.version)
 
     def _counts(self, payments: DataFrame, sign: int) -> DataFrame:
-        alerts = checkpoint(detect_alerts(payments, self.rules).select(*ALERT_KEY))
-        tallies = flag_tallies(transaction_flags(payments, alerts, self.rules), self.rules)
-        counts = union_all([confusion_matrix(tallies, self.rules), alert_counts(alerts)])
-        return counts.selectExpr("*", f"{sign} AS sign")
+        return summary_counts(screening_tallies(payments, self.rules), self.rules).selectExpr("*", f"{sign} AS sign")
 
     def result(self) -> DataFrame:
         return self.summary.read()

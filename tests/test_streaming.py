@@ -2,10 +2,13 @@
 
 import datetime
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from paysieve.jobs.rule_binding import OtherRulesError
+from paysieve.operators.rules import SMURFING, STRUCTURING
 from paysieve.plans import catalog, inputs
 from paysieve.schema import FEED_SCHEMA
 from paysieve.sources.feed import read_feed
@@ -79,6 +82,21 @@ def test_batches_copies_and_stops_do_not_change_the_result(
     assert assert_matches_sql(job.result(), str(data_dir), catalog.standalone_sql(statement, STATEMENTS)) > 0
 
 
+@pytest.mark.parametrize(("job_class", "statement"), [job[:2] for job in JOBS[3:7]], ids=[job[1] for job in JOBS[3:7]])
+def test_a_restart_with_other_thresholds_is_refused_and_harms_nothing(spark, tmp_path, deliver, job_class, statement):
+    deliveries, folder = crowded_tables.deliveries(seed=2), str(tmp_path / "job")
+    write_parquet(tmp_path / "payment_feed.parquet", deliveries, FEED_SCHEMA)
+    batches = deliveries[:400], deliveries[400:420], deliveries[420:]
+    for batch, min_total in zip(batches, [10000, Decimal("10000.00"), 10000], strict=True):
+        job = job_class(spark, folder, [STRUCTURING.with_thresholds(min_total=min_total), SMURFING])
+        deliver(job, batch)
+        with pytest.raises(OtherRulesError, match="min_total=10000"):
+            job_class(spark, folder, [STRUCTURING.with_thresholds(min_total=5000), SMURFING])
+    if job_class is AlertNotifications:
+        job.close_days(including_latest=True)
+    assert assert_matches_sql(job.result(), str(tmp_path), catalog.standalone_sql(statement, STATEMENTS)) > 0
+
+
 def test_a_week_closes_at_the_start_of_thursday_and_is_never_revised(spark, tmp_path, deliver):
     job = WeekCloseAlerts(spark, str(tmp_path / "job"))
     in_time = [message(number, payment(sender, amount=4000, on=6), 83.99) for number, sender in enumerate("ABC")]
