@@ -7,18 +7,21 @@ import logging
 from collections.abc import Callable, Sequence
 from decimal import Decimal, InvalidOperation
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.jobs.dashboard import refresh_dashboard
+from paysieve.jobs.database import inspect_tables, load_database
 from paysieve.jobs.landing import land_exports, precheck_exports
 from paysieve.jobs.monitoring import run_monitoring
 from paysieve.jobs.publishing import logger
-from paysieve.jobs.reconciliation import run_reconciliation
+from paysieve.jobs.reconciliation import reproduction_checklist, run_reconciliation
+from paysieve.jobs.rule_binding import OtherRulesError
 from paysieve.operators.rules import BOUND_NAMES, FAN_OUT, STANDARD_RULES, Rule
+from paysieve.operators.views import register_views
 from paysieve.plans import catalog, inputs
 from paysieve.session import build_session
 from paysieve.sources.feed import read_feed
-from paysieve.sources.tables import RowCountError, StoredTable
+from paysieve.sources.tables import RowCountError, StoredTable, publish_table
 from paysieve.streaming.closing import AlertNotifications, WeekCloseAlerts
 from paysieve.streaming.intake import AlertedAccountHits, FeedLanding, FeedQuality
 from paysieve.streaming.job import FeedJob
@@ -105,13 +108,41 @@ def _dashboard(options: argparse.Namespace) -> None:
     refresh_dashboard(payments, options.output, options.select, _rules(options))["kpi_cards"].show()
 
 
-def _reconcile(options: argparse.Namespace) -> int:
-    """Check the figures of every stage. Exits with 1 if any check fails."""
-    checks = run_reconciliation(inputs.raw(build_session(), options.data), dict(options.expect), _rules(options))
+def _exit_status(checks: DataFrame) -> int:
     checks.show(checks.count(), truncate=False)
     return 0 if checks.where("NOT passed").isEmpty() else 1
 
 
+def _reconcile(options: argparse.Namespace) -> int:
+    """Check the figures of every stage. Exits with 1 if any check fails."""
+    raw = inputs.raw(build_session(), options.data)
+    return _exit_status(run_reconciliation(raw, dict(options.expect), _rules(options)))
+
+
+def _checklist(options: argparse.Namespace) -> int:
+    """Check the raw columns, and each rule's figures against known results. Exits with 1 if any check fails."""
+    expected: dict[str, dict[str, float]] = {}
+    for name, value in options.expect:
+        subject, _, figure = name.partition(".")
+        expected.setdefault(subject, {})[figure] = value
+    return _exit_status(reproduction_checklist(inputs.raw(build_session(), options.data), expected))
+
+
+def _load(options: argparse.Namespace) -> None:
+    """Store the raw table and its screening as the tables of a database in the session's catalog."""
+    spark = build_session()
+    names = load_database(inputs.raw(spark, options.data), options.database, options.output, _rules(options))
+    inspect_tables(spark, names).show()
+
+
+def _sql(options: argparse.Namespace) -> None:
+    """Publish the screening's views over the raw table, and run a SQL statement on them."""
+    spark = build_session()
+    raw_table = publish_table(spark, options.data, "raw_transactions", options.database)
+    register_views(spark, raw_table, _rules(options), options.database)
+    spark.sql(options.statement).show(options.rows, truncate=False)
+
+
 def _feed_job(spark: SparkSession, options: argparse.Namespace) -> FeedJob:
     if options.job in RULE_STREAMS:
         return RULE_STREAMS[options.job](spark, options.output, _rules(options))
@@ -165,6 +196,12 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--select", nargs="+", choices=RULES, help="the rules to show in the charts and the queue")
     reconcile = command(_reconcile, "--data", *rule_options)
     reconcile.add_argument("--expect", type=_figure, action="append", default=[], help="as in total_alerts=369")
+    checklist = command(_checklist, "--data")
+    checklist.add_argument("--expect", type=_figure, action="append", default=[], help="as in SMURFING.recall_pct=5.4")
+    command(_load, "--data", "--output", *rule_options).add_argument("--database", required=True)
+    sql = command(_sql, "--data", "--rows", *rule_options)
+    sql.add_argument("statement", help="as in 'SELECT * FROM alerts'")
+    sql.add_argument("--database", help="keep the views in this database of the session's catalog")
     stream = command(_stream, "--input", "--output", *rule_options)
     stream.add_argument("job", choices=[*RULE_STREAMS, *PLAIN_STREAMS, "hits"])
     stream.add_argument("--every", help="keep running at this interval, as in '1 minute'")
@@ -184,6 +221,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logger.setLevel(logging.INFO)
     try:
         return options.run(options) or 0
-    except RowCountError as error:
+    except (RowCountError, OtherRulesError) as error:
         logger.error("%s", error)
         return 1

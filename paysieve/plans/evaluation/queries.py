@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.jobs import reconciliation
 from paysieve.jobs.publishing import publish
 from paysieve.operators import evaluation, reporting, tuning
-from paysieve.operators.alerts import transaction_flags
+from paysieve.operators.alerts import detect_alerts, transaction_flags
 from paysieve.operators.rules import FAN_OUT, STANDARD_RULES
 from paysieve.plans import inputs
 from paysieve.sources.scratch import checkpoint
@@ -22,17 +22,17 @@ def rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True and false positives and negatives of each rule and of both, counted in payments."""
-    return evaluation.confusion_matrix(evaluation.flag_tallies(inputs.flags(spark, data_dir)))
+    return evaluation.confusion_matrix(inputs.tallies(spark, data_dir))
 
 
 def rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The confusion matrix with precision, recall, F1 and alert rate, published as ``rule_evaluation``."""
-    return publish(checkpoint(evaluation.rule_evaluation(inputs.flags(spark, data_dir))), "rule_evaluation")
+    """The confusion matrix with precision, recall, F1 and alert rate, published as ``latest_rule_evaluation``."""
+    return publish(checkpoint(evaluation.evaluate(inputs.tallies(spark, data_dir))), "rule_evaluation")
 
 
 def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluation in rounded percentages and a fixed order."""
-    return reporting.evaluation_report(evaluation.rule_evaluation(inputs.flags(spark, data_dir)))
+    return reporting.evaluation_report(evaluation.evaluate(inputs.tallies(spark, data_dir)))
 
 
 def run_reconciliation(spark: SparkSession, data_dir: str, expected: Mapping[str, float] | None = None) -> DataFrame:
@@ -40,6 +40,13 @@ def run_reconciliation(spark: SparkSession, data_dir: str, expected: Mapping[str
     return reconciliation.run_reconciliation(inputs.raw(spark, data_dir), expected)
 
 
+def reproduction_checklist(
+    spark: SparkSession, data_dir: str, expected: Mapping[str, Mapping[str, float]] | None = None
+) -> DataFrame:
+    """Whether the raw columns are text and each rule's figures equal known results, each passed or failed."""
+    return reconciliation.reproduction_checklist(inputs.raw(spark, data_dir), expected)
+
+
 def typology_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each laundering pattern that each rule catches."""
     return evaluation.typology_recall(inputs.flags(spark, data_dir))
@@ -47,7 +54,7 @@ def typology_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments flagged by neither rule, one rule or both."""
-    return evaluation.rule_overlap(inputs.flags(spark, data_dir))
+    return evaluation.rule_overlap(inputs.tallies(spark, data_dir))
 
 
 def weekly_rule_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +69,11 @@ def segment_rule_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fan_out_rule_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary with the fan-out rule added. The alerts of all three are published as ``alerts_with_fan_out``."""
+    """The summary with the fan-out rule added. All alerts are published as ``latest_alerts_with_fan_out``."""
     rules = (*STANDARD_RULES, FAN_OUT)
-    payments, alerts = inputs.screened(spark, data_dir, rules)
-    publish(alerts, "alerts_with_fan_out")
-    return reporting.summarise(transaction_flags(payments, alerts, rules), alerts, rules)
+    payments = inputs.payments(spark, data_dir)
+    publish(detect_alerts(payments, rules), "alerts_with_fan_out")
+    return reporting.summarise(payments, rules)
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +81,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.threshold_sweep(inputs.payments(spark, data_dir), read_table(spark, data_dir, "rule_settings"))
 
 
+def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that each candidate in ``rule_settings`` would add and withdraw."""
+    return tuning.rule_change_impact(inputs.payments(spark, data_dir), read_table(spark, data_dir, "rule_settings"))
+
+
 def tuned_thresholds_holdout(
     spark: SparkSession, data_dir: str, holdout_start: datetime.date = inputs.HOLDOUT_START
 ) -> DataFrame:

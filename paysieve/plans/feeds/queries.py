@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.jobs.alert_store import AlertStore, alert_changes
+from paysieve.operators import replays
 from paysieve.operators.alerts import detect_alerts
 from paysieve.plans import inputs
 from paysieve.schema import PAYMENT_COLUMNS
@@ -21,7 +22,9 @@ def _recorded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backfill(job: type[FeedJob], spark: SparkSession, data_dir: str, output: str | None, *arguments) -> DataFrame:
     folder = f"{inputs.output_folder(spark, output)}/{job.__name__}"
-    return job(spark, folder, *arguments).backfill(_recorded(spark, data_dir))
+    # Every partition of a stream's state writes files in every batch, so there is one for each core.
+    cores = spark.sparkContext.defaultParallelism
+    return job(spark, folder, *arguments).backfill(_recorded(spark, data_dir), partitions=cores)
 
 
 def incremental_alert_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -34,6 +37,12 @@ def incremental_alert_refresh(spark: SparkSession, data_dir: str, output: str |
     return alert_changes(store.history_alerts(), store.alerts.read())
 
 
+def feed_history_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live and replayed messages whose payment is already in the history, and would be counted twice."""
+    feeds = {name: stage_messages(read_table(spark, data_dir, name)) for name in ("payment_feed", "feed_replay")}
+    return replays.feed_history_overlap(inputs.payments(spark, data_dir), feeds)
+
+
 def stream_feed_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Type the incoming messages and store each exactly once."""
     return _backfill(FeedLanding, spark, data_dir, output)

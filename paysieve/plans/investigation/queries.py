@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.operators import investigation
+from paysieve.jobs.publishing import publish
+from paysieve.operators import investigation, verdicts
 from paysieve.plans import inputs
+from paysieve.sources.tables import read_table
 
 
 def queue_gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,3 +31,18 @@ def case_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
 def unalerted_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted random sample of unalerted payments, for estimating what the rules miss."""
     return investigation.unalerted_review_sample(inputs.flags(spark, data_dir))
+
+
+def alert_dispositions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each alert with its standing verdict. The open queue and the verdicts that fit no alert are published."""
+    alerts, records = inputs.alerts(spark, data_dir), read_table(spark, data_dir, "alert_verdicts")
+    dispositions = verdicts.alert_dispositions(alerts, records)
+    publish(dispositions.where("disposition = 'open'").orderBy("queue_position"), "open_queue")
+    publish(verdicts.stray_verdicts(alerts, records), "stray_verdicts")
+    return dispositions
+
+
+def investigation_backlog(spark: SparkSession, data_dir: str, overdue_days: int = 28) -> DataFrame:
+    """Week by week, how many alerts entered the queue, how many were decided, and how long the rest have waited."""
+    records = read_table(spark, data_dir, "alert_verdicts")
+    return verdicts.investigation_backlog(inputs.alerts(spark, data_dir), records, overdue_days)

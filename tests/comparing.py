@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame
 
 from paysieve.plans import catalog
 
-TABLES = ("raw_transactions", "export_lines", "payment_feed", "account_profiles", "fx_rates", "rule_settings")
+TABLES = (
+    "raw_transactions",
+    "export_lines",
+    "payment_feed",
+    "feed_replay",
+    "account_profiles",
+    "fx_rates",
+    "rule_settings",
+    "alert_verdicts",
+)
 STATEMENTS = catalog.sql_files()
 
 # The DuckDB types whose Spark name is not simply their lower-case form.

@@ -12,12 +12,20 @@ TEST_SETTINGS = {
     "spark.driver.memory": "4g",
     # A zone with daylight saving, which no result may depend on.
     "spark.sql.session.timeZone": "Europe/Berlin",
+    # Tests look up in the event log what was read and which operators ran.
+    "spark.eventLog.enabled": "true",
+    "spark.eventLog.compress": "false",
+    "spark.eventLog.rolling.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.maxMetadataStringLength": "400",
 }
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", TEST_SETTINGS)
+def spark(tmp_path_factory):
+    folders = {"spark.eventLog.dir": "events", "spark.sql.warehouse.dir": "warehouse"}
+    places = {name: tmp_path_factory.mktemp(folder).as_uri() for name, folder in folders.items()}
+    session = build_session("local[*]", TEST_SETTINGS | places)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

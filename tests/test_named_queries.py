@@ -1,11 +1,14 @@
 """Every named query that has a SQL statement, against that statement."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from paysieve.plans import catalog
+from paysieve.sources.scratch import checkpoint
 from tests.comparing import STATEMENTS, assert_matches_sql
+from tests.event_log import Recording
 
 QUERIES = catalog.named_queries()
 
@@ -32,32 +35,31 @@ SENSITIVE_TO_TIES = (
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, tiny_data, small_data) -> dict:
+def recording(spark) -> Recording:
+    return Recording(spark)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, recording, tiny_data, small_data) -> dict:
     """The selected queries, run a few at a time because each leaves most cores idle."""
 
     def run(name: str) -> tuple:
         data_dir = small_data if name in NEED_MORE_DATA else tiny_data
-        result = QUERIES[name](spark, data_dir)
-        result.collect()
-        return result, data_dir
+        return checkpoint(QUERIES[name](spark, data_dir)), data_dir
 
     selected = (item for item in request.session.items if item.function is test_query_matches_its_sql)
-    names = [item.callspec.params["name"] for item in selected]
-    futures = {}
-    # Other queries publish under the same names as the views, so the views are counted on their own.
-    for alone in (True, False):
-        with ThreadPoolExecutor(6) as pool:
-            futures |= {name: pool.submit(run, name) for name in names if (name == "published_views") == alone}
-    return futures
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in (item.callspec.params["name"] for item in selected)}
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in STATEMENTS])
-def test_query_matches_its_sql(results, capsys, name):
+def test_query_matches_its_sql(results, name):
     result, data_dir = results[name].result()
     assert assert_matches_sql(result, data_dir, catalog.standalone_sql(name, STATEMENTS)) > 0
-    result.explain()
-    plan = capsys.readouterr().out
-    assert not [operator for operator in ("Cartesian", "NestedLoop", "Python") if operator in plan]
+
+
+def test_no_step_of_those_queries_joins_without_a_key_or_runs_python(results, recording):
+    assert not [name for name in recording.operators() if re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", name)]
 
 
 @pytest.mark.parametrize("name", SENSITIVE_TO_TIES)
