@@ -58,7 +58,7 @@ BUCKET_ROW = pa.schema([
 class Directory:
     """The bucket for each value of a key's leading ``depth`` bits.
 
-    A bucket's number is a 1 followed by the bits that its keys share, so bucket ``b`` splits into ``2b`` and ``2b + 1``.
+    A bucket's number is a 1 followed by the bits that its keys share, so ``b`` splits into ``2b`` and ``2b + 1``.
     """
 
     def __init__(self, buckets: list[int]):
@@ -107,8 +107,8 @@ class _Entry:
 def _own_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chains: dict[int, list[_Entry]] = collections.defaultdict(list)
     for batch in batches:
-        columns = (batch[name].to_pylist() for name in ("bucket", "key", "text", "keep_id", "copies", "arrival", *IDENTITY))
-        for bucket, key, text, doc_id, copies, arrival, *identity in zip(*columns, strict=True):
+        columns = batch.select(["bucket", "key", "text", "keep_id", "copies", "arrival", *IDENTITY]).to_pydict()
+        for bucket, key, text, doc_id, copies, arrival, *identity in zip(*columns.values(), strict=True):
             precedence = () if arrival is None else (*identity, arrival)
             entry = next((entry for entry in chains[key] if entry.text == text), None)
             if entry is None:
@@ -128,7 +128,7 @@ def _arrivals(docs: DataFrame, key_bits: int) -> DataFrame:
     def merge_copies(rows: pa.RecordBatch) -> dict:
         texts = pc.dictionary_encode(pc.replace_substring_regex(rows["text"].cast(pa.binary()), WHITE_SPACE, " "))
         digests = [hashlib.sha256(text.as_buffer()).digest() for text in texts.dictionary]
-        keys = np.array([int.from_bytes(digest[:8], signed=True) for digest in digests]) >> (64 - key_bits) << (64 - key_bits)
+        keys = np.array([int.from_bytes(digest[:8], signed=True) for digest in digests]) & -(2 ** (64 - key_bits))
         order = np.lexsort((rows["variant"], rows["id_order"], texts.indices))
         which = texts.indices.to_numpy()[order]
         groups = run_offsets(which)
@@ -173,7 +173,8 @@ class HashIndex:
         return dict(listing["buckets"])
 
     def _read(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(from_arrow_schema(BUCKET_ROW)).parquet(*(f"{self.path}/{name}" for name in folders))
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(from_arrow_schema(BUCKET_ROW)).parquet(*paths)
 
     def _make_room(self, directory: Directory, texts: DataFrame) -> None:
         """Split buckets until each can hold its share of the texts, or has only one key."""
@@ -196,7 +197,8 @@ class HashIndex:
         with scratch_scope(keep_last=True):
             rows = checkpoint(_arrivals(docs, self.key_bits))
             arriving = rows.where("behind = 0").withColumnRenamed("doc_id", "keep_id").drop("behind", "digest")
-            touched = [folders.pop(row.bucket) for row in directory.locate(arriving).select("bucket").distinct().collect()]
+            reached = directory.locate(arriving).select("bucket").distinct()
+            touched = [folders.pop(row.bucket) for row in reached.collect()]
             stored = self._read(*filter(None, touched)).where("text IS NOT NULL")
             stored = stored.selectExpr("key", "text", "keep_id", "copies", "length(text) AS bytes")
             texts = arriving.unionByName(stored, allowMissingColumns=True)

@@ -49,8 +49,10 @@ def _position_of(key: Column) -> Column:
 
 def _numbered(keys: Column) -> Column:
     """Hash each of the sorted k-mers again, together with the number of equal ones before it."""
-    # Stepping back by halving strides finds the first of a run without walking along it.
+
     def earlier_equals(key: Column, index: Column) -> Column:
+        """Stepping back by halving strides finds the first of a run without walking along it."""
+
         def further_back(count: Column, bit: Column) -> Column:
             longer = count + F.call_function("shiftleft", F.lit(1), bit)
             return F.when(_hash_of(F.get(keys, index - longer)) == _hash_of(key), longer).otherwise(count)

@@ -37,7 +37,10 @@ TOKENS_PER_SET = 64
 # Scouts are sent for the tokens that are in at least so many prefixes.
 COMMON_TOKEN = 50
 
-LINKABLE = pa.struct([("digest", pa.binary()), ("tokens", pa.list_(pa.int64())), ("slack", pa.int32()), ("matches", pa.int32())])
+# What is known of a set that may have partners.
+LINKABLE = pa.struct(
+    {"digest": pa.binary(), "tokens": pa.list_(pa.int64()), "slack": pa.int32(), "matches": pa.int32()}
+)
 
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,7 +76,9 @@ def _described(docs: DataFrame, length: int, threshold: Fraction) -> DataFrame:
         known = {name: rows[name] for name in ("doc_id", *IDENTITY)} | {"size": sizes}
         return known | dict(zip(LINKABLE.names, pa.array(linkable, LINKABLE).flatten(), strict=True))
 
-    schema = "doc_id long, id_order long, variant long, size long, digest binary, tokens array<long>, slack int, matches int"
+    schema = (
+        "doc_id long, id_order long, variant long, size long, digest binary, tokens array<long>, slack int, matches int"
+    )
     return map_with_frequencies(docs, lambda texts: shingle_sets(texts, length)[0], describe, schema)
 
 
@@ -84,11 +89,11 @@ def _in_packs(rows: DataFrame) -> DataFrame:
     """
     linkable = rows.where("digest IS NOT NULL")
     summaries = linkable.groupBy("least_token", "digest", "weight").agg(
-        *named(leader=f"min(struct({', '.join(IDENTITY)}, doc_id))", row_count="count(*)")
+        *named(leader=f"min(struct({', '.join(IDENTITY)}, doc_id))")
     )
     order = ["least_token", "digest"]
     numbered = running(sorted_blocks(summaries, order), [], order, weight="sum").selectExpr(
-        "digest", "leader", "row_count", "running_weight AS set_id", f"running_weight DIV {PACK_TOKENS} AS pack"
+        "digest", "leader", "running_weight AS set_id", f"running_weight DIV {PACK_TOKENS} AS pack"
     )
     contents = linkable.select("digest", "size", "weight", "slack", "matches", "tokens").dropDuplicates(["digest"])
     return contents.join(numbered, "digest")
@@ -122,7 +127,8 @@ def _remaining_visits(entries: DataFrame, tokens: DataFrame, ranks: DataFrame) -
     by_token = ranked.groupBy("token").agg(*named(first_rank="min(rank)"))
     probes = lookup(ranked.where("level <= matches"), by_token, ["token"], "inner", tokens).where("first_rank < rank")
     hits = lookup(probes.withColumnRenamed("pack", "home"), by_pack, ["token"], "inner", tokens)
-    counted = hits.where("pack != home AND their_rank < rank AND their_level <= matches").groupBy("set_id", "pack", "matches")
+    useful = hits.where("pack != home AND their_rank < rank AND their_level <= matches")
+    counted = useful.groupBy("set_id", "pack", "matches")
     return counted.count().where("count >= matches").select("set_id", "pack")
 
 
@@ -157,7 +163,8 @@ def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
     if not visits.rows:
         return members
     further = connected_components(_links(sets.join(ranks, "set_id"), visits.frame, threshold))
-    merged = lookup(members, further.selectExpr("vertex AS component", "component AS final"), ["component"], "left", sizes)
+    finals = further.selectExpr("vertex AS component", "component AS final")
+    merged = lookup(members, finals, ["component"], key_counts=sizes)
     return checkpoint(merged.selectExpr("set_id", "coalesce(final, component) AS component"))
 
 
@@ -170,7 +177,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, threshold: float) -> Data
         extras = named(least_token="array_min(tokens)", weight=f"array_size(tokens) + {TOKENS_PER_SET}L")
         rows = checkpoint(_described(docs, shingle_words, exact).select("*", *extras))
         sets = checkpoint(_in_packs(rows))
-        members = checkpoint(sets.select("set_id", "digest", "leader", "row_count").join(_components(sets, exact), "set_id"))
+        members = checkpoint(sets.select("set_id", "digest", "leader").join(_components(sets, exact), "set_id"))
         leaders = members.groupBy("component").agg(*named(leader="min(leader)"))
         by_digest = lookup(members.drop("leader"), leaders, ["component"], "inner").select("digest", "leader")
         led = lookup(rows, by_digest, ["digest"])

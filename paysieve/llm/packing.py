@@ -92,7 +92,8 @@ def _exchanged(pair: pd.DataFrame, capacity: int) -> pd.DataFrame:
     if repacked["bin"].nunique() >= pooled["bin"][is_open].nunique():
         return pair
     dealt = repacked.assign(partition=partitions[repacked["bin"] % len(partitions)], bin=-1 - repacked["bin"])
-    return pd.concat(_certified(part, capacity) for _, part in pd.concat([pooled[~is_open], dealt]).groupby("partition"))
+    by_partition = pd.concat([pooled[~is_open], dealt]).groupby("partition")
+    return pd.concat(_certified(part, capacity) for _, part in by_partition)
 
 
 def _exchange(layout: DataFrame, capacity: int, turn: int) -> DataFrame:
@@ -122,7 +123,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_partition: int = PI
 
     partitions = max(1, math.ceil(stored.rows / pieces_per_partition))
     dealt = stored.frame.selectExpr("piece_id", "length", f"pmod(xxhash64(piece_id), {partitions}) AS partition")
-    packed = dealt.groupBy("partition").applyInPandas(lambda part: _certified(_packed(part, capacity), capacity), LAYOUT)
+    by_partition = dealt.groupBy("partition")
+    packed = by_partition.applyInPandas(lambda part: _certified(_packed(part, capacity), capacity), LAYOUT)
     figures = {"sequences": "count_if(offset = 0)", "gaps": "count_if(offset = 0 AND bin = 0 AND bins > lower_bound)"}
     layout, before = Checkpoint(packed, **figures), math.inf
     while layout.figures["gaps"] > 1 and layout.figures["sequences"] < before:

@@ -14,6 +14,7 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from paysieve.llm import pii_parsers as parsers
 from paysieve.llm.tasks import id_and_text, supply_library
@@ -86,11 +87,11 @@ class Scanner:
         return "".join([*parts, text[done:]])
 
 
-def _scanned(spark: SparkSession, method: Callable, sql_type: str, arrow_type: pa.DataType) -> Column:
+def _scanned(spark: SparkSession, method: Callable, arrow_type: pa.DataType) -> Column:
     """A method of the scanner, applied to each ``text`` that is not null."""
     supply_library(spark)
 
-    @F.arrow_udf(sql_type)
+    @F.arrow_udf(from_arrow_type(arrow_type))
     def scan(texts: pa.Array) -> pa.Array:
         scanner = Scanner()
         return pa.array((method(scanner, text.as_py()) if text.is_valid else None for text in texts), arrow_type)
@@ -104,10 +105,10 @@ def find_pii(docs: DataFrame) -> DataFrame:
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. Spans are ordered by start. Those of
     one kind never overlap, and the leftmost wins; those of different kinds may.
     """
-    spans = _scanned(docs.sparkSession, Scanner.spans, "array<struct<kind:string,start:int,end:int>>", pa.list_(SPAN_TYPE))
+    spans = _scanned(docs.sparkSession, Scanner.spans, pa.list_(SPAN_TYPE))
     return id_and_text(docs).select("doc_id", spans.alias("spans"))
 
 
 def redact_pii(docs: DataFrame) -> DataFrame:
     """The same rows and columns, with marks such as ``[EMAIL]`` in place of personal data. A null text stays null."""
-    return docs.withColumn("text", _scanned(docs.sparkSession, Scanner.redacted, "string", pa.string()))
+    return docs.withColumn("text", _scanned(docs.sparkSession, Scanner.redacted, pa.string()))

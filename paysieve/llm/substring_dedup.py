@@ -54,7 +54,8 @@ def _stretches(docs: DataFrame, window: int) -> DataFrame:
         hashes, starts = words.hashes(), gram_starts(words.offsets, window)
         starts = starts[frequencies(gram_hashes(hashes, window)[starts]) > 1]
         short_grams = gram_hashes(hashes, anchor_words)
-        anchors = functools.reduce(np.minimum, (short_grams[starts + step] for step in range(window - anchor_words + 1)))
+        inside = (short_grams[starts + step] for step in range(window - anchor_words + 1))
+        anchors = functools.reduce(np.minimum, inside)
         owners = np.searchsorted(words.offsets, starts, "right") - 1
         runs = run_offsets(starts - np.arange(len(starts)), anchors, owners)
         firsts = runs[:-1]
@@ -76,7 +77,8 @@ def _uncrowded(stretches: DataFrame, window: int) -> DataFrame:
         "*", "split(text, ' ') AS words", "explode(sequence(0, int(windows) - 1)) AS step"
     )
     text = f"array_join(slice(words, step + 1, {window}), ' ')"
-    singles = spread.select(*IDENTITY, *named(start="start + step", windows="1L", anchor=f"xxhash64({text})", text=text))
+    single = named(start="start + step", windows="1L", anchor=f"xxhash64({text})", text=text)
+    singles = spread.select(*IDENTITY, *single)
     return stretches.join(crowded, "anchor", "anti").unionByName(singles)
 
 
@@ -174,7 +176,8 @@ def remove_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
         stays = ~_covered(repeats, window, len(words.spellings))
         kept = Words(words.spellings.filter(stays), offsets_of(stays)[words.offsets])
         n_words = np.diff(words.offsets)
-        return {"doc_id": rows["doc_id"], "n_words": n_words, "n_removed": n_words - np.diff(kept.offsets), "text": kept.texts()}
+        n_removed = n_words - np.diff(kept.offsets)
+        return {"doc_id": rows["doc_id"], "n_words": n_words, "n_removed": n_removed, "text": kept.texts()}
 
     marked = identified(docs).join(marks, [*IDENTITY], "left")
     return map_slices(marked, cut_out, "doc_id long, n_words long, n_removed long, text string")

@@ -163,7 +163,8 @@ def write_token_files(
     ordered = id_and_text(docs).repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
     with scratch_scope():
         # Stored places fix the order for good, however the table is split when it is read again.
-        tokens = checkpoint(tokenize(ordered, tokenizer_path, end_id).withColumn("place", F.monotonically_increasing_id()))
+        placed = tokenize(ordered, tokenizer_path, end_id).withColumn("place", F.monotonically_increasing_id())
+        tokens = checkpoint(placed)
         id_of_rank = _ranking(tokens)
         files.create_file(spark, f"{path}/ranking.bin", id_of_rank.tobytes())
         files.make_folder(spark, f"{path}/shards")
@@ -198,7 +199,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 yield from documents_of(*(field.as_py() for field in fields))
 
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/manifest")
-    contents = spark.read.format("binaryFile").load(f"{path}/shards").selectExpr("_metadata.file_name AS shard", "content")
+    shards = spark.read.format("binaryFile").load(f"{path}/shards")
+    contents = shards.selectExpr("_metadata.file_name AS shard", "content")
     if missing := manifest.join(contents, "shard", "anti").first():
         raise FileNotFoundError(f"{path}/shards/{missing.shard}")
     listed = contents.join(manifest, "shard").select("shard", "start", "n_docs", "content")

@@ -164,7 +164,8 @@ def learn_url_model(labelled: DataFrame, order: int = 5, min_count: int = 2, max
     examples = examples.selectExpr("url", f"verdict = '{BLOCK}' AS blocked")
     held_out = F.expr(f"pmod(xxhash64(url), {CALIBRATION_ONE_IN}) = 0")
 
-    counts = map_slices(examples.where(~held_out), count, "gram long, seen long, rejected long", "url", URL_BYTES_AT_ONCE)
+    training = examples.where(~held_out)
+    counts = map_slices(training, count, "gram long, seen long, rejected long", "url", URL_BYTES_AT_ONCE)
     totals = counts.groupBy("gram").agg(*named(seen="sum(seen)", rejected="sum(rejected)"))
     kept = totals.where(F.col("seen") >= min_count).orderBy(F.desc("seen"), "gram").limit(max_grams)
     grams, seen, rejected = (column.to_numpy() for column in kept.toArrow().sort_by("gram").columns)
@@ -180,7 +181,7 @@ def learn_url_model(labelled: DataFrame, order: int = 5, min_count: int = 2, max
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """``page_id``, ``url``, ``host`` and ``path`` of each row, with the ``rule`` that fits and its ``verdict``, or nulls.
+    """Each row's ``page_id``, ``url``, ``host`` and ``path``, with the fitting ``rule`` and its ``verdict``, or nulls.
 
     The host follows the first ``://`` and has A to Z lowered. A URL that is null or has no ``://`` has an empty host
     and path. The longest rule wins; of equally long ones, the first.

@@ -34,7 +34,8 @@ def test_odd_rows(odd_docs, no_docs):
     expected = by_brute_force(ODD_ROWS)
     assert bag(find_duplicates(odd_docs)) == expected
     kept = bag(drop_duplicates(odd_docs))
-    assert kept <= bag(odd_docs) and bag(row[:1] for row in kept.elements()) == bag(row[:1] for row in expected if row[3])
+    assert kept <= bag(odd_docs)
+    assert bag(row[:1] for row in kept.elements()) == bag(row[:1] for row in expected if row[3])
     assert find_duplicates(no_docs).collect() == []
 
 
@@ -56,7 +57,8 @@ def test_later_inserts_meet_the_stored_texts_and_split_only_the_buckets_they_ove
     after = index.buckets()
     assert len(after) > len(before) >= 4 and len(before.items() - after.items()) <= 2
 
-    entries = [spark.read.parquet(f"{tmp_path}/{folder}").dropna(subset="text").collect() for folder in after.values() if folder]
+    buckets = (spark.read.parquet(f"{tmp_path}/{folder}") for folder in after.values() if folder)
+    entries = [bucket.dropna(subset="text").collect() for bucket in buckets]
     assert sum(map(len, entries)) == 61
     assert all(sum(len(entry.text) + exact_dedup.ENTRY_BYTES for entry in bucket) <= 8000 for bucket in entries)
 

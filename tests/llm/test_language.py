@@ -58,7 +58,8 @@ def test_equally_near_languages_go_by_the_alphabet(spark):
 
 
 def test_only_texts_in_a_known_language_are_kept(spark, profiles):
-    docs = documents_frame(spark, [(1, SAMPLES["de"]), (2, "κανείς δεν ξέρει αυτή τη γλώσσα"), (3, "#$% 12"), (4, None)])
+    rows = [(1, SAMPLES["de"]), (2, "κανείς δεν ξέρει αυτή τη γλώσσα"), (3, "#$% 12"), (4, None)]
+    docs = documents_frame(spark, rows)
     assert bag(keep_known_languages(docs, profiles)) == bag(docs.where("doc_id = 1"))
 
 

@@ -21,7 +21,8 @@ def test_the_decisions_of_every_stage_reach_the_sequences(spark, tmp_path):
     rows = [(10, story), (11, story.replace(" ", "\n")), (12, f"{story} w1"), (13, "#$% 42"), (14, f"{other} a@b.org")]
     documents_frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     library = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER))
-    expected = [(doc_id, id_bytes([*library.encode(text).ids, 1]), 0) for doc_id, text in [(10, story), (14, f"{other} [EMAIL]")]]
+    kept = {10: story, 14: f"{other} [EMAIL]"}
+    expected = [(doc_id, id_bytes([*library.encode(text).ids, 1]), 0) for doc_id, text in kept.items()]
     assert bag(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "ids", "sequence_id")) == bag(expected)
 
 
