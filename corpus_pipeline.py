@@ -31,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put marks in place of personal data and count the characters anew. Every row stays, and a null text stays null."""
+    """Put marks in place of personal data and count the characters anew. All rows stay, and null texts stay null."""
     return pii.redact_pii(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
