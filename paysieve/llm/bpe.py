@@ -11,6 +11,7 @@ import math
 import re
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -165,6 +166,13 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return map_slices(id_and_text(docs), encode_slice, "doc_id long, ids binary")
 
 
+def _decoded(encoder: Encoder, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), encoder.spellings.take(ids))
+    if decoder := encoder.tokenizer.decoder:
+        return pa.array((decoder.decode(row.as_py()) for row in tokens), pa.string())
+    return pc.binary_join(tokens, " ")
+
+
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add the ``text`` that the binary column ``ids`` stands for, special tokens included. Null ids count as none.
 
@@ -175,15 +183,18 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     kept = encoded.drop("text")
 
     def decode_batches(batches: Batches) -> Batches:
-        tokenizer = encoder().tokenizer
-        spellings = pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size())), pa.string())
         for rows in slices(batches, "ids"):
-            ids, offsets = unpack(rows["ids"].fill_null(b""), ID_TYPE)
-            tokens = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spellings.take(ids))
-            if tokenizer.decoder:
-                texts = pa.array(map(tokenizer.decoder.decode, tokens.to_pylist()), pa.string())
-            else:
-                texts = pc.binary_join(tokens, " ")
-            yield rows.append_column("text", texts)
+            yield rows.append_column("text", _decoded(encoder(), *unpack(rows["ids"].fill_null(b""), ID_TYPE)))
 
     return map_batches(kept, decode_batches, StructType([*kept.schema, StructField("text", StringType())]))
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker for each task instead of two."""
+    encoder = shared_encoder(docs.sparkSession, tokenizer_path, TrieEncoder)
+
+    def there_and_back(rows: pa.RecordBatch) -> dict:
+        encoded = encoder().encode(rows["text"])
+        return {"doc_id": rows["doc_id"], "ids": pack(*encoded), "text": _decoded(encoder(), *encoded)}
+
+    return map_slices(id_and_text(docs), there_and_back, "doc_id long, ids binary, text string")

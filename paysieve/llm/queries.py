@@ -46,7 +46,7 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    return bpe.decode(bpe.encode(documents(spark, data_dir), tokenizer), tokenizer).selectExpr(
+    return bpe.round_trip(documents(spark, data_dir), tokenizer).selectExpr(
         "doc_id",
         f"length(ids) DIV {ID_TYPE.itemsize} AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",

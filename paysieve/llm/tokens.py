@@ -4,6 +4,7 @@ Texts are cut into *chunks*, at places where no token can reach across. A worker
 it has met, so that a document is mostly a matter of copying ids.
 """
 
+import functools
 import itertools
 import json
 import os
@@ -88,6 +89,11 @@ class Encoder:
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
+    @functools.cached_property
+    def spellings(self) -> pa.Array:
+        """The token of each id, as it is written in the vocabulary."""
+        return pa.array(map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size())), pa.string())
+
     def encode_chunks(self, chunks: Sequence[str]) -> list[list[int]]:
         """The ids of chunks that have not been met before."""
         return [

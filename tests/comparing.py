@@ -17,6 +17,7 @@ TABLES = (
     "fx_rates",
     "rule_settings",
     "alert_verdicts",
+    "documents",
 )
 STATEMENTS = catalog.sql_files()
 
