@@ -2,7 +2,8 @@
 
 They take a DataFrame of documents with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise, a
 null text counts as empty, every input row gives one result row even if it repeats another or has no ``doc_id``,
-further columns are ignored whatever they are called, and an empty table gives an empty result.
+further columns are ignored whatever they are called, and an empty table gives an empty result. Bytes that are not
+valid UTF-8 count as U+FFFD.
 
 The rest of the library does not depend on this package.
 """

@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from paysieve.functions.columns import named
 from paysieve.llm.arrays import row_numbers, run_offsets
 from paysieve.llm.identity import IDENTITY, identified, keep_documents
-from paysieve.llm.tasks import map_slices
+from paysieve.llm.tasks import dealt_in_turn, map_slices
 from paysieve.session import changed_setting
 from paysieve.sources import files
 from paysieve.sources.scratch import FREE_SHUFFLE_FILES, checkpoint, scratch_folder, scratch_scope
@@ -204,7 +204,8 @@ class HashIndex:
             texts = arriving.unionByName(stored, allowMissingColumns=True)
 
             self._make_room(directory, texts)
-            owned = directory.locate(texts).groupBy("bucket").applyInArrow(_own_bucket, from_arrow_schema(BUCKET_ROW))
+            owners = dealt_in_turn(directory.locate(texts), "bucket", len(directory.slots))
+            owned = owners.applyInArrow(_own_bucket, from_arrow_schema(BUCKET_ROW))
             with changed_setting(self.spark, FREE_SHUFFLE_FILES, "true"):
                 owned.write.parquet(f"{self.path}/{target}", partitionBy="bucket", compression="zstd")
             verdicts = self._read(target).selectExpr("arrival", "keep_id", "copies AS group_size", "stays")

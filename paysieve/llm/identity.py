@@ -7,11 +7,11 @@ that agree in both id and text are the same document.
 from pyspark.sql import DataFrame
 
 from paysieve.functions.columns import named
-from paysieve.llm.tasks import id_and_text
+from paysieve.llm.tasks import VALID_TEXT, id_and_text
 
 IDENTITY = {
     "id_order": f"coalesce(CAST(doc_id AS BIGINT), {2**63 - 1})",
-    "variant": "xxhash64(coalesce(CAST(text AS STRING), ''))",
+    "variant": f"xxhash64(coalesce({VALID_TEXT}, ''))",
 }
 
 

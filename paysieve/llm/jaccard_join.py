@@ -1,4 +1,4 @@
-"""Groups of near duplicates, by an exact Jaccard join of word shingles with adaptive multi-match prefixes.
+"""Near duplicates, by an exact Jaccard join of word shingles with adaptive multi-match prefixes.
 
 1. Shingles are counted over all documents. A document with too many of its own can have no partner and is done.
    Documents with equal sets continue as one.
@@ -8,6 +8,8 @@
    all of every large group of near copies.
 4. Then every set visits each pack in which its prefix has enough matches *outside its own component*. That finds all
    remaining connections, yet the members of a group are never paired with each other.
+
+Where the links themselves are wanted, there are no scouts, and each set stays a component of its own.
 """
 
 import itertools
@@ -17,14 +19,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from paysieve.functions.columns import named
 from paysieve.llm.arrays import offsets_of, row_numbers, run_offsets
 from paysieve.llm.identity import IDENTITY, keep_documents
-from paysieve.llm.prefixes import MAX_MATCHES, cheapest_matches, connect_visitors, least_overlap
+from paysieve.llm.prefixes import MAX_MATCHES, cheapest_matches, connect_visitors, least_overlap, pair_visitors
+from paysieve.llm.tasks import Batches
 from paysieve.llm.word_grams import Frequencies, Words, gram_hashes, gram_starts, map_with_frequencies
-from paysieve.scaling.graphs import connected_components
+from paysieve.scaling.graphs import connected_components, with_both_ends
 from paysieve.scaling.joins import lookup
 from paysieve.scaling.ordering import running, sorted_blocks
 from paysieve.sources.scratch import Checkpoint, checkpoint, scratch_scope
@@ -42,6 +45,8 @@ LINKABLE = pa.struct(
     {"digest": pa.binary(), "tokens": pa.list_(pa.int64()), "slack": pa.int32(), "matches": pa.int32()}
 )
 
+IS_LEADER = " AND ".join(f"{name} = leader.{name}" for name in IDENTITY)
+
 
 def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text, as ascending hashes, and their offsets."""
@@ -132,9 +137,9 @@ def _remaining_visits(entries: DataFrame, tokens: DataFrame, ranks: DataFrame) -
     return counted.count().where("count >= matches").select("set_id", "pack")
 
 
-def _links(sets: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame:
-    """Edges between the components that the visits connect. A pack with many visitors receives them in ``shifts``."""
-    columns = ["rank", "size", "slack", "matches", "tokens"]
+def _visited_packs(sets: DataFrame, visits: DataFrame) -> GroupedData:
+    """Each pack together with its visitors. A pack with many receives them in several ``shifts``."""
+    columns = ["set_id", "rank", "size", "slack", "matches", "tokens"]
     demand = visits.join(sets.select("set_id", "weight"), "set_id").groupBy("pack")
     demand = checkpoint(demand.agg(*named(shifts=f"ceil(sum(weight) / {VISITOR_TOKENS})", row_count="count(*)")))
     scheduled = lookup(visits, demand.drop("row_count"), ["pack"], "inner", demand)
@@ -144,15 +149,23 @@ def _links(sets: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame
     hosts = sets.join(demand, "pack").selectExpr(
         "pack", "explode(sequence(0, shifts - 1)) AS shift", "false AS visitor", *columns
     )
-    tasks = hosts.union(visitors).groupBy("pack", "shift")
-    return tasks.applyInArrow(lambda task: connect_visitors(task, threshold), "src long, dst long")
+    return hosts.union(visitors).groupBy("pack", "shift")
+
+
+def _links(sets: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame:
+    """Edges between the components that the visits connect."""
+    packs = _visited_packs(sets, visits)
+    return packs.applyInArrow(lambda pack: connect_visitors(pack, threshold), "src long, dst long")
+
+
+def _each_alone(sets: DataFrame) -> DataFrame:
+    return sets.selectExpr("*", "struct(0L AS precedence, set_id AS component) AS rank")
 
 
 def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``component`` of each set."""
     entries, tokens = _crossing_entries(sets)
-    alone = sets.selectExpr("*", "struct(0L AS precedence, set_id AS component) AS rank")
-    first = connected_components(_links(alone, checkpoint(_first_visits(sets, entries)), threshold))
+    first = connected_components(_links(_each_alone(sets), checkpoint(_first_visits(sets, entries)), threshold))
     members = sets.select("set_id").join(first.withColumnRenamed("vertex", "set_id"), "set_id", "left")
     members = checkpoint(members.selectExpr("set_id", "coalesce(component, set_id) AS component"))
 
@@ -168,15 +181,35 @@ def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return checkpoint(merged.selectExpr("set_id", "coalesce(final, component) AS component"))
 
 
-def _with_leaders(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
-    """Each row with the identity and id of its component's first document, as ``leader``."""
+def _all_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """An edge for every two similar sets, with their ``similarity``."""
+
+    def pair(pack: Batches) -> Batches:
+        yield from pair_visitors(pa.Table.from_batches(pack), threshold)
+
+    alone = _each_alone(sets)
+    elsewhere = _remaining_visits(*_crossing_entries(sets), alone.select("set_id", "rank"))
+    packs = _visited_packs(alone, checkpoint(sets.select("set_id", "pack").union(elsewhere)))
+    return checkpoint(packs.applyInArrow(pair, "src long, dst long, similarity double"))
+
+
+def _rows_and_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1")
-    exact = Fraction(threshold).limit_denominator(10**6)
+    extras = named(least_token="array_min(tokens)", weight=f"array_size(tokens) + {TOKENS_PER_SET}L")
+    rows = checkpoint(_described(docs, shingle_words, threshold).select("*", *extras))
+    return rows, checkpoint(_in_packs(rows))
+
+
+def _exactly(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _with_leaders(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """Each row with the identity and id of its component's first document, as ``leader``."""
+    exact = _exactly(threshold)
     with scratch_scope(keep_last=True):
-        extras = named(least_token="array_min(tokens)", weight=f"array_size(tokens) + {TOKENS_PER_SET}L")
-        rows = checkpoint(_described(docs, shingle_words, exact).select("*", *extras))
-        sets = checkpoint(_in_packs(rows))
+        rows, sets = _rows_and_sets(docs, shingle_words, exact)
         members = checkpoint(sets.select("set_id", "digest", "leader").join(_components(sets, exact), "set_id"))
         leaders = members.groupBy("component").agg(*named(leader="min(leader)"))
         by_digest = lookup(members.drop("leader"), leaders, ["component"], "inner").select("digest", "leader")
@@ -200,5 +233,24 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, threshold
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The first row of each of the :func:`near_duplicate_components`, unchanged and with all its columns."""
-    leading = " AND ".join(f"{name} = leader.{name}" for name in IDENTITY)
-    return keep_documents(docs, _with_leaders(docs, shingle_words, threshold).where(leading))
+    return keep_documents(docs, _with_leaders(docs, shingle_words, threshold).where(IS_LEADER))
+
+
+def similar_pairs(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The links behind the :func:`near_duplicate_components`, as ``doc_id``, ``earlier_id`` and ``similarity``.
+
+    Of documents with equal sets, the first stands for all, and each of the others has just its link to that one. No
+    link between different sets is left out, so a group of near copies gives the square of its size. A row is not
+    paired with a repeat of itself.
+    """
+    exact = _exactly(threshold)
+    with scratch_scope(keep_last=True):
+        rows, sets = _rows_and_sets(docs, shingle_words, exact)
+        copies = lookup(rows, sets.select("digest", "leader"), ["digest"], "inner").where(f"NOT ({IS_LEADER})")
+        links = with_both_ends(_all_links(sets, exact), sets.selectExpr("set_id AS vertex", "leader"), "leader")
+        pairs = links.selectExpr(
+            "greatest(src_leader, dst_leader).doc_id AS doc_id",
+            "least(src_leader, dst_leader).doc_id AS earlier_id",
+            "similarity",
+        )
+        return checkpoint(pairs.union(copies.selectExpr("doc_id", "leader.doc_id", "1D")))

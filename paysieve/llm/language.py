@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named
 from paysieve.llm.arrays import offsets_of, row_numbers
-from paysieve.llm.tasks import Batches, map_batches, slices, supply_library
+from paysieve.llm.tasks import VALID_TEXT, Batches, map_batches, slices, supply_library
 
 UNDETERMINED = "und"
 
@@ -141,7 +141,7 @@ def learn_profiles(labelled: DataFrame, dimensions: int = 2048) -> Profiles:
             sums = _bundled(counts.assign(owner=owner), len(languages), dimensions)
             yield pa.record_batch({"lang": list(languages), "vector": list(sums)})
 
-    texts = labelled.selectExpr("CAST(lang AS STRING) AS lang", "CAST(text AS STRING) AS text").dropna()
+    texts = labelled.selectExpr("CAST(lang AS STRING) AS lang", f"{VALID_TEXT} AS text").dropna()
     counts = map_batches(texts, _count_by_language, "lang string, gram long, count long")
     totals = counts.groupBy("lang", "gram").agg(*named(count="sum(count)"))
     parts = map_batches(totals, bundle, "lang string, vector array<double>")
@@ -169,7 +169,7 @@ def _guess(docs: DataFrame, profiles: Profiles) -> Column:
     def guess(texts: pa.Array) -> pa.Array:
         return pa.array(_guesses(texts, profiles), pa.struct([("lang_pred", pa.string()), ("score", pa.float64())]))
 
-    return guess(F.expr("coalesce(CAST(text AS STRING), '')"))
+    return guess(F.expr(f"coalesce({VALID_TEXT}, '')"))
 
 
 def identify_language(docs: DataFrame, profiles: Profiles) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from paysieve.llm import pii_parsers as parsers
-from paysieve.llm.tasks import id_and_text, supply_library
+from paysieve.llm.tasks import VALID_TEXT, id_and_text, supply_library
 
 
 class Detector(NamedTuple):
@@ -40,6 +40,8 @@ DETECTORS = (
     Detector("ip", _spellings(string.digits, ".", string.digits), parsers.ipv4),
     Detector("card", _spellings(string.digits, ["", " ", "-"], string.digits), parsers.card),
     Detector("phone", _spellings("+", string.digits), parsers.phone),
+    Detector("listed_card", _spellings(string.digits, string.digits), parsers.listed_card),
+    Detector("listed_phone", _spellings("+", string.digits), parsers.listed_phone),
     Detector("spelled_email", ["[at]", "(at)"], parsers.spelled_email),
     Detector("ipv6", _spellings(HEX_OR_COLON, ":", HEX_OR_COLON), parsers.ipv6),
     Detector("local_phone", ["tel:", "sms:", "phone:", "fax:", "mobile:"], parsers.local_phone),
@@ -54,13 +56,14 @@ SPAN_TYPE = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.
 
 
 class Scanner:
-    """The automaton of all anchors."""
+    """The automaton of all anchors, each with its length and the detectors that it calls on."""
 
     def __init__(self):
         self._automaton = ahocorasick.Automaton()
         for number, detector in enumerate(DETECTORS):
             for anchor in detector.anchors:
-                self._automaton.add_word(anchor, (number, len(anchor)))
+                _, others = self._automaton.get(anchor, (0, ()))
+                self._automaton.add_word(anchor, (len(anchor), (*others, number)))
         self._automaton.make_automaton()
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
@@ -69,12 +72,13 @@ class Scanner:
         lowered = text.encode().lower().decode()
         floors = [0] * len(DETECTORS)
         found = []
-        for last, (number, length) in self._automaton.iter(lowered):
-            start = last + 1 - length
-            if start >= floors[number] and (reading := DETECTORS[number].parse(text, start, last + 1, floors[number])):
-                floors[number] = reading.end
-                if reading.valid:
-                    found.append((reading.start, number, reading.end))
+        for last, (length, numbers) in self._automaton.iter(lowered):
+            start, end = last + 1 - length, last + 1
+            for number in numbers:
+                if start >= floors[number] and (reading := DETECTORS[number].parse(text, start, end, floors[number])):
+                    floors[number] = reading.end
+                    if reading.valid:
+                        found.append((reading.start, number, reading.end))
         return [(DETECTORS[number].kind, start, end) for start, number, end in sorted(found)]
 
     def redacted(self, text: str) -> str:
@@ -96,7 +100,7 @@ def _scanned(spark: SparkSession, method: Callable, arrow_type: pa.DataType) ->
         scanner = Scanner()
         return pa.array((method(scanner, text.as_py()) if text.is_valid else None for text in texts), arrow_type)
 
-    return scan(F.col("text").cast("string"))
+    return scan(F.expr(VALID_TEXT))
 
 
 def find_pii(docs: DataFrame) -> DataFrame:

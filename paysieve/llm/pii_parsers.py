@@ -54,9 +54,11 @@ def _digits(text: str) -> list[int]:
     return [int(character) for character in text if character in DIGITS]
 
 
-def _passes_luhn(digits: list[int]) -> bool:
+def _is_card_number(text: str) -> bool:
+    """Whether there are 14 to 19 digits that pass the Luhn check."""
+    digits = _digits(text)
     doubled = (sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
-    return (sum(digits[::-2]) + sum(doubled)) % 10 == 0
+    return 14 <= len(digits) <= 19 and (sum(digits[::-2]) + sum(doubled)) % 10 == 0
 
 
 def _starts_word(text: str, place: int) -> bool:
@@ -101,10 +103,17 @@ def ipv6(text: str, start: int, end: int, floor: int) -> Reading:
 
 
 def card(text: str, start: int, end: int, floor: int) -> Reading:
-    """Digits with single spaces or hyphens between them; valid if 14 to 19 of them pass the Luhn check."""
+    """Digits with single spaces or hyphens between them; valid if all together are a card number."""
     last = _groups(text, start, DIGITS, " -")[-1]
-    digits = _digits(text[start:last])
-    return Reading(start, last, 14 <= len(digits) <= 19 and _passes_luhn(digits))
+    return Reading(start, last, _is_card_number(text[start:last]))
+
+
+def listed_card(text: str, start: int, end: int, floor: int) -> Reading:
+    """A card number in one piece, which :func:`card` overlooks because another number stands right beside it."""
+    last = _forward(text, start, DIGITS)
+    outwards = text[max(start - 2, 0) : start][::-1], text[last : last + 2]
+    has_neighbour = any(side.startswith((" ", "-")) and side[1:] in DIGITS for side in outwards)
+    return Reading(start, last, has_neighbour and _is_card_number(text[start:last]))
 
 
 def _dialled(text: str, place: int) -> int:
@@ -117,6 +126,14 @@ def phone(text: str, start: int, end: int, floor: int) -> Reading | None:
     return Reading(start, last, 10 <= len(_digits(text[start:last])) <= 15) if last >= end + 2 else None
 
 
+def listed_phone(text: str, start: int, end: int, floor: int) -> Reading | None:
+    """A number up to a space, which :func:`phone` overlooks because further digits make it too long."""
+    last = _dialled(text, end)
+    digits = [place for place in range(start, last) if text[place] in DIGITS]
+    ends = [place + 1 for place in digits[9:15] if text.startswith(" ", place + 1)]
+    return Reading(start, ends[-1], not _is_card_number(text[start:last])) if ends and len(digits) > 15 else None
+
+
 def local_phone(text: str, start: int, end: int, floor: int) -> Reading:
     """A number of 7 to 15 digits, without a country's prefix, after a cue such as ``tel:``."""
     first = _forward(text, end, AFTER_CUE)

@@ -7,6 +7,7 @@ A longer prefix thus costs more lookups but lets fewer candidates through, and e
 Tokens that no other set has cannot match, so a set is stored as its ``size`` and its shared ``tokens`` alone.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -72,12 +73,25 @@ class _Pack:
         others = np.flatnonzero(np.bincount(self._owners[entries[self._levels[entries] <= matches]]) >= matches)
         return others[self._enough(np.minimum(self._shared[row], self._shared[others]), row, others)]
 
-    def verified(self, row: int, others: np.ndarray) -> np.ndarray:
-        """Those of the other sets that are similar to this one."""
+    def verified(self, row: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the other sets that are similar to this one, and how similar."""
         self._marked[self._tokens(row)] = 1
         in_both = self._marked[self._codes[ranges(self._first[others], self._shared[others])]]
         self._marked[self._tokens(row)] = 0
-        return others[self._enough(np.add.reduceat(in_both, offsets_of(self._shared[others])[:-1]), row, others)]
+        overlaps = np.add.reduceat(in_both, offsets_of(self._shared[others])[:-1])
+        linked = self._enough(overlaps, row, others)
+        return others[linked], (overlaps / (self._size[row] + self._size[others] - overlaps))[linked]
+
+
+def pair_visitors(sets: pa.Table, threshold: Fraction) -> Iterator[pa.RecordBatch]:
+    """Every link from a ``visitor`` to one of the other sets with a smaller ``set_id``, and its ``similarity``."""
+    pack, ids = _Pack(sets, threshold), sets["set_id"].to_numpy()
+    for row in np.flatnonzero(sets["visitor"].to_numpy()):
+        candidates = pack.candidates(row)
+        partners, similarity = pack.verified(row, candidates[ids[candidates] < ids[row]])
+        if len(partners):
+            ends = {"src": np.full(len(partners), ids[row]), "dst": ids[partners]}
+            yield pa.record_batch(ends | {"similarity": similarity})
 
 
 def connect_visitors(sets: pa.Table, threshold: Fraction) -> pa.Table:
@@ -95,7 +109,7 @@ def connect_visitors(sets: pa.Table, threshold: Fraction) -> pa.Table:
         waiting, at_once = pack.candidates(row), 1
         waiting = waiting[rank[waiting] < rank[row]]
         while len(waiting := waiting[merged_into[rank[waiting]] != merged_into[rank[row]]]):
-            partners = pack.verified(row, waiting[:at_once])
+            partners, _ = pack.verified(row, waiting[:at_once])
             if len(partners):
                 joined = merged_into[rank[np.append(partners, row)]]
                 merged_into[np.isin(merged_into, joined)] = joined.min()

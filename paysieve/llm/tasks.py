@@ -1,6 +1,7 @@
 """Running this package's Python code inside Spark tasks, on pieces of bounded size."""
 
 import io
+import math
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -10,8 +11,9 @@ from importlib.resources.abc import Traversable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
+from paysieve.session import shuffle_partitions
 from paysieve.sources import files
 from paysieve.sources.scratch import scratch_path
 
@@ -20,6 +22,9 @@ Batches = Iterator[pa.RecordBatch]
 # Array code needs some tens of bytes for each byte of text, so tasks work on this much text at a time.
 SLICE_BYTES = 2 * 2**20
 
+# Spark lets a string hold any bytes, but Python does not.
+VALID_TEXT = "make_valid_utf8(CAST(text AS STRING))"
+
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
@@ -48,7 +53,18 @@ def supply_library(spark: SparkSession) -> None:
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The two columns that the operators work on, with a null text made empty."""
-    return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(CAST(text AS STRING), '') AS text")
+    return docs.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"coalesce({VALID_TEXT}, '') AS text")
+
+
+def even_parts(spark: SparkSession, needed: int) -> int:
+    """A number of parts, at least the ``needed``, of which :func:`dealt_in_turn` gives every task as many."""
+    tasks = min(needed, shuffle_partitions(spark))
+    return tasks * math.ceil(needed / tasks)
+
+
+def dealt_in_turn(rows: DataFrame, part: str, parts: int) -> GroupedData:
+    """Group by the int column that numbers the ``parts``. Dealt by hash, some tasks would get thrice their share."""
+    return rows.repartitionById(min(parts, shuffle_partitions(rows.sparkSession)), part).groupBy(part)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Batches:

@@ -27,8 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.llm.arrays import offsets_of, pack, run_offsets, unpack
-from paysieve.llm.tasks import Batches, id_and_text, map_batches, slices
+from paysieve.llm.identity import IDENTITY, identified
+from paysieve.llm.tasks import Batches, map_batches, slices
 from paysieve.llm.tokens import ID_TYPE, tokenize
+from paysieve.scaling.ordering import running, sorted_blocks
+from paysieve.session import shuffle_partitions
 from paysieve.sources import files
 from paysieve.sources.scratch import checkpoint, scratch_scope
 
@@ -103,6 +106,10 @@ def _ranking(tokens: DataFrame) -> np.ndarray:
     return np.array([token for token, _ in sorted(uses, key=lambda row: (-row[1], row[0]))], ID_TYPE)
 
 
+def _located(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://"))
+
+
 class _Shard:
     """The frames of documents with consecutive places, gathered until they are saved as one file."""
 
@@ -120,7 +127,7 @@ class _Shard:
 
     def save(self, folder_uri: str) -> pa.RecordBatch:
         """Let the file appear whole, and return its line of the manifest. A rerun task writes the same bytes again."""
-        system, folder = FileSystem.from_uri(folder_uri.replace("s3a://", "s3://"))
+        system, folder = _located(folder_uri)
         draft = f"{folder}/_{uuid.uuid4().hex}"
         with system.open_output_stream(draft) as stream:
             stream.write(self.content)
@@ -154,13 +161,12 @@ def write_token_files(
     """Encode every whole text, append ``end_id``, and write the ids to the new folder ``path``, which executors share.
 
     Every input row is one document. A null or empty text has the end id alone. Rows without a ``doc_id`` come last,
-    and rows that share one are ordered by text. An empty table gives a corpus without shards.
+    and rows that share one are ordered by a hash. An empty table gives a corpus without shards.
     """
     spark = docs.sparkSession
     if files.list_names(spark, path):
         raise FileExistsError(path)
-    by_id = F.asc_nulls_last("doc_id")
-    ordered = id_and_text(docs).repartitionByRange(by_id).sortWithinPartitions(by_id, "text")
+    ordered = identified(docs).repartitionByRange(*IDENTITY).sortWithinPartitions(*IDENTITY)
     with scratch_scope():
         # Stored places fix the order for good, however the table is split when it is read again.
         placed = tokenize(ordered, tokenizer_path, end_id).withColumn("place", F.monotonically_increasing_id())
@@ -169,18 +175,23 @@ def write_token_files(
         files.create_file(spark, f"{path}/ranking.bin", id_of_rank.tobytes())
         files.make_folder(spark, f"{path}/shards")
         shards = _write_shards(tokens, files.full_uri(spark, f"{path}/shards"), id_of_rank, shard_bytes)
-        start = "sum(n_tokens) OVER (ORDER BY shard) - n_tokens AS start"
-        shards.selectExpr("shard", start, "n_docs", "n_tokens").write.parquet(f"{path}/manifest")
+        counted = running(sorted_blocks(checkpoint(shards), ["shard"]), [], ["shard"], n_tokens="sum")
+        manifest = counted.selectExpr("shard", "running_n_tokens - n_tokens AS start", "n_docs", "n_tokens")
+        manifest.write.parquet(f"{path}/manifest")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Each document of a corpus: ``doc_id``, the number of ids before it as ``start``, ``n_tokens`` and binary ``ids``.
 
-    A shard that is missing, cut short or damaged fails the job.
+    Only the manifest is shuffled; each task opens its own shards. One that is missing or damaged fails the job.
     """
     id_of_rank = np.frombuffer(files.read_file(spark, f"{path}/ranking.bin"), ID_TYPE)
+    folder_uri = files.full_uri(spark, f"{path}/shards")
 
-    def documents_of(shard: str, start: int, n_docs: int, content: bytes) -> Batches:
+    def documents_of(shard: str, start: int, n_docs: int) -> Batches:
+        system, folder = _located(folder_uri)
+        with system.open_input_stream(f"{folder}/{shard}") as stream:
+            content = stream.read()
         for documents, ids in read_frames(content, id_of_rank):
             offsets = offsets_of(documents["n_tokens"])
             yield pa.record_batch({
@@ -195,13 +206,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def read(batches: Batches) -> Batches:
         for batch in batches:
-            for fields in zip(*batch.columns, strict=True):
-                yield from documents_of(*(field.as_py() for field in fields))
-
-    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/manifest")
-    shards = spark.read.format("binaryFile").load(f"{path}/shards")
-    contents = shards.selectExpr("_metadata.file_name AS shard", "content")
-    if missing := manifest.join(contents, "shard", "anti").first():
-        raise FileNotFoundError(f"{path}/shards/{missing.shard}")
-    listed = contents.join(manifest, "shard").select("shard", "start", "n_docs", "content")
-    return map_batches(listed, read, "doc_id long, start long, n_tokens long, ids binary")
+            for line in batch.to_pylist():
+                yield from documents_of(**line)
+
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{path}/manifest").select("shard", "start", "n_docs")
+    schema = "doc_id long, start long, n_tokens long, ids binary"
+    return map_batches(manifest.repartition(shuffle_partitions(spark)), read, schema)

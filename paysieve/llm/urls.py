@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.columns import named
 from paysieve.llm.arrays import row_numbers, unpack
 from paysieve.llm.tasks import map_slices, slices, supply_library
+from paysieve.sources.scratch import checkpoint, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -31,6 +32,9 @@ SYMBOLS = 256
 MAX_ORDER = 6
 URL_BYTES_AT_ONCE = 2**19
 
+# The counts of n-grams are told apart this finely when a model is cut to size, which makes about a thousand levels.
+LEVELS_PER_DOUBLING = 16
+
 # One labelled URL in so many is kept from the models for calibration. Its log ratio is rounded to so many digits.
 CALIBRATION_ONE_IN = 5
 CALIBRATION_DIGITS = 3
@@ -143,13 +147,22 @@ def _logistic_fit(ratios: np.ndarray, accepted: np.ndarray, rejected: np.ndarray
     return float(weights[0]), float(weights[1])
 
 
+@scratch_scope()
+def _commonest(grams: DataFrame, most: int) -> pa.Table:
+    """Up to so many n-grams, those ``seen`` most often. A histogram shows where to cut, so they need not be sorted."""
+    levelled = checkpoint(grams.selectExpr("*", f"int({LEVELS_PER_DOUBLING} * log2(seen)) AS level"))
+    histogram = levelled.groupBy("level").count().toArrow().sort_by([("level", "descending")])
+    beyond = histogram["level"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > most]
+    return levelled.where(F.col("level") > int(beyond.max(initial=-1))).drop("level").toArrow()
+
+
 def learn_url_model(labelled: DataFrame, order: int = 5, min_count: int = 2, max_grams: int = 1_000_000) -> UrlModel:
     """Learn from all rows with a ``url`` and a ``verdict`` of ``allow`` or ``block``; other rows are ignored.
 
     Contexts have up to ``order`` characters. N-grams are counted over all training URLs. The model keeps the
-    ``max_grams`` commonest of those seen ``min_count`` times, which bounds what is collected and broadcast. Repeated
-    URLs count each time, and fall on the same side of the split for calibration. Without examples of both verdicts
-    there is nothing to compare, and every URL gets a probability of one half.
+    commonest of those seen ``min_count`` times, up to ``max_grams``, which bounds what is collected and broadcast.
+    Repeated URLs count each time, and fall on the same side of the split for calibration. Without examples of both
+    verdicts there is nothing to compare, and every URL gets a probability of one half.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must lie between 0 and {MAX_ORDER}")
@@ -167,8 +180,8 @@ def learn_url_model(labelled: DataFrame, order: int = 5, min_count: int = 2, max
     training = examples.where(~held_out)
     counts = map_slices(training, count, "gram long, seen long, rejected long", "url", URL_BYTES_AT_ONCE)
     totals = counts.groupBy("gram").agg(*named(seen="sum(seen)", rejected="sum(rejected)"))
-    kept = totals.where(F.col("seen") >= min_count).orderBy(F.desc("seen"), "gram").limit(max_grams)
-    grams, seen, rejected = (column.to_numpy() for column in kept.toArrow().sort_by("gram").columns)
+    kept = _commonest(totals.where(F.col("seen") >= min_count), max_grams)
+    grams, seen, rejected = (column.to_numpy() for column in kept.sort_by("gram").columns)
     model = UrlModel(MarkovModel(grams, seen - rejected), MarkovModel(grams, rejected), order)
     if not 0 < rejected.sum() < seen.sum():
         return model

@@ -5,6 +5,7 @@ import random
 import re
 import struct
 
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +45,15 @@ def documents_frame(spark: SparkSession, rows: list[tuple], partitions: int = 3)
     return described.withColumns({name: F.lit("clash") for name in CLASHING_NAMES})
 
 
+def in_order(rows) -> list[tuple]:
+    """``(doc_id, text)`` rows by id, with null last, and under one id by Spark's signed hash of the text."""
+
+    def place(row: tuple) -> tuple:
+        return row[0] is None, row[0] or 0, int.from_bytes(xxhash.xxh64_digest(row[1] or "", 42), signed=True)
+
+    return sorted(rows, key=place)
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

@@ -8,17 +8,19 @@ import numpy as np
 import pytest
 
 from paysieve.llm import jaccard_join, queries
-from paysieve.llm.jaccard_join import near_duplicate_components
+from paysieve.llm.jaccard_join import near_duplicate_components, similar_pairs
 from paysieve.llm.prefixes import cheapest_matches
 from tests.llm.corpora import ODD_ROWS, bag, documents_frame, prose, words_of
 
 
+def shingles_of(text: str | None, length: int) -> frozenset[tuple]:
+    words = words_of((text or "").encode().lower().decode())
+    starts = range(max(len(words) - length + 1, 1)) if words else ()
+    return frozenset(tuple(words[start : start + length]) for start in starts)
+
+
 def by_brute_force(rows: list[tuple], length: int, percent: int) -> list[tuple]:
-    sets = []
-    for _, text in rows:
-        words = words_of((text or "").encode().lower().decode())
-        starts = range(max(len(words) - length + 1, 1)) if words else ()
-        sets.append({tuple(words[start : start + length]) for start in starts})
+    sets = [shingles_of(text, length) for _, text in rows]
     groups = list(range(len(rows)))
     for left, right in itertools.combinations(range(len(rows)), 2):
         shared = len(sets[left] & sets[right])
@@ -70,6 +72,19 @@ def test_no_link_is_lost_between_many_small_packs(spark, monkeypatch, length, pe
     assert bag(result) == bag(by_brute_force(rows, length, percent))
 
 
+def test_all_similar_pairs_are_listed_and_copies_only_with_the_first_of_them(spark, no_docs, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PACK_TOKENS", 400)
+    rows, firsts, expected = drifting_texts(0, 200, 5000), {}, []
+    for doc_id, text in sorted(rows):
+        if text and (first := firsts.setdefault(shingles_of(text, 2), doc_id)) != doc_id:
+            expected.append((doc_id, first, 1.0))
+    for earlier, later in itertools.combinations(firsts, 2):
+        if (similarity := len(earlier & later) / len(earlier | later)) >= 0.75:
+            expected.append((firsts[later], firsts[earlier], similarity))
+    assert bag(similar_pairs(documents_frame(spark, [*rows, (-1, None), (None, "")]), 2, 0.75)) == bag(expected)
+    assert similar_pairs(no_docs).collect() == []
+
+
 def test_a_large_group_of_near_copies_needs_about_one_visit_for_each(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "PACK_TOKENS", 30_000)
     visits, links = [], jaccard_join._links

@@ -11,13 +11,13 @@ from tokenizers import Tokenizer
 
 from paysieve.llm import queries, token_files
 from paysieve.llm.tokens import tokenizer_file
-from tests.llm.corpora import ODD_ROWS, bag, id_bytes
+from tests.llm.corpora import ODD_ROWS, bag, id_bytes, in_order
 
 
 def expected_documents(rows) -> list[tuple]:
     library = Tokenizer.from_file(tokenizer_file(queries.BYTE_TOKENIZER))
     documents, start = [], 0
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, row[1] or "")):
+    for doc_id, text in in_order(rows):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 0]
         documents.append((doc_id, start, len(ids), id_bytes(ids)))
         start += len(ids)

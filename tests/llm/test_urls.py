@@ -72,6 +72,12 @@ def test_the_probabilities_after_any_context_add_up_to_one(model, context):
     assert context != b"casin" or probabilities[ord("o")] > 0.99
 
 
+def test_a_model_is_cut_to_its_commonest_grams_and_never_between_equally_common_ones(spark):
+    grams = spark.createDataFrame(list(enumerate([900, 5, 40, 5, 2])), "gram long, seen long")
+    kept = {most: sorted(urls._commonest(grams, most)["gram"].to_pylist()) for most in (3, 4, 5)}
+    assert kept == {3: [0, 2], 4: [0, 1, 2, 3], 5: [0, 1, 2, 3, 4]}
+
+
 def test_the_logistic_fit_recovers_a_known_curve():
     ratios = np.linspace(-3, 3, 61)
     rejected = 1e6 / (1 + np.exp(-(2 * ratios - 1)))
