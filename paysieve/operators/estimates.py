@@ -17,7 +17,10 @@ FINE_SKETCH_BITS = 14
 COARSE_SKETCH_BITS = 12
 
 PERCENTILES = (25, 50, 75, 95, 99)
+
+# A rank is off by at most 1 / accuracy + 1 / (2 * slices) of all values, which is 0.07%.
 QUANTILE_ACCURACY = 5000
+QUANTILE_SLICES = 1000
 
 # A frequent-items sketch of this size miscounts by less than 0.03% of all rows.
 TRACKED_ACCOUNTS = 10_000
@@ -68,6 +71,19 @@ def _amounts_and_weekly_totals(payments: DataFrame) -> DataFrame:
     return both.selectExpr("measure_name", "payment_currency", "amount", "double(amount) AS number")
 
 
+def _weighted_slices(values: DataFrame, key: Sequence[str]) -> Checkpoint:
+    """The ``middles`` of equal slices of each shard's sorted values. Unlike Spark's own sketch, they can be merged."""
+    shares = ", ".join(f"{(number + 0.5) / QUANTILE_SLICES}D" for number in range(QUANTILE_SLICES))
+    shards = _sharded(values).groupBy(*key, "shard").agg(
+        *named(
+            weight="count(*)",
+            middles=f"percentile_approx(number, array({shares}), {QUANTILE_ACCURACY})",
+            too_long=f"count_if(number >= 1e6 AND NOT try_cast(number AS {MONEY}) <=> amount)",
+        )
+    )
+    return Checkpoint(shards, too_long="sum(too_long)")
+
+
 def approx_amount_quantiles(payments: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Percentiles of single amounts and of weekly totals in each currency, as a guide for choosing thresholds.
 
@@ -76,20 +92,22 @@ def approx_amount_quantiles(payments: DataFrame, percentiles: Sequence[int] = PE
     """
     key = ["measure_name", "payment_currency"]
     values = _amounts_and_weekly_totals(payments)
-    shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
-    sketched = values.groupBy(*key).agg(
-        *named(
-            value_count="count(*)",
-            numbers=f"percentile_approx(number, array({shares}), {QUANTILE_ACCURACY})",
-            too_long=f"count_if(number >= 1e6 AND NOT try_cast(number AS {MONEY}) <=> amount)",
-        )
+    slices = _weighted_slices(values, key)
+    points = slices.frame.selectExpr(*key, "weight", "explode(middles) AS number").groupBy(*key, "number")
+    whole = f"PARTITION BY {', '.join(key)}"
+    ranked = points.agg(*named(weight="sum(weight)")).selectExpr(
+        "*", f"sum(weight) OVER ({whole} ORDER BY number) AS so_far", f"sum(weight) OVER ({whole}) AS total"
+    )
+    reaching = ranked.withColumn("percentile_no", F.explode(F.lit(list(percentiles)))).where(
+        "100D * so_far >= double(percentile_no) * total"
+    )
+    answers = reaching.groupBy(*key, "percentile_no").agg(
+        *named(value_count=f"max(total) DIV {QUANTILE_SLICES}", number="min(number)")
     )
-    each = one_row_each({"percentile_no": str(p), "number": f"numbers[{i}]"} for i, p in enumerate(percentiles))
-    answers = Checkpoint(sketched.selectExpr("*", each), too_long="sum(too_long)")
     described = [*key, "percentile_no", "value_count"]
-    if not answers.figures["too_long"]:
-        return answers.frame.selectExpr(*described, f"CAST(number AS {MONEY}) AS approx_value")
-    matched = lookup(values, answers.frame, [*key, "number"], "inner")
+    if not slices.figures["too_long"]:
+        return answers.selectExpr(*described, f"CAST(number AS {MONEY}) AS approx_value")
+    matched = lookup(values, checkpoint(answers), [*key, "number"], "inner")
     return matched.groupBy(*described).agg(*named(approx_value="min(amount)"))
 
 

@@ -71,6 +71,21 @@ def test_quantiles_are_values_of_nearly_the_right_rank(spark, small_data):
         assert value in amounts[max(math.ceil(rank - slack), 1) - 1 : math.floor(rank + slack)]
 
 
+def test_quantiles_stay_near_their_rank_when_shards_differ_in_size_and_values(spark):
+    large, small = spark.range(1, 200_001, numPartitions=7), spark.range(200_001, 200_011, numPartitions=5)
+    payments = large.union(small).selectExpr(
+        "'A' AS sender_account",
+        "'R' AS receiver_account",
+        "'Old crown' AS payment_currency",
+        "DATE'2024-01-01' AS transaction_date",
+        "TIMESTAMP_NTZ'2024-01-01 12:00:00' AS transaction_datetime",
+        "CAST(id AS DECIMAL(38,9)) AS amount",
+    )
+    rows = estimates.approx_amount_quantiles(payments).where("measure_name = 'amount'").collect()
+    assert [row.value_count for row in rows] == [200_010] * len(estimates.PERCENTILES)
+    assert all(abs(row.approx_value - 2000 * row.percentile_no) <= 200 for row in rows)
+
+
 def test_heavy_accounts(spark, small_data):
     sql = """
         SELECT role, account, count(*), sum(count(*)) OVER (PARTITION BY role) FROM (
