@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from paysieve.functions.columns import all_present, named, one_row_each
 from paysieve.functions.dates import days_around
 from paysieve.functions.exact import at_least, difference
-from paysieve.operators.alerts import transaction_flags
-from paysieve.operators.evaluation import CONFUSION, METRICS, rule_evaluation
+from paysieve.operators.evaluation import CONFUSION, METRICS, evaluate
 from paysieve.operators.rules import STANDARD_RULES, Rule
 from paysieve.operators.staging import positive_amounts, rule_input
+from paysieve.operators.tallies import flag_summaries, summaries_and_alerts
 from paysieve.scaling.joins import lookup
-from paysieve.schema import ALERT_KEY, ALL_RULES, MONEY, WEEK_AND_CURRENCY
+from paysieve.schema import ALL_RULES, MONEY, WEEK_AND_CURRENCY
 from paysieve.sources.scratch import checkpoint
 
 RECEIVER_WEEK = ("receiver_account", *WEEK_AND_CURRENCY)
@@ -71,9 +71,9 @@ def account_activity_profile(payments: DataFrame) -> DataFrame:
     )
 
 
-def _weekly_inflows(payments: DataFrame) -> DataFrame:
+def _weekly_inflows(amounts: DataFrame) -> DataFrame:
     """What each account receives per week and currency, with the ``baseline_total`` of the weeks before."""
-    known = rule_input(payments).where(all_present(*RECEIVER_WEEK))
+    known = amounts.where(all_present(*RECEIVER_WEEK, "amount"))
     weeks = known.groupBy(*RECEIVER_WEEK).agg(*named(total_amount="sum(amount)"))
     return weeks.selectExpr("*", f"coalesce(sum(total_amount) OVER ({BASELINE}), 0) AS baseline_total")
 
@@ -85,7 +85,8 @@ def account_weekly_baseline(payments: DataFrame) -> DataFrame:
         # Exact subtraction makes eight equal totals give a deviation of exactly 0.
         return f"{difference(total, 'baseline_total', BASELINE_WEEKS)} / {BASELINE_WEEKS}"
 
-    history = _weekly_inflows(payments).selectExpr("*", f"collect_list(total_amount) OVER ({BASELINE}) AS earlier")
+    weeks = _weekly_inflows(rule_input(payments))
+    history = weeks.selectExpr("*", f"collect_list(total_amount) OVER ({BASELINE}) AS earlier")
     of_empty_weeks = f"({BASELINE_WEEKS} - baseline_weeks) * pow(baseline_mean, 2)"
     squares = f"aggregate(earlier, {of_empty_weeks}, (so_far, total) -> so_far + pow({above_mean('total')}, 2))"
     return history.select(
@@ -100,9 +101,9 @@ def account_weekly_baseline(payments: DataFrame) -> DataFrame:
     )
 
 
-def mark_usual_alerts(payments: DataFrame, alerts: DataFrame, factor: int = 2) -> DataFrame:
+def mark_usual_alerts(summaries: DataFrame, alerts: DataFrame, factor: int = 2) -> DataFrame:
     """Add ``is_usual``: the alerted account received at most ``factor`` times its baseline mean in that week."""
-    weeks = _weekly_inflows(payments)
+    weeks = _weekly_inflows(summaries.withColumnRenamed("total_amount", "amount"))
     usual = weeks.where(at_least("baseline_total", "total_amount", factor, BASELINE_WEEKS)).selectExpr(
         "receiver_account AS alerted_account", *WEEK_AND_CURRENCY, "true AS usual"
     )
@@ -110,12 +111,11 @@ def mark_usual_alerts(payments: DataFrame, alerts: DataFrame, factor: int = 2) -
     return marked.selectExpr(*alerts.columns, "usual IS NOT NULL AS is_usual")
 
 
-def baseline_filtered_evaluation(
-    payments: DataFrame, alerts: DataFrame, rules: Sequence[Rule] = STANDARD_RULES
-) -> DataFrame:
-    """The evaluation that is left when alerts that are usual for their account are suppressed."""
-    marked = checkpoint(mark_usual_alerts(payments, alerts.select(*ALERT_KEY)))
-    evaluation = rule_evaluation(transaction_flags(payments, marked.where("NOT is_usual"), rules), rules)
+def baseline_filtered_evaluation(payments: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+    """The evaluation that is left when alerts that are usual for their account are suppressed, from a single scan."""
+    summaries, alerts = summaries_and_alerts(payments, rules)
+    marked = checkpoint(mark_usual_alerts(summaries, alerts))
+    evaluation = evaluate(flag_summaries(summaries, marked.where("NOT is_usual"), rules), rules)
     alert_rows = marked.selectExpr(f"explode(array(rule_name, '{ALL_RULES}')) AS rule_name", "is_usual")
     counts = alert_rows.groupBy("rule_name").agg(*named(kept="count_if(NOT is_usual)", usual="count_if(is_usual)"))
     return evaluation.join(counts, "rule_name", "left").selectExpr(

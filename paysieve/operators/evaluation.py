@@ -8,9 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from paysieve.functions.columns import literal, named, one_row_each
-from paysieve.functions.dates import days_around
 from paysieve.operators.rules import STANDARD_RULES, Rule
-from paysieve.operators.staging import week_bucket
 from paysieve.schema import ALL_RULES
 
 # A tally of some payments.
@@ -92,23 +90,6 @@ def typology_recall(flags: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) ->
     return renamed.select("rule_name", "transaction_pattern", "illicit_transactions", "alerted_transactions", "recall")
 
 
-def weekly_rule_performance(flags: DataFrame, alerts: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
-    """Alert volume and detection quality week by week, with the precision of the last four weeks."""
-    keys = ["rule_name", "period_start"]
-    scores = rule_evaluation(week_bucket(flags).where("period_start IS NOT NULL"), rules, ["period_start"])
-    alert_rows = alerts.selectExpr(f"explode(array(rule_name, '{ALL_RULES}')) AS rule_name", "period_start")
-    volume = alert_rows.groupBy(*keys).agg(*named(total_alerts="count(*)"))
-    four_weeks = f"PARTITION BY rule_name {days_around('period_start', 21, 0)}"
-    hits, verdicts = (f"sum({count}) OVER ({four_weeks})" for count in FRACTIONS["precision"])
-    return scores.join(volume, keys, "left").selectExpr(
-        *keys,
-        "coalesce(total_alerts, 0) AS total_alerts",
-        *CONFUSION,
-        *METRICS,
-        f"try_divide({hits}, {verdicts}) AS precision_4_weeks",
-    )
-
-
 def segment_rule_performance(
     flags: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, segments: Sequence[str] = SEGMENT_COLUMNS
 ) -> DataFrame:

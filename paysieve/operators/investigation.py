@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 
 from paysieve.functions.columns import all_present, literal, named
 from paysieve.functions.dates import week_end
-from paysieve.operators.alerts import attach_alert_values, covered_payments, transaction_flags
+from paysieve.operators.alerts import alert_tables, covered_payments, transaction_flags
 from paysieve.operators.evaluation import LABEL_COUNTS
 from paysieve.operators.reporting import with_queue_position
 from paysieve.operators.rules import STANDARD_RULES, Rule
 from paysieve.operators.staging import positive_amounts, week_bucket, without_labels
-from paysieve.scaling.joins import lookup, union_all
+from paysieve.operators.tallies import summaries_and_alerts
+from paysieve.scaling.joins import lookup, lookup_each, union_all
 from paysieve.scaling.ordering import running, sorted_blocks_with_copies
 from paysieve.schema import ALERT_KEY, MONEY, PAYMENT_COLUMNS
 from paysieve.sources.scratch import checkpoint
@@ -22,19 +23,21 @@ CASE_KEY = ("alerted_account", "case_no")
 AMOUNT_BANDS = {"low": 5000, "middle": 10000}
 
 
-def queue_gain_curve(payments: DataFrame, alerts: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+def queue_gain_curve(payments: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """What is found by reviewing only the first 1 to 100 percent of the queue. Tied alerts enter together."""
+    summaries, alerts = summaries_and_alerts(payments, rules)
     entry_depth = "CAST(100 * (queue_position - 1) DIV queue_length + 1 AS INT) AS depth"
     queued = checkpoint(with_queue_position(alerts).selectExpr(*ALERT_KEY, entry_depth))
-    covered = attach_alert_values(payments, queued, rules, "depth")
+    covered = lookup_each(summaries, alert_tables(queued, rules, "depth"))
 
-    # Only covered illicit payments keep the identity of their alerts; all others collapse into a few tallies.
+    # Only summaries with illicit payments keep the identity of their alerts; all others collapse into a few tallies.
     flags = [rule.flag for rule in rules]
     hits = {
-        f"{rule.flag}_hit": f"IF(is_laundering = 1 AND {rule.flag} > 0, struct({', '.join(rule.group_key)}), NULL)"
+        f"{rule.flag}_hit": f"IF(illicit > 0 AND {rule.flag} > 0, struct({', '.join(rule.group_key)}), NULL)"
         for rule in rules
     }
-    tallies = checkpoint(covered.groupBy(*flags, *named(**hits)).agg(*named(**LABEL_COUNTS)))
+    sums = {count: f"sum({count})" for count in LABEL_COUNTS}
+    tallies = checkpoint(covered.groupBy(*flags, *named(**hits)).agg(*named(**sums)))
     productive = (
         tallies.select(flag, hit).dropna().distinct().selectExpr(f"{flag} AS depth", "1 AS productive")
         for flag, hit in zip(flags, hits, strict=True)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.columns import literal, named
+from paysieve.functions.dates import days_around
 from paysieve.functions.exact import percentage, rounded_ratio, wide
 from paysieve.operators.evaluation import CONFUSION, FRACTIONS, LABEL_COUNTS, METRICS, rule_flags, with_metrics
 from paysieve.operators.rules import STANDARD_RULES, Rule, by_rule
@@ -96,10 +97,10 @@ def total_alerts(rules: Sequence[Rule]) -> str:
     return f"IF(rule_name = '{ALL_RULES}', sum({' + '.join(map(alerts_column, rules))}), {own})"
 
 
-def summary_counts(tallies: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+def summary_counts(tallies: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, by: Sequence[str] = ()) -> DataFrame:
     """The alerts and the confusion matrix of each rule and of all together, from the tallies of a screening."""
-    per_rule = rule_flags(tallies, [*LABEL_COUNTS, *map(alerts_column, rules)], rules)
-    return per_rule.groupBy("rule_name").agg(*named(total_alerts=total_alerts(rules), **CONFUSION))
+    per_rule = rule_flags(tallies, [*by, *LABEL_COUNTS, *map(alerts_column, rules)], rules)
+    return per_rule.groupBy("rule_name", *by).agg(*named(total_alerts=total_alerts(rules), **CONFUSION))
 
 
 def summarise(payments: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
@@ -107,6 +108,16 @@ def summarise(payments: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> Da
     return with_metrics(summary_counts(screening_tallies(payments, rules), rules)).select(*named(**SUMMARY_COLUMNS))
 
 
+def weekly_rule_performance(payments: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+    """Alert volume and detection quality week by week, with the precision of the last four weeks, in a single scan."""
+    week = ["period_start"]
+    counts = summary_counts(screening_tallies(payments, rules, week), rules, week)
+    four_weeks = f"PARTITION BY rule_name {days_around('period_start', 21, 0)}"
+    hits, verdicts = (f"sum({count}) OVER ({four_weeks})" for count in FRACTIONS["precision"])
+    scores = with_metrics(counts.where("period_start IS NOT NULL").fillna(0, ["total_alerts"]))
+    return scores.selectExpr("*", f"try_divide({hits}, {verdicts}) AS precision_4_weeks")
+
+
 def summary_totals(summary: DataFrame) -> DataFrame:
     """The summary's row for all rules together, without the rule name."""
     return summary.where(f"rule_name = '{ALL_RULES}'").drop("rule_name")

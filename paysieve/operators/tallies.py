@@ -51,8 +51,8 @@ def _judged(source: str, rules: Sequence[Rule]) -> str:
     return f"(SELECT {', '.join(['*', *alerting, *covering])} FROM {source})"
 
 
-def tallies_sql(summaries: str, rules: Sequence[Rule]) -> str:
-    """One tally for each combination of flags, from tallied summaries that have the flags of any ``joined_rules``.
+def tallies_sql(summaries: str, rules: Sequence[Rule], by: Sequence[str] = ()) -> str:
+    """One tally for each ``by`` and combination of flags, from summaries that have the flags of any ``joined_rules``.
 
     While an account's summaries are merged, their tallies are kept apart by the flags that are known by then.
     """
@@ -78,26 +78,38 @@ def tallies_sql(summaries: str, rules: Sequence[Rule]) -> str:
     )
     sums = {count: f"sum({count})" for count in LABEL_COUNTS}
     sums |= {alerts_column(rule): f"sum(IF(case_no = 0, {alerts_column(rule)}, 0))" for rule in on_pairs + on_accounts}
-    flags = ", ".join(rule.flag for rule in rules)
-    return f"SELECT {flags}, {select_list(sums)} FROM (SELECT *, {by_case} FROM {accounts}) GROUP BY {flags}"
-
-
-def screening_tallies(payments: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
-    """Apply the rules and tally the payments by their flags. Over all rows, each :func:`alerts_column` adds up too."""
-    summaries, joined, further = tallied_summaries(payments), joined_rules(rules), []
-    if joined:
-        summaries = checkpoint(summaries)
-        alerts = checkpoint(rule_groups(summaries, joined, Rule.alerts).select(*ALERT_KEY))
-        flagged = lookup_each(summaries, alert_tables(alerts, joined, "1L"))
-        summaries = flagged.fillna(0, [rule.flag for rule in joined])
+    groups = ", ".join([*by, *(rule.flag for rule in rules)])
+    return f"SELECT {groups}, {select_list(sums)} FROM (SELECT *, {by_case} FROM {accounts}) GROUP BY {groups}"
+
+
+def summaries_and_alerts(payments: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
+    """The tallied summaries, and the key and ``total_amount`` of each alert. Both are stored, after a single scan."""
+    summaries = checkpoint(tallied_summaries(payments))
+    return summaries, checkpoint(rule_groups(summaries, rules, Rule.alerts).select(*ALERT_KEY, "total_amount"))
+
+
+def flag_summaries(summaries: DataFrame, alerts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Mark each summary with 1 or 0 for every rule. That makes them tallies, which can be evaluated."""
+    return lookup_each(summaries, alert_tables(alerts, rules, "1L")).fillna(0, [rule.flag for rule in rules])
+
+
+def screening_tallies(payments: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, by: Sequence[str] = ()) -> DataFrame:
+    """Apply the rules and tally the payments by their flags, and ``by`` week or currency if so desired.
+
+    Over the tallies of a week, of a currency or of all payments, each :func:`alerts_column` adds up too.
+    """
+    summaries, further = tallied_summaries(payments), []
+    if joined := joined_rules(rules):
+        summaries, alerts = summaries_and_alerts(payments, joined)
+        summaries = flag_summaries(summaries, alerts, joined)
         counts = {alerts_column(rule): f"count_if(rule_name = '{rule.name}')" for rule in joined}
-        further = [alerts.groupBy("rule_name").agg(*named(**counts)).drop("rule_name")]
-    tallies = payments.sparkSession.sql(tallies_sql("{summaries}", rules), summaries=summaries)
+        further = [alerts.groupBy("rule_name", *by).agg(*named(**counts)).drop("rule_name")]
+    tallies = payments.sparkSession.sql(tallies_sql("{summaries}", rules, by), summaries=summaries)
     return union_all([tallies, *further]).fillna(0)
 
 
-def screen_and_flag(payments: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
-    """Apply the rules and mark each payment, in two scans. The hot keys of the join are known from the first."""
-    summaries = checkpoint(tallied_summaries(payments).drop("illicit", "normal"))
-    alerts = checkpoint(rule_groups(summaries, rules, Rule.alerts).select(*ALERT_KEY))
-    return transaction_flags(payments, alerts, rules, summaries.withColumnRenamed("payments", "row_count"))
+def screen_and_flag(payments: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, wanted: str = "true") -> DataFrame:
+    """Apply the rules to all payments, then mark the ``wanted`` ones. The first scan tells the second its hot keys."""
+    summaries, alerts = summaries_and_alerts(payments, rules)
+    key_counts = summaries.withColumnRenamed("payments", "row_count")
+    return transaction_flags(payments.where(wanted), alerts, rules, key_counts)

@@ -25,7 +25,7 @@ def account_weekly_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_filtered_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evaluation after suppressing the alerts that are usual for their account."""
-    return behaviour.baseline_filtered_evaluation(*inputs.screened(spark, data_dir))
+    return behaviour.baseline_filtered_evaluation(inputs.payments(spark, data_dir))
 
 
 def dormant_reactivations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.jobs import reconciliation
 from paysieve.jobs.publishing import publish
 from paysieve.operators import evaluation, reporting, tuning
-from paysieve.operators.alerts import detect_alerts, transaction_flags
+from paysieve.operators.alerts import detect_alerts
 from paysieve.operators.rules import FAN_OUT, STANDARD_RULES
 from paysieve.plans import inputs
 from paysieve.sources.scratch import checkpoint
@@ -49,7 +49,7 @@ def reproduction_checklist(
 
 def typology_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each laundering pattern that each rule catches."""
-    return evaluation.typology_recall(inputs.flags(spark, data_dir))
+    return evaluation.typology_recall(inputs.flags(spark, data_dir, wanted="is_laundering = 1"))
 
 
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +59,7 @@ def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_rule_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert volume and detection quality week by week."""
-    payments, alerts = inputs.screened(spark, data_dir)
-    return evaluation.weekly_rule_performance(transaction_flags(payments, alerts), alerts)
+    return reporting.weekly_rule_performance(inputs.payments(spark, data_dir))
 
 
 def segment_rule_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,9 +37,11 @@ def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened(spark, data_dir)[1]
 
 
-def flags(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
-    """The typed payments, marked with the rules whose alerts cover them."""
-    return screen_and_flag(payments(spark, data_dir), rules)
+def flags(
+    spark: SparkSession, data_dir: str, rules: Sequence[Rule] = STANDARD_RULES, wanted: str = "true"
+) -> DataFrame:
+    """The ``wanted`` typed payments, marked with the rules whose alerts cover them."""
+    return screen_and_flag(payments(spark, data_dir), rules, wanted)
 
 
 def tallies(spark: SparkSession, data_dir: str) -> DataFrame:

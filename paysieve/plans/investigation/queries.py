@@ -10,7 +10,7 @@ from paysieve.sources.tables import read_table
 
 def queue_gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much laundering is found by reviewing only the first share of the queue."""
-    return investigation.queue_gain_curve(*inputs.screened(spark, data_dir))
+    return investigation.queue_gain_curve(inputs.payments(spark, data_dir))
 
 
 def alert_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

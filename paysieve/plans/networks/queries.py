@@ -44,7 +44,7 @@ def approx_similar_receivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_networks(spark: SparkSession, data_dir: str, min_amount: Amount = 1000) -> DataFrame:
     """Networks of accounts that are connected by alerted payments."""
-    return networks.alert_networks(inputs.flags(spark, data_dir), min_amount)
+    return networks.alert_networks(inputs.flags(spark, data_dir, wanted=f"amount >= {min_amount}"), min_amount)
 
 
 def funds_tracing(spark: SparkSession, data_dir: str, min_amount: Amount = 1000) -> DataFrame:

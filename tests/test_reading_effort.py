@@ -22,6 +22,9 @@ SCANS = {
     "confusion_matrix": 1,
     "rule_evaluation": 1,
     "dashboard_summary": 1,
+    "weekly_rule_performance": 1,
+    "queue_gain_curve": 1,
+    "baseline_filtered_evaluation": 1,
     "transaction_flags": 2,
 }
 
