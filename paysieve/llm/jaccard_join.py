@@ -4,12 +4,11 @@
    Documents with equal sets continue as one.
 2. The sets are sorted so that similar ones tend to be neighbours, and cut into *packs* of bounded size. A task indexes
    one pack, and *visitors* look for partners in it, as :mod:`paysieve.llm.prefixes` describes.
-3. First every set visits its own pack, and for each common token a few *scouts* visit one other. That connects nearly
-   all of every large group of near copies.
+3. Large groups of near copies are connected first, with one or two visits for each member.
 4. Then every set visits each pack in which its prefix has enough matches *outside its own component*. That finds all
    remaining connections, yet the members of a group are never paired with each other.
 
-Where the links themselves are wanted, there are no scouts, and each set stays a component of its own.
+:mod:`paysieve.llm.visits` plans those visits. Where the links themselves are wanted, no components are formed.
 """
 
 import itertools
@@ -24,8 +23,9 @@ from pyspark.sql import DataFrame, GroupedData
 from paysieve.functions.columns import named
 from paysieve.llm.arrays import offsets_of, row_numbers, run_offsets
 from paysieve.llm.identity import IDENTITY, keep_documents
-from paysieve.llm.prefixes import MAX_MATCHES, cheapest_matches, connect_visitors, least_overlap, pair_visitors
+from paysieve.llm.prefixes import cheapest_matches, connect_visitors, least_overlap, pair_visitors
 from paysieve.llm.tasks import Batches
+from paysieve.llm.visits import TokenLists, at_home
 from paysieve.llm.word_grams import Frequencies, Words, gram_hashes, gram_starts, map_with_frequencies
 from paysieve.scaling.graphs import connected_components, with_both_ends
 from paysieve.scaling.joins import lookup
@@ -37,13 +37,14 @@ PACK_TOKENS = 2**18
 VISITOR_TOKENS = 2**20
 TOKENS_PER_SET = 64
 
-# Scouts are sent for the tokens that are in at least so many prefixes.
-COMMON_TOKEN = 50
-
 # What is known of a set that may have partners.
-LINKABLE = pa.struct(
-    {"digest": pa.binary(), "tokens": pa.list_(pa.int64()), "slack": pa.int32(), "matches": pa.int32()}
-)
+LINKABLE = pa.struct({
+    "digest": pa.binary(),
+    "tokens": pa.list_(pa.int64()),
+    "slack": pa.int32(),
+    "matches": pa.int32(),
+    "rarity": pa.int64(),
+})
 
 IS_LEADER = " AND ".join(f"{name} = leader.{name}" for name in IDENTITY)
 
@@ -65,7 +66,8 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
 def _described(docs: DataFrame, length: int, threshold: Fraction) -> DataFrame:
     """Each row's ``size``. If it may have partners, also its shared ``tokens`` and the ``digest`` of its set.
 
-    Its m-prefix ends after ``slack + m`` of those tokens, and it has chosen ``m = matches``.
+    Its m-prefix ends after ``slack + m`` of those tokens, and it has chosen ``m = matches``. Its ``rarity`` adds up
+    the inverse frequencies of all its tokens, so an original has less than its edited copies.
     """
 
     def describe(rows: pa.RecordBatch, frequencies: Frequencies) -> dict:
@@ -77,12 +79,14 @@ def _described(docs: DataFrame, length: int, threshold: Fraction) -> DataFrame:
         for row in np.flatnonzero((sizes > 0) & (slack >= 0)):
             order = offsets[row] + np.argsort(counts[offsets[row] : offsets[row + 1]], kind="stable")
             tokens, matches = shingles[order].view(np.int64), cheapest_matches(counts[order], threshold)
-            linkable[row] = xxhash.xxh3_128_digest(tokens), tokens[-shared[row] :], slack[row], matches
+            rarity = (2**32 // counts[order]).sum()
+            linkable[row] = xxhash.xxh3_128_digest(tokens), tokens[-shared[row] :], slack[row], matches, rarity
         known = {name: rows[name] for name in ("doc_id", *IDENTITY)} | {"size": sizes}
         return known | dict(zip(LINKABLE.names, pa.array(linkable, LINKABLE).flatten(), strict=True))
 
     schema = (
-        "doc_id long, id_order long, variant long, size long, digest binary, tokens array<long>, slack int, matches int"
+        "doc_id long, id_order long, variant long, size long, "
+        "digest binary, tokens array<long>, slack int, matches int, rarity long"
     )
     return map_with_frequencies(docs, lambda texts: shingle_sets(texts, length)[0], describe, schema)
 
@@ -100,46 +104,13 @@ def _in_packs(rows: DataFrame) -> DataFrame:
     numbered = running(sorted_blocks(summaries, order), [], order, weight="sum").selectExpr(
         "digest", "leader", "running_weight AS set_id", f"running_weight DIV {PACK_TOKENS} AS pack"
     )
-    contents = linkable.select("digest", "size", "weight", "slack", "matches", "tokens").dropDuplicates(["digest"])
+    contents = linkable.drop("doc_id", *IDENTITY, "least_token").dropDuplicates(["digest"])
     return contents.join(numbered, "digest")
 
 
-def _crossing_entries(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The index entries of the tokens that are in prefixes of several packs, and a ``row_count`` of each such token."""
-    entries = sets.selectExpr(
-        "set_id", "pack", "matches", "slack", f"posexplode(slice(tokens, 1, slack + {MAX_MATCHES})) AS (place, token)"
-    ).selectExpr("set_id", "pack", "matches", "token", "place - slack + 1 AS level")
-    reach = entries.groupBy("token").agg(
-        *named(first_pack="min(pack)", row_count="count(*)", crosses="min(pack) < max(pack) AND any(level <= matches)")
-    )
-    tokens = checkpoint(reach.where("crosses").drop("crosses"))
-    return checkpoint(lookup(entries, tokens, ["token"], "inner", key_counts=tokens)), tokens
-
-
-def _first_visits(sets: DataFrame, entries: DataFrame) -> DataFrame:
-    common = entries.where(f"row_count >= {COMMON_TOKEN} AND level <= matches AND pack != first_pack")
-    scouts = common.groupBy("token", "pack", "first_pack").agg(*named(set_id="min(set_id)"))
-    return sets.select("set_id", "pack").union(scouts.select("set_id", "first_pack").distinct())
-
-
-def _remaining_visits(entries: DataFrame, tokens: DataFrame, ranks: DataFrame) -> DataFrame:
-    """The packs in which a set's prefix has enough matches in components that rank before its own.
-
-    Larger components rank first. So the sets of the largest component in a token's list do not look at that list.
-    """
-    ranked = checkpoint(entries.join(ranks, "set_id"))
-    by_pack = ranked.groupBy("token", "pack").agg(*named(their_rank="min(rank)", their_level="min(level)"))
-    by_token = ranked.groupBy("token").agg(*named(first_rank="min(rank)"))
-    probes = lookup(ranked.where("level <= matches"), by_token, ["token"], "inner", tokens).where("first_rank < rank")
-    hits = lookup(probes.withColumnRenamed("pack", "home"), by_pack, ["token"], "inner", tokens)
-    useful = hits.where("pack != home AND their_rank < rank AND their_level <= matches")
-    counted = useful.groupBy("set_id", "pack", "matches")
-    return counted.count().where("count >= matches").select("set_id", "pack")
-
-
 def _visited_packs(sets: DataFrame, visits: DataFrame) -> GroupedData:
-    """Each pack together with its visitors. A pack with many receives them in several ``shifts``."""
-    columns = ["set_id", "rank", "size", "slack", "matches", "tokens"]
+    """Each pack of ranked sets together with its visitors. A pack with many receives them in several ``shifts``."""
+    columns = ["rank", "size", "slack", "matches", "tokens"]
     demand = visits.join(sets.select("set_id", "weight"), "set_id").groupBy("pack")
     demand = checkpoint(demand.agg(*named(shifts=f"ceil(sum(weight) / {VISITOR_TOKENS})", row_count="count(*)")))
     scheduled = lookup(visits, demand.drop("row_count"), ["pack"], "inner", demand)
@@ -159,26 +130,27 @@ def _links(sets: DataFrame, visits: DataFrame, threshold: Fraction) -> DataFrame
 
 
 def _each_alone(sets: DataFrame) -> DataFrame:
-    return sets.selectExpr("*", "struct(0L AS precedence, set_id AS component) AS rank")
+    return sets.selectExpr("*", "struct(-1L AS precedence, rarity, set_id AS component) AS rank")
+
+
+def _merged(ranks: DataFrame, links: DataFrame) -> DataFrame:
+    """The ranks of the sets once the links have merged their components."""
+    merges = connected_components(links).selectExpr("vertex AS component", "component AS merged_into")
+    moved = lookup(ranks.select("set_id", "pack", "rank.*"), merges, ["component"])
+    members = checkpoint(moved.selectExpr("set_id", "pack", "rarity", "coalesce(merged_into, component) AS component"))
+    totals = members.groupBy("component").agg(*named(precedence="-count(*)", rarity="min(rarity)"))
+    ranked = lookup(members.drop("rarity"), totals, ["component"], "inner")
+    return checkpoint(ranked.selectExpr("set_id", "pack", "struct(precedence, rarity, component) AS rank"))
 
 
 def _components(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The ``component`` of each set."""
-    entries, tokens = _crossing_entries(sets)
-    first = connected_components(_links(_each_alone(sets), checkpoint(_first_visits(sets, entries)), threshold))
-    members = sets.select("set_id").join(first.withColumnRenamed("vertex", "set_id"), "set_id", "left")
-    members = checkpoint(members.selectExpr("set_id", "coalesce(component, set_id) AS component"))
-
-    sizes = members.groupBy("component").agg(*named(row_count="count(*)"))
-    ranks = lookup(members, sizes, ["component"], "inner", sizes)
-    ranks = checkpoint(ranks.selectExpr("set_id", "struct(-row_count AS precedence, component) AS rank"))
-    visits = Checkpoint(_remaining_visits(entries, tokens, ranks))
-    if not visits.rows:
-        return members
-    further = connected_components(_links(sets.join(ranks, "set_id"), visits.frame, threshold))
-    finals = further.selectExpr("vertex AS component", "component AS final")
-    merged = lookup(members, finals, ["component"], key_counts=sizes)
-    return checkpoint(merged.selectExpr("set_id", "coalesce(final, component) AS component"))
+    lists, ranks = TokenLists(sets), _each_alone(sets).select("set_id", "pack", "rank")
+    for plan in (lists.to_hubs, lists.nearby, lists.elsewhere):
+        visits = Checkpoint(plan(ranks))
+        if visits.rows:
+            ranks = _merged(ranks, _links(sets.join(ranks.drop("pack"), "set_id"), visits.frame, threshold))
+    return ranks.select("set_id", "rank.component")
 
 
 def _all_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -188,15 +160,21 @@ def _all_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
         yield from pair_visitors(pa.Table.from_batches(pack), threshold)
 
     alone = _each_alone(sets)
-    elsewhere = _remaining_visits(*_crossing_entries(sets), alone.select("set_id", "rank"))
-    packs = _visited_packs(alone, checkpoint(sets.select("set_id", "pack").union(elsewhere)))
+    ranks = alone.select("set_id", "pack", "rank")
+    packs = _visited_packs(alone, checkpoint(at_home(ranks).union(TokenLists(sets).elsewhere(ranks))))
     return checkpoint(packs.applyInArrow(pair, "src long, dst long, similarity double"))
 
 
 def _rows_and_sets(docs: DataFrame, shingle_words: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1")
-    extras = named(least_token="array_min(tokens)", weight=f"array_size(tokens) + {TOKENS_PER_SET}L")
+    top, bottom = threshold.as_integer_ratio()
+    extras = named(
+        least_token="array_min(tokens)",
+        weight=f"array_size(tokens) + {TOKENS_PER_SET}L",
+        # A larger partner would be too unlike the set even if it had all of its shared tokens.
+        largest_partner=f"array_size(tokens) * {top + bottom}L DIV {top} - size",
+    )
     rows = checkpoint(_described(docs, shingle_words, threshold).select("*", *extras))
     return rows, checkpoint(_in_packs(rows))
 

@@ -39,7 +39,10 @@ def cheapest_matches(frequencies: np.ndarray, threshold: Fraction) -> int:
 
 
 class _Pack:
-    """The sets of one task, with an inverted index of the prefixes of those that are not visitors."""
+    """The sets of one task, with an inverted index of the prefixes of those that are not visitors.
+
+    ``components`` lists their components in the order of rank, and ``rank`` is each set's place in that list.
+    """
 
     def __init__(self, sets: pa.Table, threshold: Fraction):
         tokens = sets["tokens"].combine_chunks()
@@ -50,6 +53,10 @@ class _Pack:
         self._codes, distinct = pd.factorize(tokens.flatten().to_numpy())
         self._marked = np.zeros(len(distinct), np.int32)
 
+        standings = np.stack([field.to_numpy() for field in sets["rank"].combine_chunks().flatten()], axis=1)
+        in_order, self.rank = np.unique(standings, axis=0, return_inverse=True)
+        self.components = in_order[:, -1]
+
         lengths = np.where(sets["visitor"].to_numpy(), 0, np.minimum(self._slack + MAX_MATCHES, self._shared))
         places, owners = ranges(self._first[:-1], lengths), row_numbers(offsets_of(lengths))
         order = np.argsort(self._codes[places], kind="stable")
@@ -66,12 +73,14 @@ class _Pack:
         return overlaps * self._threshold.denominator >= unions * self._threshold.numerator
 
     def candidates(self, row: int) -> np.ndarray:
-        """The indexed sets that match this one's prefix as often as it demands, and whose sizes allow a link."""
+        """The sets, by rank and up to this one's, that match its prefix as often as it demands and suit its size."""
         matches = self._matches[row]
         prefix = self._tokens(row)[: self._slack[row] + matches]
         entries = ranges(self._lists[prefix], self._lists[prefix + 1] - self._lists[prefix])
         others = np.flatnonzero(np.bincount(self._owners[entries[self._levels[entries] <= matches]]) >= matches)
-        return others[self._enough(np.minimum(self._shared[row], self._shared[others]), row, others)]
+        others = others[self.rank[others] < self.rank[row]]
+        others = others[self._enough(np.minimum(self._shared[row], self._shared[others]), row, others)]
+        return others[np.argsort(self.rank[others])]
 
     def verified(self, row: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those of the other sets that are similar to this one, and how similar."""
@@ -84,11 +93,11 @@ class _Pack:
 
 
 def pair_visitors(sets: pa.Table, threshold: Fraction) -> Iterator[pa.RecordBatch]:
-    """Every link from a ``visitor`` to one of the other sets with a smaller ``set_id``, and its ``similarity``."""
-    pack, ids = _Pack(sets, threshold), sets["set_id"].to_numpy()
+    """Every link from a ``visitor`` to a set that ranks before it, where each set is a component of its own."""
+    pack = _Pack(sets, threshold)
+    ids = pack.components[pack.rank]
     for row in np.flatnonzero(sets["visitor"].to_numpy()):
-        candidates = pack.candidates(row)
-        partners, similarity = pack.verified(row, candidates[ids[candidates] < ids[row]])
+        partners, similarity = pack.verified(row, pack.candidates(row))
         if len(partners):
             ends = {"src": np.full(len(partners), ids[row]), "dst": ids[partners]}
             yield pa.record_batch(ends | {"similarity": similarity})
@@ -101,18 +110,14 @@ def connect_visitors(sets: pa.Table, threshold: Fraction) -> pa.Table:
     verification for each. Every component that was connected gets one edge, to the smallest that it now belongs with.
     """
     pack = _Pack(sets, threshold)
-    standings = np.stack([field.to_numpy() for field in sets["rank"].combine_chunks().flatten()], axis=1)
-    distinct, rank = np.unique(standings, axis=0, return_inverse=True)
-    components = distinct[:, -1]
-    merged_into = components.copy()
+    rank, merged_into = pack.rank, pack.components.copy()
     for row in np.flatnonzero(sets["visitor"].to_numpy()):
         waiting, at_once = pack.candidates(row), 1
-        waiting = waiting[rank[waiting] < rank[row]]
         while len(waiting := waiting[merged_into[rank[waiting]] != merged_into[rank[row]]]):
             partners, _ = pack.verified(row, waiting[:at_once])
             if len(partners):
                 joined = merged_into[rank[np.append(partners, row)]]
                 merged_into[np.isin(merged_into, joined)] = joined.min()
             waiting, at_once = waiting[at_once:], 4 * at_once
-    moved = merged_into != components
-    return pa.table({"src": components[moved], "dst": merged_into[moved]})
+    moved = merged_into != pack.components
+    return pa.table({"src": pack.components[moved], "dst": merged_into[moved]})

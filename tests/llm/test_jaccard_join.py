@@ -9,7 +9,7 @@ import pytest
 
 from paysieve.llm import jaccard_join, queries
 from paysieve.llm.jaccard_join import near_duplicate_components, similar_pairs
-from paysieve.llm.prefixes import cheapest_matches
+from paysieve.llm.prefixes import MAX_MATCHES, cheapest_matches
 from tests.llm.corpora import ODD_ROWS, bag, documents_frame, prose, words_of
 
 
@@ -50,7 +50,7 @@ def test_a_prefix_grows_while_that_is_cheap_and_stops_before_a_common_token():
     threshold = Fraction(4, 5)
     assert cheapest_matches(np.array([1] * 21 + [50] * 79), threshold) == 1
     assert cheapest_matches(np.array([20] * 23 + [10**6] * 77), threshold) == 3
-    assert cheapest_matches(np.array([20] * 100), threshold) == jaccard_join.MAX_MATCHES
+    assert cheapest_matches(np.array([20] * 100), threshold) == MAX_MATCHES
 
 
 def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark, no_docs):
@@ -66,7 +66,7 @@ def test_odd_rows_and_a_pair_exactly_at_the_threshold(spark, no_docs):
 def test_no_link_is_lost_between_many_small_packs(spark, monkeypatch, length, percent, vocabulary):
     monkeypatch.setattr(jaccard_join, "PACK_TOKENS", 400)
     monkeypatch.setattr(jaccard_join, "VISITOR_TOKENS", 1000)
-    monkeypatch.setattr(jaccard_join, "COMMON_TOKEN", 25)
+    monkeypatch.setattr("paysieve.llm.visits.COMMON_TOKEN", 25)
     rows = drifting_texts(length, 300, vocabulary)
     result = near_duplicate_components(documents_frame(spark, rows), length, percent / 100)
     assert bag(result) == bag(by_brute_force(rows, length, percent))
@@ -85,16 +85,39 @@ def test_all_similar_pairs_are_listed_and_copies_only_with_the_first_of_them(spa
     assert similar_pairs(no_docs).collect() == []
 
 
-def test_a_large_group_of_near_copies_needs_about_one_visit_for_each(spark, monkeypatch):
+@pytest.fixture
+def visits(monkeypatch) -> list[int]:
+    """The number of visits in each step of a join with small packs."""
     monkeypatch.setattr(jaccard_join, "PACK_TOKENS", 30_000)
-    visits, links = [], jaccard_join._links
-    monkeypatch.setattr(jaccard_join, "_links", lambda *given: visits.append(given[1].count()) or links(*given))
-    words = prose(0, 200).split()
-    rows = [(n, " ".join([*words[: n % 200], f"edit{n}", *words[n % 200 + 1 :]])) for n in range(3000)]
+    counts, links = [], jaccard_join._links
+    monkeypatch.setattr(jaccard_join, "_links", lambda *given: counts.append(given[1].count()) or links(*given))
+    return counts
+
+
+def edited_copy(number: int, places) -> tuple:
+    words = enumerate(prose(0, 200).split())
+    return number, " ".join(f"edit{number}" if place in places else word for place, word in words)
+
+
+def test_a_large_group_of_near_copies_needs_about_one_visit_for_each(spark, visits):
+    rows = [edited_copy(number, [number % 200]) for number in range(3000)]
+    assert {row.component_id for row in near_duplicate_components(documents_frame(spark, rows)).collect()} == {0}
+    assert sum(visits) < 1.2 * len(rows)
+
+
+def test_copies_that_are_near_to_their_original_but_not_to_each_other_need_no_more(spark, visits):
+    rows = [edited_copy(number, random.Random(number).sample(range(200), 3)) for number in range(3000)]
+    rows[1234] = edited_copy(1234, [])
     assert {row.component_id for row in near_duplicate_components(documents_frame(spark, rows)).collect()} == {0}
     assert sum(visits) < 1.2 * len(rows)
 
 
+def test_texts_that_share_a_template_but_too_little_else_stay_in_their_own_packs(spark, visits):
+    rows = [(number, f"{prose(0, 200)} {prose(number, 30, 10**9)}") for number in range(1, 3000)]
+    assert near_duplicate_components(documents_frame(spark, rows)).where("component_id != doc_id").isEmpty()
+    assert sum(visits) < len(rows)
+
+
 def test_the_query_groups_the_documents(spark, tiny_data, tiny_documents):
     rows = [(document["doc_id"], document["text"]) for document in tiny_documents]
     assert bag(queries.near_duplicates(spark, tiny_data)) == bag(by_brute_force(rows, 4, 85))
