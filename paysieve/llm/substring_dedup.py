@@ -42,7 +42,14 @@ def _covered(starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(steps[:size]) > 0
 
 
+def _limited(runs: np.ndarray, longest: int) -> np.ndarray:
+    """The offsets of the same runs, with longer ones cut into pieces."""
+    numbers = row_numbers(runs)
+    return run_offsets(numbers, (np.arange(runs[-1]) - runs[numbers]) // longest)
+
+
 def _stretches(docs: DataFrame, window: int) -> DataFrame:
+    """The stretches of all documents. Only periodic text keeps its anchor for long, and is cut into equal ones."""
     anchor_words = min(ANCHOR_WORDS, window)
 
     def windows_of(texts: pa.Array) -> np.ndarray:
@@ -57,7 +64,7 @@ def _stretches(docs: DataFrame, window: int) -> DataFrame:
         inside = (short_grams[starts + step] for step in range(window - anchor_words + 1))
         anchors = functools.reduce(np.minimum, inside)
         owners = np.searchsorted(words.offsets, starts, "right") - 1
-        runs = run_offsets(starts - np.arange(len(starts)), anchors, owners)
+        runs = _limited(run_offsets(starts - np.arange(len(starts)), anchors, owners), window)
         firsts = runs[:-1]
         return {name: rows[name].take(owners[firsts]) for name in IDENTITY} | {
             "start": starts[firsts] - words.offsets[owners[firsts]],

@@ -50,6 +50,12 @@ def test_tangled_repeats_over_many_blocks_and_shards(spark, monkeypatch, window,
     assert bag(remove_repeats(documents_frame(spark, rows), window)) == bag(by_brute_force(rows, window))
 
 
+def test_periodic_texts_of_any_length_reach_a_shard_as_a_few_short_stretches(spark):
+    docs = documents_frame(spark, [(number, "ha ho " * (1000 + number)) for number in range(100)])
+    different = substring_dedup._stretches(docs, 20).select("text").distinct().collect()
+    assert len(different) <= 20 and max(len(words_of(row.text)) for row in different) < 40
+
+
 def test_the_query_digests_what_is_left(spark, tiny_data, tiny_documents):
     expected = by_brute_force([(document["doc_id"], document["text"]) for document in tiny_documents], 20)
     digested = [(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in expected]
