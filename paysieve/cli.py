@@ -215,12 +215,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
+    """Run one command and return the exit status. While it runs, reports are written to the log."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    earlier_level = logger.level
     logger.setLevel(logging.INFO)
     try:
         return options.run(options) or 0
     except (RowCountError, OtherRulesError) as error:
         logger.error("%s", error)
         return 1
+    finally:
+        logger.setLevel(earlier_level)
