@@ -4,11 +4,14 @@ Every stage takes the session, the documents that the stage before it kept, and
 return the columns that they were given. An empty table passes through as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.llm import exact_dedup, jaccard_join, language, packing, pii, queries
 from paysieve.llm.tokens import tokenizer_file
+from paysieve.session import build_session
 from paysieve.sources.scratch import Checkpoint, scratch_scope
 
 
@@ -61,3 +64,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.release()
         docs, previous = written.frame, written
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Clean the documents of a data folder, and write one row of token ids for each training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="new Parquet folder for the sequences")
+    options = parser.parse_args(arguments)
+    with scratch_scope():
+        packing.assemble_sequences(run(build_session(), options.data)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
