@@ -40,6 +40,15 @@ def test_the_language_stage_keeps_labelled_odd_rows_that_have_letters(spark, odd
     assert bag(result.select("doc_id")) == bag([doc_id] for doc_id in IDS_WITH_LETTERS)
 
 
+def test_bytes_that_are_not_utf8_pass_every_stage_as_a_replacement_character(spark, tmp_path):
+    # The last byte of the text is corrupted on purpose.
+    docs = spark.sql("SELECT 1L AS doc_id, concat('a fine text', string(X'FF')) AS text, 'en' AS lang")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    corpus_pipeline.main(["--data", str(tmp_path), "--output", f"{tmp_path}/sequences"])
+    ids = Tokenizer.from_file(tokenizer_file(queries.WORD_TOKENIZER)).encode("a fine text\N{REPLACEMENT CHARACTER}").ids
+    assert spark.read.parquet(f"{tmp_path}/sequences").collect() == [(0, id_bytes([*ids, 1]), [1], [0])]
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
