@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame
 
 from paysieve.llm.arrays import offsets_of, pack, ranges, row_numbers, run_offsets, unpack
 from paysieve.llm.identity import IDENTITY, identified
-from paysieve.llm.tasks import slices, supply_library
+from paysieve.llm.tasks import dealt_in_turn, even_parts, slices, supply_library
 
 # The text of a block. There are as many shards as blocks, so neither grows with the corpus.
 BLOCK_BYTES = 8 * 2**20
 
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-MESSAGE = "block long, shard long, tags binary, counts binary"
+MESSAGE = "block int, shard int, tags binary, counts binary"
 
 Frequencies = Callable[[np.ndarray], np.ndarray]
 
@@ -108,22 +108,22 @@ def map_with_frequencies(
     supply_library(spark)
     rows = identified(docs)
     size = rows.selectExpr("sum(octet_length(text) + 64L)").first()[0] or 0
-    parts = max(math.ceil(size / BLOCK_BYTES), spark.sparkContext.defaultParallelism)
+    parts = even_parts(spark, max(math.ceil(size / BLOCK_BYTES), spark.sparkContext.defaultParallelism))
 
     def count(block: pa.Table) -> pa.Table:
         grams = np.concatenate([grams_of(some["text"]) for some in slices(block.to_batches())])
         addresses, counts = np.unique(_addresses(grams, parts), return_counts=True)
         offsets = run_offsets(addresses >> 32)
         return pa.table({
-            "block": np.full(len(offsets) - 1, block["block"][0].as_py()),
-            "shard": addresses[offsets[:-1]] >> 32,
+            "block": np.full(len(offsets) - 1, block["block"][0].as_py(), np.int32),
+            "shard": (addresses[offsets[:-1]] >> 32).astype(np.int32),
             "tags": pack(addresses.astype(np.uint32), offsets),
             "counts": pack(counts.astype(np.uint32), offsets),
         })
 
     def apply(block: pa.Table, replies: pa.Table) -> pa.Table:
         tags, totals, offsets = _opened(replies)
-        recurring = pd.Index(replies["shard"].to_numpy()[row_numbers(offsets)] << 32 | tags)
+        recurring = pd.Index(replies["shard"].to_numpy().astype(np.int64)[row_numbers(offsets)] << 32 | tags)
         totals_or_one = np.append(totals, 1).astype(np.int64)
 
         def frequencies(grams: np.ndarray) -> np.ndarray:
@@ -132,6 +132,7 @@ def map_with_frequencies(
         return pa.concat_tables(pa.table(function(some, frequencies)) for some in slices(block.to_batches()))
 
     # Both uses of the blocks read one and the same shuffle.
-    blocks = rows.selectExpr("*", f"pmod(xxhash64({', '.join(IDENTITY)}), {parts}) AS block").groupBy("block")
-    replies = blocks.applyInArrow(count, MESSAGE).groupBy("shard").applyInArrow(_add_up, MESSAGE)
-    return blocks.cogroup(replies.groupBy("block")).applyInArrow(apply, schema)
+    numbered = rows.selectExpr("*", f"int(pmod(xxhash64({', '.join(IDENTITY)}), {parts})) AS block")
+    blocks = dealt_in_turn(numbered, "block", parts)
+    replies = dealt_in_turn(blocks.applyInArrow(count, MESSAGE), "shard", parts).applyInArrow(_add_up, MESSAGE)
+    return blocks.cogroup(dealt_in_turn(replies, "block", parts)).applyInArrow(apply, schema)
