@@ -7,7 +7,6 @@ Spark.
 
 import contextlib
 import functools
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame
@@ -22,24 +21,21 @@ Keys = Sequence[str]
 def _salt_counts(key_counts: DataFrame, key_sets: Sequence[Keys]) -> list[str]:
     """For each set of keys, an expression for a row's number of salts. One pass serves all sets.
 
-    A hot value gets enough salts to keep each piece below half an average shuffle partition. No more values than
-    there are such pieces can be larger than one, so taking that many misses none.
+    A hot value gets enough salts to keep each piece below half an average shuffle partition. Only the values that
+    are larger than such a piece are collected, and there cannot be more of them than there are pieces.
     """
     types = dict(key_counts.dtypes)
     hashes = ["xxhash64(" + ", ".join(f"CAST({key} AS {types[key]})" for key in keys) + ")" for keys in key_sets]
     values = key_counts.selectExpr(f"posexplode(array({', '.join(hashes)})) AS (key_set, value)", "row_count")
-    counts = values.groupingSets([["key_set", "value"], ["key_set"]], "key_set", "value").agg(
-        *named(row_count="sum(row_count)")
-    )
-    pieces = 2 * shuffle_partitions(key_counts.sparkSession)
-    commonest = counts.orderBy(F.desc("row_count")).take((pieces + 1) * len(key_sets))
+    counts = values.groupBy("key_set", "value").agg(*named(row_count="sum(row_count)"))
+    pieces = 2 * shuffle_partitions(key_counts.sparkSession) * len(key_sets)
+    piece = counts.selectExpr(f"greatest(sum(row_count) / {pieces}, 1)").scalar()
+    needed = counts.select("key_set", "value", F.ceil(F.col("row_count") / piece).alias("salts"))
+    hot_values = sorted(needed.where("salts > 1").collect())
 
     expressions = []
     for number, key_hash in enumerate(hashes):
-        seen = {value: count for key_set, value, count in commonest if key_set == number}
-        total = seen.pop(None, 0)
-        needed = {value: min(count, math.ceil(pieces * count / total)) for value, count in seen.items()}
-        hot = {f"{value}L": str(salts) for value, salts in needed.items() if salts > 1}
+        hot = {f"{value}L": str(salts) for key_set, value, salts in hot_values if key_set == number}
         found = f"element_at(map_from_arrays(array({', '.join(hot)}), array({', '.join(hot.values())})), {key_hash})"
         expressions.append(f"IF({key_hash} IN ({', '.join(hot)}), {found}, 1)" if hot else "1")
     return expressions
