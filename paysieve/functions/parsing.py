@@ -60,14 +60,17 @@ def safe_time(text: str) -> str:
     )
 
 
-def combine_datetime(date: str, time: str) -> str:
-    """The zone-free moment of a date and a valid time text; null if either is."""
-    return f"CAST(concat(CAST({date} AS STRING), ' ', {time}) AS TIMESTAMP_NTZ)"
+def combine_datetime(date: str, date_text: str, time: str) -> str:
+    """The zone-free moment of a date and a valid time text; null if either is.
+
+    ``date_text`` is the text that the date was read from, which saves formatting the date again.
+    """
+    return f"IF({date} IS NULL, NULL, CAST(concat({date_text}, ' ', {time}) AS TIMESTAMP_NTZ))"
 
 
 def strict_datetime(date_text: str, time_text: str) -> str:
     """A zone-free moment from untrimmed text, with no fraction of a second allowed."""
-    return combine_datetime(safe_date(date_text), f"IF({fits(time_text, CLOCK)}, {time_text}, NULL)")
+    return combine_datetime(safe_date(date_text), date_text, f"IF({fits(time_text, CLOCK)}, {time_text}, NULL)")
 
 
 def safe_amount(text: str) -> str:

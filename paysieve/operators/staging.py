@@ -14,7 +14,7 @@ TRIMMED = {name: parsing.strip(name) for name in RAW_COLUMNS}
 STAGED = {
     "transaction_date": parsing.safe_date("date_raw"),
     "transaction_time": parsing.safe_time("time_raw"),
-    "transaction_datetime": parsing.combine_datetime("transaction_date", "transaction_time"),
+    "transaction_datetime": parsing.combine_datetime("transaction_date", "date_raw", "transaction_time"),
     "sender_account": "sender_account_raw",
     "receiver_account": "receiver_account_raw",
     "amount": parsing.safe_amount("amount_raw"),
