@@ -1,7 +1,8 @@
 """Getting CSV exports into the raw table: a check beforehand, the load itself, and a quarantine afterwards."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from paysieve.functions.columns import named
 from paysieve.jobs.publishing import report
 from paysieve.operators import profiling, staging
 from paysieve.schema import RAW_COLUMNS
@@ -35,17 +36,27 @@ def precheck_exports(spark: SparkSession, input_folder: str, output: str, rows_p
     return replace_table(quality, f"{output}/precheck_columns")
 
 
-def _sorted_out(spark: SparkSession, input_folder: str, target: str) -> DataFrame:
-    """Read and split every line once, write it to the subfolder for its outcome, and return what was written."""
+def _sorted_out(spark: SparkSession, input_folder: str, target: str) -> tuple[DataFrame, int]:
+    """Split each line once and write it to the subfolder of its kind. Return the lines, and how many are payments."""
     lines = csv_exports.classify_lines(csv_exports.read_export_lines(spark, input_folder)).selectExpr(
         *RAW_COLUMNS,
         f"struct(file_name, accepted, like_header, outcome, {csv_exports.KEPT_TEXT} AS line_text) AS origin",
         "IF(outcome = 'landed' AND NOT like_header, 'payments', 'other') AS kind",
     )
+    written = Observation()
     # With a writer for each of the two kinds, the lines need not be sorted by kind.
     with changed_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "4"):
-        lines.write.partitionBy("kind").parquet(target)
-    return spark.read.schema(lines.schema).parquet(target).select(*RAW_COLUMNS, "origin.*", "kind")
+        lines.observe(written, *named(payments="count_if(kind = 'payments')")).write.partitionBy("kind").parquet(target)
+    stored = spark.read.schema(lines.schema).parquet(target)
+    return stored.select(*RAW_COLUMNS, "origin.*", "kind"), written.get["payments"]
+
+
+def _store_audit(lines: DataFrame, path: str) -> int:
+    """Store and report the account of every file, and return the number of rows that land."""
+    totals = Observation()
+    audit = csv_exports.file_audit(csv_exports.line_outcomes(lines))
+    report(replace_table(audit.observe(totals, *named(landed="coalesce(sum(landed_rows), 0)")), path), "export_audit")
+    return totals.get["landed"]
 
 
 @scratch_scope()
@@ -60,15 +71,16 @@ def land_exports(
     """
     raw = StoredTable(spark, f"{output}/raw_transactions")
     folder = raw.new_folder()
-    lines = _sorted_out(spark, input_folder, folder)
+    lines, payments = _sorted_out(spark, input_folder, folder)
     others = lines.where("kind = 'other'")
     replace_table(csv_exports.malformed_lines(csv_exports.line_outcomes(others)), f"{output}/rejected_lines")
-    audit = replace_table(csv_exports.file_audit(csv_exports.line_outcomes(lines)), f"{output}/export_audit")
-    rows = report(audit, "export_audit").selectExpr("coalesce(sum(landed_rows), 0)").first()[0]
+    rows = _store_audit(lines, f"{output}/export_audit")
     check_row_count(raw.path, rows, expected_rows)
 
     repeated = csv_exports.repeated_headers(others).select(*RAW_COLUMNS)
-    repeated.write.parquet(f"{folder}/kind=payments", mode="append")
+    # The rows still missing are repeats of a header. An empty table needs a file too, so that readers find its schema.
+    if payments < rows or not rows:
+        repeated.write.parquet(f"{folder}/kind=payments", mode="append")
     raw.replace_with_folder(f"{folder}/kind=payments", repeated.schema, rows, tag)
     return raw.read()
 

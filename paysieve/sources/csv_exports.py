@@ -9,6 +9,7 @@ each export is its header; any others are data.
 """
 
 import contextlib
+import string
 import urllib.parse
 from collections.abc import Sequence
 
@@ -77,14 +78,18 @@ def _first_of_each_task(rows: DataFrame, count: int) -> DataFrame:
 
 
 def _leading_lines(spark: SparkSession, folder: str, count: int, paths: Sequence[str] = ()) -> DataFrame:
-    """Read the first ``count`` lines of each file below a folder, or of some of them, and number them from 0."""
-    lines = _first_of_each_task(_scan(spark, paths or [folder]), count).select(
+    """The first ``count`` lines of each file below a folder, or of some, numbered from 0, for :func:`_read_by_file`."""
+    return _first_of_each_task(_scan(spark, paths or [folder]), count).select(
         "*", *named(line_no=f"monotonically_increasing_id() % {2**33}", file_name=_export_name(spark, folder))
     )
+
+
+def _read_by_file(frame: DataFrame) -> DataFrame:
+    """Compute and store ``frame``, with one task for each file that it scans."""
     with contextlib.ExitStack() as settings:
         for name, value in ONE_TASK_PER_FILE.items():
-            settings.enter_context(changed_setting(spark, name, value))
-        return checkpoint(lines)
+            settings.enter_context(changed_setting(frame.sparkSession, name, value))
+        return checkpoint(frame)
 
 
 def folder_fingerprint(spark: SparkSession, folder: str) -> str:
@@ -105,6 +110,11 @@ def _unquoted(field: str) -> str:
     return f"""IF(startswith({field}, '"'), replace(substring({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 
+def _ascii_lower(text: str) -> str:
+    """The raw columns have ASCII names, and ``lower`` would spend seconds on each executor loading Unicode tables."""
+    return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+
+
 def _headers(lines: DataFrame, place: str, **figures: str) -> DataFrame:
     """For each export: whether its header names every raw column exactly once, and at which ``positions``.
 
@@ -112,7 +122,7 @@ def _headers(lines: DataFrame, place: str, **figures: str) -> DataFrame:
     """
     first_lines = lines.groupBy("file_name").agg(*named(header=f"min(struct({place} AS place, line_text))", **figures))
     text = f"regexp_replace(header.line_text, '^{BYTE_ORDER_MARK}', '')"
-    names = f"transform({_fields(text)}, field -> lower({_unquoted('field')}))"
+    names = f"transform({_fields(text)}, field -> {_ascii_lower(_unquoted('field'))})"
     headers = first_lines.selectExpr(
         "*", f"transform({names}, name -> IF(endswith(name, '_raw'), name, concat(name, '_raw'))) AS names"
     )
@@ -139,7 +149,7 @@ def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     pieces = "collect_list(struct(file_path, file_size AS row_count))"
     headers = _headers(_leading_lines(spark, folder, 1), "file_path", pieces=pieces)
-    by_path = checkpoint(headers.selectExpr("* EXCEPT (pieces)", "inline(pieces)"))
+    by_path = _read_by_file(headers.selectExpr("* EXCEPT (pieces)", "inline(pieces)"))
     lines = lookup(_scan(spark, [folder]), by_path, ["file_path"], "inner", key_counts=by_path)
     return lines.select("*", *named(like_header=f"in_first_block AND {_like_header('file_path')}"))
 
@@ -213,7 +223,7 @@ def sample_scan(spark: SparkSession, folder: str, size: int = 10_000) -> DataFra
     of those files in which too many of the first lines do not land.
     """
     count = size + size // 10 + 2
-    lines = _leading_lines(spark, folder, count)
+    lines = _read_by_file(_leading_lines(spark, folder, count))
     headers = checkpoint(_headers(lines.where("line_no = 0"), "file_path").where("accepted"))
     rows_before = "sum(landed) OVER (PARTITION BY file_name ORDER BY file_path) - landed AS rows_before"
     lands = "outcome = 'landed' AND (line_no > 0 OR file_path != header.place)"
@@ -226,7 +236,7 @@ def sample_scan(spark: SparkSession, folder: str, size: int = 10_000) -> DataFra
         if not short:
             break
         count *= 4
-        longer = _leading_lines(spark, folder, count, [urllib.parse.unquote(path) for path in short])
+        longer = _read_by_file(_leading_lines(spark, folder, count, [urllib.parse.unquote(path) for path in short]))
         lines = lines.where(~F.col("file_path").isin(short)).union(longer)
     numbered = classified.where(lands).join(needed, ["file_name", "file_path"]).selectExpr(
         "file_name", "rows_before + row_number() OVER (PARTITION BY file_path ORDER BY line_no) AS row_no", *RAW_COLUMNS
