@@ -9,6 +9,7 @@ from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysieve.jobs.alert_store import AlertStore
 from paysieve.jobs.dashboard import refresh_dashboard
 from paysieve.jobs.database import inspect_tables, load_database
 from paysieve.jobs.landing import land_exports, precheck_exports
@@ -159,6 +160,12 @@ def _stream(options: argparse.Namespace) -> None:
     _feed_job(spark, options).start(read_feed(spark, options.input), options.every).awaitTermination()
 
 
+def _migrate(options: argparse.Namespace) -> None:
+    """Move the folder of a stopped alert stream to other rules, in a new folder, and count the alerts that change."""
+    changes = AlertStore(build_session(), options.output, _rules(options)).take_over(options.earlier)
+    changes.groupBy("rule_name", "change_type").count().orderBy("rule_name", "change_type").show()
+
+
 # The options that several commands share.
 OPTIONS = {
     "--data": {"required": True, "help": "folder with raw_transactions and any other tables"},
@@ -206,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=[*RULE_STREAMS, *PLAIN_STREAMS, "hits"])
     stream.add_argument("--every", help="keep running at this interval, as in '1 minute'")
     stream.add_argument("--known-alerts", help="the stored alert table that the hits job watches")
+    command(_migrate, "--output", *rule_options).add_argument("earlier", help="the output folder of the alert stream")
     command(_list)
     query = command(_query, "--data", "--save", "--rows")
     query.add_argument("name", choices=catalog.named_queries(), metavar="name", help="see the list command")

@@ -11,6 +11,7 @@ from paysieve.operators.alerts import detect_alerts
 from paysieve.operators.rules import STANDARD_RULES, Rule
 from paysieve.scaling.joins import lookup_null_safe, union_all
 from paysieve.schema import ALERT_KEY, PAYMENT_COLUMNS
+from paysieve.sources import files
 from paysieve.sources.tables import StoredTable
 
 
@@ -31,6 +32,22 @@ class AlertStore:
         self.payments.append(payments.selectExpr("CAST(NULL AS BIGINT) AS message_id", *PAYMENT_COLUMNS), version=1)
         self._merge_alerts()
 
+    def take_over(self, folder: str) -> DataFrame:
+        """Take in the payments of the stopped store in ``folder``, and return the :func:`alert_changes` from it.
+
+        This is how a store moves to other rules. The earlier one is only read, so going back stays possible. Its
+        messages remain known, and a stream may deliver them again. A stopped move can be repeated; a store that was
+        started in any other way, or from an older state of ``folder``, raises ``ValueError``.
+        """
+        spark = self.payments.spark
+        earlier = PaymentLog(spark, f"{folder}/payments")
+        origin = f"{files.full_path(spark, folder)} at version {earlier.version}"
+        if self.payments.version and self.payments.tag != origin:
+            raise ValueError(f"{self.payments.path} already holds other payments than those of {origin}")
+        self.payments.append(earlier.read(), version=1, tag=origin)
+        self._merge_alerts()
+        return alert_changes(StoredTable(spark, f"{folder}/alerts").read(), self.alerts.read())
+
     def history_alerts(self) -> DataFrame:
         """The alerts as they stood when the store was started."""
         return self.alerts.read(as_of=1)

@@ -3,12 +3,17 @@
 Verdicts and alerts meet by ``ALERT_KEY``, in which null matches null.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.columns import named
+from paysieve.functions.columns import all_present, named
 from paysieve.functions.dates import week_start
 from paysieve.functions.parsing import strip
+from paysieve.operators.alerts import rule_groups
+from paysieve.operators.rules import STANDARD_RULES, Rule, by_rule
+from paysieve.operators.tallies import tallied_summaries
 from paysieve.scaling.joins import lookup, lookup_null_safe, union_all
 from paysieve.scaling.ordering import running, sorted_blocks
 from paysieve.schema import ALERT_KEY
@@ -80,6 +85,34 @@ def stray_verdicts(alerts: DataFrame, verdicts: DataFrame) -> DataFrame:
     return unusable.unionByName(unmatched.selectExpr("record.*", "'no_alert' AS problem"))
 
 
+def verdict_accuracy(payments: DataFrame, verdicts: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+    """For each investigator and rule, how the standing verdicts compare with the labels, from a single scan.
+
+    An alert is illicit if it covers a payment that is labelled so, and counts for whoever gave the verdict that
+    stands. Open alerts are left out, and so are those with a null in their key, which cover no payment.
+    """
+    alerts = rule_groups(tallied_summaries(payments), rules, Rule.alerts, counts=["illicit"])
+    covering = alerts.where(by_rule(rules, lambda rule: all_present(*rule.group_key.values())))
+    record = f"struct(decided_at, verdict_id, verdict, {strip('investigator')} AS investigator)"
+    records = _cleaned(verdicts).where(IS_USABLE).select(*ALERT_KEY, *named(record=record))
+    keys = union_all([covering.select(*ALERT_KEY, "illicit"), records]).groupBy(*ALERT_KEY)
+    standing = keys.agg(*named(is_illicit="max(illicit) > 0", latest="max(record)")).where("is_illicit IS NOT NULL")
+    decided = standing.select("rule_name", "is_illicit", "latest.*").where(f"verdict IN {DECISIONS}")
+    counts = decided.groupBy("investigator", "rule_name").agg(
+        *named(
+            **{f"{decision}_alerts": f"count_if(verdict = '{decision}')" for decision in DECISIONS},
+            **{f"{decision}_illicit": f"count_if(verdict = '{decision}' AND is_illicit)" for decision in DECISIONS},
+        )
+    )
+    return counts.select(
+        "*",
+        *named(
+            escalation_precision="try_divide(escalated_illicit, escalated_alerts)",
+            escalation_recall="try_divide(escalated_illicit, escalated_illicit + cleared_illicit)",
+        ),
+    )
+
+
 def _weekly_moves(alerts: DataFrame, verdicts: DataFrame) -> DataFrame:
     """For the alerts of each rule and ``entry`` week: how many were new in a week, and the change in each decision."""
     dated = _alerts_and_verdicts(alerts, verdicts).where("period_start IS NOT NULL").select(

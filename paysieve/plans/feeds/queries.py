@@ -1,10 +1,13 @@
 """Queries that run the recorded ``payment_feed`` through the incremental and streaming jobs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.jobs.alert_store import AlertStore, alert_changes
 from paysieve.operators import replays
 from paysieve.operators.alerts import detect_alerts
+from paysieve.operators.rules import SMURFING, STRUCTURING, Rule
 from paysieve.plans import inputs
 from paysieve.schema import PAYMENT_COLUMNS
 from paysieve.sources.feed import calendar_batches, stage_messages
@@ -15,6 +18,9 @@ from paysieve.streaming.job import FeedJob
 from paysieve.streaming.live import LiveAlerts, LiveSummary
 from paysieve.streaming.patterns import PaymentBursts, QuickReturns
 
+# Unless told otherwise, a stream is moved to a stricter structuring rule and a looser smurfing rule.
+REVISED_RULES = (STRUCTURING.with_thresholds(min_total=15000), SMURFING.with_thresholds(min_total=4000, max_count=12))
+
 
 def _recorded(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payment_feed")
@@ -58,6 +64,16 @@ def stream_live_alerts(spark: SparkSession, data_dir: str, output: str | None =
     return _backfill(LiveAlerts, spark, data_dir, output)
 
 
+def stream_rule_migration(
+    spark: SparkSession, data_dir: str, output: str | None = None, rules: Sequence[Rule] = REVISED_RULES
+) -> DataFrame:
+    """Move the live alert stream to other thresholds, and list the alerts that the move adds and withdraws."""
+    output = inputs.output_folder(spark, output)
+    stream_live_alerts(spark, data_dir, output)
+    successor = LiveAlerts(spark, f"{output}/Migrated{LiveAlerts.__name__}", rules)
+    return successor.store.take_over(f"{output}/{LiveAlerts.__name__}").where("change_type != 'unchanged'")
+
+
 def stream_dashboard_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The dashboard summary, kept current while labelled payments arrive."""
     return _backfill(LiveSummary, spark, data_dir, output)

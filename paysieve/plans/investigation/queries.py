@@ -46,3 +46,8 @@ def investigation_backlog(spark: SparkSession, data_dir: str, overdue_days: int
     """Week by week, how many alerts entered the queue, how many were decided, and how long the rest have waited."""
     records = read_table(spark, data_dir, "alert_verdicts")
     return verdicts.investigation_backlog(inputs.alerts(spark, data_dir), records, overdue_days)
+
+
+def verdict_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which investigators clear alerts that hold laundering, and which escalate alerts that hold none."""
+    return verdicts.verdict_accuracy(inputs.payments(spark, data_dir), read_table(spark, data_dir, "alert_verdicts"))

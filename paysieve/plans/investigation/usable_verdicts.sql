@@ -2,7 +2,7 @@
 SELECT * REPLACE (lower(verdict) AS verdict)
 FROM (
   SELECT verdict_id, period_start, decided_at,
-    regexp_replace(COLUMNS('^(rule_name|.*_account|payment_currency|verdict)$'),
+    regexp_replace(COLUMNS('^(rule_name|.*_account|payment_currency|verdict|investigator)$'),
       '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')
   FROM alert_verdicts
 )
