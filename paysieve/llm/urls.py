@@ -3,6 +3,8 @@
 One variable-order Markov model is learned from accepted URLs and one from rejected ones. A URL's ``log_ratio`` is the
 difference of its log-likelihoods under the two, per character. A logistic curve, fitted on URLs that the models have
 not seen, turns that into the probability that the URL should be blocked.
+
+The models grow with the URLs that they learn from, so their counts stay in a table and URLs are scored by joins.
 """
 
 import dataclasses
@@ -18,10 +20,12 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named
 from paysieve.llm.arrays import row_numbers, unpack
-from paysieve.llm.tasks import map_slices, slices, supply_library
-from paysieve.sources.scratch import checkpoint, scratch_scope
+from paysieve.llm.tasks import map_slices
+from paysieve.scaling.joins import lookup
+from paysieve.sources.scratch import Checkpoint, checkpoint, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
+KINDS = ("accepted", "rejected")
 HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 # Characters are the bytes of UTF-8. Two values that it never uses mark what lies before and after a URL.
@@ -32,9 +36,6 @@ SYMBOLS = 256
 MAX_ORDER = 6
 URL_BYTES_AT_ONCE = 2**19
 
-# The counts of n-grams are told apart this finely when a model is cut to size, which makes about a thousand levels.
-LEVELS_PER_DOUBLING = 16
-
 # One labelled URL in so many is kept from the models for calibration. Its log ratio is rounded to so many digits.
 CALIBRATION_ONE_IN = 5
 CALIBRATION_DIGITS = 3
@@ -48,49 +49,74 @@ class UrlRule(NamedTuple):
     path: str
 
 
-class MarkovModel:
-    """Character probabilities that mix the contexts of all orders by Witten-Bell smoothing.
-
-    A context that was not kept passes its turn to the next shorter one, so the order varies with the evidence.
-    """
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        self._grams, self._counts = grams[counts > 0], counts[counts > 0]
-        self._contexts, firsts, self._followers = np.unique(self._grams >> 8, return_index=True, return_counts=True)
-        self._totals = np.add.reduceat(self._counts, firsts)
-
-    def refine(self, grams: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last character, given its probability in the next ``shorter`` context."""
-        [counts] = _look_up(grams, self._grams, self._counts)
-        totals, followers = _look_up(grams >> 8, self._contexts, self._totals, self._followers)
-        escapes = np.maximum(followers, 1)
-        return (counts + escapes * shorter) / (totals + escapes)
-
-
 @dataclasses.dataclass(frozen=True)
 class UrlModel:
-    """Both language models, and the curve that turns their log ratio into a probability."""
+    """Both language models, and the curve that turns their log ratio into a probability.
+
+    ``counts`` has each ``gram`` with the times it was seen in ``accepted`` and in ``rejected`` URLs. It lies in scratch
+    space, so a model lasts as long as the scratch scope in which it was learned.
+    """
 
-    accepted: MarkovModel
-    rejected: MarkovModel
+    counts: DataFrame
     order: int
     slope: float = 0.0
     intercept: float = 0.0
 
-    def log_ratios(self, urls: pa.Array) -> np.ndarray:
-        """How much likelier each URL is among rejected than among accepted ones, in nats per character."""
-        owners, grams_by_order = _character_grams(urls, self.order)
-        accepted = rejected = np.full(len(owners), 1 / SYMBOLS)
-        for grams in grams_by_order:
-            accepted, rejected = self.accepted.refine(grams, accepted), self.rejected.refine(grams, rejected)
-        return np.bincount(owners, np.log(rejected / accepted)) / np.bincount(owners)
-
-
-def _look_up(wanted: np.ndarray, sorted_keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
-    if not len(sorted_keys):
-        return [np.zeros(len(wanted)) for _ in columns]
-    places = np.minimum(np.searchsorted(sorted_keys, wanted), len(sorted_keys) - 1)
-    return [np.where(sorted_keys[places] == wanted, column[places], 0) for column in columns]
+    def probabilities(self, grams: DataFrame) -> DataFrame:
+        """For each distinct ``gram`` of the full order, the probability of its last character under either model.
+
+        The contexts of all orders are mixed by Witten-Bell smoothing. An unknown context passes its turn to the next
+        shorter one, so the order varies with the evidence. No key of these joins is hot: at most one n-gram for each
+        symbol shares a context, or ends in the same n-gram of the next lower order.
+        """
+        context = F.shiftright("gram", 8).alias("context")
+        contexts = self.counts.groupBy(context).agg(
+            *(F.sum(kind).alias(f"{kind}_total") for kind in KINDS),
+            *(F.count_if(F.col(kind) > 0).alias(f"{kind}_followers") for kind in KINDS),
+        )
+        endings = grams.select(F.explode(F.array(*map(_ending, range(self.order + 1)))).alias("gram")).distinct()
+        counted = endings.join(self.counts, "gram", "left").select("*", context)
+        evidence = checkpoint(counted.join(contexts, "context", "left").drop("context").fillna(0))
+
+        def refined(kind: str) -> Column:
+            escapes = f"greatest({kind}_followers, 1)"
+            return F.expr(f"({kind} + {escapes} * {kind}_shorter) / ({kind}_total + {escapes})").alias(kind)
+
+        def of_order(order: int) -> DataFrame:
+            return evidence.where(F.shiftright("gram", 56) == order)
+
+        uniform = {f"{kind}_shorter": F.lit(1 / SYMBOLS) for kind in KINDS}
+        known = of_order(0).withColumns(uniform).select("gram", *map(refined, KINDS))
+        for order in range(self.order):
+            longer = of_order(order + 1).withColumn("ending", _ending(order))
+            known = longer.join(known.toDF("ending", *uniform), "ending").select("gram", *map(refined, KINDS))
+        return known
+
+    @scratch_scope(keep_last=True)
+    def with_log_ratio(self, pages: DataFrame) -> DataFrame:
+        """Add how much likelier each ``url`` is among rejected than among accepted ones, in nats per character."""
+        order = self.order
+
+        def spell(rows: pa.RecordBatch) -> dict:
+            owners, (*_, longest) = _character_grams(rows["url"], order)
+            return {"url_number": rows["url_number"].to_numpy()[owners], "gram": longest}
+
+        numbered = checkpoint(pages.withColumn("url_number", F.monotonically_increasing_id()))
+        urls = numbered.selectExpr("url_number", "coalesce(url, '') AS url")
+        characters = map_slices(urls, spell, "url_number long, gram long", "url", URL_BYTES_AT_ONCE)
+        grams = checkpoint(characters.groupBy("gram").agg(*named(row_count="count(*)")))
+
+        # Decimals add up alike in any order, so equal URLs get equal ratios however the rows are dealt.
+        nats = "CAST(ln(rejected / accepted) AS DECIMAL(18, 14)) AS nats"
+        weights = checkpoint(self.probabilities(grams).selectExpr("gram", nats))
+        weighed = lookup(characters, weights, ["gram"], "inner", key_counts=grams)
+        ratios = weighed.groupBy("url_number").agg(*named(log_ratio="double(sum(nats)) / count(*)"))
+        return checkpoint(numbered.join(ratios, "url_number").drop("url_number"))
+
+
+def _ending(order: int) -> Column:
+    """The n-gram of the given order in which ``gram`` ends."""
+    return F.expr(f"(gram & {SYMBOLS ** (order + 1) - 1}L) | {order << 56}L")
 
 
 def _character_grams(urls: pa.Array, order: int) -> tuple[np.ndarray, Iterator[np.ndarray]]:
@@ -110,18 +136,6 @@ def _character_grams(urls: pa.Array, order: int) -> tuple[np.ndarray, Iterator[n
     return owners, by_order()
 
 
-def _log_ratio(frame: DataFrame, model: UrlModel) -> Column:
-    supply_library(frame.sparkSession)
-    shared = frame.sparkSession.sparkContext.broadcast(model)
-
-    @F.arrow_udf("double")
-    def log_ratio(urls: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"url": urls})], "url", URL_BYTES_AT_ONCE)
-        return pa.array(np.concatenate([[], *(shared.value.log_ratios(rows["url"]) for rows in parts)]))
-
-    return log_ratio(F.expr("coalesce(url, '')"))
-
-
 def _logistic_fit(ratios: np.ndarray, accepted: np.ndarray, rejected: np.ndarray) -> tuple[float, float]:
     """Slope and intercept from the number of URLs of either kind at each ratio, by Newton's method.
 
@@ -147,20 +161,11 @@ def _logistic_fit(ratios: np.ndarray, accepted: np.ndarray, rejected: np.ndarray
     return float(weights[0]), float(weights[1])
 
 
-@scratch_scope()
-def _commonest(grams: DataFrame, most: int) -> pa.Table:
-    """Up to so many n-grams, those ``seen`` most often. A histogram shows where to cut, so they need not be sorted."""
-    levelled = checkpoint(grams.selectExpr("*", f"int({LEVELS_PER_DOUBLING} * log2(seen)) AS level"))
-    histogram = levelled.groupBy("level").count().toArrow().sort_by([("level", "descending")])
-    beyond = histogram["level"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) > most]
-    return levelled.where(F.col("level") > int(beyond.max(initial=-1))).drop("level").toArrow()
-
-
-def learn_url_model(labelled: DataFrame, order: int = 5, min_count: int = 2, max_grams: int = 1_000_000) -> UrlModel:
+def learn_url_model(labelled: DataFrame, order: int = 5, min_count: int = 2) -> UrlModel:
     """Learn from all rows with a ``url`` and a ``verdict`` of ``allow`` or ``block``; other rows are ignored.
 
-    Contexts have up to ``order`` characters. N-grams are counted over all training URLs. The model keeps the
-    commonest of those seen ``min_count`` times, up to ``max_grams``, which bounds what is collected and broadcast.
+    Contexts have up to ``order`` characters. N-grams are counted over all training URLs. The model keeps all
+    that were seen at least ``min_count`` times, however many they are.
     Repeated URLs count each time, and fall on the same side of the split for calibration. Without examples of both
     verdicts there is nothing to compare, and every URL gets a probability of one half.
     """
@@ -180,15 +185,16 @@ def learn_url_model(labelled: DataFrame, order: int = 5, min_count: int = 2, max
     training = examples.where(~held_out)
     counts = map_slices(training, count, "gram long, seen long, rejected long", "url", URL_BYTES_AT_ONCE)
     totals = counts.groupBy("gram").agg(*named(seen="sum(seen)", rejected="sum(rejected)"))
-    kept = _commonest(totals.where(F.col("seen") >= min_count), max_grams)
-    grams, seen, rejected = (column.to_numpy() for column in kept.sort_by("gram").columns)
-    model = UrlModel(MarkovModel(grams, seen - rejected), MarkovModel(grams, rejected), order)
-    if not 0 < rejected.sum() < seen.sum():
+    recurring = totals.where(F.col("seen") >= min_count).selectExpr("gram", "seen - rejected AS accepted", "rejected")
+    kept = Checkpoint(recurring, **{kind: f"count_if({kind} > 0)" for kind in KINDS})
+    model = UrlModel(kept.frame, order)
+    if not all(kept.figures[kind] for kind in KINDS):
         return model
 
-    ratio = F.round(_log_ratio(examples, model), CALIBRATION_DIGITS).alias("ratio")
-    histogram = examples.where(held_out).select(ratio, "blocked").groupBy("ratio")
-    bins = histogram.agg(*named(accepted="count_if(NOT blocked)", rejected="count_if(blocked)")).toArrow()
+    with scratch_scope():
+        scored = model.with_log_ratio(examples.where(held_out))
+        histogram = scored.groupBy(F.round("log_ratio", CALIBRATION_DIGITS).alias("ratio"))
+        bins = histogram.agg(*named(accepted="count_if(NOT blocked)", rejected="count_if(blocked)")).toArrow()
     slope, intercept = _logistic_fit(*(column.to_numpy() for column in bins.sort_by("ratio").columns))
     return dataclasses.replace(model, slope=slope, intercept=intercept)
 
@@ -225,6 +231,6 @@ def filter_urls(
     ruled = apply_rules(pages, rules)
     model = model or learn_url_model(ruled)
     probability = 1 / (1 + F.exp(-(model.slope * F.col("log_ratio") + model.intercept)))
-    scored = ruled.withColumn("log_ratio", _log_ratio(ruled, model)).withColumn("block_probability", probability)
+    scored = model.with_log_ratio(ruled).withColumn("block_probability", probability)
     by_model = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", by_model))

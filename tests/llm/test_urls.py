@@ -1,6 +1,9 @@
 """URL rules and the pair of character language models. The URLs are made up for the test."""
 
+import collections
+import math
 import random
+import string
 
 import numpy as np
 import pytest
@@ -63,19 +66,55 @@ def test_unseen_urls_are_judged_correctly_and_with_calibrated_probabilities(spar
 
 
 @pytest.mark.parametrize("context", [b"casin", b"libra", b"zzzzz"])
-def test_the_probabilities_after_any_context_add_up_to_one(model, context):
-    probabilities = np.full(urls.SYMBOLS, 1 / urls.SYMBOLS)
-    for order in range(model.order + 1):
-        grams = order << 56 | int.from_bytes(context[len(context) - order :]) << 8 | np.arange(urls.SYMBOLS)
-        probabilities = model.rejected.refine(grams, probabilities)
+def test_the_probabilities_after_any_context_add_up_to_one(spark, model, context):
+    first = model.order << 56 | int.from_bytes(context) << 8
+    grams = spark.range(first, first + urls.SYMBOLS).toDF("gram")
+    probabilities = model.probabilities(grams).toArrow().sort_by("gram")["rejected"].to_numpy()
     assert probabilities.sum() == pytest.approx(1) and probabilities.min() > 0
     assert context != b"casin" or probabilities[ord("o")] > 0.99
 
 
-def test_a_model_is_cut_to_its_commonest_grams_and_never_between_equally_common_ones(spark):
-    grams = spark.createDataFrame(list(enumerate([900, 5, 40, 5, 2])), "gram long, seen long")
-    kept = {most: sorted(urls._commonest(grams, most)["gram"].to_pylist()) for most in (3, 4, 5)}
-    assert kept == {3: [0, 2], 4: [0, 1, 2, 3], 5: [0, 1, 2, 3, 4]}
+def test_a_rare_host_is_remembered_among_more_than_a_million_commoner_grams(spark):
+    chance = random.Random(0)
+    common = ["".join(chance.choices(string.ascii_lowercase + string.digits, k=500)) for _ in range(1200)]
+    hosts = {"q_~_q": "allow", "casino": "block"}
+    rare = [(1, f"http://{host}.test/{number}", verdict) for host, verdict in hosts.items() for number in range(4)]
+    large = urls.learn_url_model(pages_frame(spark, [(0, url, "allow") for url in common] * 20 + rare * 2))
+    unruled = pages_frame(spark, [(page_id, f"http://{host}.test/9", None) for page_id, host in enumerate(hosts)])
+    allowed, blocked = sorted(urls.filter_urls(unruled, [], large).collect())
+    assert allowed.log_ratio < 0 < blocked.log_ratio and blocked.verdict == "block"
+    assert large.counts.count() > 1_000_000
+
+
+def log_likelihood(url: str, learned: list[str], order: int) -> float:
+    def steps(text: str) -> list[tuple[bytes, int]]:
+        padded = bytes([urls.BEFORE] * order) + text.encode().lower() + bytes([urls.AFTER])
+        return [(padded[place - order : place], padded[place]) for place in range(order, len(padded))]
+
+    followers = collections.defaultdict(collections.Counter)
+    for context, symbol in (step for text in learned for step in steps(text)):
+        for start in range(order + 1):
+            followers[context[start:]][symbol] += 1
+    logs = []
+    for context, symbol in steps(url):
+        probability = 1 / urls.SYMBOLS
+        for start in range(order, -1, -1):
+            if seen := followers[context[start:]]:
+                probability = (seen[symbol] + len(seen) * probability) / (seen.total() + len(seen))
+        logs.append(math.log(probability))
+    return sum(logs) / len(logs)
+
+
+def test_the_joins_give_the_log_ratios_of_plain_witten_bell_models(spark, as_if_large):
+    labelled = pages_frame(spark, invented_urls(2, 60))
+    training = labelled.where(f"pmod(xxhash64(url), {urls.CALIBRATION_ONE_IN}) != 0").collect()
+    allowed, blocked = ([row.url for row in training if row.verdict == verdict] for verdict in ("allow", "block"))
+    rows = [*invented_urls(3, 5), (5, "HTTPS://Casino.test/É", None), (6, "", None), (None, None, None)] * 2
+    scored = urls.learn_url_model(labelled, urls.MAX_ORDER, 1).with_log_ratio(pages_frame(spark, rows)).collect()
+    assert bag(row[:3] for row in scored) == bag(rows) and set(bag(scored).values()) == {2}
+    for row in scored:
+        accepted, rejected = (log_likelihood(row.url or "", kind, urls.MAX_ORDER) for kind in (allowed, blocked))
+        assert row.log_ratio == pytest.approx(rejected - accepted, abs=1e-10)
 
 
 def test_the_logistic_fit_recovers_a_known_curve():
