@@ -36,6 +36,16 @@ GRAMS_AT_ONCE = 1024
 TEXT_BYTES_AT_ONCE = 2**19
 COUNTS_AT_ONCE = 500_000
 
+# Scores rise with the number of distinct n-grams, so a text is measured against those in its band of that length.
+BANDS_PER_DOUBLING = 2
+LENGTH_BANDS = 32 * BANDS_PER_DOUBLING
+
+# A text must reach this share of the score that only one in so many labelled texts stays under. That score, told in
+# so many steps, is not moved by a few wrong labels, and the share leaves room for unusual texts of the language.
+SHARE_OF_LOW_SCORE = 0.5
+LOW_ONE_IN = 20
+SCORE_STEPS = 100
+
 
 @dataclasses.dataclass(frozen=True)
 class Profiles:
@@ -182,12 +192,66 @@ def identify_language(docs: DataFrame, profiles: Profiles) -> DataFrame:
     return guessed.select("doc_id", "guess.*")
 
 
-def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float | None = None) -> DataFrame:
+def _bands_and_cosines(texts: pa.Array, profiles: Profiles) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's length band, which is 0 if it has no letter, and its cosine with every prototype."""
+    lengths, cosines = [np.zeros(0)], [np.zeros((0, len(profiles.languages)))]
+    for rows in slices([pa.record_batch({"text": texts})], size=TEXT_BYTES_AT_ONCE):
+        for some in itertools.batched(rows["text"].to_pylist(), TEXTS_AT_ONCE):
+            counts = _gram_counts(*_letter_grams(some))
+            vectors = _bundled(counts, len(some), profiles.prototypes.shape[1])
+            lengths.append(np.bincount(counts["owner"], minlength=len(some)))
+            cosines.append(_unit_length(vectors) @ profiles.prototypes.T)
+    return (BANDS_PER_DOUBLING * np.log2(1 + np.concatenate(lengths))).astype(int), np.concatenate(cosines).round(9)
+
+
+def learn_min_scores(labelled: DataFrame, profiles: Profiles) -> np.ndarray:
+    """The score that a text must exceed to count as a language, for each length band (rows) and language (columns).
+
+    Every whole ``text`` with a letter is scored against the prototype of its own ``lang``; only a histogram is
+    collected. A band with too few texts to tell a low score adds those of the next shorter bands, which errs towards
+    keeping. Where even they are too few, the limit is what chance could give; it is never less.
+    """
+
+    def own_scores(batches: Batches) -> Batches:
+        for rows in batches:
+            own = pd.Index(profiles.languages).get_indexer(rows["lang"].to_pylist())
+            bands, cosines = _bands_and_cosines(rows["text"], profiles)
+            steps = (SCORE_STEPS * cosines[np.arange(len(own)), own].clip(0, 1)).astype(int)
+            yield pa.record_batch({"band": bands, "language": own, "step": steps})
+
+    texts = labelled.selectExpr("CAST(lang AS STRING) AS lang", f"{VALID_TEXT} AS text").dropna()
+    learned = texts.where(F.col("lang").isin(*profiles.languages))
+    scores = map_batches(learned, own_scores, "band long, language long, step long").where("band > 0")
+    histogram = np.zeros((LENGTH_BANDS, len(profiles.languages), SCORE_STEPS + 1), np.int64)
+    for band, language, step, count in scores.groupBy("band", "language", "step").count().collect():
+        histogram[band, language, step] = count
+
+    low_scores = np.zeros(histogram.shape[:2])
+    for band, language in np.ndindex(low_scores.shape):
+        for pooled in histogram[band::-1, language].cumsum(axis=0):
+            if pooled.sum() >= LOW_ONE_IN:
+                low_scores[band, language] = (LOW_ONE_IN * pooled.cumsum() > pooled.sum()).argmax() / SCORE_STEPS
+                break
+    return np.maximum(SHARE_OF_LOW_SCORE * low_scores, profiles.chance_score)
+
+
+def keep_known_languages(docs: DataFrame, profiles: Profiles, min_score: float | np.ndarray | None = None) -> DataFrame:
     """The rows, with all their columns, whose text is nearer to some language than ``min_score``.
 
-    That is by default what chance could give. Texts without a letter always go. If no language was learned there is
-    nothing to judge the others by, and they stay.
+    That is one number, or a result of :func:`learn_min_scores`. By default it is learned from the rows' own ``lang``;
+    without that column it is what chance could give, which only tells scripts apart. Texts without a letter always go.
+    If no language was learned there is nothing to judge the others by, and they stay.
     """
     if not profiles.languages:
         return docs.where(F.col("text").cast("string").rlike(r"\p{L}"))
-    return docs.where(_guess(docs, profiles)["score"] > (profiles.chance_score if min_score is None else min_score))
+    if min_score is None:
+        min_score = learn_min_scores(docs, profiles) if "lang" in docs.columns else profiles.chance_score
+    limits = np.broadcast_to(min_score, (LENGTH_BANDS, len(profiles.languages)))
+    supply_library(docs.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_known(texts: pa.Array) -> pa.Array:
+        bands, cosines = _bands_and_cosines(texts, profiles)
+        return pa.array((bands > 0) & (cosines > limits[bands]).any(axis=1))
+
+    return docs.where(is_known(F.expr(f"coalesce({VALID_TEXT}, '')")))

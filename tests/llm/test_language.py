@@ -2,6 +2,7 @@
 
 import collections
 import math
+import random
 import re
 
 import pytest
@@ -63,6 +64,29 @@ def test_only_texts_in_a_known_language_are_kept(spark, profiles):
     assert bag(keep_known_languages(docs, profiles)) == bag(docs.where("doc_id = 1"))
 
 
+def test_an_unlearned_language_in_the_same_script_goes_and_short_known_texts_stay(spark):
+    # The texts are made up for the test: words drawn from the samples, and one Swedish sentence.
+    chance = random.Random(0)
+    known = [
+        (language, " ".join(chance.choices(SAMPLES[language].split(), k=words)))
+        for language in ("en", "de")
+        for words in [2, 4, 8, 16, 32] * 30
+    ]
+    known += [(None, "the woods"), (None, "sie gingen"), (None, SAMPLES["en"]), ("en", SAMPLES["de"])]
+    swedish = "Under vintern ligger staden tyst, och ingen vet varför tåget från norr alltid kommer för sent."
+    docs = spark.createDataFrame([*known, (None, swedish)], "lang string, text string").coalesce(2)
+    learned = learn_profiles(docs)
+    assert keep_known_languages(docs, learned, learned.chance_score).count() == len(known) + 1
+    assert bag(keep_known_languages(docs, learned)) == bag(known)
+
+
+def test_documents_in_a_language_that_no_label_names_go(spark, small_data):
+    docs = queries.documents(spark, small_data).selectExpr("text", "lang = 'fr' AS alien", "nullif(lang, 'fr') AS lang")
+    kept = keep_known_languages(docs, learn_profiles(docs))
+    before, after = bag(docs.select("alien")), bag(kept.select("alien"))
+    assert after[(False,)] == before[(False,)] and after[(True,)] < 0.1 * before[(True,)]
+
+
 def test_with_nothing_learned_no_language_is_named_and_no_text_with_letters_goes(odd_docs, no_docs):
     nothing = learn_profiles(no_docs)
     assert {(row.lang_pred, row.score) for row in identify_language(odd_docs, nothing).collect()} == {("und", 0)}
