@@ -25,6 +25,8 @@ OWN_FEATURES = {
     "crosses_border": "int(sender_bank_location != receiver_bank_location)",
     "changes_currency": "int(payment_currency != received_currency)",
 }
+# These follow from the columns that a payment keeps anyway, so they need not travel through the joins.
+REPEATABLE_FEATURES = ("log_amount", "is_whole_amount", "hour_of_day", "day_of_week")
 TYPE_FEATURES = ("type_log_amount", "type_border_share", "type_on_the_hour_share")
 
 # "size" is the logarithm of an amount less what is typical of its currency.
@@ -121,5 +123,7 @@ def payment_features(payments: DataFrame, wanted: str = "true") -> DataFrame:
     for role in ("sender", "receiver"):
         columns = {f"{role}_{name}": name for name in ("account", *ACCOUNT_FEATURES)}
         tables.append((accounts.select("period_start", *named(**columns)), [f"{role}_account", "period_start"]))
-    flowing = lookup_each(rows.where("is_wanted"), tables).select("*", *named(**FLOW_FEATURES))
+    joined = lookup_each(rows.where("is_wanted").drop(*REPEATABLE_FEATURES), tables)
+    repeated = named(**{name: OWN_FEATURES[name] for name in REPEATABLE_FEATURES})
+    flowing = joined.select("*", *repeated).select("*", *named(**FLOW_FEATURES))
     return flowing.select(*PAYMENT_COLUMNS, *LABEL_COLUMNS, "period_start", *FEATURES)

@@ -7,6 +7,7 @@ import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named
 from paysieve.models import forest
@@ -16,6 +17,7 @@ from paysieve.operators.alerts import covered_payments, transaction_flags
 from paysieve.operators.evaluation import CONFUSION, LABEL_COUNTS, confusion_matrix, flag_tallies, with_metrics
 from paysieve.operators.reporting import SUMMARY_COLUMNS
 from paysieve.operators.rules import STANDARD_RULES, Rule
+from paysieve.scaling.sizing import bounded_tasks
 from paysieve.schema import ALERT_KEY, PAYMENT_COLUMNS
 from paysieve.sources.scratch import checkpoint
 
@@ -39,10 +41,15 @@ def score_payment_risk(
 ) -> DataFrame:
     """Learn laundering from the labelled payments before a day, and give each later one a ``risk_score``."""
     spark, is_later = payments.sparkSession, f"transaction_date >= DATE'{first_scored_day}'"
-    rows = checkpoint(payment_features(payments, wanted="amount > 0" if refit else f"amount > 0 AND {is_later}"))
-    if refit:
-        examples = rows.where(f"NOT {is_later} AND is_laundering IN (0, 1)").selectExpr("*", "is_laundering AS target")
-        save_model(spark, forest.fit_scorer(examples, FEATURES), model_folder)
+    wanted = "amount > 0" if refit else f"amount > 0 AND {is_later}"
+    # Of the payments that are only learned from, no more is stored than the date, the label and the features.
+    shown = {name: F.when(F.expr(is_later), F.col(name)) for name in PAYMENT_COLUMNS if name != "transaction_date"}
+    with bounded_tasks(payments):
+        rows = checkpoint(payment_features(payments, wanted).drop("transaction_pattern").withColumns(shown))
+        if refit:
+            labelled = rows.where(f"NOT {is_later} AND is_laundering IN (0, 1)")
+            examples = labelled.selectExpr("*", "is_laundering AS target")
+            save_model(spark, forest.fit_scorer(examples, FEATURES), model_folder)
     scored = forest.predict(load_model(spark, model_folder), rows.where(is_later), FEATURES)
     return scored.selectExpr(*PAYMENT_COLUMNS, "is_laundering", "prediction AS risk_score")
 

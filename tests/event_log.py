@@ -39,9 +39,8 @@ class Recording:
         plans = (event["sparkPlanInfo"] for event in self._events('"sparkPlanInfo"'))
         return {node["nodeName"] for plan in plans for node in _nodes(plan)}
 
-    def rows_read(self, path: str = "") -> int:
-        """The rows that were read from files whose location has ``path`` in it."""
-        counters = {
+    def _row_counters(self, path: str) -> set[int]:
+        return {
             metric["accumulatorId"]
             for event in self._events('"sparkPlanInfo"')
             for node in _nodes(event["sparkPlanInfo"])
@@ -49,6 +48,10 @@ class Recording:
             for metric in node["metrics"]
             if metric["name"] == "number of output rows"
         }
+
+    def rows_read(self, path: str = "") -> int:
+        """The rows that were read from files whose location has ``path`` in it."""
+        counters = self._row_counters(path)
         tasks = (event["Task Info"] for event in self._events('"SparkListenerTaskEnd"'))
         updates = (update for task in tasks for update in task["Accumulables"])
         return sum(int(update["Update"]) for update in updates if update["ID"] in counters)
@@ -57,3 +60,14 @@ class Recording:
         """The records that all tasks read from files of any kind."""
         tasks = (event["Task Metrics"] for event in self._events('"SparkListenerTaskEnd"') if "Task Metrics" in event)
         return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+    def first_scan(self, path: str) -> list[int]:
+        """The rows that each task read in the first stage that scanned files whose location has ``path`` in it."""
+        counters = self._row_counters(path)
+        reads = [
+            (event["Stage ID"], int(update["Update"]))
+            for event in self._events('"SparkListenerTaskEnd"')
+            for update in event["Task Info"]["Accumulables"]
+            if update["ID"] in counters
+        ]
+        return [rows for stage, rows in reads if stage == min(reads)[0]]
