@@ -71,3 +71,10 @@ class Recording:
             if update["ID"] in counters
         ]
         return [rows for stage, rows in reads if stage == min(reads)[0]]
+
+    def _task_metrics(self) -> list[dict]:
+        return [event["Task Metrics"] for event in self._events('"SparkListenerTaskEnd"') if "Task Metrics" in event]
+
+    def shuffled_records(self) -> int:
+        """The records that all tasks wrote to shuffles."""
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in self._task_metrics())

@@ -14,6 +14,7 @@ from paysieve.scaling.joins import lookup, lookup_null_safe, repeated_lookups
 from paysieve.scaling.overlap import overlapping_pairs
 from tests.building import frame, values
 from tests.comparing import assert_same_rows
+from tests.event_log import Recording
 
 EDGES = "src INT, dst INT"
 
@@ -62,6 +63,13 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large, s
             assert max(sizes) < 3_000
 
 
+def test_finding_the_hot_keys_does_not_shuffle_every_key(spark):
+    rows = spark.range(0, 100_000, numPartitions=2)
+    recording = Recording(spark)
+    lookup(rows, rows, ["id"])
+    assert 0 < recording.shuffled_records() < 5_000
+
+
 def test_rows_kept_in_place_are_rebuilt_after_they_are_lost(spark, as_if_large):
     with repeated_lookups(spark.range(100).selectExpr("id % 2 AS id"), ["id"]) as join_in_place:
         assert join_in_place(spark.range(1)).count() == 50

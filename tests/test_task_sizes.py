@@ -13,6 +13,7 @@ PAYMENTS = 6000
 
 SPLIT_QUERIES = [
     "payment_risk_model",
+    "alert_triage_model",
 ]
 
 
