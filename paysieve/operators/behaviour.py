@@ -4,7 +4,6 @@ Payments are reduced to one row per account and day or week before any window, s
 however busy the account is.
 """
 
-import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -17,7 +16,8 @@ from paysieve.operators.rules import STANDARD_RULES, Rule
 from paysieve.operators.staging import positive_amounts, rule_input
 from paysieve.operators.tallies import flag_summaries, summaries_and_alerts
 from paysieve.scaling.joins import lookup
-from paysieve.schema import ALL_RULES, MONEY, WEEK_AND_CURRENCY
+from paysieve.scaling.sizing import bounded_tasks
+from paysieve.schema import ALL_RULES, MONEY, PAIR, WEEK_AND_CURRENCY
 from paysieve.sources.scratch import checkpoint
 
 RECEIVER_WEEK = ("receiver_account", *WEEK_AND_CURRENCY)
@@ -34,41 +34,59 @@ def both_sides(payments: DataFrame) -> DataFrame:
     return payments.selectExpr("*", one_row_each(sides)).where("account IS NOT NULL")
 
 
-def account_activity_profile(payments: DataFrame) -> DataFrame:
-    """How much, with how many others and on how many days each account pays and is paid."""
-    sides = both_sides(positive_amounts(payments))
-    # One scan makes three kinds of rows for an account: one per counterparty, one per day and one per currency.
-    facets = [["is_sent", "counterparty"], ["transaction_date"], ["payment_currency"]]
-    grouped = sides.groupingSets([["account", *facet] for facet in facets], "account", *itertools.chain(*facets))
-    zero = f"CAST(0 AS {MONEY})"
-    details = grouped.agg(
+def _account_totals(positive: DataFrame) -> DataFrame:
+    """Each account's numbers of payments and days, and the amounts in its ``main`` currency."""
+    # A span is 64 days, each of them one bit. So the calendar and the currencies bound the rows of an account.
+    day = "unix_date(transaction_date)"
+    grouped = both_sides(positive).groupBy("account", "payment_currency", *named(span=f"shiftright({day}, 6)"))
+    spans = grouped.agg(
         *named(
-            sent="count_if(is_sent)",
-            received="count_if(NOT is_sent)",
+            sent_count="count_if(is_sent)",
+            received_count="count_if(NOT is_sent)",
             sent_amount="sum(IF(is_sent, amount, NULL))",
             received_amount="sum(IF(is_sent, NULL, amount))",
-            is_currency="grouping(payment_currency) = 0",
-        )
-    )
-    by_use = "struct(-(sent + received) AS use, payment_currency, sent_amount, received_amount)"
-    accounts = details.groupBy("account").agg(
-        *named(
-            sent_count="sum(IF(is_currency, sent, 0))",
-            received_count="sum(IF(is_currency, received, 0))",
-            distinct_receivers="count_if(counterparty IS NOT NULL AND is_sent)",
-            distinct_senders="count_if(counterparty IS NOT NULL AND NOT is_sent)",
-            active_days="count(transaction_date)",
+            days=f"bit_or(shiftleft(1L, {day} & 63))",
             first_date="min(transaction_date)",
             last_date="max(transaction_date)",
-            main=f"min(IF(payment_currency IS NULL, NULL, {by_use}))",
         )
     )
-    return accounts.selectExpr(
-        "* EXCEPT (main)",
+    before = "PARTITION BY account, span ORDER BY payment_currency ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    new_days = f"coalesce(bit_count(days & ~coalesce(bit_or(days) OVER ({before}), 0L)), 0) AS active_days"
+    merged = {
+        **{count: f"sum({count})" for count in ("sent_count", "received_count", "active_days")},
+        "first_date": "min(first_date)",
+        "last_date": "max(last_date)",
+    }
+    counted = spans.repartition("account").selectExpr("*", new_days).groupBy("account", "payment_currency")
+    currencies = counted.agg(*named(**merged, sent_amount="sum(sent_amount)", received_amount="sum(received_amount)"))
+    by_use = "struct(-(sent_count + received_count) AS use, payment_currency, sent_amount, received_amount)"
+    main = f"min(IF(payment_currency IS NULL, NULL, {by_use}))"
+    return currencies.groupBy("account").agg(*named(main=main, **merged))
+
+
+def account_activity_profile(payments: DataFrame) -> DataFrame:
+    """How much, with how many others and on how many days each account pays and is paid."""
+    positive, zero = positive_amounts(payments), f"CAST(0 AS {MONEY})"
+    partners = {
+        "distinct_receivers": "count_if(counterparty IS NOT NULL AND is_sent)",
+        "distinct_senders": "count_if(counterparty IS NOT NULL AND NOT is_sent)",
+    }
+    contacts = both_sides(positive.select(*PAIR).distinct()).groupBy("account").agg(*named(**partners))
+    accounts = _account_totals(positive).join(contacts, "account")
+    profiles = accounts.selectExpr(
+        "account",
+        "sent_count",
+        "received_count",
+        *partners,
+        "active_days",
+        "first_date",
+        "last_date",
         "main.payment_currency AS main_currency",
         f"coalesce(main.sent_amount, {zero}) AS sent_amount",
         f"coalesce(main.received_amount, {zero}) AS received_amount",
     )
+    with bounded_tasks(payments):
+        return checkpoint(profiles)
 
 
 def _weekly_inflows(amounts: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 import pyarrow.parquet
 import pytest
 
+from paysieve.operators.behaviour import account_activity_profile
 from paysieve.plans import catalog
 from paysieve.scaling import sizing
 from paysieve.session import shuffle_partitions
-from tests.building import RAW_SCHEMA, arrow_table, payment
+from tests.building import RAW_SCHEMA, arrow_table, payment, staged, values
 from tests.event_log import Recording
 
 PAYMENTS = 6000
@@ -43,3 +44,12 @@ def test_shuffles_grow_with_the_input_and_the_settings_are_restored(spark, one_f
         assert shuffle_partitions(spark) > 100
         assert spark.conf.get("spark.sql.files.maxPartitionBytes") == str(2**20)
     assert spark.conf.getAll == before
+
+
+def test_a_profile_counts_a_day_once_over_all_currencies_without_shuffling_a_row_for_it(spark):
+    dates = [*range(500), "1969-12-31", "1970-01-01", None]
+    payments = staged(spark, [payment(on=on, currency=currency) for on in dates for currency in ("X", "Y", None)])
+    recording = Recording(spark)
+    profiles = account_activity_profile(payments.coalesce(1))
+    assert values(profiles, "active_days", "main_currency") == [(502, "X")] * 2
+    assert recording.shuffled_records() < 250
