@@ -14,8 +14,9 @@ from paysieve.operators.evaluation import CONFUSION, evaluate
 from paysieve.operators.profiling import duplicate_count
 from paysieve.operators.rules import STANDARD_RULES, Rule
 from paysieve.operators.staging import NULL_COUNTS, stage_transactions, staging_null_audit
-from paysieve.operators.tallies import screening_tallies
+from paysieve.operators.tallies import screening_tallies, tallied_summaries
 from paysieve.scaling.joins import side_by_side
+from paysieve.scaling.sizing import bounded_tasks
 from paysieve.schema import ALL_RULES, RAW_COLUMNS
 from paysieve.sources.scratch import checkpoint, scratch_scope
 
@@ -60,15 +61,16 @@ def measure_run(raw: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataF
     The summary's figures go by their own names for all rules together, and as in ``smurfing_recall`` for one rule.
     """
     payments = checkpoint(stage_transactions(raw))
-    alerts = checkpoint(detect_alerts(payments, rules))
-    evaluation = checkpoint(evaluate(screening_tallies(payments, rules), rules))
+    pairs = checkpoint(tallied_summaries(payments))
+    alerts = checkpoint(detect_alerts(payments, rules, pairs))
+    evaluation = checkpoint(evaluate(screening_tallies(payments, rules, summaries=pairs), rules))
     summary = checkpoint(reporting.dashboard_summary(evaluation, reporting.alert_counts(alerts)))
     judged = f"IF(rule_name = '{ALL_RULES}', true_positives + false_positives + false_negatives + true_negatives, 0)"
     figures = side_by_side(
         raw.selectExpr("count(*) AS raw_rows"),
         staging_null_audit(payments).withColumnRenamed("total_transactions", "staged_rows"),
         duplicate_count(payments),
-        *(rule_alerts(payments, rule).selectExpr(f"count(*) AS {rule.name.lower()}_alerts") for rule in rules),
+        *(rule_alerts(payments, rule, pairs).selectExpr(f"count(*) AS {rule.name.lower()}_alerts") for rule in rules),
         alerts.selectExpr("count(*) AS alert_rows", "count(DISTINCT alert_id) AS distinct_alert_ids"),
         _label_dependent_alerts(raw, alerts, rules),
         evaluation.selectExpr("count(*) AS evaluation_rows", f"sum({judged}) AS evaluated_payments"),
@@ -125,7 +127,7 @@ def run_reconciliation(
         "evaluation_rows": str(len(rules) + 1),
         "summary_rows": str(len(rules) + 1),
     }
-    with scratch_scope(keep_last=True):
+    with bounded_tasks(raw), scratch_scope(keep_last=True):
         figures = measure_run(raw, rules)
         wanted = {name: (name, value) for name, value in standard.items()} | _further_checks(figures, expected or {})
         checks = checkpoint(reconcile(figures, wanted))

@@ -92,12 +92,16 @@ def rule_groups(
     return groups.where(by_rule(rules, lambda rule: "true" if rule.per_pair else keep(rule)))
 
 
-def detect_alerts(payments: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
+def detect_alerts(
+    payments: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, summaries: DataFrame | None = None
+) -> DataFrame:
     """The alerts of all rules in one schema, from a single scan of the payments.
 
-    Groups with a null account, week or currency can alert too. Their ``alert_id`` is null.
+    Groups with a null account, week or currency can alert too. Their ``alert_id`` is null. A caller who has stored
+    the pair ``summaries`` of these payments, with or without tallies, saves the scan by giving them.
     """
-    alerting = rule_groups(pair_summaries(rule_input(payments)), rules, Rule.alerts)
+    summaries = pair_summaries(rule_input(payments)) if summaries is None else summaries
+    alerting = rule_groups(summaries, rules, Rule.alerts)
     columns = {rule: padded(own_columns(rule)) for rule in rules}
 
     def merged(column: str) -> str:
@@ -106,9 +110,9 @@ def detect_alerts(payments: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -
     return alerting.select(*named(**{column: merged(column) for column in ALERT_COLUMNS}))
 
 
-def rule_alerts(payments: DataFrame, rule: Rule) -> DataFrame:
+def rule_alerts(payments: DataFrame, rule: Rule, summaries: DataFrame | None = None) -> DataFrame:
     """The alerts of one rule, without the columns that it does not fill."""
-    return detect_alerts(payments, [rule]).select(*own_columns(rule))
+    return detect_alerts(payments, [rule], summaries).select(*own_columns(rule))
 
 
 def alert_tables(alerts: DataFrame, rules: Sequence[Rule], value: str) -> list[tuple[DataFrame, list[str]]]:

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.columns import literal, named, one_row_each
+from paysieve.functions.columns import computed_once, literal, named, one_row_each
 from paysieve.functions.exact import percentage
-from paysieve.scaling.joins import side_by_side
+from paysieve.scaling.joins import possible_matches, side_by_side
 from paysieve.scaling.ordering import amount_distribution
 from paysieve.schema import PAIR
+from paysieve.sources.scratch import checkpoint
 
 # The categories whose distinct values the dataset profile counts.
 CATEGORY_COUNTS = {
@@ -130,8 +131,14 @@ def amount_describe(payments: DataFrame) -> DataFrame:
 
 
 def exact_duplicates(payments: DataFrame) -> DataFrame:
-    """The rows that occur more than once, each with its number of ``copies``."""
-    return payments.groupBy(*payments.columns).agg(*named(copies="count(*)")).where("copies > 1")
+    """The rows that occur more than once, each with its number of ``copies``.
+
+    Hashes are counted first, so that only the rows whose hash may repeat are shuffled and compared in full.
+    """
+    hashed = payments.selectExpr("*", f"{computed_once('xxhash64(*)')} AS row_hash")
+    repeated = hashed.groupBy("row_hash").agg(*named(copies="count(*)")).where("copies > 1")
+    candidates = possible_matches(hashed, checkpoint(repeated), ["row_hash"])
+    return candidates.groupBy(*payments.columns).agg(*named(copies="count(*)")).where("copies > 1")
 
 
 def duplicate_count(payments: DataFrame) -> DataFrame:

@@ -93,12 +93,19 @@ def flag_summaries(summaries: DataFrame, alerts: DataFrame, rules: Sequence[Rule
     return lookup_each(summaries, alert_tables(alerts, rules, "1L")).fillna(0, [rule.flag for rule in rules])
 
 
-def screening_tallies(payments: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, by: Sequence[str] = ()) -> DataFrame:
+def screening_tallies(
+    payments: DataFrame,
+    rules: Sequence[Rule] = STANDARD_RULES,
+    by: Sequence[str] = (),
+    summaries: DataFrame | None = None,
+) -> DataFrame:
     """Apply the rules and tally the payments by their flags, and ``by`` week or currency if so desired.
 
-    Over the tallies of a week, of a currency or of all payments, each :func:`alerts_column` adds up too.
+    Over the tallies of a week, of a currency or of all payments, each :func:`alerts_column` adds up too. A caller who
+    has stored the :func:`tallied_summaries` of these payments may give them as ``summaries``.
     """
-    summaries, further = tallied_summaries(payments), []
+    summaries = tallied_summaries(payments) if summaries is None else summaries
+    further = []
     if joined := joined_rules(rules):
         summaries, alerts = summaries_and_alerts(payments, joined)
         summaries = flag_summaries(summaries, alerts, joined)

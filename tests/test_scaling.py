@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paysieve.scaling import graphs, ordering
 from paysieve.scaling.communities import modularity_communities
-from paysieve.scaling.joins import lookup, lookup_null_safe, repeated_lookups
+from paysieve.scaling.joins import lookup, lookup_null_safe, possible_matches, repeated_lookups
 from paysieve.scaling.overlap import overlapping_pairs
 from tests.building import frame, values
 from tests.comparing import assert_same_rows
@@ -85,6 +85,13 @@ def test_a_null_safe_lookup_matches_nulls(spark, as_if_large):
     )
 
 
+def test_possible_matches_lose_no_match_and_keep_few_other_rows(spark, as_if_large):
+    rows = spark.range(-10_000, 10_000).selectExpr("nullif(id, 0) AS key", "explode(array(1, 1)) AS copy")
+    table = spark.range(-10_000, 10_000, 10).selectExpr("int(nullif(id, 0)) AS key")
+    kept = collections.Counter(values(possible_matches(rows, table.union(table), ["key"]), "key"))
+    assert {kept[key] for key in values(table, "key")} == {2} and len(kept) < 2_020
+
+
 def test_running_totals_continue_across_blocks_and_through_a_pile_of_copies(spark, setting):
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     draw = random.Random(2)

@@ -53,3 +53,10 @@ def test_a_profile_counts_a_day_once_over_all_currencies_without_shuffling_a_row
     profiles = account_activity_profile(payments.coalesce(1))
     assert values(profiles, "active_days", "main_currency") == [(502, "X")] * 2
     assert recording.shuffled_records() < 250
+
+
+def test_reconciliation_summarises_the_pairs_once_for_all_labelled_stages(spark, one_file):
+    recording = Recording(spark)
+    checks = catalog.named_queries()["run_reconciliation"](spark, one_file)
+    assert dict(values(checks, "check_name", "actual"))["staged_rows"] == PAYMENTS
+    assert recording.shuffled_records() < 8 * PAYMENTS
