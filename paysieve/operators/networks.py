@@ -10,6 +10,7 @@ from paysieve.scaling.graphs import both_directions, connected_components, with_
 from paysieve.scaling.joins import lookup, repeated_lookups, union_all
 from paysieve.scaling.ordering import running, sorted_blocks
 from paysieve.scaling.overlap import overlapping_pairs
+from paysieve.scaling.sizing import bounded_tasks
 from paysieve.sources.scratch import Checkpoint, checkpoint
 
 
@@ -114,18 +115,24 @@ def alert_risk_propagation(
     return final.agg(*named(is_alerted_account="bool_or(alerted)", risk_score="coalesce(sum(score), 0)"))
 
 
-def account_communities(payments: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Each account with its community of accounts that mostly pay each other, ranked by share of alerted accounts.
-
-    ``internal_share`` is the part of the members' sent and received payments that stays within the community.
-    """
+def _community_members(payments: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Each account with its ``community``, its ``payments`` and how many of them are ``internal`` to it."""
     edges = _payment_edges(payments)
     assigned = modularity_communities(edges)
     marked = with_both_ends(edges, assigned, "community").selectExpr("*", "src_community = dst_community AS inside")
     ends = both_directions(marked, "weight", "inside").groupBy(*named(vertex="src"))
     traffic = ends.agg(*named(payments="sum(weight)", internal="sum(IF(inside, weight, 0))"))
     members = assigned.join(traffic, "vertex").withColumnRenamed("vertex", "account")
-    accounts = checkpoint(members.join(_alerted_accounts(alerts), "account", "left").fillna({"alerted": False}))
+    return checkpoint(members.join(_alerted_accounts(alerts), "account", "left").fillna({"alerted": False}))
+
+
+def account_communities(payments: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Each account with its community of accounts that mostly pay each other, ranked by share of alerted accounts.
+
+    ``internal_share`` is the part of the members' sent and received payments that stays within the community.
+    """
+    with bounded_tasks(payments):
+        accounts = _community_members(payments, alerts)
 
     figures = {
         "community_id": "min(account)",

@@ -15,41 +15,44 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
     forms become the vertices of the next level (affinity clustering: Bateni and others, 2017). The gain discounts
     what a busy neighbour would get by chance, so a hub does not swallow the graph.
     """
-    arcs = Checkpoint(_summed(both_directions(edges, "weight")))
-    vertices = _degrees(arcs.frame)
+    links = Checkpoint(_summed(edges))
+    vertices = _degrees(links.frame)
     merges = [vertices.frame.selectExpr("vertex", "vertex AS merged_into")]
     while True:
-        merge = _merges(arcs.frame, vertices)
-        between = with_both_ends(arcs.frame, merge, "merged_into")
-        arcs = arcs.advance(_summed(between.selectExpr("src_merged_into AS src", "dst_merged_into AS dst", "weight")))
-        coarser = _degrees(arcs.frame)
+        merge = _merges(links.frame, vertices)
+        between = with_both_ends(links.frame, merge, "merged_into")
+        links = links.advance(_summed(between.selectExpr("src_merged_into AS src", "dst_merged_into AS dst", "weight")))
+        coarser = _degrees(links.frame)
         if coarser.rows == vertices.rows or coarser.figures["modularity"] <= vertices.figures["modularity"]:
-            arcs.release()
+            links.release()
             return checkpoint(follow_merges(merges).withColumnRenamed("merged_into", "community"))
         merges.append(merge)
         vertices = coarser
 
 
-def _summed(arcs: DataFrame) -> DataFrame:
-    return arcs.groupBy("src", "dst").agg(*named(weight="sum(weight)"))
+def _summed(links: DataFrame) -> DataFrame:
+    """One row for each linked pair, the smaller vertex first. That is half of what both directions would shuffle."""
+    ordered = links.selectExpr("IF(src > dst, dst, src) AS src", "IF(src > dst, src, dst) AS dst", "weight")
+    return ordered.groupBy("src", "dst").agg(*named(weight="sum(weight)"))
 
 
-def _degrees(arcs: DataFrame) -> Checkpoint:
+def _degrees(links: DataFrame) -> Checkpoint:
     """The vertices with their weights, and the modularity of making each a community of its own."""
     weights = named(degree="double(sum(weight))", internal="sum(IF(src = dst, weight, 0))")
     return Checkpoint(
-        arcs.groupBy(*named(vertex="src")).agg(*weights),
+        both_directions(links, "weight").groupBy(*named(vertex="src")).agg(*weights),
         total="coalesce(sum(degree), 1)",
         modularity="coalesce(sum(internal) / sum(degree) - sum(degree * degree) / pow(sum(degree), 2), 0)",
     )
 
 
-def _merges(arcs: DataFrame, vertices: Checkpoint) -> DataFrame:
+def _merges(links: DataFrame, vertices: Checkpoint) -> DataFrame:
     gain = f"weight - src_degree * dst_degree / {vertices.figures['total']!r}D"
-    worthwhile = with_both_ends(arcs.where("src != dst"), vertices.frame, "degree").where(f"{gain} > 0")
+    worthwhile = with_both_ends(links.where("src != dst"), vertices.frame, "degree").where(f"{gain} > 0")
+    offers = both_directions(worthwhile.selectExpr("src", "dst", f"{gain} AS gain"), "gain")
     # Both ends of an edge rank it alike, so the only cycles among the choices are pairs that choose each other.
-    best = f"max(struct({gain}, xxhash64(least(src, dst), greatest(src, dst)), dst)).dst"
-    choices = worthwhile.groupBy("src").agg(*named(dst=best))
+    best = "max(struct(gain, xxhash64(least(src, dst), greatest(src, dst)), dst)).dst"
+    choices = offers.groupBy("src").agg(*named(dst=best))
     pairs = choices.groupBy(*named(low="least(src, dst)", high="greatest(src, dst)"))
     roots = tree_roots(pairs.agg(*named(vertex="max(src)", parent="min(dst)")))
     return lookup(vertices.frame, roots, ["vertex"]).selectExpr("vertex", "coalesce(root, vertex) AS merged_into")

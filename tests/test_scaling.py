@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from paysieve.scaling import graphs, ordering
+from paysieve.scaling import communities, graphs, ordering
 from paysieve.scaling.communities import modularity_communities
 from paysieve.scaling.joins import lookup, lookup_null_safe, possible_matches, repeated_lookups
 from paysieve.scaling.overlap import overlapping_pairs
@@ -148,6 +148,19 @@ def test_planted_communities_are_found_despite_a_hub(spark):
     assert {group - {99} for group in found} - {frozenset()} == set(map(frozenset, planted))
 
 
+def test_communities_join_each_link_once_whatever_its_direction(spark, monkeypatch):
+    joined = []
+
+    def counting(edges, *arguments):
+        joined.append(edges.count())
+        return graphs.with_both_ends(edges, *arguments)
+
+    monkeypatch.setattr(communities, "with_both_ends", counting)
+    edges = frame(spark, [(1, 2, 5), (2, 1, 5), (4, 3, 9), (2, 3, 1)], f"{EDGES}, weight BIGINT")
+    assert groups_of(modularity_communities(edges)) == {frozenset({1, 2}), frozenset({3, 4})}
+    assert max(joined) == 3
+
+
 @pytest.mark.parametrize(("min_shared", "min_overlap"), [(3, 0.0), (3, 0.5), (1, 0.3)])
 def test_overlapping_pairs_are_exact_around_popular_members(spark, min_shared, min_overlap):
     draw = random.Random(7)
