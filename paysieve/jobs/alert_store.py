@@ -10,6 +10,7 @@ from paysieve.jobs.rule_binding import bind_to_rules
 from paysieve.operators.alerts import detect_alerts
 from paysieve.operators.rules import STANDARD_RULES, Rule
 from paysieve.scaling.joins import lookup_null_safe, union_all
+from paysieve.scaling.sizing import bounded_tasks
 from paysieve.schema import ALERT_KEY, PAYMENT_COLUMNS
 from paysieve.sources import files
 from paysieve.sources.tables import StoredTable
@@ -29,7 +30,9 @@ class AlertStore:
 
     def load_history(self, payments: DataFrame) -> None:
         """Start the store from staged payments without message ids. A store that is started is left as it is."""
-        self.payments.append(payments.selectExpr("CAST(NULL AS BIGINT) AS message_id", *PAYMENT_COLUMNS), version=1)
+        history = payments.selectExpr("CAST(NULL AS BIGINT) AS message_id", *PAYMENT_COLUMNS)
+        with bounded_tasks(history):
+            self.payments.append(history, version=1)
         self._merge_alerts()
 
     def take_over(self, folder: str) -> DataFrame:
@@ -67,7 +70,8 @@ class AlertStore:
             key = list(shared_key(self.rules).values())
             untouched = lookup_null_safe(self.alerts.read(change.weeks), change.groups.toDF(*key), key, "anti")
             merged = merged.unionByName(untouched)
-        self.alerts.replace(merged, change.weeks, version=latest)
+        with bounded_tasks(change.added):
+            self.alerts.replace(merged, change.weeks, version=latest)
 
 
 def alert_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from paysieve.functions.columns import named
 from paysieve.functions.dates import week_start
 from paysieve.operators.rules import Rule
 from paysieve.operators.staging import week_bucket
-from paysieve.scaling.joins import lookup_null_safe
+from paysieve.scaling.joins import lookup_null_safe, possible_matches
 from paysieve.sources.tables import StoredTable
 
 
@@ -65,5 +65,6 @@ class PaymentLog(StoredTable):
         groups = added.select(*key).distinct()
         if not version:
             return Change(weeks, groups, added.limit(0), added)
-        earlier = week_bucket(self.read(weeks, as_of=version))
+        # A few late payments touch many weeks, of which only a small part must be shuffled.
+        earlier = possible_matches(week_bucket(self.read(weeks, as_of=version)), added, key)
         return Change(weeks, groups, lookup_null_safe(earlier, groups, key, "semi"), added)

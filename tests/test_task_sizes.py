@@ -3,8 +3,10 @@
 import pyarrow.parquet
 import pytest
 
+from paysieve.jobs.payment_log import PaymentLog
 from paysieve.operators.behaviour import account_activity_profile
-from paysieve.plans import catalog
+from paysieve.operators.rules import STANDARD_RULES
+from paysieve.plans import catalog, inputs
 from paysieve.scaling import sizing
 from paysieve.session import shuffle_partitions
 from tests.building import RAW_SCHEMA, arrow_table, payment, staged, values
@@ -60,3 +62,12 @@ def test_reconciliation_summarises_the_pairs_once_for_all_labelled_stages(spark,
     checks = catalog.named_queries()["run_reconciliation"](spark, one_file)
     assert dict(values(checks, "check_name", "actual"))["staged_rows"] == PAYMENTS
     assert recording.shuffled_records() < 8 * PAYMENTS
+
+
+def test_a_late_payment_does_not_shuffle_its_whole_week(spark, one_file, tmp_path, as_if_large):
+    log = PaymentLog(spark, str(tmp_path))
+    log.append(inputs.payments(spark, one_file))
+    log.append(staged(spark, [payment("late", "R7")]))
+    recording = Recording(spark)
+    assert sorted(values(log.change_since(1, STANDARD_RULES).payments, "sender_account")) == ["S7", "late"]
+    assert recording.shuffled_records() < 100
