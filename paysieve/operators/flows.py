@@ -7,8 +7,9 @@ from paysieve.functions.dates import epoch_micros
 from paysieve.functions.exact import is_most_of
 from paysieve.operators.staging import between_accounts, week_bucket
 from paysieve.scaling.graphs import strong_components, tree_roots, with_both_ends, without_dead_ends
-from paysieve.scaling.joins import lookup
+from paysieve.scaling.joins import lookup, possible_matches
 from paysieve.scaling.ordering import running, sorted_blocks
+from paysieve.scaling.sizing import bounded_tasks
 from paysieve.schema import PAIR, WEEK_AND_CURRENCY
 from paysieve.sources.scratch import checkpoint
 
@@ -115,14 +116,25 @@ def round_trip_triangles(payments: DataFrame) -> DataFrame:
     )
 
 
+def _weekly_name(account: str) -> str:
+    """A text for an account in one week and currency, which is quicker to sort and group than a struct.
+
+    It ends with the length of the account, so that a colon in an account or a currency cannot make two names equal.
+    """
+    return f"concat_ws(':', {account}, string(unix_date(period_start)), payment_currency, string(length({account})))"
+
+
 def circular_flow_groups(payments: DataFrame) -> DataFrame:
     """The accounts among which money can circulate within one week and currency, over circles of any length."""
-    graph = _weekly_graph(payments)
-    members = checkpoint(strong_components(graph))
-    internal = with_both_ends(graph, members, "component").where("src_component = dst_component")
-    # Every member of a group pays another, so the payers of the internal legs are exactly the members.
-    payers = internal.groupBy("src", "src_component").agg(*named(total="sum(total)"))
-    accounts = checkpoint(payers.selectExpr("src.*", "src_component AS component", "total"))
+    src, dst = map(_weekly_name, PAIR)
+    with bounded_tasks(payments):
+        graph = checkpoint(weekly_legs(payments)).select("*", *named(src=src, dst=dst))
+        members = checkpoint(strong_components(graph))
+        of_members = possible_matches(graph, members.selectExpr("vertex AS src"), ["src"])
+        internal = with_both_ends(of_members, members, "component").where("src_component = dst_component")
+        # Every member of a group pays another, so the payers of the internal legs are exactly the members.
+        payers = internal.groupBy(*WEEK_AND_CURRENCY, *named(account="sender_account", component="src_component"))
+        accounts = checkpoint(payers.agg(*named(total="sum(total)")))
     figures = {"group_id": "min(account)", "group_accounts": "count(*)", "internal_amount": "sum(total)"}
     groups = accounts.groupBy("component").agg(*named(**figures))
     return lookup(accounts, groups, ["component"]).select(*WEEK_AND_CURRENCY, "account", *figures)

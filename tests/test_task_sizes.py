@@ -5,6 +5,7 @@ import pytest
 
 from paysieve.jobs.payment_log import PaymentLog
 from paysieve.operators.behaviour import account_activity_profile
+from paysieve.operators.flows import circular_flow_groups
 from paysieve.operators.rules import STANDARD_RULES
 from paysieve.plans import catalog, inputs
 from paysieve.scaling import sizing
@@ -17,6 +18,7 @@ PAYMENTS = 6000
 SPLIT_QUERIES = [
     "payment_risk_model",
     "alert_triage_model",
+    "circular_flow_groups",
 ]
 
 
@@ -71,3 +73,10 @@ def test_a_late_payment_does_not_shuffle_its_whole_week(spark, one_file, tmp_pat
     recording = Recording(spark)
     assert sorted(values(log.change_since(1, STANDARD_RULES).payments, "sender_account")) == ["S7", "late"]
     assert recording.shuffled_records() < 100
+
+
+def test_colons_in_accounts_and_currencies_do_not_join_two_circles(spark):
+    # 19723 is the number of the week's Monday, counted from 1970.
+    circles = [("A:19723:B", "P", "C"), ("A", "Q", "B:19723:C")]
+    rows = [payment(*pair, currency=currency) for *accounts, currency in circles for pair in (accounts, accounts[::-1])]
+    assert values(circular_flow_groups(staged(spark, rows)), "group_accounts") == [2] * 4
