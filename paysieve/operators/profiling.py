@@ -9,6 +9,7 @@ from paysieve.functions.columns import computed_once, literal, named, one_row_ea
 from paysieve.functions.exact import percentage
 from paysieve.scaling.joins import possible_matches, side_by_side
 from paysieve.scaling.ordering import amount_distribution
+from paysieve.scaling.sizing import bounded_tasks
 from paysieve.schema import PAIR
 from paysieve.sources.scratch import checkpoint
 
@@ -137,8 +138,9 @@ def exact_duplicates(payments: DataFrame) -> DataFrame:
     """
     hashed = payments.selectExpr("*", f"{computed_once('xxhash64(*)')} AS row_hash")
     repeated = hashed.groupBy("row_hash").agg(*named(copies="count(*)")).where("copies > 1")
-    candidates = possible_matches(hashed, checkpoint(repeated), ["row_hash"])
-    return candidates.groupBy(*payments.columns).agg(*named(copies="count(*)")).where("copies > 1")
+    with bounded_tasks(payments):
+        candidates = possible_matches(hashed, checkpoint(repeated), ["row_hash"])
+        return checkpoint(candidates.groupBy(*payments.columns).agg(*named(copies="count(*)")).where("copies > 1"))
 
 
 def duplicate_count(payments: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ SPLIT_QUERIES = [
     "payment_risk_model",
     "alert_triage_model",
     "circular_flow_groups",
+    "exact_duplicates",
 ]
 
 
