@@ -11,7 +11,7 @@ from paysieve.scaling.joins import lookup, possible_matches
 from paysieve.scaling.ordering import running, sorted_blocks
 from paysieve.scaling.sizing import bounded_tasks
 from paysieve.schema import PAIR, WEEK_AND_CURRENCY
-from paysieve.sources.scratch import checkpoint
+from paysieve.sources.scratch import checkpoint, scratch_scope
 
 
 def pass_through_payments(payments: DataFrame, max_hours: int = 48, min_percent: int = 90) -> DataFrame:
@@ -20,6 +20,14 @@ def pass_through_payments(payments: DataFrame, max_hours: int = 48, min_percent:
     Repeated payments count as one transfer. Among inflows of the same moment the largest counts as the latest, then
     the one with the smallest sender.
     """
+    in_time = f"out_datetime <= in_datetime + INTERVAL {max_hours:d} HOURS"
+    with bounded_tasks(payments), scratch_scope(keep_last=True):
+        paired = _with_latest_inflow(payments)
+        return checkpoint(paired.where(f"{in_time} AND {is_most_of('out_amount', 'in_amount', min_percent)}"))
+
+
+def _with_latest_inflow(payments: DataFrame) -> DataFrame:
+    """Each transfer with the latest one that its sender received before it in that currency."""
     columns = (*PAIR, "transaction_datetime", "payment_currency", "amount")
     transfers = between_accounts(payments).where(all_present(*columns)).select(*columns).distinct()
     sides = [
@@ -33,7 +41,7 @@ def pass_through_payments(payments: DataFrame, max_hours: int = 48, min_percent:
     best_first = f"struct(-{epoch_micros('moment')} AS age, -amount AS smallness, other, moment, amount)"
     timeline = sorted_blocks(events, [*key, *order]).selectExpr("*", f"IF(is_inflow, {best_first}, NULL) AS inflow")
     outflows = running(timeline, key, order, inflow="min").where("NOT is_inflow")
-    paired = outflows.selectExpr(
+    return outflows.selectExpr(
         *key,
         "running_inflow.other AS from_account",
         "running_inflow.moment AS in_datetime",
@@ -42,8 +50,6 @@ def pass_through_payments(payments: DataFrame, max_hours: int = 48, min_percent:
         "moment AS out_datetime",
         "amount AS out_amount",
     )
-    in_time = f"out_datetime <= in_datetime + INTERVAL {max_hours:d} HOURS"
-    return paired.where(f"{in_time} AND {is_most_of('out_amount', 'in_amount', min_percent)}")
 
 
 def layering_chains(pass_throughs: DataFrame, min_hops: int = 3) -> DataFrame:
