@@ -21,6 +21,7 @@ SPLIT_QUERIES = [
     "circular_flow_groups",
     "exact_duplicates",
     "pass_through_payments",
+    "approx_rolling_active_accounts",
 ]
 
 
