@@ -132,8 +132,9 @@ def mark_usual_alerts(summaries: DataFrame, alerts: DataFrame, factor: int = 2)
 def baseline_filtered_evaluation(payments: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """The evaluation that is left when alerts that are usual for their account are suppressed, from a single scan."""
     summaries, alerts = summaries_and_alerts(payments, rules)
-    marked = checkpoint(mark_usual_alerts(summaries, alerts))
-    evaluation = evaluate(flag_summaries(summaries, marked.where("NOT is_usual"), rules), rules)
+    with bounded_tasks(payments):
+        marked = checkpoint(mark_usual_alerts(summaries, alerts))
+        evaluation = checkpoint(evaluate(flag_summaries(summaries, marked.where("NOT is_usual"), rules), rules))
     alert_rows = marked.selectExpr(f"explode(array(rule_name, '{ALL_RULES}')) AS rule_name", "is_usual")
     counts = alert_rows.groupBy("rule_name").agg(*named(kept="count_if(NOT is_usual)", usual="count_if(is_usual)"))
     return evaluation.join(counts, "rule_name", "left").selectExpr(
