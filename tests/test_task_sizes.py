@@ -23,6 +23,7 @@ SPLIT_QUERIES = [
     "pass_through_payments",
     "approx_rolling_active_accounts",
     "baseline_filtered_evaluation",
+    "flag_smurfing",
 ]
 
 
