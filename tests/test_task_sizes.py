@@ -24,6 +24,7 @@ SPLIT_QUERIES = [
     "approx_rolling_active_accounts",
     "baseline_filtered_evaluation",
     "flag_smurfing",
+    "flag_structuring",
 ]
 
 
