@@ -25,6 +25,7 @@ SPLIT_QUERIES = [
     "baseline_filtered_evaluation",
     "flag_smurfing",
     "flag_structuring",
+    "rule_flags",
 ]
 
 
