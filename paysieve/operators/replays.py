@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named
 from paysieve.scaling.joins import lookup_null_safe, union_all
+from paysieve.scaling.sizing import bounded_tasks
 from paysieve.schema import LABEL_COLUMNS, PAIR
-from paysieve.sources.scratch import checkpoint
+from paysieve.sources.scratch import checkpoint, scratch_scope
 
 SHOWN_COLUMNS = ("posted_at", "transaction_date", "transaction_time", *PAIR, "amount", "payment_currency")
 
@@ -23,11 +24,13 @@ def feed_history_overlap(history: DataFrame, feeds: Mapping[str, DataFrame]) ->
     deliveries = union_all(
         feed.select(F.lit(name).alias("source_table"), "message_id", "posted_at", *key) for name, feed in feeds.items()
     )
-    messages = checkpoint(deliveries.distinct())
-    days = checkpoint(messages.selectExpr("transaction_date AS day").distinct())
-    same_days = history.join(days, F.expr("transaction_date <=> day"), "semi")
-    copies = union_all([same_days.select(*key), messages]).groupBy(*key).agg(
-        *named(history_copies="count_if(source_table IS NULL)", message_copies="count(source_table)")
-    )
-    matched = lookup_null_safe(messages, copies.where("history_copies > 0 AND message_copies > 0"), key, "inner")
-    return matched.select("source_table", "message_id", *SHOWN_COLUMNS, "history_copies", "message_copies")
+    with bounded_tasks(history, deliveries), scratch_scope(keep_last=True):
+        messages = checkpoint(deliveries.distinct())
+        days = checkpoint(messages.selectExpr("transaction_date AS day").distinct())
+        same_days = history.join(days, F.expr("transaction_date <=> day"), "semi")
+        copies = union_all([same_days.select(*key), messages]).groupBy(*key).agg(
+            *named(history_copies="count_if(source_table IS NULL)", message_copies="count(source_table)")
+        )
+        matched = lookup_null_safe(messages, copies.where("history_copies > 0 AND message_copies > 0"), key, "inner")
+        shown = matched.select("source_table", "message_id", *SHOWN_COLUMNS, "history_copies", "message_copies")
+        return checkpoint(shown)

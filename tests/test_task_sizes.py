@@ -9,8 +9,9 @@ from paysieve.operators.flows import circular_flow_groups
 from paysieve.operators.rules import STANDARD_RULES
 from paysieve.plans import catalog, inputs
 from paysieve.scaling import sizing
+from paysieve.schema import FEED_SCHEMA
 from paysieve.session import shuffle_partitions
-from tests.building import RAW_SCHEMA, arrow_table, payment, staged, values
+from tests.building import RAW_SCHEMA, arrow_table, message, payment, staged, values, write_parquet
 from tests.event_log import Recording
 
 PAYMENTS = 6000
@@ -27,6 +28,7 @@ SPLIT_QUERIES = [
     "flag_structuring",
     "rule_flags",
     "transaction_flags",
+    "feed_history_overlap",
 ]
 
 
@@ -36,6 +38,8 @@ def one_file(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("one file")
     rows = (payment(f"S{number}", f"R{number}", number + 1, label=None) for number in range(PAYMENTS))
     pyarrow.parquet.write_table(arrow_table(rows, RAW_SCHEMA), folder / "raw_transactions.parquet", row_group_size=500)
+    for feed in ("payment_feed", "feed_replay"):
+        write_parquet(folder / f"{feed}.parquet", [message(1, payment("S0", "R0", 1))], FEED_SCHEMA)
     return str(folder)
 
 
