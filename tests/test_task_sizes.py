@@ -29,6 +29,7 @@ SPLIT_QUERIES = [
     "rule_flags",
     "transaction_flags",
     "feed_history_overlap",
+    "layering_chains",
 ]
 
 
