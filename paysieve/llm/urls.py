@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.columns import named
 from paysieve.llm.arrays import row_numbers, unpack
-from paysieve.llm.tasks import map_slices
-from paysieve.scaling.joins import lookup
+from paysieve.llm.tasks import map_slices, supply_library
 from paysieve.sources.scratch import Checkpoint, checkpoint, scratch_scope
 
 ALLOW, BLOCK = "allow", "block"
@@ -75,8 +74,8 @@ class UrlModel:
             *(F.count_if(F.col(kind) > 0).alias(f"{kind}_followers") for kind in KINDS),
         )
         endings = grams.select(F.explode(F.array(*map(_ending, range(self.order + 1)))).alias("gram")).distinct()
-        counted = endings.join(self.counts, "gram", "left").select("*", context)
-        evidence = checkpoint(counted.join(contexts, "context", "left").drop("context").fillna(0))
+        counted = endings.join(_shuffled(self.counts), "gram", "left").select("*", context)
+        evidence = checkpoint(counted.join(_shuffled(contexts), "context", "left").drop("context").fillna(0))
 
         def refined(kind: str) -> Column:
             escapes = f"greatest({kind}_followers, 1)"
@@ -89,29 +88,56 @@ class UrlModel:
         known = of_order(0).withColumns(uniform).select("gram", *map(refined, KINDS))
         for order in range(self.order):
             longer = of_order(order + 1).withColumn("ending", _ending(order))
-            known = longer.join(known.toDF("ending", *uniform), "ending").select("gram", *map(refined, KINDS))
+            shorter = _shuffled(known.toDF("ending", *uniform))
+            known = longer.join(shorter, "ending").select("gram", *map(refined, KINDS))
         return known
 
     @scratch_scope(keep_last=True)
     def with_log_ratio(self, pages: DataFrame) -> DataFrame:
-        """Add how much likelier each ``url`` is among rejected than among accepted ones, in nats per character."""
+        """Add how much likelier each ``url`` is among rejected than among accepted ones, in nats per character.
+
+        URLs are dealt into blocks of bounded size, and a block asks for each of its n-grams once. So no key of the
+        join is hot, and the driver learns nothing of the n-grams.
+        """
         order = self.order
 
-        def spell(rows: pa.RecordBatch) -> dict:
-            owners, (*_, longest) = _character_grams(rows["url"], order)
-            return {"url_number": rows["url_number"].to_numpy()[owners], "gram": longest}
-
-        numbered = checkpoint(pages.withColumn("url_number", F.monotonically_increasing_id()))
-        urls = numbered.selectExpr("url_number", "coalesce(url, '') AS url")
-        characters = map_slices(urls, spell, "url_number long, gram long", "url", URL_BYTES_AT_ONCE)
-        grams = checkpoint(characters.groupBy("gram").agg(*named(row_count="count(*)")))
-
-        # Decimals add up alike in any order, so equal URLs get equal ratios however the rows are dealt.
-        nats = "CAST(ln(rejected / accepted) AS DECIMAL(18, 14)) AS nats"
-        weights = checkpoint(self.probabilities(grams).selectExpr("gram", nats))
-        weighed = lookup(characters, weights, ["gram"], "inner", key_counts=grams)
-        ratios = weighed.groupBy("url_number").agg(*named(log_ratio="double(sum(nats)) / count(*)"))
-        return checkpoint(numbered.join(ratios, "url_number").drop("url_number"))
+        def spell(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            owners, (*_, longest) = _character_grams(rows["url"].combine_chunks(), order)
+            return owners, longest
+
+        def ask(rows: pa.Table) -> pa.Table:
+            grams = np.unique(spell(rows)[1])
+            return pa.table({"block": pa.repeat(rows["block"][0], len(grams)), "gram": grams})
+
+        def add_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            owners, grams = spell(rows)
+            units = answers["units"].take(pc.index_in(grams, answers["gram"].combine_chunks())).to_numpy()
+            lengths = np.bincount(owners)
+            # Two halves of the digits are added up apart, so that the longest URL overflows neither.
+            high, low = (np.add.reduceat(half, np.cumsum(lengths) - lengths) for half in np.divmod(units, 10**7))
+            return pa.table({"url_number": rows["url_number"], "length": lengths, "high": high, "low": low})
+
+        supply_library(pages.sparkSession)
+        size = "coalesce(sum(coalesce(octet_length(url), 0) + 1), 0)"
+        numbered = Checkpoint(pages.withColumn("url_number", F.monotonically_increasing_id()), size=size)
+        block = f"pmod(xxhash64(url_number), {numbered.figures['size'] // URL_BYTES_AT_ONCE + 1}) AS block"
+        blocks = numbered.frame.selectExpr(block, "url_number", "coalesce(url, '') AS url").groupBy("block")
+        asked = checkpoint(blocks.applyInArrow(ask, "block long, gram long"))
+
+        # Whole units of 1e-14 nats add up alike in any order, so equal URLs get equal ratios however they are dealt.
+        units = "bigint(CAST(ln(rejected / accepted) AS DECIMAL(18, 14)) * 100000000000000BD) AS units"
+        weights = checkpoint(self.probabilities(asked.select("gram").distinct()).selectExpr("gram", units))
+        weighed = asked.join(_shuffled(weights), "gram").select("block", "gram", "units")
+        answered = blocks.cogroup(weighed.groupBy("block"))
+        sums = answered.applyInArrow(add_up, "url_number long, length long, high long, low long")
+        nats = "double(high * 0.0000001BD + low * 0.00000000000001BD)"
+        ratios = sums.selectExpr("url_number", f"{nats} / length AS log_ratio")
+        return checkpoint(numbered.frame.join(_shuffled(ratios), "url_number").drop("url_number"))
+
+
+def _shuffled(table: DataFrame) -> DataFrame:
+    """Keep a join off the driver. Millions of n-grams compress into files that look small enough to broadcast."""
+    return table.hint("merge")
 
 
 def _ending(order: int) -> Column:

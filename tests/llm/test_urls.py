@@ -10,6 +10,7 @@ import pytest
 
 from paysieve.llm import urls
 from paysieve.llm.queries import URL_RULES
+from tests.event_log import Recording
 from tests.llm.corpora import bag
 
 CASES = {
@@ -117,6 +118,12 @@ def test_the_joins_give_the_log_ratios_of_plain_witten_bell_models(spark, as_if_
         assert row.log_ratio == pytest.approx(rejected - accepted, abs=1e-10)
 
 
+def test_no_table_of_grams_or_urls_is_broadcast_through_the_driver(spark, model):
+    recording = Recording(spark)
+    assert model.with_log_ratio(pages_frame(spark, invented_urls(4, 50))).count() == 50
+    assert "BroadcastExchange" not in recording.operators()
+
+
 def test_the_logistic_fit_recovers_a_known_curve():
     ratios = np.linspace(-3, 3, 61)
     rejected = 1e6 / (1 + np.exp(-(2 * ratios - 1)))
