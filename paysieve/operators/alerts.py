@@ -10,6 +10,7 @@ from paysieve.operators.activity import ACTIVE_DAYS, AMOUNTS_AND_TIMES, MERGED_S
 from paysieve.operators.rules import STANDARD_RULES, Rule, by_rule
 from paysieve.operators.staging import rule_input, week_bucket
 from paysieve.scaling.joins import lookup_each
+from paysieve.scaling.sizing import bounded_tasks, raised_partitions
 from paysieve.schema import WEEK_AND_CURRENCY
 
 ALERT_COLUMNS = (
@@ -130,8 +131,13 @@ def alert_tables(alerts: DataFrame, rules: Sequence[Rule], value: str) -> list[t
 def attach_alert_values(
     payments: DataFrame, alerts: DataFrame, rules: Sequence[Rule], value: str, key_counts: DataFrame | None = None
 ) -> DataFrame:
-    """Add its week to each payment and, in each rule's flag column, a ``value`` of the alert that covers it."""
-    return lookup_each(week_bucket(payments), alert_tables(alerts, rules, value), key_counts=key_counts)
+    """Add its week to each payment and, in each rule's flag column, a ``value`` of the alert that covers it.
+
+    The joins only run when the caller uses the result, so the number of tasks that they need is part of the plan.
+    """
+    tables, partitions = alert_tables(alerts, rules, value), raised_partitions(payments)
+    with bounded_tasks(payments):
+        return lookup_each(week_bucket(payments), tables, key_counts=key_counts, partitions=partitions)
 
 
 def covered_payments(payments: DataFrame, alerts: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:

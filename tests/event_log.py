@@ -78,3 +78,7 @@ class Recording:
     def shuffled_records(self) -> int:
         """The records that all tasks wrote to shuffles."""
         return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in self._task_metrics())
+
+    def largest_shuffle_read(self) -> int:
+        """The most records that one task read from shuffles."""
+        return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in self._task_metrics())

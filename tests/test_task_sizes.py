@@ -32,6 +32,11 @@ SPLIT_QUERIES = [
     "layering_chains",
 ]
 
+# The flag of each query, and in how many of its rows that is 0 and 1 for the payments of ``alerting_file``.
+FLAG_COUNTS = {
+    "flag_smurfing": ("smurfing_alerted", PAYMENTS + 200, 3),
+}
+
 
 @pytest.fixture(scope="module")
 def one_file(tmp_path_factory) -> str:
@@ -44,6 +49,17 @@ def one_file(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def alerting_file(tmp_path_factory) -> str:
+    """A data folder with ordinary payments, a busy receiver that alerts, and a pair that alerts."""
+    folder = tmp_path_factory.mktemp("alerting file")
+    rows = [payment(f"S{number}", f"R{number}", number + 1) for number in range(PAYMENTS)]
+    rows += [payment(f"S{number}", "busy", 100) for number in range(200)]
+    rows += [payment("A", "B", 3000, on) for on in range(3)]
+    write_parquet(folder / "raw_transactions.parquet", rows, RAW_SCHEMA)
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", SPLIT_QUERIES)
 def test_a_table_larger_than_a_split_is_not_grouped_by_one_task(spark, one_file, monkeypatch, name):
     monkeypatch.setattr(sizing, "SPLIT_BYTES", 48 * 1024)
@@ -63,6 +79,24 @@ def test_shuffles_grow_with_the_input_and_the_settings_are_restored(spark, one_f
     assert spark.conf.getAll == before
 
 
+@pytest.mark.parametrize("name", FLAG_COUNTS)
+def test_payments_meet_their_alerts_in_as_many_tasks_as_they_need(spark, alerting_file, monkeypatch, as_if_large, name):
+    monkeypatch.setattr(sizing, "SHUFFLE_BYTES", 24 * 1024)
+    flag, unmarked, marked = FLAG_COUNTS[name]
+    flagged = catalog.named_queries()[name](spark, alerting_file)
+    recording = Recording(spark)
+    assert sorted(values(flagged, flag)) == [0] * unmarked + [1] * marked
+    assert 0 < recording.largest_shuffle_read() < PAYMENTS / shuffle_partitions(spark)
+
+
+def test_payments_are_not_shuffled_to_meet_a_few_alerts(spark, alerting_file, monkeypatch):
+    monkeypatch.setattr(sizing, "SHUFFLE_BYTES", 24 * 1024)
+    flagged = inputs.flags(spark, alerting_file)
+    recording = Recording(spark)
+    assert sum(values(flagged, "is_alerted")) == 203
+    assert recording.shuffled_records() < 100
+
+
 def test_a_profile_counts_a_day_once_over_all_currencies_without_shuffling_a_row_for_it(spark):
     dates = [*range(500), "1969-12-31", "1970-01-01", None]
     payments = staged(spark, [payment(on=on, currency=currency) for on in dates for currency in ("X", "Y", None)])
