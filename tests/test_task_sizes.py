@@ -35,6 +35,7 @@ SPLIT_QUERIES = [
 # The flag of each query, and in how many of its rows that is 0 and 1 for the payments of ``alerting_file``.
 FLAG_COUNTS = {
     "flag_smurfing": ("smurfing_alerted", PAYMENTS + 200, 3),
+    "flag_structuring": ("structuring_alerted", PAYMENTS + 3, 200),
 }
 
 
