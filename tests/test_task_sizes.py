@@ -37,6 +37,7 @@ FLAG_COUNTS = {
     "flag_smurfing": ("smurfing_alerted", PAYMENTS + 200, 3),
     "flag_structuring": ("structuring_alerted", PAYMENTS + 3, 200),
     "rule_flags": ("is_alerted", 3 * PAYMENTS + 203, 2 * 203),
+    "transaction_flags": ("is_alerted", PAYMENTS, 203),
 }
 
 
