@@ -61,13 +61,11 @@ def layering_chains(pass_throughs: DataFrame, min_hops: int = 3) -> DataFrame:
             f"{side}_datetime AS moment, {side}_amount AS amount)"
         )
 
-    links = checkpoint(
-        pass_throughs.select(
-            *named(vertex=transfer("account", "to_account", "out"), parent=transfer("from_account", "account", "in"))
-        )
-    )
-    continued = links.selectExpr("parent AS vertex").distinct()
-    ends = tree_roots(links).where(f"depth + 1 >= {min_hops:d}").join(continued, "vertex", "anti")
+    link = named(vertex=transfer("account", "to_account", "out"), parent=transfer("from_account", "account", "in"))
+    with bounded_tasks(pass_throughs), scratch_scope(keep_last=True):
+        links = checkpoint(pass_throughs.select(*link))
+        continued = links.selectExpr("parent AS vertex").distinct()
+        ends = checkpoint(tree_roots(links).where(f"depth + 1 >= {min_hops:d}").join(continued, "vertex", "anti"))
     return ends.select(
         *named(
             origin_account="root.sender",

@@ -5,7 +5,7 @@ import pytest
 
 from paysieve.jobs.payment_log import PaymentLog
 from paysieve.operators.behaviour import account_activity_profile
-from paysieve.operators.flows import circular_flow_groups
+from paysieve.operators.flows import circular_flow_groups, layering_chains, pass_through_payments
 from paysieve.operators.rules import STANDARD_RULES
 from paysieve.plans import catalog, inputs
 from paysieve.scaling import sizing
@@ -100,6 +100,19 @@ def test_payments_are_not_shuffled_to_meet_a_few_alerts(spark, alerting_file, mo
     assert recording.shuffled_records() < 100
 
 
+def test_chains_are_followed_in_as_many_tasks_as_they_need(spark, monkeypatch, setting, as_if_large):
+    chains = 1000
+    hops = [(number, on) for number in range(chains) for on in range(3)]
+    rows = [payment(f"{number}-{on}", f"{number}-{on + 1}", number + 1, on) for number, on in hops]
+    pass_throughs = pass_through_payments(staged(spark, rows))
+    monkeypatch.setattr(sizing, "SHUFFLE_BYTES", 4 * 1024)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    recording = Recording(spark)
+    found = values(layering_chains(pass_throughs), "origin_account", "final_account", "hops")
+    assert sorted(found) == sorted((f"{number}-0", f"{number}-3", 3) for number in range(chains))
+    assert 0 < recording.largest_shuffle_read() < 2 * chains / shuffle_partitions(spark)
+
+
 def test_a_profile_counts_a_day_once_over_all_currencies_without_shuffling_a_row_for_it(spark):
     dates = [*range(500), "1969-12-31", "1970-01-01", None]
     payments = staged(spark, [payment(on=on, currency=currency) for on in dates for currency in ("X", "Y", None)])
