@@ -92,6 +92,26 @@ def test_payments_meet_their_alerts_in_as_many_tasks_as_they_need(spark, alertin
     assert 0 < recording.largest_shuffle_read() < PAYMENTS / shuffle_partitions(spark)
 
 
+@pytest.mark.parametrize("name", FLAG_COUNTS)
+def test_payments_are_read_in_splits_on_their_way_to_the_alerts(spark, one_file, monkeypatch, as_if_large, name):
+    monkeypatch.setattr(sizing, "SPLIT_BYTES", 48 * 1024)
+    flagged = catalog.named_queries()[name](spark, one_file)
+    recording = Recording(spark)
+    flagged.collect()
+    shares = recording.first_scan("raw_transactions")
+    assert sum(shares) == PAYMENTS and max(shares) < 0.7 * PAYMENTS
+
+
+def test_a_bounded_read_follows_the_settings_of_its_session_and_leaves_them_alone(spark, one_file, setting):
+    setting("spark.sql.files.maxPartitionBytes", "16k")
+    before = spark.conf.getAll
+    plain, bounded = inputs.raw(spark, one_file), sizing.bounded_read(spark, inputs.raw, one_file)
+    assert bounded.sparkSession is spark and spark.conf.getAll == before
+    assert bounded.schema == plain.schema and bounded.inputFiles() == plain.inputFiles()
+    assert bounded.rdd.getNumPartitions() == plain.rdd.getNumPartitions() > 1
+    assert bounded.collect() == plain.collect()
+
+
 def test_payments_are_not_shuffled_to_meet_a_few_alerts(spark, alerting_file, monkeypatch):
     monkeypatch.setattr(sizing, "SHUFFLE_BYTES", 24 * 1024)
     flagged = inputs.flags(spark, alerting_file)
