@@ -10,7 +10,7 @@ from paysieve.operators.activity import ACTIVE_DAYS, AMOUNTS_AND_TIMES, MERGED_S
 from paysieve.operators.rules import STANDARD_RULES, Rule, by_rule
 from paysieve.operators.staging import rule_input, week_bucket
 from paysieve.scaling.joins import lookup_each
-from paysieve.scaling.sizing import bounded_tasks, raised_partitions
+from paysieve.scaling.sizing import bounded_tasks, fixed_partitions
 from paysieve.schema import WEEK_AND_CURRENCY
 
 ALERT_COLUMNS = (
@@ -135,7 +135,7 @@ def attach_alert_values(
 
     The joins only run when the caller uses the result, so the number of tasks that they need is part of the plan.
     """
-    tables, partitions = alert_tables(alerts, rules, value), raised_partitions(payments)
+    tables, partitions = alert_tables(alerts, rules, value), fixed_partitions(payments)
     with bounded_tasks(payments):
         return lookup_each(week_bucket(payments), tables, key_counts=key_counts, partitions=partitions)
 

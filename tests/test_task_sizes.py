@@ -92,6 +92,17 @@ def test_payments_meet_their_alerts_in_as_many_tasks_as_they_need(spark, alertin
     assert 0 < recording.largest_shuffle_read() < PAYMENTS / shuffle_partitions(spark)
 
 
+@pytest.mark.parametrize("name", FLAG_COUNTS)
+def test_join_tasks_are_not_merged_when_the_session_has_enough(spark, alerting_file, monkeypatch, as_if_large, name):
+    monkeypatch.setattr(sizing, "SHUFFLE_BYTES", 256 * 1024)
+    assert sizing.raised_partitions(inputs.raw(spark, alerting_file)) is None
+    flag, unmarked, marked = FLAG_COUNTS[name]
+    flagged = catalog.named_queries()[name](spark, alerting_file)
+    recording = Recording(spark)
+    assert sorted(values(flagged, flag)) == [0] * unmarked + [1] * marked
+    assert 0 < recording.largest_shuffle_read() < PAYMENTS / 4
+
+
 @pytest.mark.parametrize("name", FLAG_COUNTS)
 def test_payments_are_read_in_splits_on_their_way_to_the_alerts(spark, one_file, monkeypatch, as_if_large, name):
     monkeypatch.setattr(sizing, "SPLIT_BYTES", 48 * 1024)
