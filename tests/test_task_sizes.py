@@ -4,6 +4,7 @@ import pyarrow.parquet
 import pytest
 
 from paysieve.jobs.payment_log import PaymentLog
+from paysieve.operators.alerts import transaction_flags
 from paysieve.operators.behaviour import account_activity_profile
 from paysieve.operators.flows import circular_flow_groups, layering_chains, pass_through_payments
 from paysieve.operators.rules import STANDARD_RULES
@@ -113,6 +114,15 @@ def test_payments_are_read_in_splits_on_their_way_to_the_alerts(spark, one_file,
     assert sum(shares) == PAYMENTS and max(shares) < 0.7 * PAYMENTS
 
 
+def test_payments_are_read_in_splits_on_their_way_to_stored_alerts(spark, one_file, monkeypatch, as_if_large):
+    monkeypatch.setattr(sizing, "SPLIT_BYTES", 48 * 1024)
+    flagged = transaction_flags(*inputs.screened(spark, one_file))
+    recording = Recording(spark)
+    assert values(flagged, "is_alerted") == [0] * PAYMENTS
+    shares = recording.first_scan("raw_transactions")
+    assert sum(shares) == PAYMENTS and max(shares) < 0.7 * PAYMENTS
+
+
 def test_a_bounded_read_follows_the_settings_of_its_session_and_leaves_them_alone(spark, one_file, setting):
     setting("spark.sql.files.maxPartitionBytes", "16k")
     before = spark.conf.getAll
